@@ -30,6 +30,11 @@ def row_to_json(names: Iterable[str]) -> Column:
     return F.to_json(F.struct(*map(quoted, names)), _JSON_OPTIONS)
 
 
+def row_digest(names: Iterable[str]) -> Column:
+    """32 bytes that identify the named columns' values: the SHA-256 of their JSON."""
+    return F.unhex(F.sha2(row_to_json(names), 256))
+
+
 def parse_json(text: Column | str) -> Column:
     """The text as a variant if all of it is one JSON value, else null.
 

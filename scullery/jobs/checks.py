@@ -33,7 +33,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_strict_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each snapshot whether every distinct record has an all-digit restaurant id."""
-    return quality.strict_ids(Cleaning(DataFolder(spark, data_dir).raw).distinct)
+    return quality.strict_ids(Cleaning(DataFolder(spark, data_dir).raw, only=[]).distinct)
 
 
 def check_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,4 +44,4 @@ def check_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspection_grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inspections whose records disagree on score, grade or action, which the fact table hides."""
-    return quality.grain_conflicts(Cleaning(DataFolder(spark, data_dir).raw).routed)
+    return quality.grain_conflicts(DataFolder(spark, data_dir).raw)

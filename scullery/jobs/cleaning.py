@@ -67,7 +67,7 @@ def filled_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row's fate: dropped as a duplicate, quarantined for a named reason, or kept."""
-    return _cleaning(spark, data_dir).fates()
+    return Cleaning(DataFolder(spark, data_dir).raw, only=[]).fates()
 
 
 def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove per snapshot that each raw row was kept, quarantined or a duplicate. Fails otherwise."""
-    cleaning = _cleaning(spark, data_dir)
+    cleaning = Cleaning(DataFolder(spark, data_dir).raw, only=[])
     balance = materialize(reconcile(cleaning.flat, cleaning.routed), "balance")
     enforce(balance, "NOT balanced")
     return balance

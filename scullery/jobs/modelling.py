@@ -1,7 +1,5 @@
 """Build the star schema from raw snapshots, and follow it from one snapshot to the next."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from scullery.functions.numbers import overflows
 from scullery.operators.constraints import Table
 from scullery.operators.numbering import number_rows, position_range
 from scullery.plans import history, model, profiling, quality
-from scullery.plans.cleaning import Cleaning
+from scullery.plans.cleaning import IS_REJECTED, Cleaning
 from scullery.plans.loading import stamp
 from scullery.schema import (
     DIM_RESTAURANT,
@@ -21,6 +19,7 @@ from scullery.schema import (
     SCORE_TYPE,
 )
 from scullery.sources.raw_layer import load_dates
+from scullery.sources.storage import materialize
 from scullery.sources.tables import DataFolder
 
 
@@ -34,51 +33,55 @@ def transform_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the latest snapshot to the borough grade report, leaving the star schema as SQL views."""
-    tables = model.star_tables(Cleaning(DataFolder(spark, data_dir).latest_raw))
-    for name, rows in tables.items():
+    raw = DataFolder(spark, data_dir).latest_raw
+    for name, rows in model.star_tables(Cleaning(raw)).items():
         rows.createOrReplaceTempView(name)
-    return grades_by_borough(tables["fct_inspection"], tables["dim_restaurant"])
+    routed = Cleaning(raw, only=["boro", "inspection_type", "grade"]).routed
+    return grades_by_borough(model.inspections(routed), model.restaurants(routed))
 
 
 def replay_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model every kept snapshot again, to find the days that could not be loaded and why."""
-    return quality.loadability(Cleaning(DataFolder(spark, data_dir).raw).routed)
+    return quality.loadability(DataFolder(spark, data_dir).raw)
 
 
 def build_dim_restaurant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest snapshot's restaurants, each as of its most recent inspection."""
-    cleaning = Cleaning(DataFolder(spark, data_dir).latest_raw)
-    return model.restaurants(cleaning.routed).drop("load_date", "src_ord")
+    return model.restaurants_of(DataFolder(spark, data_dir).latest_raw).drop("load_date", "src_ord")
 
 
 def build_fct_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest snapshot's inspections, one row each, numbered in source order."""
-    return _numbered(spark, data_dir, FCT_INSPECTION, lambda cleaning: model.inspections(cleaning.routed))
+    raw = DataFolder(spark, data_dir).latest_raw
+    return _numbered(model.inspections_of(raw), FCT_INSPECTION, position_range(raw, "src_ord"))
 
 
 def build_fct_violation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest snapshot's citations with their inspection's grain, numbered in source order."""
-    return _numbered(spark, data_dir, FCT_VIOLATION, lambda cleaning: model.violations(cleaning.routed))
+    raw = DataFolder(spark, data_dir).latest_raw
+    return _numbered(model.violations_of(raw), FCT_VIOLATION, position_range(raw, "src_ord"))
 
 
 def build_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest snapshot's rejected records with their reason and a JSON copy, numbered in source order."""
-    return _numbered(spark, data_dir, QUARANTINE, lambda cleaning: model.quarantine(cleaning.rejected))
+    cleaning = Cleaning(DataFolder(spark, data_dir).latest_raw)
+    rejected = materialize(cleaning.routed.where(IS_REJECTED), "rejected")
+    return _numbered(materialize(model.quarantine(cleaning.fill(rejected)), "quarantine"), QUARANTINE)
 
 
 def restaurants_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The restaurant dimension as each snapshot gives it, with the position of every winning record."""
-    return model.restaurants(Cleaning(DataFolder(spark, data_dir).raw).routed)
+    return model.restaurants_of(DataFolder(spark, data_dir).raw)
 
 
 def inspections_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inspections as each snapshot gives them, with the position of their first record."""
-    return model.inspections(Cleaning(DataFolder(spark, data_dir).raw).routed)
+    return model.inspections_of(DataFolder(spark, data_dir).raw)
 
 
 def violations_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The citations as each snapshot gives them, with the position of their record."""
-    return model.violations(Cleaning(DataFolder(spark, data_dir).raw).routed)
+    return model.violations_of(DataFolder(spark, data_dir).raw)
 
 
 def quarantine_with_originals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,13 +93,14 @@ def quarantine_with_originals(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed of the inspections that each snapshot added, removed or changed."""
     raw = DataFolder(spark, data_dir).raw
-    return history.restatements(model.inspections(Cleaning(raw).routed), load_dates(raw))
+    routed = Cleaning(raw, only=["inspection_type", *history.RESTATED_FIELDS]).routed
+    return history.restatements(model.inspections(routed), load_dates(raw))
 
 
 def restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every restaurant's attributes, with the snapshots for which it was valid."""
     raw = DataFolder(spark, data_dir).raw
-    return history.restaurant_versions(model.restaurants(Cleaning(raw).routed), load_dates(raw))
+    return history.restaurant_versions(model.restaurants_of(raw), load_dates(raw))
 
 
 def conform_staged_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,8 +123,6 @@ def number_staged_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(staged, "row_ord", "violation_id", within=["batch_no"]).select("violation_id", *staged.columns)
 
 
-def _numbered(spark: SparkSession, data_dir: str, table: Table, build: Callable[[Cleaning], DataFrame]) -> DataFrame:
-    cleaning = Cleaning(DataFolder(spark, data_dir).latest_raw)
-    positions = position_range(cleaning.flat, "src_ord")
-    numbered = number_rows(build(cleaning), "src_ord", table.id_column, positions=positions)
+def _numbered(rows: DataFrame, table: Table, positions: range | None = None) -> DataFrame:
+    numbered = number_rows(rows, "src_ord", table.id_column, positions=positions)
     return numbered.select(*(name for name in table.columns if name != "loaded_at"))

@@ -3,38 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scullery.plans import field_profiles, model, profiling
-from scullery.plans.cleaning import Cleaning
 from scullery.sources.tables import DataFolder
 
 
 def profile_null_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each field is null after cleaning, per snapshot."""
-    return profiling.null_rates(Cleaning(DataFolder(spark, data_dir).raw).routed)
+    return profiling.null_rates(DataFolder(spark, data_dir).raw)
 
 
 def profile_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's quarantined records, counted by reason."""
-    return profiling.reject_reasons(Cleaning(DataFolder(spark, data_dir).raw).routed)
+    return profiling.reject_reasons(DataFolder(spark, data_dir).raw)
 
 
 def profile_cleaning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each snapshot every cleaning rule nulled, filled or flagged."""
-    return profiling.cleaning_metrics(Cleaning(DataFolder(spark, data_dir).raw))
+    return profiling.cleaning_metrics(DataFolder(spark, data_dir).raw)
 
 
 def profile_unparseable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent unreadable grade dates and record dates of each snapshot."""
-    return profiling.unparseable_times(Cleaning(DataFolder(spark, data_dir).raw).distinct)
+    return profiling.unparseable_times(DataFolder(spark, data_dir).raw)
 
 
 def profile_violation_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot's distinct records with a violation code, a description, both or neither."""
-    return profiling.violation_completeness(Cleaning(DataFolder(spark, data_dir).raw).distinct)
+    return profiling.violation_completeness(DataFolder(spark, data_dir).raw)
 
 
 def profile_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns of each table modelled from the latest snapshot, as a quick smoke test."""
-    tables = model.star_tables(Cleaning(DataFolder(spark, data_dir).latest_raw))
+    tables = model.transform(DataFolder(spark, data_dir).latest_raw).tables
     return profiling.table_shapes({name: rows.drop("load_date", "src_ord") for name, rows in tables.items()})
 
 

@@ -82,24 +82,31 @@ def next_violations(violations: DataFrame, cutoff: date, length: int = 5, segmen
 
 def _segment(counts: DataFrame, clusters: int, min_citations: int) -> DataFrame:
     """Each restaurant's ``citations`` and k-means ``cluster_id``, fitted on those with enough citations."""
-    axes = F.lit(_most_cited(counts, _OWN_AXES)).cast("array<string>")
-    per_axis = aggregate(counts, ["camis", F.array_position(axes, F.col("violation_code")).alias("axis")], n=F.sum("n"))
-    profiles = aggregate(
-        per_axis, ["camis"], citations=F.sum("n"), tally=F.map_from_entries(F.collect_list(F.struct("axis", "n")))
-    )
-    shares = F.transform(F.sequence(F.lit(0), F.size(axes)), lambda axis: F.zeroifnull(F.col("tally")[axis]) / F.col("citations"))
-    profiles = materialize(profiles, "vectors").withColumn("features", array_to_vector(shares))
+    profiles = _profiles(counts)
     training = profiles.where(f"citations >= {min_citations}")
-    size = training.count()
-    if size:
+    if size := training.count():
         # Seeding depends on the layout, so the layout is made to depend on nothing but the profiles.
-        training = training.repartition(max(_MIN_TASKS, size // _PROFILES_PER_TASK), "camis").sortWithinPartitions("camis")
-        assigned = KMeans(k=clusters, seed=_SEED, predictionCol="cluster_id").fit(training).transform(profiles)
+        tasks = max(_MIN_TASKS, size // _PROFILES_PER_TASK)
+        training = training.repartition(tasks, "camis").sortWithinPartitions("camis")
+        # Unlike the block solver, this one copes with fewer different profiles than clusters.
+        k_means = KMeans(k=clusters, seed=_SEED, solver="row", predictionCol="cluster_id")
+        assigned = k_means.fit(training).transform(profiles)
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     return materialize(assigned.select("camis", "citations", "cluster_id"), "segments")
 
 
+def _profiles(counts: DataFrame) -> DataFrame:
+    """Each restaurant's ``citations``, and their shares as the vector ``features``."""
+    codes = _most_cited(counts, _OWN_AXES)
+    axis = F.array_position(F.lit(codes).cast("array<string>"), F.col("violation_code"))
+    per_axis = aggregate(counts, ["camis", axis.alias("axis")], n=F.sum("n"))
+    tally = F.map_from_entries(F.collect_list(F.struct("axis", "n")))
+    profiles = materialize(aggregate(per_axis, ["camis"], citations=F.sum("n"), tally=tally), "tallies")
+    shares = F.expr(f"transform(sequence(0, {len(codes)}), axis -> coalesce(tally[axis], 0) / citations)")
+    return profiles.withColumn("features", array_to_vector(shares))
+
+
 def _most_cited(counts: DataFrame, limit: int) -> list[str]:
     codes = counts.groupBy("violation_code").count().orderBy(F.desc("count"), "violation_code")
     return [row.violation_code for row in codes.take(limit)]

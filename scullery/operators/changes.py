@@ -1,4 +1,4 @@
-"""Compare two versions of a keyed table."""
+"""Compare two versions of a table."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scullery.functions.records import row_digest
 from scullery.operators.joins import null_safe_join
 
 
@@ -38,3 +39,10 @@ def compare(
     )
     matched = null_safe_join(packed(old, "old"), packed(new, "new"), keys, "full")
     return matched.withColumn("change_type", change_type)
+
+
+def differ(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> bool:
+    """Whether any combination of values in ``columns`` is more frequent on one side than on the other."""
+    digest = row_digest(columns).alias("digest")
+    signed = old.select(digest, F.lit(-1).alias("sign")).union(new.select(digest, F.lit(1)))
+    return not signed.groupBy("digest").agg(F.sum("sign").alias("net")).where("net != 0").isEmpty()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
-from scullery.functions.records import quoted
+from scullery.functions.records import quoted, row_digest
 from scullery.functions.text import WHITE_SPACE
 
 _NESTED_TYPES = (ArrayType, MapType, StructType, VariantType)
@@ -33,14 +33,19 @@ def drop_nested_columns(rows: DataFrame) -> DataFrame:
     return rows.drop(*(f.name for f in rows.schema if isinstance(f.dataType, _NESTED_TYPES)))
 
 
-def drop_exact_duplicates(rows: DataFrame, position: str) -> DataFrame:
+def drop_exact_duplicates(rows: DataFrame, position: str, discard: Sequence[str] = ()) -> DataFrame:
     """Keep the first of the rows that agree in every column but ``position``.
 
     Nulls equal each other, and ``copies`` tells how many rows each survivor stands for. Copies
     collapse before the shuffle, so a record repeated millions of times is no burden on any task.
+
+    The columns in ``discard`` are compared too, but left out of the result. They cross the shuffle
+    as one SHA-256 digest, which for wide rows is a fraction of their size.
     """
-    content = [quoted(name) for name in rows.columns if name != position]
-    return rows.groupBy(*content).agg(F.min(position).alias(position), F.count("*").alias("copies"))
+    content = [quoted(name) for name in rows.columns if name != position and name not in discard]
+    if discard:
+        content.append(row_digest(discard).alias("_digest"))
+    return aggregate(rows, content, **{position: F.min(position)}, copies=F.count("*")).drop("_digest")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scullery.operators.groups import fill_from_group
-from scullery.operators.rules import Step, apply_rules, filter_late
+from scullery.operators.rules import Rule, Step, apply_rules, filter_late
 from scullery.operators.structure import (
     aggregate,
     drop_exact_duplicates,
@@ -68,26 +68,30 @@ class Cleaning:
     """The stages of cleaning some raw snapshots, each a lazy DataFrame.
 
     ``rules`` run in order and must work row by row. Gaps are filled after the last of them.
+
+    Deduplication compares every field, so Spark cannot prune any from its shuffle. A caller that
+    needs few fields names them in ``only``, and gets those, the id and the inspection date.
     """
 
-    def __init__(self, raw: DataFrame, rules: Sequence[Step] = STANDARD_RULES):
+    def __init__(self, raw: DataFrame, rules: Sequence[Step] = STANDARD_RULES, only: Sequence[str] = TEXT_FIELDS):
         self.flat = flatten(raw)
-        self.rules = rules
+        self._unwanted = [name for name in TEXT_FIELDS if name not in ("camis", "inspection_date", *only)]
+        self._rules = [r for r in rules if not isinstance(r, Rule) or r.reads.keys().isdisjoint(self._unwanted)]
 
     def clean(self, rows: DataFrame, keep_raw: Sequence[str] = ()) -> DataFrame:
         """Apply the rules and add ``reject_reason``, keeping some inputs as ``raw_<field>``."""
         rows = rows.selectExpr("*", *(f"{name} AS raw_{name}" for name in keep_raw))
-        return apply_rules(rows, self.rules).withColumn("reject_reason", reject_reason())
+        return apply_rules(rows, self._rules).withColumn("reject_reason", reject_reason())
 
     @cached_property
     def distinct(self) -> DataFrame:
         """The raw records without exact duplicates, each with its number of ``copies``."""
-        return drop_exact_duplicates(self.flat, "src_ord")
+        return drop_exact_duplicates(self.flat, "src_ord", discard=self._unwanted)
 
     @cached_property
     def every_row(self) -> DataFrame:
         """All records cleaned, duplicates included. Needs no shuffle; gaps are not filled."""
-        return self.clean(self.flat)
+        return self.clean(self.flat.drop(*self._unwanted))
 
     @cached_property
     def routed(self) -> DataFrame:

@@ -1,37 +1,50 @@
 """Merge a snapshot into the warehouse instead of reloading it, and measure drift between the two.
 
-A merge returns the whole new table with one more column that tells where each row came from.
-Stored rows older than the lookback cannot match, so they bypass every shuffle. Rows that do not
-change keep their id and ``loaded_at``, which makes merging a snapshot twice harmless.
+Stored rows older than the lookback cannot match, so they bypass every shuffle. A table whose data
+would stay the same is not rewritten, so merging a snapshot again does not even change an id.
 """
 
-from datetime import datetime
+from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scullery.operators.changes import Outcomes, compare
-from scullery.operators.constraints import Table
+from scullery.operators.changes import Outcomes, compare, differ
+from scullery.operators.constraints import Table, enforce
 from scullery.operators.groups import first_per_key
-from scullery.operators.joins import null_safe_join
+from scullery.operators.joins import salted_join
 from scullery.operators.numbering import number_rows
 from scullery.operators.structure import aggregate, stack
 from scullery.plans.loading import stamp
-from scullery.plans.model import cut_to_days
+from scullery.plans.model import cut_to_days, transform
+from scullery.plans.quality import column_limits
 from scullery.schema import (
     DIM_RESTAURANT,
     FCT_INSPECTION,
     FCT_VIOLATION,
     GRAIN,
     INSPECTION_VALUES,
+    QUARANTINE,
     RESTAURANT_VALUES,
     VIOLATION_VALUES,
+    WAREHOUSE,
 )
 from scullery.sources.storage import materialize
 from scullery.sources.store import TableStore, Version
 
 LOOKBACK_DAYS = 90
 
+_IS_CHANGE = "change_type IN ('inserted', 'updated')"
+
+
+class Merge(NamedTuple):
+    """A table's rows after a merge, each marked with where it came from, and whether any data changed."""
+
+    table: Table
+    rows: DataFrame
+    changed: bool
+
 
 def recent(stored_inspections: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Column:
     """Whether a row is undated, or at most ``lookback_days`` before the newest stored inspection.
@@ -47,16 +60,17 @@ def one_per_day(inspections: DataFrame) -> DataFrame:
     return first_per_key(cut_to_days(inspections), GRAIN, ["src_ord"], INSPECTION_VALUES)
 
 
-def merge_restaurants(stored: DataFrame, source: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+def merge_restaurants(stored: DataFrame, source: DataFrame, loaded_at: datetime | None = None) -> Merge:
     """Insert and update restaurants. Those missing from the source are retained for their old facts."""
     outcomes = Outcomes(only_old="retained", only_new="inserted", different="updated", same="unchanged")
     compared = compare(stored, _incoming(source, DIM_RESTAURANT, loaded_at), ["camis"], RESTAURANT_VALUES, outcomes)
-    return materialize(_source_wins(compared).select(*DIM_RESTAURANT.columns, "change_type"), "merged")
+    merged = materialize(_source_wins(compared).select(*DIM_RESTAURANT.columns, "change_type"), "merged")
+    return Merge(DIM_RESTAURANT, merged, changed=not merged.where(_IS_CHANGE).isEmpty())
 
 
 def merge_inspections(
     stored: DataFrame, source: DataFrame, is_recent: Column, loaded_at: datetime | None = None
-) -> DataFrame:
+) -> Merge:
     """Insert and update recent inspections by grain. Nothing is deleted."""
     outcomes = Outcomes(only_old="unchanged", only_new="inserted", different="updated", same="unchanged")
     incoming = _incoming(one_per_day(source).where(is_recent), FCT_INSPECTION, loaded_at)
@@ -67,36 +81,63 @@ def merge_inspections(
         merged.where("change_type != 'inserted'"),
         _with_new_ids(merged.where("change_type = 'inserted'"), stored, FCT_INSPECTION),
     ]
-    return stack(part.select(*FCT_INSPECTION.columns, "change_type") for part in parts)
+    rows = stack(part.select(*FCT_INSPECTION.columns, "change_type") for part in parts)
+    return Merge(FCT_INSPECTION, rows, changed=not merged.where(_IS_CHANGE).isEmpty())
 
 
 def replace_violations(
     stored: DataFrame, kept: DataFrame, is_recent: Column, loaded_at: datetime | None = None
-) -> DataFrame:
+) -> Merge:
     """Replace the citations of every recent inspection among a snapshot's ``kept`` records.
 
     Citations have no key of their own, so the inspection is the unit of change. One that now
     cites nothing loses its stored citations. ``origin`` is ``stored`` or ``snapshot``.
     """
-    records = cut_to_days(kept.select("src_ord", *GRAIN, *VIOLATION_VALUES)).where(is_recent)
-    records = materialize(records, "recent")
-    touched = materialize(records.select(*GRAIN).distinct(), "touched")
-    untouched = null_safe_join(stored.where(is_recent), touched, GRAIN, "left_anti")
-    survivors = stored.where(~is_recent).unionByName(untouched)
-    cited = _with_new_ids(records.where("violation_code IS NOT NULL"), stored, FCT_VIOLATION)
-    origins = {"stored": survivors, "snapshot": stamp(cited, FCT_VIOLATION, loaded_at)}
-    return stack(
-        rows.select(*FCT_VIOLATION.columns, F.lit(origin).alias("origin")) for origin, rows in origins.items()
-    )
-
-
-def publish_merge(warehouse: TableStore, table: Table, merged: DataFrame) -> Version:
-    """Make a merge's result the warehouse's table. Until that succeeds, readers keep the old one."""
+    content = [*GRAIN, *VIOLATION_VALUES]
+    records = materialize(cut_to_days(kept.select("src_ord", *content)).where(is_recent), "recent")
+    cited, touched = records.where("violation_code IS NOT NULL"), records.select(*GRAIN).distinct()
+    # As one struct, a grain with nulls equals itself.
+    grain = F.struct(*GRAIN).alias("grain")
+    marks = touched.select(grain, F.lit(True).alias("replaced"))
+    old = salted_join(stored.where(is_recent).select("*", grain), marks, ["grain"], ["violation_id"], "left")
+    old = materialize(old.drop("grain"), "stored")
+    origins = {
+        "stored": stack([stored.where(~is_recent), old.where("replaced IS NULL")]),
+        "snapshot": stamp(_with_new_ids(cited, stored, FCT_VIOLATION), FCT_VIOLATION, loaded_at),
+    }
+    rows = stack(part.selectExpr(*FCT_VIOLATION.columns, f"'{name}' AS origin") for name, part in origins.items())
+    return Merge(FCT_VIOLATION, rows, changed=differ(old.where("replaced"), cited, content))
+
+
+def publish_merges(warehouse: TableStore, *merges: Merge) -> Version:
+    """Rewrite the tables that the merges changed. Until all are written, readers keep the old ones."""
     draft = warehouse.begin()
-    draft.replace(table.name, merged.select(*table.columns))
+    for table, rows, changed in merges:
+        if changed:
+            draft.replace(table.name, rows.select(*table.columns))
     return draft.publish()
 
 
+def merge_snapshot(warehouse: TableStore, raw: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Version:
+    """Merge one raw snapshot into the dimension and both facts, and publish them together.
+
+    The quarantine becomes that of the snapshot. Raises ``ConstraintError``, and changes nothing, if
+    a text is too long for its column.
+    """
+    stored, source, now = warehouse.current(), transform(raw).tables, datetime.now(UTC)
+    enforce(column_limits(source, "src_ord").where("rule_name = 'max_length'"))
+    inspections, citations = source["fct_inspection"], source["fct_violation"]
+    is_recent = recent(stored.read("fct_inspection"), lookback_days)
+    rejects = stamp(number_rows(source["quarantine"], "src_ord", "quarantine_id"), QUARANTINE, now)
+    return publish_merges(
+        warehouse,
+        merge_restaurants(stored.read("dim_restaurant"), source["dim_restaurant"], now),
+        merge_inspections(stored.read("fct_inspection"), inspections, is_recent, now),
+        replace_violations(stored.read("fct_violation"), stack([citations, inspections]), is_recent, now),
+        Merge(QUARANTINE, rejects, changed=True),
+    )
+
+
 def drift(stored: DataFrame, source: DataFrame) -> DataFrame:
     """Per month, the inspections that only one side has, and the matches that differ or agree."""
     outcomes = Outcomes("only_stored", "only_source", "differing", "agreeing")
@@ -118,7 +159,7 @@ def _incoming(source: DataFrame, table: Table, loaded_at: datetime | None) -> Da
 
 
 def _source_wins(compared: DataFrame) -> DataFrame:
-    stamps = F.expr("if(change_type IN ('inserted', 'updated'), merged_at, loaded_at)")
+    stamps = F.expr(f"if({_IS_CHANGE}, merged_at, loaded_at)")
     chosen = compared.withColumns({"loaded_at": stamps, "new": F.coalesce("new", "old")})
     return chosen.select("*", "new.*").drop("old", "new", "merged_at")
 

@@ -1,7 +1,8 @@
 """The star schema: from routed records to the restaurant dimension, two facts and the quarantine.
 
 Each builder takes cleaned records with their ``reject_reason`` and keeps ``load_date`` and
-``src_ord``, the position of the record behind each row.
+``src_ord``, the position of the record behind each row. Given records with only some fields, it
+builds a table with only those.
 """
 
 from collections.abc import Sequence
@@ -32,11 +33,16 @@ from scullery.schema import (
     GRAIN,
     INSPECTION_VALUES,
     RESTAURANT_VALUES,
+    SECONDARY_DATES,
     VIOLATION_VALUES,
 )
 from scullery.session import side_by_side
 from scullery.sources.storage import materialize
 
+# The raw fields, besides id and date, from which each fact table is built.
+INSPECTION_SOURCES = ("inspection_type", "action", "score", "grade", *SECONDARY_DATES)
+VIOLATION_SOURCES = ("inspection_type", "violation_code", "violation_description", "critical_flag")
+
 _BOOKKEEPING = ("load_date", "src_ord")
 
 
@@ -46,31 +52,29 @@ def restaurants(routed: DataFrame) -> DataFrame:
     That record wins whole, nulls included. Its gaps are filled in the same aggregation, which
     is why rejected records are read too.
     """
-    record = F.struct("inspection_date", "src_ord", *RESTAURANT_VALUES)
+    names = ["src_ord", *_among(routed, RESTAURANT_VALUES)]
     summary = aggregate(
         routed,
         RESTAURANT_KEY,
-        latest=F.max(F.when(F.expr(IS_KEPT), record)),
-        known=F.struct(*(first_known(name, "src_ord").alias(name) for name in FILLED_FIELDS)),
-    )
-    values = {name: f"latest.{name}" for name in ("src_ord", *RESTAURANT_VALUES)}
-    values |= {name: f"coalesce(latest.{name}, known.{name})" for name in FILLED_FIELDS}
-    values |= {name: f"CAST(latest.{name} AS {COORDINATE_TYPE})" for name in COORDINATES}
-    return summary.where("latest IS NOT NULL").selectExpr(
-        *RESTAURANT_KEY, *(f"{value} AS {name}" for name, value in values.items())
+        latest=F.max(F.when(F.expr(IS_KEPT), F.struct("inspection_date", *names))),
+        **{f"first_{name}": first_known(name, "src_ord") for name in _among(routed, FILLED_FIELDS)},
     )
+    adjusted = {name: f"coalesce(latest.{name}, first_{name}) AS {name}" for name in FILLED_FIELDS}
+    adjusted |= {name: f"CAST(latest.{name} AS {COORDINATE_TYPE}) AS {name}" for name in COORDINATES}
+    values = (adjusted.get(name, f"latest.{name}") for name in names)
+    return summary.where("latest IS NOT NULL").selectExpr(*RESTAURANT_KEY, *values)
 
 
 def inspections(routed: DataFrame) -> DataFrame:
     """One row per inspection, from its first kept record. Not-yet-inspected placeholders count."""
     kept = filter_late(routed, IS_KEPT)
-    return first_per_key(kept, ["load_date", *GRAIN], ["src_ord"], INSPECTION_VALUES)
+    return first_per_key(kept, ["load_date", *GRAIN], ["src_ord"], _among(routed, INSPECTION_VALUES))
 
 
 def violations(routed: DataFrame) -> DataFrame:
     """One row per kept record with a violation code, even if cleaning made it equal to another."""
     cited = filter_late(routed, f"{IS_KEPT} AND violation_code IS NOT NULL")
-    return cited.select(*_BOOKKEEPING, *GRAIN, *VIOLATION_VALUES)
+    return cited.select(*_BOOKKEEPING, *GRAIN, *_among(routed, VIOLATION_VALUES))
 
 
 def quarantine(rejected: DataFrame, originals: DataFrame | None = None) -> DataFrame:
@@ -93,6 +97,21 @@ def quarantine(rejected: DataFrame, originals: DataFrame | None = None) -> DataF
     )
 
 
+def restaurants_of(raw: DataFrame) -> DataFrame:
+    """The restaurants of raw snapshots, shuffling no field that they do not need."""
+    return restaurants(Cleaning(raw, only=RESTAURANT_VALUES).routed)
+
+
+def inspections_of(raw: DataFrame) -> DataFrame:
+    """The inspections of raw snapshots, shuffling no field that they do not need."""
+    return inspections(Cleaning(raw, only=INSPECTION_SOURCES).routed)
+
+
+def violations_of(raw: DataFrame) -> DataFrame:
+    """The citations of raw snapshots, shuffling no field that they do not need."""
+    return violations(Cleaning(raw, only=VIOLATION_SOURCES).routed)
+
+
 def star_tables(cleaning: Cleaning) -> dict[str, DataFrame]:
     """The four tables by warehouse name, as lazy plans. To read them repeatedly, use ``transform``."""
     return {
@@ -150,3 +169,7 @@ def transform(
     tables = side_by_side(raw.sparkSession, lambda name: steps[name](), steps)
     del tables["balance"]
     return StarSchema(tables, reconciliation)
+
+
+def _among(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    return [name for name in names if name in rows.columns]

@@ -10,10 +10,10 @@ from scullery.functions.parsing import parse_number, parse_time
 from scullery.functions.text import is_blank
 from scullery.operators.groups import top_per_key
 from scullery.operators.rules import Rule
-from scullery.operators.structure import aggregate, aggregate_long, stack
+from scullery.operators.structure import aggregate, aggregate_long, drop_exact_duplicates, stack
 from scullery.plans.cleaning import FILLED_FIELDS, IS_FUTURE, IS_REJECTED, RESTAURANT_KEY, Cleaning, flatten
 from scullery.plans.model import StarSchema
-from scullery.schema import CLEAN_FIELDS, SECONDARY_DATES
+from scullery.schema import CLEAN_FIELDS, COORDINATES, SECONDARY_DATES, TEXT_FIELDS
 
 # What each counter counts. A raw_ column holds the field's value before cleaning.
 _RULE_EFFECTS = {
@@ -48,9 +48,10 @@ def rule_preview(raw: DataFrame, rule: Rule) -> DataFrame:
     return rows.select("src_ord", *(f"raw_{name}" for name in rule.reads), *rule.results)
 
 
-def cleaning_metrics(cleaning: Cleaning) -> DataFrame:
+def cleaning_metrics(raw: DataFrame) -> DataFrame:
     """Per snapshot, how many distinct records each cleaning rule touched, from a single pass."""
     before = ["camis", "boro", "zipcode", "inspection_date", "score", "grade", *SECONDARY_DATES]
+    cleaning = Cleaning(raw, only=[*before, "dba", "phone", "action", *COORDINATES])
     rows = cleaning.clean(cleaning.distinct, keep_raw=before).withColumns(
         {"blank_id": is_blank("raw_camis"), "signed_score": parse_number("raw_score")}
     )
@@ -61,9 +62,9 @@ def cleaning_metrics(cleaning: Cleaning) -> DataFrame:
     return aggregate(_count_per_restaurant(rows, _RULE_EFFECTS), ["load_date"], **totals)
 
 
-def null_rates(routed: DataFrame) -> DataFrame:
+def null_rates(raw: DataFrame) -> DataFrame:
     """Per snapshot and cleaned field, the records that stay null once gaps are filled, worst first."""
-    gaps = _count_per_restaurant(routed, {f"no_{name}": f"{name} IS NULL" for name in CLEAN_FIELDS})
+    gaps = _count_per_restaurant(Cleaning(raw).routed, {f"no_{name}": f"{name} IS NULL" for name in CLEAN_FIELDS})
     records, counts = F.sum("records").alias("row_count"), {}
     for name in CLEAN_FIELDS:
         total = _unfillable if name in FILLED_FIELDS else F.sum
@@ -86,19 +87,19 @@ def _unfillable(gaps: str) -> Column:
     return F.expr(f"sum(if(camis IS NULL OR {gaps} = records, {gaps}, 0))")
 
 
-def reject_reasons(routed: DataFrame) -> DataFrame:
+def reject_reasons(raw: DataFrame) -> DataFrame:
     """Each snapshot's rejected records by reason, most frequent first."""
-    counts = aggregate(routed.where(IS_REJECTED), ["load_date", "reject_reason"], row_count=F.count("*"))
+    rejected = Cleaning(raw, only=[]).routed.where(IS_REJECTED)
+    counts = aggregate(rejected, ["load_date", "reject_reason"], row_count=F.count("*"))
     return counts.orderBy("load_date", F.desc("row_count"), "reject_reason")
 
 
-def unparseable_times(
-    records: DataFrame, fields: Sequence[str] = SECONDARY_DATES, limit: int = 5
-) -> DataFrame:
+def unparseable_times(raw: DataFrame, fields: Sequence[str] = SECONDARY_DATES, limit: int = 5) -> DataFrame:
     """The most frequent raw values that are not a time, per snapshot and field."""
     failures = [F.when(parse_time(name).isNull(), F.col(name)).alias(name) for name in fields]
     values = (
-        records.where(F.coalesce(*failures).isNotNull())
+        Cleaning(raw, only=fields)
+        .distinct.where(F.coalesce(*failures).isNotNull())
         .select("load_date", *failures)
         .unpivot("load_date", list(fields), "column_name", "raw_value")
         .where("raw_value IS NOT NULL")
@@ -109,11 +110,12 @@ def unparseable_times(
     return ranked.select(*field, "value_rank", "raw_value", "row_count")
 
 
-def violation_completeness(records: DataFrame) -> DataFrame:
+def violation_completeness(raw: DataFrame) -> DataFrame:
     """Per snapshot, the records with a violation code, a description, both or neither."""
-    code, description = ~is_blank("violation_code"), ~is_blank("violation_description")
+    present = {"has_code": ~is_blank("violation_code"), "has_description": ~is_blank("violation_description")}
+    code, description = map(F.col, present)
     return aggregate(
-        records,
+        drop_exact_duplicates(flatten(raw).withColumns(present), "src_ord", discard=TEXT_FIELDS),
         ["load_date"],
         neither_rows=F.count_if(~code & ~description),
         code_only_rows=F.count_if(code & ~description),

@@ -14,8 +14,9 @@ from scullery.operators.constraints import check_parent, check_rows, check_uniqu
 from scullery.operators.rules import filter_late
 from scullery.operators.structure import aggregate, aggregate_long, stack
 from scullery.plans import model, rules
-from scullery.plans.cleaning import IS_FUTURE, IS_KEPT
+from scullery.plans.cleaning import IS_FUTURE, IS_KEPT, Cleaning
 from scullery.schema import BOROUGHS, CLEAN_FIELDS, CRITICAL_FLAGS, GRADES, GRAIN, WAREHOUSE
+from scullery.sources.storage import materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -117,12 +118,11 @@ def _faults(text_fields: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def grain_conflicts(routed: DataFrame, fields: Sequence[str] = ("score", "grade", "action")) -> DataFrame:
+def grain_conflicts(raw: DataFrame, fields: Sequence[str] = ("score", "grade", "action")) -> DataFrame:
     """Inspections whose kept records disagree on one of ``fields``. Null counts as a value."""
     inspection = ["load_date", *GRAIN]
-    variants = aggregate(
-        filter_late(routed, IS_KEPT), [*inspection, *fields], size=F.count("*"), first=F.min("src_ord")
-    )
+    kept = filter_late(Cleaning(raw, only=["inspection_type", *fields]).routed, IS_KEPT)
+    variants = aggregate(kept, [*inspection, *fields], size=F.count("*"), first=F.min("src_ord"))
     counts = {f"{name}_values": F.count_distinct(F.struct(name)) for name in fields}
     return (
         aggregate(variants, inspection, first_src_ord=F.min("first"), row_count=F.sum("size"), **counts)
@@ -131,7 +131,7 @@ def grain_conflicts(routed: DataFrame, fields: Sequence[str] = ("score", "grade"
     )
 
 
-def loadability(routed: DataFrame) -> DataFrame:
+def loadability(raw: DataFrame) -> DataFrame:
     """Per snapshot, the size of its four tables and what would make the warehouse refuse them.
 
     Cleaning guarantees all warehouse rules but these five.
@@ -140,7 +140,8 @@ def loadability(routed: DataFrame) -> DataFrame:
     def breaks(table: str, column: str, rule: str) -> Column:
         return F.count_if(WAREHOUSE[table].column_rules([column])[f"{column}:{rule}"])
 
-    snapshot = ["load_date"]
+    cleaning = Cleaning(raw, only=["building", "inspection_type", "score", "violation_code"])
+    routed, snapshot = materialize(cleaning.routed, "routed"), ["load_date"]
     per_day = aggregate(
         model.cut_to_days(model.inspections(routed)),
         [*snapshot, *GRAIN],

@@ -50,10 +50,16 @@ def borough(boro: Column) -> Columns:
     return {"boro": keep_listed(boro, BOROUGHS)}
 
 
-@rule(building=squish, street=squish)
-def street_address(building: Column, street: Column) -> Columns:
-    """Addresses are single-spaced capitals."""
-    return {"building": F.upper(building), "street": F.upper(street)}
+@rule(building=squish)
+def house_number(building: Column) -> Columns:
+    """House numbers are single-spaced capitals."""
+    return {"building": F.upper(building)}
+
+
+@rule(street=squish)
+def street_name(street: Column) -> Columns:
+    """Street names are single-spaced capitals."""
+    return {"street": F.upper(street)}
 
 
 @rule(zipcode=trim)
@@ -116,10 +122,16 @@ def secondary_dates(grade_date: Column, record_date: Column) -> Columns:
     return {"grade_date": grade_date, "record_date": record_date}
 
 
-@rule(violation_code=squish, violation_description=squish)
-def violation(violation_code: Column, violation_description: Column) -> Columns:
-    """Codes and descriptions keep their case. A null code means an inspection without violations."""
-    return {"violation_code": violation_code, "violation_description": violation_description}
+@rule(violation_code=squish)
+def cited_code(violation_code: Column) -> Columns:
+    """Codes keep their case. A null code means an inspection without violations."""
+    return {"violation_code": violation_code}
+
+
+@rule(violation_description=squish)
+def cited_wording(violation_description: Column) -> Columns:
+    """Descriptions keep their case and length."""
+    return {"violation_description": violation_description}
 
 
 @rule(critical_flag=trim)
@@ -151,7 +163,8 @@ STANDARD_RULES = (
     permit_id,
     restaurant_name,
     borough,
-    street_address,
+    house_number,
+    street_name,
     postal_code,
     phone_number,
     cuisine,
@@ -161,7 +174,8 @@ STANDARD_RULES = (
     inspection_score,
     inspection_grade,
     secondary_dates,
-    violation,
+    cited_code,
+    cited_wording,
     criticality,
     coordinates,
     geography_codes,

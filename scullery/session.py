@@ -29,6 +29,11 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
     return SparkSession.builder.appName("scullery").config(conf=conf).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

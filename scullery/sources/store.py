@@ -110,6 +110,18 @@ class TableStore:
         """Start on the next version."""
         return Draft(self.current())
 
+    def obsolete_folders(self, keep_versions: int = 7) -> list[str]:
+        """The table folders that none of the newest versions uses, for an operator to archive or delete.
+
+        A draft's folders are among them until it is published, so ask while no job is writing.
+        """
+        newest = self.current().number
+        kept = map(self.version, range(max(newest - max(keep_versions, 1), 0) + 1, newest + 1))
+        in_use = {part for version in kept for entry in version.tables.values() for part in entry["parts"]}
+        data = self.root / "data"
+        written = (f"data/{draft}/{name}" for draft in data.names() for name in (data / draft).names())
+        return [(self.root / part).uri for part in written if part not in in_use]
+
 
 def _manifest_name(number: int) -> str:
     return f"{number:012d}.json"
