@@ -73,17 +73,16 @@ def _trailing_year() -> WindowSpec:
 def backlog(inspections: DataFrame, restaurants: DataFrame, today: date, due_days: int = 365) -> DataFrame:
     """Restaurants never inspected or overdue, per zip code, per borough and for the city."""
     visits = aggregate(inspections, ["camis"], last_visit=F.max("inspection_date"))
-    areas = (
-        restaurants.join(visits, "camis", "left")
-        .rollup("boro", "zipcode")
-        .agg(
-            F.expr("CASE grouping_id() WHEN 0 THEN 'zipcode' WHEN 1 THEN 'boro' ELSE 'city' END AS area_level"),
-            F.expr("count(*) AS restaurants"),
-            F.expr("count_if(last_visit IS NULL) AS never_inspected"),
-            F.expr(f"count_if(datediff(DATE '{today}', last_visit) > {due_days}) AS overdue"),
-        )
-    )
-    return areas.select("area_level", "boro", "zipcode", "restaurants", "never_inspected", "overdue")
+    counts = {
+        "restaurants": F.count("*"),
+        "never_inspected": F.count_if(F.isnull("last_visit")),
+        "overdue": F.count_if(F.datediff(F.lit(today), "last_visit") > due_days),
+    }
+    zip_codes = aggregate(restaurants.join(visits, "camis", "left"), ["boro", "zipcode"], **counts)
+    totals = {name: F.zeroifnull(F.sum(name)) for name in counts}
+    levels = {"zipcode": ["boro", "zipcode"], "boro": ["boro"], "city": []}
+    areas = stack(aggregate(zip_codes, keys, area_level=F.lit(level), **totals) for level, keys in levels.items())
+    return areas.select("area_level", "boro", "zipcode", *counts)
 
 
 def cuisine_distribution(inspections: DataFrame, restaurants: DataFrame) -> DataFrame:

@@ -89,4 +89,5 @@ def profile_time_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_score_rounding(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged scores that storing at one decimal place would change, and what they would become."""
-    return field_profiles.rounding_changes(DataFolder(spark, data_dir).staged_table("fct_inspection"), "score", places=1)
+    staged = DataFolder(spark, data_dir).staged_table("fct_inspection")
+    return field_profiles.rounding_changes(staged, "score", places=1)

@@ -102,9 +102,9 @@ def _profiles(counts: DataFrame) -> DataFrame:
     axis = F.array_position(F.lit(codes).cast("array<string>"), F.col("violation_code"))
     per_axis = aggregate(counts, ["camis", axis.alias("axis")], n=F.sum("n"))
     tally = F.map_from_entries(F.collect_list(F.struct("axis", "n")))
-    profiles = materialize(aggregate(per_axis, ["camis"], citations=F.sum("n"), tally=tally), "tallies")
+    profiles = aggregate(per_axis, ["camis"], citations=F.sum("n"), tally=tally)
     shares = F.expr(f"transform(sequence(0, {len(codes)}), axis -> coalesce(tally[axis], 0) / citations)")
-    return profiles.withColumn("features", array_to_vector(shares))
+    return materialize(profiles.select("camis", "citations", array_to_vector(shares).alias("features")), "vectors")
 
 
 def _most_cited(counts: DataFrame, limit: int) -> list[str]:

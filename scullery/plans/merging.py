@@ -28,7 +28,6 @@ from scullery.schema import (
     QUARANTINE,
     RESTAURANT_VALUES,
     VIOLATION_VALUES,
-    WAREHOUSE,
 )
 from scullery.sources.storage import materialize
 from scullery.sources.store import TableStore, Version

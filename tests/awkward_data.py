@@ -145,7 +145,8 @@ def _restaurants(rng):
 
 def _inspections(rng, restaurants):
     ids = [row["camis"] for row in restaurants[:270]] + ["orphan"] * 5 + ["7"] * 200
-    days = [None] + [date(2024, 3, 10) + timedelta(n) for n in (-800, -366, -365, -10, -9, 0, 90, 91, 113, 120, 241, 391)]
+    offsets = (-800, -366, -365, -10, -9, 0, 90, 91, 113, 120, 241, 391)
+    days = [None] + [date(2024, 3, 10) + timedelta(offset) for offset in offsets]
     grains = {
         (rng.choice(ids), rng.choice(days), rng.choice(["a", None]), rng.choice([None, *"bcdefghijklmnopq"])): None
         for _ in range(1500)
@@ -168,9 +169,9 @@ def _violations(rng, inspections):
     grains = [{key: row[key] for key in list(row)[:4]} for row in inspections[:350]]
     grains += [grains[0]] * 30 + [{"camis": "nobody"}]
     codes = ["02G"] * 6 + ["02g"] * 4 + ["04L"] * 3 + ["É1", "Z9", *(f"R{n}" for n in range(8))]
-    wordings = ["warm", "Warm", "été", None]
+    wordings, flags = ["warm", "Warm", "été", None], [True, True, False, None]
     return [
-        rng.choice(grains) | _pick(rng, violation_code=codes, violation_description=wordings, is_critical=[True, True, False, None])
+        rng.choice(grains) | _pick(rng, violation_code=codes, violation_description=wordings, is_critical=flags)
         for _ in range(1600)
     ]
 

@@ -24,8 +24,8 @@ _STAGED = {"row_ord": _ID, "batch_no": _ID, "camis": _TEXT}
 
 
 def _outcome(number, time):
-    flags = {"is_closed": _FLAG, "is_uninspected": _FLAG}
-    return {"inspection_date": time, **_KIND, "action": _TEXT, "score": number, "grade": _TEXT, "grade_date": time} | flags
+    verdict = {"action": _TEXT, "score": number, "grade": _TEXT, "grade_date": time}
+    return {"inspection_date": time, **_KIND, **verdict, "is_closed": _FLAG, "is_uninspected": _FLAG}
 
 
 def _restaurant(number):

@@ -128,8 +128,8 @@ def test_the_latest_record_describes_a_restaurant(loaded):
 
 
 def test_facts_are_numbered_in_source_order(loaded):
-    inspections = rows_of(loaded.read("fct_inspection"), "inspection_id", "camis", "grade", "is_uninspected")
-    assert inspections == [(1, "100", "B", False), (2, "100", "A", False), (3, "200", None, True), (4, "300", "C", False)]
+    visits = rows_of(loaded.read("fct_inspection"), "inspection_id", "camis", "grade", "is_uninspected")
+    assert visits == [(1, "100", "B", False), (2, "100", "A", False), (3, "200", None, True), (4, "300", "C", False)]
     citations = rows_of(loaded.read("fct_violation"), "violation_id", "camis", "violation_code")
     assert citations == [(1, "100", "02G"), (2, "100", "10F"), (3, "300", "02G"), (4, "300", "02G")]
 
@@ -146,7 +146,8 @@ def test_reports_on_the_loaded_story(loaded):
     assert reports.grades_by_borough(inspections, restaurants).collect() == [("Queens", 1, 1, 1, 3, 33.3)]
     assert reports.top_critical_violations(loaded.read("fct_violation")).collect() == [("02G", None, 3, 100.0)]
     assert reports.worst_cuisines(inspections, restaurants).isEmpty()
-    assert reports.worst_cuisines(inspections, restaurants, min_restaurants=1).collect() == [("Pizza", 2, 3, 18.3, 33.3)]
+    cuisines = reports.worst_cuisines(inspections, restaurants, min_restaurants=1)
+    assert cuisines.collect() == [("Pizza", 2, 3, 18.3, 33.3)]
     assert reports.grade_recovery(inspections).collect() == [("B", 1, 1, 100.0), ("C", 0, 0, None)]
 
 

@@ -11,10 +11,12 @@ from tests.support import rows_of, table
 
 
 def test_refresh_then_query(spark, tmp_path, monkeypatch, capsys):
-    records = [{"camis": str(n), "boro": "Bronx", "inspection_date": "2024-01-01", "grade": g} for n, g in enumerate("AAB")]
+    visit = {"boro": "Bronx", "inspection_date": "2024-01-01"}
+    records = [{"camis": str(number), "grade": grade, **visit} for number, grade in enumerate("AAB")]
     monkeypatch.setattr(cli, "http_source", lambda url: lambda at, n, *_: (200, json.dumps(records[at : at + n])))
     raw, warehouse = ["--raw", str(tmp_path / "raw")], ["--warehouse", str(tmp_path / "warehouse")]
-    cli.main(["refresh", "--url", "https://feed.invalid", "--day", "2026-08-01", "--page-size", "2", *raw, *warehouse], spark)
+    feed = ["--url", "https://feed.invalid", "--page-size", "2"]
+    cli.main(["refresh", "--day", "2026-08-01", *feed, *raw, *warehouse], spark)
     assert "load_date=2026-08-01" in capsys.readouterr().out
 
     too_long = {"camis": "1" * 13, "inspection_date": "2024-01-01"}

@@ -30,7 +30,8 @@ def assert_near(estimate, exact):
 
 
 def test_column_cardinality(spark, folder):
-    exact = "SELECT load_date, column_name, count(raw_value), count(DISTINCT raw_value) FROM {{raw_values}} GROUP BY ALL"
+    exact = """SELECT load_date, column_name, count(raw_value), count(DISTINCT raw_value)
+               FROM {{raw_values}} GROUP BY ALL"""
     estimated = rows_of(profiles.approx_column_cardinality(spark, folder))
     for row, truth in zip(estimated, sorted(sql_rows(folder, exact)), strict=True):
         assert row[:3] == truth[:3] and (row[3] == 0) == (truth[3] == 0)
@@ -55,7 +56,8 @@ def test_score_quantiles(spark, folder):
         assert row[:3] == (*key, len(scores))
         for quantile, estimate in zip((0.5, 0.9, 0.99), row[3:], strict=True):
             assert estimate in scores
-            assert np.less(scores, estimate).mean() - 0.005 <= quantile <= np.less_equal(scores, estimate).mean() + 0.005
+            assert np.less(scores, estimate).mean() <= quantile + 0.005
+            assert np.less_equal(scores, estimate).mean() >= quantile - 0.005
 
 
 def test_restaurant_coverage(spark, folder):
@@ -147,7 +149,8 @@ def test_checklists_beat_the_most_common_codes_and_ignore_later_citations(spark,
 
 def test_models_cope_with_next_to_no_history(spark):
     case = {"camis": "1", "inspection_date": TRAINING_CUTOFF, "score": 20, "grade": "B"}
-    cited = [{"camis": camis, "inspection_date": TRAINING_CUTOFF.replace(year=2020), "violation_code": camis} for camis in "11111222222"]
+    long_ago = TRAINING_CUTOFF.replace(year=2020)
+    cited = [{"camis": camis, "inspection_date": long_ago, "violation_code": camis} for camis in "11111222222"]
     inspections, violations = table(spark, "stored_inspections", [case]), table(spark, "stored_violations", cited)
     inputs = (inspections, violations, table(spark, "stored_restaurants", []), TRAINING_CUTOFF)
     assert rows_of(forecasts.predict_scores(*inputs)) == [(0, "1", 20, 0)]

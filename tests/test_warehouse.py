@@ -134,7 +134,7 @@ def test_every_check_can_stop_a_load(spark, awkward_dir):
 
 
 def test_a_day_can_be_rerun_and_its_load_retried(spark, store, tmp_path):
-    records = [visit("1", "2024-01-01", "02G"), visit("1", "2024-01-01", "02G"), visit("x", None), visit("2", "1900-01-01")]
+    records = [visit("1", "2024-01-01", "02G")] * 2 + [visit("x", None), visit("2", "1900-01-01")]
     responses = table(spark, "feed_pages", [page(0, records, limit=5)])
     first = refresh.refresh(responses, str(tmp_path / "raw"), store.root.uri, TODAY)
     assert first.rows_sent == {"dim_restaurant": 2, "fct_inspection": 2, "fct_violation": 1, "quarantine": 1}
@@ -146,7 +146,8 @@ def test_a_day_can_be_rerun_and_its_load_retried(spark, store, tmp_path):
 @pytest.mark.parametrize(("code", "published"), [("02G", True), ("far too long", False)])
 def test_the_daily_run_compares_unknown_fields_unless_any_is_nested(spark, tmp_path, code, published):
     extras = [{}, {"zone": None}, {"seats": "4"}, {"seats": [4]}, {"zone": "1"}, {"Zone": "1"}]
-    folder = write_folder(tmp_path, feed_pages=[page(0, [visit("1", "2026-09-02", code, **e) for e in extras], limit=9)])
+    records = [visit("1", "2026-09-02", code, **extra) for extra in extras]
+    folder = write_folder(tmp_path, feed_pages=[page(0, records, limit=9)])
     built = {"dim_restaurant": 1, "fct_inspection": 1, "fct_violation": 3, "quarantine": 0}
     expected = [(name, rows, rows if published else 0, published) for name, rows in built.items()]
     assert rows_of(loading.daily_refresh(spark, folder)) == expected
@@ -160,7 +161,8 @@ def test_merging_keeps_ids_respects_the_lookback_and_can_be_repeated(spark, stor
     assert rows_of(merged.read("dim_restaurant"), "camis") == [("1",), ("2",), ("3",)]
     inspections = rows_of(merged.read("fct_inspection"), "inspection_id", "camis", "grade")
     assert inspections == [(1, "1", None), (2, "1", "B"), (3, "2", None), (4, "3", None)]
-    assert rows_of(merged.read("fct_violation"), "violation_id", "violation_code") == [(1, "OLD"), (3, "KEPT"), (4, "NEW")]
+    citations = rows_of(merged.read("fct_violation"), "violation_id", "violation_code")
+    assert citations == [(1, "OLD"), (3, "KEPT"), (4, "NEW")]
     again = merging.merge_snapshot(store, table(spark, "raw_inspections", after))
     assert contents(again) == contents(merged)
 
@@ -217,8 +219,10 @@ def test_a_database_reload_honours_foreign_keys_and_rolls_back(spark):
     with embedded_database(spark) as database:
         database.reload(tables(1, 1))
         with database.transaction() as statement:
-            statement.executeUpdate('ALTER TABLE dim_restaurant ADD UNIQUE ("latitude")')
-            statement.executeUpdate('ALTER TABLE visits ADD FOREIGN KEY ("latitude") REFERENCES dim_restaurant ("latitude")')
+            # Derby cannot index large text, so a number serves as the key.
+            key = '("latitude")'
+            statement.executeUpdate(f"ALTER TABLE dim_restaurant ADD UNIQUE {key}")
+            statement.executeUpdate(f"ALTER TABLE visits ADD FOREIGN KEY {key} REFERENCES dim_restaurant {key}")
         database.reload(tables(2, 2))
         with pytest.raises(Exception, match="foreign key"):
             database.reload(tables(3, 4))
