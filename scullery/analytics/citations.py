@@ -95,7 +95,10 @@ def cited_together(
 
 
 def inspection_mart(inspections: DataFrame, violations: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """One wide row per inspection, with its restaurant and a summary of its citations."""
+    """One wide row per inspection, with its restaurant and a summary of its citations.
+
+    Citations are summed up before the shuffle; a list of codes is never longer than the code catalog.
+    """
     cited = aggregate(
         violations,
         GRAIN,

@@ -14,6 +14,7 @@ HAS_LETTER_GRADE = f"grade IN {LETTER_GRADES}"
 IS_DATED = "inspection_date IS NOT NULL"
 IS_SCORED = "score IS NOT NULL"
 
+# The grain is unique, so a restaurant has no more inspections on a day than there are programs and types.
 VISITS = Timeline(key="camis", day="inspection_date", tiebreak="inspection_id")
 
 

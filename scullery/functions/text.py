@@ -59,7 +59,6 @@ def digits_only(text: Column | str) -> Column:
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
-def split_once(text: Column | str, separator: str) -> tuple[Column, Column]:
-    """The parts before and after the first ``separator``. Without one, the second is null."""
-    parts = F.split(text, re.escape(separator), 2)
-    return F.get(parts, 0), F.get(parts, 1)
+def split_once(text: Column | str, separator: str) -> Column:
+    """The trimmed parts before and after the first ``separator``, as an array. Without one, just one part."""
+    return F.transform(F.split(text, re.escape(separator), 2), trim)

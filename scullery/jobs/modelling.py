@@ -86,8 +86,7 @@ def violations_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_with_originals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot's rejects, with the record as it arrived in the payload, bad id or date included."""
-    cleaning = Cleaning(DataFolder(spark, data_dir).raw)
-    return model.quarantine(cleaning.rejected, originals=cleaning.flat)
+    return model.quarantine(Cleaning(DataFolder(spark, data_dir).raw, keep_originals=True).rejected)
 
 
 def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

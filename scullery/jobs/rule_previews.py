@@ -1,4 +1,4 @@
-"""Show what one cleaning rule does to every raw row, to review it or to trace a surprising value."""
+"""Show what one cleaning rule does to every raw row, to check it or to trace a surprising value."""
 
 from pyspark.sql import DataFrame, SparkSession
 

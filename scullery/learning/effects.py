@@ -3,7 +3,7 @@
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scullery.analytics.star import IS_SCORED, having, roll_up
@@ -11,50 +11,75 @@ from scullery.functions.numbers import mean
 from scullery.operators.structure import aggregate
 from scullery.sources.storage import materialize
 
-_FACTORS = ["cuisine_description", "zipcode"]
+# The most coefficients for which MLlib solves the normal equations directly.
+MAX_DIRECT_EFFECTS = 4096
 
-# The length of MLlib's longest vector, so that no effect is ever left out.
-_MAX_EFFECTS = 2**31 - 1
+_RELATIVE_RESIDUAL = 1e-11
 
 
-def adjusted_cuisine_scores(inspections: DataFrame, restaurants: DataFrame, penalty: float = 10) -> DataFrame:
+def adjusted_cuisine_scores(
+    inspections: DataFrame, restaurants: DataFrame, penalty: float = 10, max_direct: int = MAX_DIRECT_EFFECTS
+) -> DataFrame:
     """Each cuisine's mean score, and the city's mean plus its effect in a ridge fit with zip codes.
 
     Inspections of one cuisine and zip code collapse into one weighted row, which leaves the
-    minimum unchanged. The penalty is one more row per effect that asks for zero with weight
-    ``penalty``; the prediction for that row is then the effect itself.
+    minimum unchanged. Up to ``max_direct`` effects are solved for in a single pass over those
+    rows. More than that are never gathered in one place, and are found by iteration.
     """
-    cells = roll_up(
-        inspections.where(IS_SCORED), having(restaurants, *_FACTORS), inspections=F.count("*"), points=F.sum("score")
-    )
+    factors = having(restaurants, "cuisine_description", "zipcode")
+    cells = roll_up(inspections.where(IS_SCORED), factors, inspections=F.count("*"), points=F.sum("score"))
     cells = materialize(cells, "cells")
-    cuisines = aggregate(
-        cells,
-        ["cuisine_description"],
-        inspections=F.sum("inspections"),
-        avg_score=mean(F.sum("points"), F.sum("inspections")),
+    pooled_mean = mean(F.sum("points"), F.sum("inspections"))
+    city_mean = cells.agg(pooled_mean).first()[0] or 0.0
+    cuisine_term = F.expr("'cuisine ' || cuisine_description")
+    observations = cells.select(
+        F.array(cuisine_term, F.expr("'zip ' || zipcode")).alias("terms"),
+        F.expr("double(inspections) AS weight"),
+        (mean("points", "inspections") - city_mean).alias("label"),
     )
-    city_mean = cells.agg(mean(F.sum("points"), F.sum("inspections"))).first()[0]
-    if city_mean is None:
-        return cuisines.withColumn("adjusted_score", F.col("avg_score"))
+    terms = observations.select(F.explode("terms").alias("term")).distinct()
+    if 0 < terms.count() <= max_direct:
+        effects = _solve_directly(observations, terms, penalty)
+    else:
+        effects = _solve_by_conjugate_gradients(observations, penalty)
+    cuisines = aggregate(cells, ["cuisine_description"], inspections=F.sum("inspections"), avg_score=pooled_mean)
+    adjusted = (F.col("effect") + city_mean).alias("adjusted_score")
+    return cuisines.withColumn("term", cuisine_term).join(effects, "term").select(*cuisines.columns, adjusted)
 
-    observed = cells.select(
-        _terms(*_FACTORS), F.expr("inspections AS weight"), (mean("points", "inspections") - city_mean).alias("label")
-    )
-    priors = (
-        observed.select(F.explode("terms").alias("term"))
-        .distinct()
-        .selectExpr("array(term) AS terms", f"{penalty}D AS weight", "0D AS label")
-    )
+
+def _solve_directly(observations: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
+    """The penalty is one more observation per term that asks for zero; its prediction is the effect."""
+    priors = terms.selectExpr("term", "array(term) AS terms", f"{penalty}D AS weight", "0D AS label")
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_EFFECTS),
-        LinearRegression(weightCol="weight", fitIntercept=False, maxIter=1000, tol=1e-14),
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_DIRECT_EFFECTS),
+        LinearRegression(solver="normal", weightCol="weight", fitIntercept=False, predictionCol="effect"),
     ]
-    model = Pipeline(stages=stages).fit(observed.unionByName(priors))
-    adjusted = model.transform(cuisines.select("*", _terms("cuisine_description")))
-    return adjusted.select(*cuisines.columns, (F.col("prediction") + city_mean).alias("adjusted_score"))
+    model = Pipeline(stages=stages).fit(observations.unionByName(priors.drop("term")))
+    return model.transform(priors).select("term", "effect")
 
 
-def _terms(*factors: str) -> Column:
-    """The names of the effects that apply to a row."""
-    return F.array(*(F.concat(F.lit(f"{name}="), name) for name in factors)).alias("terms")
+def _solve_by_conjugate_gradients(observations: DataFrame, penalty: float) -> DataFrame:
+    """Solve the normal equations, scaled by their diagonal, with every vector as a table column."""
+    links = observations.selectExpr("stack(2, terms[0], terms[1], terms[1], terms[0]) AS (term, other)", "*")
+    state = aggregate(links, ["term"], diagonal=F.sum("weight") + penalty, residual=F.expr("sum(weight * label)"))
+    state = state.selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
+    goal = None
+    while True:
+        neighbours = links.join(state.selectExpr("term AS other", "direction"), "other")
+        pulls = aggregate(neighbours, ["term"], pull=F.expr("sum(weight * direction)"))
+        state = state.join(pulls, "term").selectExpr("*", "diagonal * direction + pull AS image")
+        state = materialize(state, "effects")
+        error, curvature = state.selectExpr("sum(residual * residual / diagonal)", "sum(direction * image)").first()
+        goal = goal or (error or 0) * _RELATIVE_RESIDUAL**2
+        if not error or error <= goal:
+            return state.select("term", "effect")
+        step = error / curvature
+        residual = F.col("residual") - step * F.col("image")
+        next_error = state.agg(F.sum(residual * residual / F.col("diagonal"))).first()[0]
+        state = state.select(
+            "term",
+            "diagonal",
+            residual.alias("residual"),
+            (F.col("effect") + step * F.col("direction")).alias("effect"),
+            (residual / F.col("diagonal") + next_error / error * F.col("direction")).alias("direction"),
+        )

@@ -1,6 +1,7 @@
 """Segment restaurants by what they are cited for, and use the segments to predict citations."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from scullery.operators.groups import top_per_key
 from scullery.operators.joins import salted_join
 from scullery.operators.structure import aggregate, stack
+from scullery.session import side_by_side
 from scullery.sources.storage import materialize
 
 # The most cited codes each get an axis for k-means; all others share one more.
 _OWN_AXES = 255
 _PROFILES_PER_TASK = 100_000
 _MIN_TASKS = 8
-_SEED = 7
+_RESTARTS = 3
 
 # In a checklist, the habits of a restaurant's segment weigh as much as this many of its own citations.
 _SEGMENT_WEIGHT = 150
@@ -89,8 +91,9 @@ def _segment(counts: DataFrame, clusters: int, min_citations: int) -> DataFrame:
         tasks = max(_MIN_TASKS, size // _PROFILES_PER_TASK)
         training = training.repartition(tasks, "camis").sortWithinPartitions("camis")
         # Unlike the block solver, this one copes with fewer different profiles than clusters.
-        k_means = KMeans(k=clusters, seed=_SEED, solver="row", predictionCol="cluster_id")
-        assigned = k_means.fit(training).transform(profiles)
+        starts = (KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id") for seed in range(_RESTARTS))
+        models = side_by_side(counts.sparkSession, *(partial(start.fit, training) for start in starts))
+        assigned = min(models, key=lambda model: model.summary.trainingCost).transform(profiles)
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     return materialize(assigned.select("camis", "citations", "cluster_id"), "segments")

@@ -38,17 +38,17 @@ class Field:
 class Table:
     """A stored table.
 
-    ``unique`` maps rule names to key columns, ``checks`` maps rule names to SQL conditions, and
-    ``parents`` maps a column to the table in which each of its values must occur. ``id_column``
-    is a surrogate key that the loader assigns.
+    ``id_column`` is a surrogate key that the loader assigns. ``unique`` maps rule names to key
+    columns and ``checks`` to SQL conditions. Every row must belong to a row of the table ``parent``.
     """
 
     name: str
     fields: tuple[Field, ...]
+    sort_by: tuple[str, ...]
     id_column: str | None = None
     unique: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     checks: Mapping[str, str] = field(default_factory=dict)
-    parents: Mapping[str, str] = field(default_factory=dict)
+    parent: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -63,6 +63,10 @@ class Table:
         present = set(rows.columns)
         return rows.withColumns({f.name: f.conformed() for f in self.fields if f.name in present})
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Just the table's columns, with each file sorted so that filters on ``sort_by`` can skip pages."""
+        return rows.select(*self.columns).sortWithinPartitions(*self.sort_by)
+
     def column_rules(self, columns: Sequence[str]) -> dict[str, Column]:
         """What breaks each null, length and precision rule of these columns, by ``column:rule``."""
         broken = {}

@@ -21,8 +21,9 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Every frequent set of up to ``max_size`` items: sorted ``items``, ``baskets``, ``support``, ``lift``.
 
-    A basket is the set of distinct items of one key, with nulls in the key equal. Identical
-    baskets are counted once, with a weight.
+    A basket is the set of distinct items of one key, with nulls in the key equal, so however many
+    rows it has it is no larger than the catalog of items. Identical baskets are counted once, with a
+    weight.
     """
     contents = aggregate(rows, basket, content=F.sort_array(F.collect_set(item)))
     baskets = materialize(aggregate(contents, ["content"], weight=F.count("*")), "baskets")

@@ -1,9 +1,11 @@
 """Row-by-row cleaning rules, and applying an ordered list of them."""
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import cached_property, partial
+from functools import partial
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Columns = dict[str, Column]
@@ -11,6 +13,16 @@ Reader = Callable[[str], Column]
 Step = Callable[[DataFrame], DataFrame]
 
 
+class Stages(NamedTuple):
+    """The two projections of one or more rules."""
+
+    readings: Columns
+    results: Columns
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self.readings).withColumns(self.results)
+
+
 class Rule:
     """Derives columns from other columns of the same row, in two stages.
 
@@ -23,17 +35,17 @@ class Rule:
         self.reads = reads
         self.derive = derive
         self.__doc__ = derive.__doc__
+        self._built: WeakKeyDictionary[SparkSession, Stages] = WeakKeyDictionary()
 
-    @cached_property
-    def readings(self) -> Columns:
-        return {name: read(name) for name, read in self.reads.items()}
-
-    @cached_property
-    def results(self) -> Columns:
-        return self.derive(**{name: F.col(name) for name in self.reads})
+    def stages(self, spark: SparkSession) -> Stages:
+        """The rule's expressions. Building them takes many calls to the JVM, so it is done once."""
+        if spark not in self._built:
+            readings = {name: read(name) for name, read in self.reads.items()}
+            self._built[spark] = Stages(readings, self.derive(**{name: F.col(name) for name in self.reads}))
+        return self._built[spark]
 
     def __call__(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(self.readings).withColumns(self.results)
+        return self.stages(rows.sparkSession).apply(rows)
 
 
 def rule(**reads: Reader) -> Callable[[Callable[..., Columns]], Rule]:
@@ -46,15 +58,14 @@ def apply_rules(rows: DataFrame, steps: Iterable[Step]) -> DataFrame:
 
     Neighbouring rules that do not read each other's columns share their projections.
     """
-    readings: Columns = {}
-    results: Columns = {}
+    pending = Stages({}, {})
     for step in steps:
-        if isinstance(step, Rule) and (readings | results).keys().isdisjoint(step.reads):
-            readings |= step.readings
-            results |= step.results
+        if isinstance(step, Rule) and (pending.readings | pending.results).keys().isdisjoint(step.reads):
+            readings, results = step.stages(rows.sparkSession)
+            pending = Stages(pending.readings | readings, pending.results | results)
         else:
-            rows, readings, results = step(rows.withColumns(readings).withColumns(results)), {}, {}
-    return rows.withColumns(readings).withColumns(results)
+            rows, pending = step(pending.apply(rows)), Stages({}, {})
+    return pending.apply(rows)
 
 
 def filter_late(rows: DataFrame, condition: str) -> DataFrame:

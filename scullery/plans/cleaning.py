@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scullery.functions.records import quoted
 from scullery.operators.groups import fill_from_group
 from scullery.operators.rules import Rule, Step, apply_rules, filter_late
 from scullery.operators.structure import (
@@ -20,9 +21,10 @@ from scullery.operators.structure import (
     normalize_column_names,
 )
 from scullery.plans.rules import STANDARD_RULES
-from scullery.schema import OPTIONAL_FIELDS, TEXT_FIELDS
+from scullery.schema import CLEAN_FIELDS, OPTIONAL_FIELDS, TEXT_FIELDS
 from scullery.sources.responses import spread_extra_fields
 
+BOOKKEEPING = ("load_date", "src_ord")
 RESTAURANT_KEY = ("load_date", "camis")
 
 # Where one of these is missing, it is taken from another record of the same restaurant.
@@ -46,7 +48,8 @@ def flatten(raw: DataFrame) -> DataFrame:
     Unknown scalar fields stay, and so take part in finding duplicates. The time of writing is no
     part of a record and goes.
     """
-    rows = drop_nested_columns(normalize_column_names(spread_extra_fields(raw))).drop("loaded_at")
+    spread = spread_extra_fields(raw, reserved=[*CLEAN_FIELDS, "copies", "reject_reason", "original"])
+    rows = drop_nested_columns(normalize_column_names(spread)).drop("loaded_at")
     types = dict(rows.dtypes)
     absent = {name: F.lit(None) for name in OPTIONAL_FIELDS if name not in types}
     typed = {name: F.col(name) for name in TEXT_FIELDS if types.get(name, "string") != "string"}
@@ -71,11 +74,27 @@ class Cleaning:
 
     Deduplication compares every field, so Spark cannot prune any from its shuffle. A caller that
     needs few fields names them in ``only``, and gets those, the id and the inspection date.
+
+    Cleaning nulls the very id or date for which a record is rejected. With ``keep_originals``, a
+    rejected record also has its fields as they arrived, in the struct ``original``.
     """
 
-    def __init__(self, raw: DataFrame, rules: Sequence[Step] = STANDARD_RULES, only: Sequence[str] = TEXT_FIELDS):
+    def __init__(
+        self,
+        raw: DataFrame,
+        rules: Sequence[Step] = STANDARD_RULES,
+        *,
+        only: Sequence[str] = TEXT_FIELDS,
+        keep_originals: bool = False,
+    ):
         self.flat = flatten(raw)
-        self._unwanted = [name for name in TEXT_FIELDS if name not in ("camis", "inspection_date", *only)]
+        self._keep_originals = keep_originals
+        wanted = {"camis", "inspection_date", *only}
+        for step in reversed(rules):
+            # A rule such as that for coordinates needs all of its inputs to clean any of them.
+            if isinstance(step, Rule) and not wanted.isdisjoint(step.reads):
+                wanted.update(step.reads)
+        self._unwanted = [name for name in TEXT_FIELDS if name not in wanted]
         self._rules = [r for r in rules if not isinstance(r, Rule) or r.reads.keys().isdisjoint(self._unwanted)]
 
     def clean(self, rows: DataFrame, keep_raw: Sequence[str] = ()) -> DataFrame:
@@ -96,7 +115,11 @@ class Cleaning:
     @cached_property
     def routed(self) -> DataFrame:
         """The distinct records cleaned, rejects included. Gaps are not filled."""
-        return self.clean(self.distinct)
+        if not self._keep_originals:
+            return self.clean(self.distinct)
+        original = F.struct(*(quoted(name) for name in self.flat.columns if name not in BOOKKEEPING))
+        cleaned = self.clean(self.distinct.withColumn("original", original))
+        return cleaned.withColumn("original", F.expr(f"if({IS_REJECTED}, original, NULL)"))
 
     def fill(self, rows: DataFrame, fields: Sequence[str] = FILLED_FIELDS) -> DataFrame:
         """Fill the gaps in any cleaned rows of these snapshots. Rejected records can donate too.

@@ -113,7 +113,7 @@ def publish_merges(warehouse: TableStore, *merges: Merge) -> Version:
     draft = warehouse.begin()
     for table, rows, changed in merges:
         if changed:
-            draft.replace(table.name, rows.select(*table.columns))
+            draft.replace(table.name, table.arrange(rows))
     return draft.publish()
 
 

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scullery.functions.parsing import format_time
-from scullery.functions.records import quoted, row_to_json
+from scullery.functions.records import row_to_json
 from scullery.operators.constraints import check_unique, enforce
 from scullery.operators.groups import first_known, first_per_key
 from scullery.operators.rules import Step, filter_late
 from scullery.operators.structure import aggregate
 from scullery.plans.cleaning import (
+    BOOKKEEPING,
     FILLED_FIELDS,
     IS_KEPT,
     IS_REJECTED,
@@ -33,18 +34,16 @@ from scullery.schema import (
     GRAIN,
     INSPECTION_VALUES,
     RESTAURANT_VALUES,
-    SECONDARY_DATES,
     VIOLATION_VALUES,
+    WAREHOUSE,
 )
 from scullery.session import side_by_side
 from scullery.sources.storage import materialize
 
 # The raw fields, besides id and date, from which each fact table is built.
-INSPECTION_SOURCES = ("inspection_type", "action", "score", "grade", *SECONDARY_DATES)
+INSPECTION_SOURCES = ("inspection_type", "action", "score", "grade", "grade_date")
 VIOLATION_SOURCES = ("inspection_type", "violation_code", "violation_description", "critical_flag")
 
-_BOOKKEEPING = ("load_date", "src_ord")
-
 
 def restaurants(routed: DataFrame) -> DataFrame:
     """One row per restaurant, from its kept record with the latest inspection, then position.
@@ -74,21 +73,14 @@ def inspections(routed: DataFrame) -> DataFrame:
 def violations(routed: DataFrame) -> DataFrame:
     """One row per kept record with a violation code, even if cleaning made it equal to another."""
     cited = filter_late(routed, f"{IS_KEPT} AND violation_code IS NOT NULL")
-    return cited.select(*_BOOKKEEPING, *GRAIN, *_among(routed, VIOLATION_VALUES))
-
+    return cited.select(*BOOKKEEPING, *GRAIN, *_among(routed, VIOLATION_VALUES))
 
-def quarantine(rejected: DataFrame, originals: DataFrame | None = None) -> DataFrame:
-    """Pack rejected records, with all their cleaned fields as JSON in ``raw_record``.
 
-    Cleaning has already nulled the offending id or date. Pass the flat raw rows as ``originals``
-    to add the record as it arrived, under the key ``original``.
-    """
-    if originals is not None:
-        original = F.struct(*(quoted(c) for c in originals.columns if c not in _BOOKKEEPING))
-        rejected = rejected.join(originals.select("src_ord", original.alias("original")), "src_ord")
-    payload = row_to_json(c for c in rejected.columns if c not in (*_BOOKKEEPING, "copies"))
+def quarantine(rejected: DataFrame) -> DataFrame:
+    """Pack rejected records, with their reason and all their fields as JSON in ``raw_record``."""
+    payload = row_to_json(c for c in rejected.columns if c not in (*BOOKKEEPING, "copies"))
     return rejected.select(
-        *_BOOKKEEPING,
+        *BOOKKEEPING,
         "camis",
         "dba",
         format_time(F.col("inspection_date")).alias("inspection_date"),
@@ -144,31 +136,24 @@ class StarSchema:
         enforce(check_unique(keys, ["load_date"]))
 
 
-def transform(
-    raw: DataFrame, rules: Sequence[Step] = STANDARD_RULES, *, keep_originals: bool = False
-) -> StarSchema:
+def transform(raw: DataFrame, rules: Sequence[Step] = STANDARD_RULES, *, keep_originals: bool = False) -> StarSchema:
     """Clean and model raw snapshots. Raises ``ConstraintError`` unless every raw row is accounted for.
 
     The one shuffle of whole records and all text cleaning happen once, into a scratch table from
-    which each output reads just its own columns. The two aggregated tables are stored as well,
-    since checking, numbering and loading all read them.
+    which each output reads just its own columns. Outputs that are more than a filter on it are
+    stored as well, since checking, numbering and loading all read them.
     """
-    cleaning = Cleaning(raw, rules)
+    cleaning = Cleaning(raw, rules, keep_originals=keep_originals)
     routed = materialize(cleaning.routed, "routed")
-    reconciliation = reconcile(cleaning.flat, routed)
-    rejected = fill_gaps(routed.where(IS_REJECTED), routed)
-    steps = {
-        "dim_restaurant": lambda: materialize(restaurants(routed), "restaurants"),
-        "fct_inspection": lambda: materialize(inspections(routed), "inspections"),
-        "fct_violation": lambda: violations(routed),
-        "quarantine": lambda: materialize(
-            quarantine(rejected, cleaning.flat if keep_originals else None), "quarantine"
-        ),
-        "balance": lambda: enforce(reconciliation, "NOT balanced"),
-    }
-    tables = side_by_side(raw.sparkSession, lambda name: steps[name](), steps)
-    del tables["balance"]
-    return StarSchema(tables, reconciliation)
+    balance = reconcile(cleaning.flat, routed)
+    dimension, facts, rejects, _ = side_by_side(
+        raw.sparkSession,
+        lambda: materialize(restaurants(routed), "restaurants"),
+        lambda: materialize(inspections(routed), "inspections"),
+        lambda: materialize(quarantine(fill_gaps(routed.where(IS_REJECTED), routed)), "quarantine"),
+        lambda: enforce(balance, "NOT balanced"),
+    )
+    return StarSchema(dict(zip(WAREHOUSE, (dimension, facts, violations(routed), rejects), strict=True)), balance)
 
 
 def _among(rows: DataFrame, names: Sequence[str]) -> list[str]:

@@ -42,10 +42,10 @@ def rule_preview(raw: DataFrame, rule: Rule) -> DataFrame:
     """Every record before and after one rule: its inputs as ``raw_<field>``, then its results."""
     cleaning = Cleaning(raw)
     rows = cleaning.clean(cleaning.flat, keep_raw=list(rule.reads))
-    filled = [name for name in rule.results if name in FILLED_FIELDS]
-    if filled:
+    results = rule.stages(raw.sparkSession).results
+    if filled := [name for name in results if name in FILLED_FIELDS]:
         rows = cleaning.fill(rows, filled)
-    return rows.select("src_ord", *(f"raw_{name}" for name in rule.reads), *rule.results)
+    return rows.select("src_ord", *(f"raw_{name}" for name in rule.reads), *results)
 
 
 def cleaning_metrics(raw: DataFrame) -> DataFrame:

@@ -53,10 +53,30 @@ def column_limits(tables: Tables, position: str, scope: Sequence[str] = ()) -> D
 
 def foreign_keys(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """Fact rows whose restaurant is missing from the dimension."""
-    facts = {name: rows for name, rows in tables.items() if WAREHOUSE[name].parents}
+    facts = {name: rows for name, rows in tables.items() if WAREHOUSE[name].parent == "dim_restaurant"}
     return _with_verdict(check_parent(facts, tables["dim_restaurant"], "camis", scope))
 
 
+def broken_rules(tables: Tables, position: str, scope: Sequence[str] = ()) -> DataFrame:
+    """All warehouse rules that a load breaks: ``table_name``, ``rule_name`` and ``violations``.
+
+    Values are checked before conversion, which would hide an overflow. Keys are checked after
+    it, since two times on one day become the same date.
+    """
+    row_rules, keys, key_tables = {}, {}, {}
+    for name, rows in tables.items():
+        table = WAREHOUSE[name]
+        row_rules[name] = table.column_rules(rows.columns) | table.value_rules()
+        for rule, key in table.unique.items():
+            keys[rule], key_tables[rule] = table.conform(rows.select(*scope, *key)), name
+    reports = [
+        check_rows(tables, row_rules, position, scope),
+        check_unique(keys, scope).withColumn("table_name", F.col("rule_name")).replace(key_tables, subset="table_name"),
+        foreign_keys(tables, scope).withColumn("rule_name", F.lit("camis:foreign_key")),
+    ]
+    return stack(reports).where("violations > 0").select(*scope, "table_name", "rule_name", "violations")
+
+
 def _with_verdict(report: DataFrame) -> DataFrame:
     return report.withColumn("passed", F.expr("violations = 0"))
 

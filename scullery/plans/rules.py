@@ -3,6 +3,8 @@
 A rule repairs a field or makes it null. It never invents a value and never rejects a row.
 """
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -88,14 +90,11 @@ def inspection_time(inspection_date: Column) -> Columns:
     return {"inspection_date": F.when(~uninspected, inspection_date), "is_uninspected": uninspected}
 
 
-@rule(inspection_type=F.col)
+@rule(inspection_type=partial(split_once, separator=PROGRAM_SEPARATOR))
 def program_and_type(inspection_type: Column) -> Columns:
     """``program / type`` splits at its first separator. Without one, all of it is the program."""
-    program, kind = split_once(inspection_type, PROGRAM_SEPARATOR)
-    return {
-        "inspection_program": empty_to_null(trim(program)),
-        "inspection_type": empty_to_null(trim(kind)),
-    }
+    program, kind = (empty_to_null(F.get(inspection_type, part)) for part in (0, 1))
+    return {"inspection_program": program, "inspection_type": kind}
 
 
 @rule(action=squish)

@@ -94,6 +94,7 @@ DIM_RESTAURANT = Table(
         *(Field(name, COORDINATE_TYPE) for name in COORDINATES),
         _LOADED_AT,
     ),
+    sort_by=("camis",),
     unique={"restaurant_key": ("camis",)},
 )
 
@@ -110,10 +111,11 @@ FCT_INSPECTION = Table(
         Field("is_uninspected", "boolean", required=True, default=False),
         _LOADED_AT,
     ),
+    sort_by=("inspection_date", "camis"),
     id_column="inspection_id",
     unique={"inspection_day_grain": GRAIN},
     checks={"score_non_negative": "score >= 0", "grade_valid": f"grade IN {GRADES}"},
-    parents={"camis": DIM_RESTAURANT.name},
+    parent=DIM_RESTAURANT.name,
 )
 
 FCT_VIOLATION = Table(
@@ -127,9 +129,10 @@ FCT_VIOLATION = Table(
         Field("is_critical", "boolean"),
         _LOADED_AT,
     ),
+    sort_by=("inspection_date", "camis"),
     id_column="violation_id",
     checks={"critical_flag_valid": f"critical_flag IN {CRITICAL_FLAGS}"},
-    parents={"camis": DIM_RESTAURANT.name},
+    parent=DIM_RESTAURANT.name,
 )
 
 QUARANTINE = Table(
@@ -143,6 +146,7 @@ QUARANTINE = Table(
         Field("raw_record"),
         Field("loaded_at", "timestamp", required=True),
     ),
+    sort_by=("reject_reason",),
     id_column="quarantine_id",
 )
 

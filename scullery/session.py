@@ -1,16 +1,14 @@
 """Start a Spark session, and run independent Spark actions side by side."""
 
 import sys
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from typing import Any
 
 from pyspark import SparkConf, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -18,29 +16,45 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM only interprets longer methods; beyond this limit Spark generates several short ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
-def start_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def start_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library works with any other session too."""
-    conf = SparkConf().setAll({**RECOMMENDED_SETTINGS, **(settings or {})}.items())
+    conf = SparkConf().setAll({**RECOMMENDED_SETTINGS, **(overrides or {})}.items())
     if master:
         conf.setMaster(master)
     return SparkSession.builder.appName("scullery").config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
-def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> dict[Item, Result]:
-    """Run a Spark action for each of a few items at once, so that one's tail overlaps the others."""
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Run a few Spark actions at once, so that one's tail overlaps the others, and return their results."""
     with ThreadPoolExecutor() as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
-    return {item: future.result() for item, future in running.items()}
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in running]
 
 
 def ship_with_tasks(module_name: str) -> None:

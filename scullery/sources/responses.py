@@ -4,6 +4,8 @@ Bodies are parsed inside the JVM into maps of variants, which keep what a fixed
 unknown keys, and the difference between text, other scalars, nested values and JSON null.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,11 +83,11 @@ def tabulate(records: DataFrame) -> DataFrame:
     )
 
 
-def spread_extra_fields(rows: DataFrame) -> DataFrame:
+def spread_extra_fields(rows: DataFrame, reserved: Sequence[str] = ()) -> DataFrame:
     """Give each key of ``extra_fields`` a column, null where a record lacks it.
 
     A key with any nested value becomes a variant, and the others text. A key whose name would
-    collide with another column's, once trimmed and lowercased, gets trailing underscores.
+    collide with a column's or a ``reserved`` one, once trimmed and lowercased, gets trailing underscores.
     """
     if "extra_fields" not in rows.columns:
         return rows
@@ -98,7 +100,7 @@ def spread_extra_fields(rows: DataFrame) -> DataFrame:
     found = keys.orderBy("key").take(MAX_EXTRA_COLUMNS + 1)
     if len(found) > MAX_EXTRA_COLUMNS:
         raise ValueError(f"the records have more than {MAX_EXTRA_COLUMNS} different unknown keys")
-    taken = {normal_name(name) for name in rows.columns} | {""}
+    taken = {normal_name(name) for name in (*rows.columns, *reserved, "")}
     columns = []
     for key, nested, textual in found:
         name = key

@@ -27,6 +27,10 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -13,6 +13,7 @@ import json
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -64,7 +65,7 @@ class Draft:
 
     def append_all(self, **tables: DataFrame) -> None:
         """Add rows to several tables, side by side."""
-        side_by_side(self.base.root.spark, lambda name: self.append(name, tables[name]), tables)
+        side_by_side(self.base.root.spark, *(partial(self.append, name, rows) for name, rows in tables.items()))
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Start the table as a shallow copy of existing Parquet files, which are only ever read."""

@@ -5,20 +5,21 @@ kept off the heap instead, in RocksDB or in the job's own tables.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from scullery.session import settings
 from scullery.sources.storage import Location
 from scullery.sources.store import Draft, TableStore
 
+# How state is kept, unless the session names a state store of its own.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
@@ -47,8 +48,11 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The answer as of the last finished batch."""
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop or, given an ``interval`` such as "1 minute", keep going."""
+    def start(self, *streams: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
+        """Process what has arrived and stop or, given an ``interval`` such as "1 minute", keep going.
+
+        The first start fixes the number of ``partitions`` of the state, by default the session's.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.plan(*streams)
@@ -57,8 +61,13 @@ class StreamJob(ABC):
             .option("checkpointLocation", (self.folder / "checkpoint").uri)
             .trigger(**trigger)
         )
-        with _SETTINGS_LOCK, _defaults(self.spark, STATE_SETTINGS):
-            return writer.start()
+        # A query copies the session's settings as it starts, so they are changed only for that moment.
+        with _SETTINGS_LOCK:
+            changes = {} if self.spark.conf.get(_STATE_STORE, None) else dict(STATE_SETTINGS)
+            if partitions:
+                changes["spark.sql.shuffle.partitions"] = str(partitions)
+            with settings(self.spark, changes):
+                return writer.start()
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         draft = self.store.begin()
@@ -81,16 +90,3 @@ def held(batch: DataFrame) -> Iterator[None]:
         yield
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open, just long enough for a query to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

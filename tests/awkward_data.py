@@ -105,6 +105,7 @@ def _responses(rng):
             "extra": ["1", 1, True, None],
             "CAMIS": ["other"],
             "src_ord": [5],
+            "copies": ["2"],
             "a.b`c": ["x"],
             "seats": ["4", {"in": 4}, []],
             "never": [None],

@@ -2,7 +2,6 @@
 
 import json
 import math
-from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -112,19 +111,6 @@ def page(offset, records, limit=2, **others):
     return {"page_offset": offset, "page_limit": limit, "body": body, **others}
 
 
-@contextmanager
-def settings(spark, changes):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in changes}
-    try:
-        for name, value in changes.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def run_sql(data_dir, query):
     """The column names and rows of a DuckDB query, which may use the shared definitions."""
     with duckdb.connect(config={"threads": 2}) as connection:

@@ -97,7 +97,8 @@ def loaded(spark, story, tmp_path_factory):
 def test_rule(spark, standard):
     cases = RULE_CASES[standard.derive.__name__]
     raw = table(spark, "raw_inspections", [dict(zip(standard.reads, as_tuple(given))) for given in cases])
-    assert standard(raw).select(*standard.results).collect() == [as_tuple(value) for value in cases.values()]
+    results = standard(raw).select(*standard.stages(spark).results)
+    assert results.collect() == [as_tuple(value) for value in cases.values()]
 
 
 def test_each_row_meets_the_first_fate_that_applies(story):

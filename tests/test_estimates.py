@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scullery.jobs import analyses, predictions, profiles
 from scullery.jobs.predictions import TRAINING_CUTOFF
 from scullery.learning import forecasts, segments
+from scullery.learning.effects import MAX_DIRECT_EFFECTS, adjusted_cuisine_scores
 from scullery.sources.tables import DataFolder
 from tests.support import rows_of, run_sql, table
 
@@ -70,7 +71,8 @@ def test_restaurant_coverage(spark, folder):
         assert_near(row[3], truth[3])
 
 
-def test_adjusted_scores_solve_the_ridge_equations(spark, folder):
+@pytest.mark.parametrize("max_direct", [MAX_DIRECT_EFFECTS, 0], ids=["direct", "iterative"])
+def test_adjusted_scores_solve_the_ridge_equations(spark, folder, max_direct):
     query = "SELECT cuisine_description, zipcode, score::DOUBLE FROM {{described}}"
     cases = pd.DataFrame(sql_rows(folder, query), columns=["cuisine", "zip", "score"]).dropna()
     design, mean = pd.get_dummies(cases[["cuisine", "zip"]], dtype=float), cases.score.mean()
@@ -80,7 +82,9 @@ def test_adjusted_scores_solve_the_ridge_equations(spark, folder):
         cuisine: pytest.approx((len(scores), scores.mean(), mean + effects[f"cuisine_{cuisine}"]), abs=1e-9)
         for cuisine, scores in cases.groupby("cuisine").score
     }
-    assert {row[0]: row[1:] for row in predictions.adjusted_cuisine_scores(spark, folder).collect()} == expected
+    data = DataFolder(spark, folder)
+    found = adjusted_cuisine_scores(data.inspections, data.restaurants, max_direct=max_direct)
+    assert {row[0]: row[1:] for row in found.collect()} == expected
 
 
 def test_clusters_have_exact_distances_and_explain_the_profiles(spark, folder):

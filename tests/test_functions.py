@@ -45,8 +45,8 @@ def test_mentions_takes_its_phrase_literally_in_any_case(spark):
 
 
 def test_split_once(spark):
-    expected = {"a|b|c": ["a", "b|c"], "a": ["a", None], "|": ["", ""], None: [None, None]}
-    assert evaluate(spark, F.array(*split_once("value", "|")), expected) == expected
+    expected = {"a | b|c\t": ["a", "b|c"], "a": ["a"], "|": ["", ""], None: None}
+    assert evaluate(spark, split_once("value", "|"), expected) == expected
 
 
 def test_parse_number(spark):

@@ -16,7 +16,8 @@ from scullery.operators.numbering import number_rows
 from scullery.operators.radius import totals_within_radius
 from scullery.operators.spelling import similar_names
 from scullery.operators.timeline import Timeline
-from tests.support import assert_same_rows, frame, rows_of, settings
+from scullery.session import settings
+from tests.support import assert_same_rows, frame, rows_of
 
 UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 

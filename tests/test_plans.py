@@ -8,19 +8,19 @@ from types import SimpleNamespace
 import pytest
 
 from scullery.jobs.catalog import JOBS
+from scullery.session import settings
 from scullery.sources.storage import scratch_folder
-from tests.support import settings
 
 FORBIDDEN = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "Exchange SinglePartition")
 
 
 @pytest.fixture
 def plan_of(spark, small_dir):
-    def explain(job):
+    def explain(job, mode="simple"):
         text = io.StringIO()
         large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "5000"}
         with settings(spark, large), redirect_stdout(text):
-            JOBS[job](spark, small_dir).explain()
+            JOBS[job](spark, small_dir).explain(mode)
         return text.getvalue()
 
     return explain
@@ -69,6 +69,13 @@ def test_unneeded_fields_cross_the_shuffle_as_a_digest(plan_of):
     assert len(keys.split(", ")) == 4
 
 
+@pytest.mark.parametrize("job", ["clean_snapshot", "build_dim_restaurant", "inspections_by_snapshot"])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, plan_of, job):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(job, "codegen"))
+    assert max(map(int, sizes)) < 8000
+
+
 def test_a_cluster_must_name_a_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
