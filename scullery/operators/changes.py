@@ -43,6 +43,8 @@ def compare(
 
 def differ(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> bool:
     """Whether any combination of values in ``columns`` is more frequent on one side than on the other."""
+    if old.count() != new.count():
+        return True
     digest = row_digest(columns).alias("digest")
     signed = old.select(digest, F.lit(-1).alias("sign")).union(new.select(digest, F.lit(1)))
     return not signed.groupBy("digest").agg(F.sum("sign").alias("net")).where("net != 0").isEmpty()

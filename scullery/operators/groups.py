@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scullery.functions.records import all_of, any_of
+from scullery.operators.structure import filter_late
 
 _FILL_SALTS = 1024
 
@@ -81,4 +82,4 @@ def fill_from_group(
         .withColumns({name: F.coalesce(name, f"_patch.{name}") for name in columns})
         .drop("_salt", "_patch")
     )
-    return rows.where(~has_gap).unionByName(filled)
+    return filter_late(rows, ~has_gap).unionByName(filled)

@@ -8,7 +8,7 @@ per point thus follows the circle's rim and not its area, however crowded the pl
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scullery.operators.structure import aggregate, stack
@@ -24,35 +24,43 @@ def totals_within_radius(
     ``points`` has one row per integer position ``y``, ``x``, and is read once per level. The
     steps give the length of one unit along each axis; all arithmetic is in whole numbers.
     """
-    reach = {"y": radius // y_step, "x": radius // x_step}
-    top = max(1, *reach.values()).bit_length()
+    y_reach, x_reach = radius // y_step, radius // x_step
+    top = max(y_reach, x_reach, 1).bit_length()
     levels = [top, *range(top - 2, 0, -_BITS_PER_LEVEL), 0]
 
-    def in_circle(offset: str) -> str:
-        dy, dx = (f"({offset.format(axis)} * {step})" for axis, step in (("y", y_step), ("x", x_step)))
-        return f"{dy} * {dy} + {dx} * {dx} <= {radius**2}"
+    def in_circle(dy: str, dx: str) -> Column:
+        north, east = F.expr(dy) * y_step, F.expr(dx) * x_step
+        return north * north + east * east <= radius**2
 
-    touched = in_circle("greatest(min_{0} - {0}, {0} - max_{0}, 0)")
-    covered = in_circle("greatest({0} - min_{0}, max_{0} - {0})")
-
-    to_open = points.select("y", "x")
-    for axis, extent in reach.items():
-        span = f"sequence(({axis} - {extent}) >> {top}, ({axis} + {extent}) >> {top})"
-        to_open = to_open.withColumn(f"parent_{axis}", F.expr(f"explode({span})"))
+    touched = in_circle("greatest(min_y - y, y - max_y, 0)", "greatest(min_x - x, x - max_x, 0)")
+    covered = in_circle("greatest(y - min_y, max_y - y)", "greatest(x - min_x, max_x - x)")
 
+    # Points take few bytes but much work, so they are spread over all tasks whatever their size.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    to_open = (
+        points.select("y", "x")
+        .repartition(tasks, "y", "x")
+        .withColumn("parent_y", F.expr(f"explode(sequence((y - {y_reach}) >> {top}, (y + {y_reach}) >> {top}))"))
+        .withColumn("parent_x", F.expr(f"explode(sequence((x - {x_reach}) >> {top}, (x + {x_reach}) >> {top}))"))
+    )
     shares = []
     for parent_bits, bits in pairwise(levels):
         opened = to_open.join(_cells(points, measures, bits, parent_bits), ["parent_y", "parent_x"])
         shares.append(opened.where(covered).select("y", "x", *measures))
-        on_rim = opened.where(f"{touched} AND NOT {covered}")
-        to_open = on_rim.selectExpr("y", "x", "cell_y AS parent_y", "cell_x AS parent_x")
+        to_open = opened.where(touched & ~covered).selectExpr("y", "x", "cell_y AS parent_y", "cell_x AS parent_x")
     return aggregate(stack(shares), ["y", "x"], **{name: F.sum(name) for name in measures})
 
 
 def _cells(points: DataFrame, measures: Sequence[str], bits: int, parent_bits: int) -> DataFrame:
-    """The occupied cells of one level, with their totals and the box that their points span."""
-    cells = points.groupBy(*(F.expr(f"{axis} >> {bits} AS cell_{axis}") for axis in "yx")).agg(
-        *(F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in "yx" for end in ("min", "max")),
-        *(F.sum(name).alias(name) for name in measures),
+    """The occupied cells of side ``2 ** bits``, with their totals and the box that their points span."""
+    return aggregate(
+        points,
+        [F.shiftright("y", bits).alias("cell_y"), F.shiftright("x", bits).alias("cell_x")],
+        parent_y=F.shiftright(F.min("y"), parent_bits),
+        parent_x=F.shiftright(F.min("x"), parent_bits),
+        min_y=F.min("y"),
+        max_y=F.max("y"),
+        min_x=F.min("x"),
+        max_x=F.max("x"),
+        **{name: F.sum(name) for name in measures},
     )
-    return cells.selectExpr("*", *(f"cell_{axis} >> {parent_bits - bits} AS parent_{axis}" for axis in "yx"))

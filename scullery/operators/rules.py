@@ -66,12 +66,3 @@ def apply_rules(rows: DataFrame, steps: Iterable[Step]) -> DataFrame:
         else:
             rows, pending = step(pending.apply(rows)), Stages({}, {})
     return pending.apply(rows)
-
-
-def filter_late(rows: DataFrame, condition: str) -> DataFrame:
-    """Filter here, not further down the plan.
-
-    A filter pushed below cleaning rules evaluates them again for every mention of their results.
-    That does not pay if it keeps nearly all rows. Spark pushes nothing past a generated column.
-    """
-    return rows.selectExpr("*", f"explode(array({condition})) AS _keep").where("_keep").drop("_keep")

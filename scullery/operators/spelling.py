@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scullery.operators.joins import salted_join
 from scullery.operators.structure import aggregate, stack
 from scullery.sources.storage import materialize
 
@@ -43,7 +44,32 @@ def similar_names(
         settled.append(entries.join(crowded, "bucket", "left_anti"))
         if crowded.isEmpty():
             return _verified_pairs(stack(settled), max_edits).select("block.*", "name_a", "name_b", "distance")
-        entries = entries.join(crowded, "bucket", "left_semi").distinct()
+        entries = _cut_shared_ends(entries.join(crowded, "bucket", "left_semi")).distinct()
+
+
+def _cut_shared_ends(entries: DataFrame) -> DataFrame:
+    """Remove the start and the end that all texts of a bucket have in common.
+
+    Shared ends have no effect on any distance. Cutting them off at once saves many passes over
+    names that follow a template.
+    """
+
+    def shared_start(texts: str) -> str:
+        # What the least and the greatest text share, all texts between them share too.
+        return f"array_max(filter(sequence(0, room), n -> left({texts}[0], n) = left({texts}[1], n)))"
+
+    extremes = aggregate(
+        entries,
+        ["bucket"],
+        room=F.min(F.length("rest")),
+        forwards=F.array(F.min("rest"), F.max("rest")),
+        backwards=F.array(F.min(F.reverse("rest")), F.max(F.reverse("rest"))),
+    )
+    ends = extremes.selectExpr(
+        "bucket", f"{shared_start('forwards')} AS head", f"least({shared_start('backwards')}, room - head) AS tail"
+    )
+    middle = F.expr("substr(rest, head + 1, length(rest) - head - tail)")
+    return salted_join(entries, ends, ["bucket"], ["name"]).withColumn("rest", middle).drop("head", "tail")
 
 
 def _cut_one_piece(entries: DataFrame, max_edits: int) -> DataFrame:

@@ -48,6 +48,17 @@ def drop_exact_duplicates(rows: DataFrame, position: str, discard: Sequence[str]
     return aggregate(rows, content, **{position: F.min(position)}, copies=F.count("*")).drop("_digest")
 
 
+def filter_late(rows: DataFrame, condition: Column | str) -> DataFrame:
+    """Filter here, not further down the plan.
+
+    A filter pushed below a projection evaluates that projection's expressions again, once for every
+    mention. If they are costly and nearly all rows pass, that does not pay. Spark pushes no filter
+    past the step that generates its column.
+    """
+    passes = F.expr(condition) if isinstance(condition, str) else condition
+    return rows.withColumn("_passes", F.explode(F.array(passes))).where("_passes").drop("_passes")
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table with the given columns."""
     return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(StructType.fromDDL(schema)))))

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from scullery.functions.records import quoted
 from scullery.operators.groups import fill_from_group
-from scullery.operators.rules import Rule, Step, apply_rules, filter_late
+from scullery.operators.rules import Rule, Step, apply_rules
 from scullery.operators.structure import (
     aggregate,
     drop_exact_duplicates,
     drop_nested_columns,
+    filter_late,
     normalize_column_names,
 )
 from scullery.plans.rules import STANDARD_RULES

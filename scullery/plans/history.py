@@ -7,33 +7,36 @@ The windows here hold one row per snapshot, so their size follows the calendar a
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scullery.operators.structure import aggregate
 from scullery.schema import GRAIN, RESTAURANT_VALUES
 
 RESTATED_FIELDS = ("score", "grade", "action")
 
 
 def restatements(inspections: DataFrame, dates: Sequence[date]) -> DataFrame:
-    """The inspections that each snapshot ``added``, ``removed`` or ``changed`` since the one before."""
+    """The inspections that each snapshot ``added``, ``removed`` or ``changed`` since the one before.
+
+    Each sighting of an inspection looks back for its previous values, and ahead for its absence.
+    """
     life = Window.partitionBy(*GRAIN).orderBy("load_date")
-    today, values = F.col("load_date"), F.struct(*RESTATED_FIELDS)
-    yesterday, tomorrow = _neighbour(dates, -1), _neighbour(dates, 1)
-    seen = inspections.select(
-        *GRAIN,
-        today,
-        yesterday.alias("yesterday"),
-        values.alias("current"),
-        F.when(F.lag(today).over(life) == yesterday, F.lag(values).over(life)).alias("previous"),
-        F.when(~F.lead(today).over(life).eqNullSafe(tomorrow), tomorrow).alias("gone_on"),
+    values = F.struct(*RESTATED_FIELDS)
+    was_there = F.lag("load_date").over(life) == F.col("previous_snapshot")
+    stays = F.lead("load_date").over(life).eqNullSafe(F.col("next_snapshot"))
+    sightings = _with_neighbours(inspections, dates).withColumns(
+        {
+            "seen_on": F.when(F.isnotnull("previous_snapshot"), F.col("load_date")),
+            "gone_on": F.when(~stays, F.col("next_snapshot")),
+            "previous": F.when(was_there, F.lag(values).over(life)),
+            "current": values,
+        }
     )
-    events = seen.selectExpr(
-        *GRAIN,
-        """stack(2, if(yesterday IS NULL, NULL, load_date), previous, current,
-                    gone_on, current, NULL) AS (load_date, old, new)""",
+    steps = sightings.selectExpr(
+        *GRAIN, "stack(2, seen_on, previous, current, gone_on, current, NULL) AS (load_date, old, new)"
     )
-    return events.where("load_date IS NOT NULL AND NOT old <=> new").selectExpr(
+    return steps.where("load_date IS NOT NULL AND old IS DISTINCT FROM new").selectExpr(
         "load_date",
         *GRAIN,
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type",
@@ -47,24 +50,25 @@ def restaurant_versions(restaurants: DataFrame, dates: Sequence[date]) -> DataFr
     ``valid_to`` is the first snapshot after the run, and null for a current version.
     """
     life = Window.partitionBy("camis").orderBy("load_date")
-    state = F.struct("load_date", *RESTAURANT_VALUES)
-
-    def continues(step: int) -> Column:
-        expected = F.struct(_neighbour(dates, step).alias("load_date"), *RESTAURANT_VALUES)
-        return F.lead(state, step).over(life).eqNullSafe(expected)
-
-    edges = restaurants.withColumns(
-        {"opens": ~continues(-1), "closes": ~continues(1), "tomorrow": _neighbour(dates, 1)}
-    ).where("opens OR closes")
-    valid_to = F.when(F.col("closes"), F.col("tomorrow")).otherwise(F.lead("tomorrow").over(life))
-    return (
-        edges.withColumns({"valid_to": valid_to, "version_no": F.sum(F.expr("int(opens)")).over(life)})
-        .where("opens")
-        .selectExpr("camis", "load_date AS valid_from", "valid_to", "int(version_no)", *RESTAURANT_VALUES)
+    last_sighting = F.lag(F.struct("load_date", *RESTAURANT_VALUES)).over(life)
+    continues = last_sighting.eqNullSafe(F.struct("previous_snapshot", *RESTAURANT_VALUES))
+    numbered = (
+        _with_neighbours(restaurants, dates)
+        .withColumn("is_new", ~continues)
+        .withColumn("version_no", F.count_if("is_new").over(life).cast("int"))
+    )
+    versions = aggregate(
+        numbered,
+        ["camis", "version_no", *RESTAURANT_VALUES],
+        valid_from=F.min("load_date"),
+        valid_to=F.max_by("next_snapshot", "load_date"),
     )
+    return versions.select("camis", "valid_from", "valid_to", "version_no", *RESTAURANT_VALUES)
 
 
-def _neighbour(dates: Sequence[date], step: int) -> Column:
-    """The date of the snapshot ``step`` places from the row's own; null beyond either end."""
-    calendar = F.split(F.lit(" ".join(map(str, dates))), " ").try_cast("array<date>")
-    return F.get(calendar, (F.array_position(calendar, F.col("load_date")) + (step - 1)).cast("int"))
+def _with_neighbours(rows: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Add the dates of the ``previous_snapshot`` and the ``next_snapshot``; null beyond either end."""
+    calendar = F.lit([day.isoformat() for day in dates]).cast("array<date>")
+    index = F.array_position(calendar, F.col("load_date")).cast("int") - 1
+    neighbours = {"previous_snapshot": F.get(calendar, index - 1), "next_snapshot": F.get(calendar, index + 1)}
+    return rows.withColumns(neighbours)

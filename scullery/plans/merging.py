@@ -54,11 +54,6 @@ def recent(stored_inspections: DataFrame, lookback_days: int = LOOKBACK_DAYS) ->
     return F.expr(f"inspection_date IS NULL OR inspection_date >= DATE '{cutoff}'" if cutoff else "true")
 
 
-def one_per_day(inspections: DataFrame) -> DataFrame:
-    """Modelled inspections at the warehouse's grain: of several on one day, the first counts."""
-    return first_per_key(cut_to_days(inspections), GRAIN, ["src_ord"], INSPECTION_VALUES)
-
-
 def merge_restaurants(stored: DataFrame, source: DataFrame, loaded_at: datetime | None = None) -> Merge:
     """Insert and update restaurants. Those missing from the source are retained for their old facts."""
     outcomes = Outcomes(only_old="retained", only_new="inserted", different="updated", same="unchanged")
@@ -70,9 +65,9 @@ def merge_restaurants(stored: DataFrame, source: DataFrame, loaded_at: datetime
 def merge_inspections(
     stored: DataFrame, source: DataFrame, is_recent: Column, loaded_at: datetime | None = None
 ) -> Merge:
-    """Insert and update recent inspections by grain. Nothing is deleted."""
+    """Insert and update recent inspections from a ``source`` with one per grain and day. Nothing is deleted."""
     outcomes = Outcomes(only_old="unchanged", only_new="inserted", different="updated", same="unchanged")
-    incoming = _incoming(one_per_day(source).where(is_recent), FCT_INSPECTION, loaded_at)
+    incoming = _incoming(source.where(is_recent), FCT_INSPECTION, loaded_at)
     compared = compare(stored.where(is_recent), incoming, GRAIN, INSPECTION_VALUES, outcomes)
     merged = materialize(_source_wins(compared), "merged")
     parts = [
@@ -125,14 +120,15 @@ def merge_snapshot(warehouse: TableStore, raw: DataFrame, lookback_days: int = L
     """
     stored, source, now = warehouse.current(), transform(raw).tables, datetime.now(UTC)
     enforce(column_limits(source, "src_ord").where("rule_name = 'max_length'"))
-    inspections, citations = source["fct_inspection"], source["fct_violation"]
+    inspections = first_per_key(cut_to_days(source["fct_inspection"]), GRAIN, ["src_ord"], INSPECTION_VALUES)
+    records = stack([cut_to_days(source["fct_violation"]), inspections])
     is_recent = recent(stored.read("fct_inspection"), lookback_days)
     rejects = stamp(number_rows(source["quarantine"], "src_ord", "quarantine_id"), QUARANTINE, now)
     return publish_merges(
         warehouse,
         merge_restaurants(stored.read("dim_restaurant"), source["dim_restaurant"], now),
         merge_inspections(stored.read("fct_inspection"), inspections, is_recent, now),
-        replace_violations(stored.read("fct_violation"), stack([citations, inspections]), is_recent, now),
+        replace_violations(stored.read("fct_violation"), records, is_recent, now),
         Merge(QUARANTINE, rejects, changed=True),
     )
 
@@ -144,7 +140,7 @@ def drift(stored: DataFrame, source: DataFrame) -> DataFrame:
     # As doubles, scores that are too large for the warehouse still differ from null.
     old, new = (
         rows.select(*GRAIN, *values).withColumn("score", F.expr("round(double(score), 1)"))
-        for rows in (stored, one_per_day(source))
+        for rows in (stored, source)
     )
     return aggregate(
         compare(old, new, GRAIN, values, outcomes),

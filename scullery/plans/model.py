@@ -15,8 +15,8 @@ from scullery.functions.parsing import format_time
 from scullery.functions.records import row_to_json
 from scullery.operators.constraints import check_unique, enforce
 from scullery.operators.groups import first_known, first_per_key
-from scullery.operators.rules import Step, filter_late
-from scullery.operators.structure import aggregate
+from scullery.operators.rules import Step
+from scullery.operators.structure import aggregate, filter_late
 from scullery.plans.cleaning import (
     BOOKKEEPING,
     FILLED_FIELDS,
@@ -99,6 +99,11 @@ def inspections_of(raw: DataFrame) -> DataFrame:
     return inspections(Cleaning(raw, only=INSPECTION_SOURCES).routed)
 
 
+def daily_inspections_of(raw: DataFrame) -> DataFrame:
+    """The inspections of raw snapshots at the warehouse's grain: of several on one day, the first counts."""
+    return inspections(cut_to_days(Cleaning(raw, only=INSPECTION_SOURCES).routed))
+
+
 def violations_of(raw: DataFrame) -> DataFrame:
     """The citations of raw snapshots, shuffling no field that they do not need."""
     return violations(Cleaning(raw, only=VIOLATION_SOURCES).routed)

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from scullery.functions.records import any_of
 from scullery.functions.text import is_blank, matches, trim
 from scullery.operators.constraints import check_parent, check_rows, check_unique, enforce
-from scullery.operators.rules import filter_late
-from scullery.operators.structure import aggregate, aggregate_long, stack
+from scullery.operators.structure import aggregate, aggregate_long, drop_exact_duplicates, filter_late, stack
 from scullery.plans import model, rules
 from scullery.plans.cleaning import IS_FUTURE, IS_KEPT, Cleaning
 from scullery.schema import BOROUGHS, CLEAN_FIELDS, CRITICAL_FLAGS, GRADES, GRAIN, WAREHOUSE
@@ -101,19 +100,14 @@ def require_strict_ids(records: DataFrame) -> None:
 
 
 def quality_suite(cleaned: DataFrame) -> DataFrame:
-    """PASS or FAIL per snapshot and named check, for cleaned and filled records.
-
-    Equal records are counted first. That finds the duplicates, and the other checks then run once
-    per distinct record, in the same pass.
-    """
-    text_fields = [name for name, kind in cleaned.dtypes if kind == "string" and name in CLEAN_FIELDS]
-    size = F.col("count")
-    failures = {
-        name: F.sum(F.when(fails, size).otherwise(0)) for name, fails in _faults(text_fields).items()
-    }
-    failures["no_duplicates"] = F.sum(size - 1)
-    records = cleaned.groupBy("load_date", *CLEAN_FIELDS).count()
-    report = aggregate_long(records, ["load_date"], failures, "check_name", "failing_rows")
+    """PASS or FAIL per snapshot and named check, for cleaned and filled records, from a single pass."""
+    faults = _faults([name for name, kind in cleaned.dtypes if kind == "string" and name in CLEAN_FIELDS])
+    # Adding zero makes a score of -0 the same as one of 0.
+    records = cleaned.select("load_date", "src_ord", *CLEAN_FIELDS).withColumn("score", F.col("score") + 0.0)
+    verdicts = drop_exact_duplicates(records.withColumns(faults), "src_ord", discard=CLEAN_FIELDS)
+    failures = {name: F.expr(f"sum(if({name}, copies, 0))") for name in faults}
+    failures["no_duplicates"] = F.expr("sum(copies - 1)")
+    report = aggregate_long(verdicts, ["load_date"], failures, "check_name", "failing_rows")
     return report.withColumn("status", F.expr("if(failing_rows = 0, 'PASS', 'FAIL')"))
 
 

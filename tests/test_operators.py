@@ -104,6 +104,7 @@ def edit_distance(a, b):
 @pytest.mark.parametrize(("max_edits", "crowd"), [(1, 2), (2, 2), (2, 1000), (3, 5)])
 def test_similar_names_finds_every_close_pair(spark, rng, max_edits, crowd):
     names = {(rng.choice("xxy"), "".join(rng.choices("aab🍜", k=rng.randrange(10)))) for _ in range(400)}
+    names |= {("z", f"{rng.choice(['STALL'] * 30 + ['STAL', 'SMALL'])} {rng.randrange(2000)} BAR") for _ in range(150)}
     blocks, texts = zip(*names)
     found = similar_names(frame(spark, place=blocks, name=texts), ["place"], "name", max_edits, crowd)
     distances = [(p, a, b, edit_distance(a, b)) for (p, a), (q, b) in combinations(sorted(names), 2) if p == q]

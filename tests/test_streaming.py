@@ -92,6 +92,16 @@ def test_an_older_record_never_overwrites_a_newer_one(spark, tmp_path):
     assert rows_of(run(job, inbox.put(older)), "camis", "dba") == [("1", "NEW")]
 
 
+def test_a_job_can_keep_running(spark, tmp_path, inspections):
+    job = monitors.InspectionCycles(spark, str(tmp_path))
+    query = job.start(inspections.put(inspection(1, 0)), interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert query.isActive and job.result().count() == 1
+    finally:
+        query.stop()
+
+
 def test_a_late_inspection_revises_its_week(spark, tmp_path, inspections):
     job = monitors.WeeklyInspections(spark, str(tmp_path), table(spark, "stored_restaurants", []))
     run(job, inspections.put(inspection(1, 0, score=10), inspection(2, 700)))
