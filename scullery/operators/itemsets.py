@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scullery.operators.structure import aggregate, stack
+from scullery.operators.structure import aggregate, spread, stack
 from scullery.sources.storage import materialize
 
 
@@ -31,11 +31,14 @@ def frequent_itemsets(
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * total))
 
     levels = []
-    found = baskets.selectExpr("*", "slice(content, 1, 0) AS stem", "explode(content) AS last")
+    found = spread(baskets, "content").selectExpr("*", "slice(content, 1, 0) AS stem", "explode(content) AS last")
     for _ in range(max_size):
         levels.append(materialize(_frequent(found, needed), "itemsets"))
-        found = found.join(levels[-1].where("size(later) > 0"), ["stem", "last"]).selectExpr(
-            "content", "weight", "items AS stem", "explode(array_intersect(content, later)) AS last"
+        found = (
+            found.join(levels[-1].where("size(later) > 0"), ["stem", "last"])
+            .withColumn("next", F.explode("content"))
+            .where("next > last AND array_contains(later, next)")
+            .selectExpr("content", "weight", "items AS stem", "next AS last")
         )
 
     singles = levels[0].selectExpr("last AS member", f"baskets / {total} AS share")

@@ -11,7 +11,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scullery.operators.structure import aggregate, stack
+from scullery.operators.structure import aggregate, spread, stack
 
 _BITS_PER_LEVEL = 3
 
@@ -35,11 +35,8 @@ def totals_within_radius(
     touched = in_circle("greatest(min_y - y, y - max_y, 0)", "greatest(min_x - x, x - max_x, 0)")
     covered = in_circle("greatest(y - min_y, max_y - y)", "greatest(x - min_x, max_x - x)")
 
-    # Points take few bytes but much work, so they are spread over all tasks whatever their size.
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     to_open = (
-        points.select("y", "x")
-        .repartition(tasks, "y", "x")
+        spread(points.select("y", "x"), "y", "x")
         .withColumn("parent_y", F.expr(f"explode(sequence((y - {y_reach}) >> {top}, (y + {y_reach}) >> {top}))"))
         .withColumn("parent_x", F.expr(f"explode(sequence((x - {x_reach}) >> {top}, (x + {x_reach}) >> {top}))"))
     )

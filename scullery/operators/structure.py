@@ -59,6 +59,11 @@ def filter_late(rows: DataFrame, condition: Column | str) -> DataFrame:
     return rows.withColumn("_passes", F.explode(F.array(passes))).where("_passes").drop("_passes")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share out rows that take few bytes but much work. Left alone, Spark sizes tasks by bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table with the given columns."""
     return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(StructType.fromDDL(schema)))))

@@ -49,8 +49,8 @@ def flatten(raw: DataFrame) -> DataFrame:
     Unknown scalar fields stay, and so take part in finding duplicates. The time of writing is no
     part of a record and goes.
     """
-    spread = spread_extra_fields(raw, reserved=[*CLEAN_FIELDS, "copies", "reject_reason", "original"])
-    rows = drop_nested_columns(normalize_column_names(spread)).drop("loaded_at")
+    widened = spread_extra_fields(raw, reserved=[*CLEAN_FIELDS, "copies", "reject_reason", "original"])
+    rows = drop_nested_columns(normalize_column_names(widened)).drop("loaded_at")
     types = dict(rows.dtypes)
     absent = {name: F.lit(None) for name in OPTIONAL_FIELDS if name not in types}
     typed = {name: F.col(name) for name in TEXT_FIELDS if types.get(name, "string") != "string"}

@@ -1,13 +1,13 @@
 """Merge a snapshot into the warehouse instead of reloading it, and measure drift between the two.
 
-Stored rows older than the lookback cannot match, so they bypass every shuffle. A table whose data
-would stay the same is not rewritten, so merging a snapshot again does not even change an id.
+Stored rows older than the lookback cannot match, so they are neither shuffled nor rewritten. A
+table whose data would stay the same is left alone, so merging a snapshot again does not even change an id.
 """
 
 from datetime import UTC, datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scullery.operators.changes import Outcomes, compare, differ
@@ -38,20 +38,29 @@ _IS_CHANGE = "change_type IN ('inserted', 'updated')"
 
 
 class Merge(NamedTuple):
-    """A table's rows after a merge, each marked with where it came from, and whether any data changed."""
+    """New ``rows`` for the part of a table that meets the SQL condition ``scope``, or else for all of it.
+
+    The rows have one more column, which tells where each came from.
+    """
 
     table: Table
     rows: DataFrame
     changed: bool
+    scope: str | None = None
+
+    def whole_table(self, stored: DataFrame, **mark: str) -> DataFrame:
+        """The table after the merge, with the given mark on the stored rows that were out of scope."""
+        untouched = stored.where(f"NOT ({self.scope or 'true'})")
+        return self.rows.unionByName(untouched.withColumns({name: F.lit(value) for name, value in mark.items()}))
 
 
-def recent(stored_inspections: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Column:
-    """Whether a row is undated, or at most ``lookback_days`` before the newest stored inspection.
+def recent(stored_inspections: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> str:
+    """The SQL condition that a row is undated, or at most ``lookback_days`` before the newest stored inspection.
 
     The export time says nothing about change, so the watermark has to be an inspection date.
     """
     cutoff = stored_inspections.selectExpr(f"string(max(inspection_date) - {lookback_days})").first()[0]
-    return F.expr(f"inspection_date IS NULL OR inspection_date >= DATE '{cutoff}'" if cutoff else "true")
+    return f"inspection_date IS NULL OR inspection_date >= DATE '{cutoff}'" if cutoff else "true"
 
 
 def merge_restaurants(stored: DataFrame, source: DataFrame, loaded_at: datetime | None = None) -> Merge:
@@ -62,26 +71,19 @@ def merge_restaurants(stored: DataFrame, source: DataFrame, loaded_at: datetime
     return Merge(DIM_RESTAURANT, merged, changed=not merged.where(_IS_CHANGE).isEmpty())
 
 
-def merge_inspections(
-    stored: DataFrame, source: DataFrame, is_recent: Column, loaded_at: datetime | None = None
-) -> Merge:
+def merge_inspections(stored: DataFrame, source: DataFrame, is_recent: str, loaded_at: datetime | None = None) -> Merge:
     """Insert and update recent inspections from a ``source`` with one per grain and day. Nothing is deleted."""
     outcomes = Outcomes(only_old="unchanged", only_new="inserted", different="updated", same="unchanged")
     incoming = _incoming(source.where(is_recent), FCT_INSPECTION, loaded_at)
     compared = compare(stored.where(is_recent), incoming, GRAIN, INSPECTION_VALUES, outcomes)
     merged = materialize(_source_wins(compared), "merged")
-    parts = [
-        stored.where(~is_recent).withColumn("change_type", F.lit(outcomes.only_old)),
-        merged.where("change_type != 'inserted'"),
-        _with_new_ids(merged.where("change_type = 'inserted'"), stored, FCT_INSPECTION),
-    ]
-    rows = stack(part.select(*FCT_INSPECTION.columns, "change_type") for part in parts)
-    return Merge(FCT_INSPECTION, rows, changed=not merged.where(_IS_CHANGE).isEmpty())
-
-
-def replace_violations(
-    stored: DataFrame, kept: DataFrame, is_recent: Column, loaded_at: datetime | None = None
-) -> Merge:
+    inserted = _with_new_ids(merged.where("change_type = 'inserted'"), stored, FCT_INSPECTION)
+    rows = merged.where("change_type != 'inserted'").unionByName(inserted)
+    changed = not merged.where(_IS_CHANGE).isEmpty()
+    return Merge(FCT_INSPECTION, rows.select(*FCT_INSPECTION.columns, "change_type"), changed, scope=is_recent)
+
+
+def replace_violations(stored: DataFrame, kept: DataFrame, is_recent: str, loaded_at: datetime | None = None) -> Merge:
     """Replace the citations of every recent inspection among a snapshot's ``kept`` records.
 
     Citations have no key of their own, so the inspection is the unit of change. One that now
@@ -96,18 +98,20 @@ def replace_violations(
     old = salted_join(stored.where(is_recent).select("*", grain), marks, ["grain"], ["violation_id"], "left")
     old = materialize(old.drop("grain"), "stored")
     origins = {
-        "stored": stack([stored.where(~is_recent), old.where("replaced IS NULL")]),
+        "stored": old.where("replaced IS NULL"),
         "snapshot": stamp(_with_new_ids(cited, stored, FCT_VIOLATION), FCT_VIOLATION, loaded_at),
     }
     rows = stack(part.selectExpr(*FCT_VIOLATION.columns, f"'{name}' AS origin") for name, part in origins.items())
-    return Merge(FCT_VIOLATION, rows, changed=differ(old.where("replaced"), cited, content))
+    return Merge(FCT_VIOLATION, rows, changed=differ(old.where("replaced"), cited, content), scope=is_recent)
 
 
 def publish_merges(warehouse: TableStore, *merges: Merge) -> Version:
-    """Rewrite the tables that the merges changed. Until all are written, readers keep the old ones."""
+    """Write what the merges changed. Until all of it is written, readers keep the old tables."""
     draft = warehouse.begin()
-    for table, rows, changed in merges:
-        if changed:
+    for table, rows, changed, scope in merges:
+        if changed and scope:
+            draft.replace_where(table.name, scope, table.arrange(rows))
+        elif changed:
             draft.replace(table.name, table.arrange(rows))
     return draft.publish()
 

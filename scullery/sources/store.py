@@ -14,13 +14,37 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from scullery.operators.structure import stack
 from scullery.session import side_by_side
 from scullery.sources.storage import Location
 
+# A table that is changed piecemeal is rewritten whole once it has this many parts, to keep reads simple.
+MAX_PARTS = 16
+
+Tag = int | str | None
+
+
+class Part(TypedDict):
+    """A Parquet folder, under the store's root if it is ``own``, and the SQL condition for its rows to count."""
+
+    path: str
+    own: bool
+    where: str
+
+
+class Entry(TypedDict):
+    """A table in a manifest."""
+
+    schema: dict
+    parts: list[Part]
+
 
 @dataclass(frozen=True)
 class Version:
@@ -28,18 +52,24 @@ class Version:
 
     root: Location
     number: int
-    tag: int | str | None
-    tables: Mapping[str, dict]
+    tag: Tag
+    tables: Mapping[str, Entry]
 
     def read(self, name: str) -> DataFrame:
-        """The table's rows. Raises ``KeyError`` if this version has no such table."""
-        entry = self.tables[name]
-        paths = [*entry.get("adopted", ()), *((self.root / part).uri for part in entry["parts"])]
-        return self.root.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+        """The table's rows. Raises ``LookupError`` if this version has no such table."""
+        if name not in self.tables:
+            raise LookupError(f"no table {name} has been published under {self.root.uri}")
+        reader = self.root.spark.read.schema(StructType.fromJson(self.tables[name]["schema"]))
+        groups = groupby(self.parts(name), itemgetter("where"))
+        return stack(reader.parquet(*map(self.locate, parts)).where(where) for where, parts in groups)
 
-    def parts(self, name: str) -> int:
-        """How many separate writes make up the table."""
-        return len(self.tables[name]["parts"]) if name in self.tables else 0
+    def parts(self, name: str) -> list[Part]:
+        """The separate writes that make up the table; none if there is no such table."""
+        return self.tables[name]["parts"] if name in self.tables else []
+
+    def locate(self, part: Part) -> str:
+        """The part's full path."""
+        return (self.root / part["path"]).uri if part["own"] else part["path"]
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
@@ -48,7 +78,7 @@ class Version:
 
 
 class Draft:
-    """The next version while it is being written. Tables that it does not touch carry over."""
+    """The next version while it is being written. Each table can be changed once; the others carry over."""
 
     def __init__(self, base: Version):
         self.base = base
@@ -57,11 +87,19 @@ class Draft:
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(name, rows, {"parts": []})
+        self._write(name, rows, keeping=[])
+
+    def replace_where(self, name: str, condition: str, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of those that meet a never-null SQL condition, without rewriting the others."""
+        others, parts = f"NOT ({condition})", self.base.parts(name)
+        if len(parts) < MAX_PARTS:
+            self._write(name, rows, keeping=[part | {"where": f"{part['where']} AND {others}"} for part in parts])
+        else:
+            self.replace(name, self.base.read(name).where(others).unionByName(rows))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to the table, creating it if need be."""
-        self._write(name, rows, self._tables.get(name, {"parts": []}))
+        self._write(name, rows, keeping=self.base.parts(name))
 
     def append_all(self, **tables: DataFrame) -> None:
         """Add rows to several tables, side by side."""
@@ -69,13 +107,13 @@ class Draft:
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Start the table as a shallow copy of existing Parquet files, which are only ever read."""
-        self._tables[name] = {"schema": schema.jsonValue(), "adopted": [path], "parts": []}
+        self._tables[name] = Entry(schema=schema.jsonValue(), parts=[Part(path=path, own=False, where="true")])
 
-    def preview(self, tag: int | str | None = None) -> Version:
+    def preview(self, tag: Tag = None) -> Version:
         """What readers would see if the draft were published now."""
         return Version(self.base.root, self.base.number + 1, tag, dict(self._tables))
 
-    def publish(self, tag: int | str | None = None) -> Version:
+    def publish(self, tag: Tag = None) -> Version:
         """Show all changes at once. Raises ``FileExistsError`` if another writer got there first."""
         version = self.preview(tag)
         manifest = version.root / self._folder / "manifest.json"
@@ -83,10 +121,10 @@ class Draft:
         manifest.move_to(version.root / "versions" / _manifest_name(version.number))
         return version
 
-    def _write(self, name: str, rows: DataFrame, entry: dict) -> None:
-        part = f"{self._folder}/{name}"
-        rows.write.parquet((self.base.root / part).uri)
-        self._tables[name] = entry | {"schema": rows.schema.jsonValue(), "parts": [*entry["parts"], part]}
+    def _write(self, name: str, rows: DataFrame, keeping: list[Part]) -> None:
+        part = Part(path=f"{self._folder}/{name}", own=True, where="true")
+        rows.write.parquet(self.base.locate(part))
+        self._tables[name] = Entry(schema=rows.schema.jsonValue(), parts=[*keeping, part])
 
 
 class TableStore:
@@ -116,12 +154,13 @@ class TableStore:
 
         A draft's folders are among them until it is published, so ask while no job is writing.
         """
-        newest = self.current().number
-        kept = map(self.version, range(max(newest - max(keep_versions, 1), 0) + 1, newest + 1))
-        in_use = {part for version in kept for entry in version.tables.values() for part in entry["parts"]}
-        data = self.root / "data"
-        written = (f"data/{draft}/{name}" for draft in data.names() for name in (data / draft).names())
-        return [(self.root / part).uri for part in written if part not in in_use]
+        if keep_versions < 1:
+            raise ValueError("the current version must be kept")
+        kept = map(self.version, range(self.current().number + 1)[-keep_versions:])
+        in_use = {version.locate(part) for version in kept for name in version.tables for part in version.parts(name)}
+        drafts = (self.root / "data" / name for name in (self.root / "data").names())
+        written = ((draft / name).uri for draft in drafts for name in draft.names())
+        return [folder for folder in written if folder not in in_use]
 
 
 def _manifest_name(number: int) -> str:

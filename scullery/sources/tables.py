@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scullery.schema import RESPONSE_SCHEMA, WAREHOUSE
 from scullery.sources.raw_layer import latest_snapshot
-from scullery.sources.storage import scratch_folder
+from scullery.sources.storage import Location, scratch_folder
 from scullery.sources.store import TableStore
 
 # The names under which a data folder holds each warehouse table, and the loads that wait for it.
@@ -20,6 +20,8 @@ STAGED_NAMES = {
     "fct_violation": "staged_violations",
 }
 
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 class DataFolder:
     """Reads the folder's tables, with declared schemas where they are fixed. Never writes to it."""
@@ -33,8 +35,14 @@ class DataFolder:
 
     @property
     def responses(self) -> DataFrame:
-        """The API's responses during one pull."""
-        return self.spark.read.schema(RESPONSE_SCHEMA).parquet(self.path("feed_pages"))
+        """The API's responses during one pull.
+
+        JSON compresses so well that a file too small for Spark to split can still be slow to parse.
+        """
+        path, cores = self.path("feed_pages"), self.spark.sparkContext.defaultParallelism
+        rows = self.spark.read.schema(RESPONSE_SCHEMA).parquet(path)
+        is_small = Location(self.spark, path).size() < cores * _SMALLEST_SPLIT_BYTES
+        return rows.repartition(cores, "fetch_id") if is_small else rows
 
     @property
     def raw(self) -> DataFrame:

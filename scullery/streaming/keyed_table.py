@@ -1,4 +1,4 @@
-"""Upserts on Parquet, at a cost that follows the batch rather than the table."""
+"""Upserts on Parquet that write a batch's changes rather than the whole table."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from scullery.operators.groups import last_per_key
 from scullery.operators.joins import null_safe_join
-from scullery.sources.store import Draft, Version
+from scullery.sources.store import MAX_PARTS, Draft, Version
 
 
 @dataclass(frozen=True)
@@ -21,7 +21,7 @@ class KeyedTable:
 
     name: str
     keys: Sequence[str]
-    compact_after: int = 16
+    compact_after: int = MAX_PARTS
 
     def read(self, version: Version) -> DataFrame:
         """The current row of every key."""
@@ -37,7 +37,7 @@ class KeyedTable:
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         """Insert or replace the rows, of which there must be one per key."""
         changes = rows.withColumn("_version", F.lit(draft.base.number + 1).cast("long"))
-        if draft.base.parts(self.name) < self.compact_after:
+        if len(draft.base.parts(self.name)) < self.compact_after:
             draft.append(self.name, changes)
         else:
             draft.replace(self.name, self._newest(draft.base.read(self.name).unionByName(changes)))

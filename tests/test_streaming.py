@@ -143,5 +143,5 @@ def test_a_keyed_table_is_the_same_after_compaction(spark, tmp_path):
     for number, key in enumerate(["a", "b", "a", "c"]):
         draft = store.begin()
         keyed.upsert(draft, frame(spark, key=[key, None], value=[number, -number]))
-        assert draft.publish().parts("t") <= 2
+        assert len(draft.publish().parts("t")) <= 2
     assert rows_of(keyed.read(store.current())) == [(None, -3), ("a", 2), ("b", 1), ("c", 3)]

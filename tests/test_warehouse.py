@@ -60,6 +60,19 @@ def test_a_draft_is_invisible_until_published_and_old_versions_stay_readable(spa
     assert [folder.rpartition("/")[2] for folder in store.obsolete_folders(keep_versions=1)] == ["b"]
 
 
+def test_a_range_is_replaced_without_rewriting_the_rest_until_parts_pile_up(spark, store, monkeypatch):
+    monkeypatch.setattr("scullery.sources.store.MAX_PARTS", 3)
+    expected, part_counts = {}, []
+    for step, start in enumerate([0, 4, 2, 5, 3]):
+        draft = store.begin()
+        draft.replace_where("t", f"id >= {start}", spark.range(start, 7, 1 + step % 2).selectExpr("id", f"{step} AS v"))
+        expected = {id_: v for id_, v in expected.items() if id_ < start}
+        expected |= dict.fromkeys(range(start, 7, 1 + step % 2), step)
+        assert rows_of(draft.publish().read("t")) == sorted(expected.items())
+        part_counts.append(len(store.current().parts("t")))
+    assert part_counts == [1, 2, 3, 1, 2]
+
+
 def test_the_slower_of_two_writers_fails(store):
     slower = store.begin()
     store.begin().publish(tag="faster")
@@ -167,6 +180,22 @@ def test_merging_keeps_ids_respects_the_lookback_and_can_be_repeated(spark, stor
     assert contents(again) == contents(merged)
 
 
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [
+        (loading.upsert_restaurants, "dim_restaurant"),
+        (loading.upsert_inspections, "fct_inspection"),
+        (loading.replace_recent_violations, "fct_violation"),
+    ],
+)
+def test_a_merge_publishes_the_rows_that_it_reports(spark, awkward_dir, monkeypatch, job, name):
+    warehouse = DataFolder(spark, awkward_dir).warehouse_copy()
+    monkeypatch.setattr(DataFolder, "warehouse_copy", lambda *_: warehouse)
+    reported = job(spark, awkward_dir).drop("change_type", "origin")
+    assert rows_of(warehouse.current().read(name), *reported.columns) == rows_of(reported)
+    assert warehouse.version(1).read(name).count() != reported.count()
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_the_quarantine_holds_every_reject_as_json(request, spark, data):
     folder = request.getfixturevalue(data)
