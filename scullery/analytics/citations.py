@@ -7,7 +7,7 @@ from scullery.analytics.star import IS_DATED, having, roll_up, with_restaurant
 from scullery.functions.numbers import percentage
 from scullery.operators.groups import top_per_key
 from scullery.operators.itemsets import frequent_itemsets
-from scullery.operators.joins import null_safe_join
+from scullery.operators.joins import salted_join
 from scullery.operators.structure import aggregate
 from scullery.schema import GRAIN
 from scullery.sources.storage import materialize
@@ -99,6 +99,8 @@ def inspection_mart(inspections: DataFrame, violations: DataFrame, restaurants:
 
     Citations are summed up before the shuffle; a list of codes is never longer than the code catalog.
     """
+    # As one struct, a grain with nulls equals itself.
+    grain = F.struct(*GRAIN).alias("grain")
     cited = aggregate(
         violations,
         GRAIN,
@@ -107,8 +109,9 @@ def inspection_mart(inspections: DataFrame, violations: DataFrame, restaurants:
         codes=F.sort_array(F.collect_set("violation_code")),
     )
     attributes = ["dba", "boro", "cuisine_description"]
-    described = with_restaurant(inspections, restaurants.select("camis", *attributes), "left")
-    return null_safe_join(described, cited, GRAIN, "left").selectExpr(
+    keyed, summaries = inspections.select("*", grain), cited.select(grain, "citations", "critical", "codes")
+    described = with_restaurant(keyed, restaurants.select("camis", *attributes), "left")
+    return salted_join(described, summaries, ["grain"], ["inspection_id"], "left", census=keyed).selectExpr(
         "inspection_id",
         "camis",
         "inspection_date",

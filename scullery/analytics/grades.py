@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scullery.analytics.star import HAS_LETTER_GRADE, IS_DATED, VISITS, graded, latest, with_follow_up
+from scullery.analytics.star import HAS_LETTER_GRADE, IS_DATED, graded, in_visit_order, latest, with_follow_up
 from scullery.functions.numbers import mean, percentage
 from scullery.functions.text import mentions
 from scullery.operators.joins import salted_join
@@ -33,14 +33,15 @@ def transitions(inspections: DataFrame) -> DataFrame:
 
 def unrecovered(inspections: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Restaurants at which a C was followed by another B or C, with their longest spell without an A."""
+    visits = in_visit_order(graded(inspections))
     failures = aggregate(
-        with_follow_up(inspections).where("grade = 'C' AND next_grade != 'A'"),
+        visits.with_next(["grade"]).where("grade = 'C' AND next.grade != 'A'"),
         ["camis"],
         failed_recoveries=F.count("*"),
         last_failed_date=F.max("inspection_date"),
     )
     spells = aggregate(
-        VISITS.with_run_number(graded(inspections), F.expr("grade = 'A'")),
+        visits.with_run_number(F.expr("grade = 'A'")),
         ["camis", "run"],
         length=F.expr("count_if(grade != 'A')"),
         last_grade=latest("grade", HAS_LETTER_GRADE),
@@ -63,7 +64,7 @@ def closure_episodes(inspections: DataFrame) -> DataFrame:
         .selectExpr("inspection_id", "camis", "inspection_date", "is_closed IS NOT TRUE AS reopens")
     )
     episodes = aggregate(
-        VISITS.with_run_number(events, F.col("reopens")),
+        in_visit_order(events).with_run_number(F.col("reopens")),
         ["camis", "run"],
         start=F.expr("min(struct(inspection_date, inspection_id))"),
         closures=F.expr("count_if(NOT reopens)"),

@@ -14,9 +14,6 @@ HAS_LETTER_GRADE = f"grade IN {LETTER_GRADES}"
 IS_DATED = "inspection_date IS NOT NULL"
 IS_SCORED = "score IS NOT NULL"
 
-# The grain is unique, so a restaurant has no more inspections on a day than there are programs and types.
-VISITS = Timeline(key="camis", day="inspection_date", tiebreak="inspection_id")
-
 
 def having(restaurants: DataFrame, *attributes: str) -> DataFrame:
     """The id and these attributes of each restaurant for which all of them are known."""
@@ -49,9 +46,14 @@ def graded(inspections: DataFrame) -> DataFrame:
     return rated.select("inspection_id", "camis", "inspection_date", "grade")
 
 
+def in_visit_order(inspections: DataFrame) -> Timeline:
+    """Dated inspections per restaurant, by date and then by id."""
+    return Timeline(inspections, key="camis", day="inspection_date", tiebreak="inspection_id")
+
+
 def with_follow_up(inspections: DataFrame) -> DataFrame:
     """Each graded inspection with the ``next_grade`` and ``next_date`` of its restaurant, if any."""
-    followed = VISITS.with_next(graded(inspections), ["grade", "inspection_date"])
+    followed = in_visit_order(graded(inspections)).with_next(["grade", "inspection_date"])
     return followed.selectExpr("* EXCEPT (next)", "next.grade AS next_grade", "next.inspection_date AS next_date")
 
 

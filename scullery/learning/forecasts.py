@@ -11,7 +11,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scullery.analytics.star import HAS_LETTER_GRADE, IS_DATED, IS_SCORED, VISITS
+from scullery.analytics.star import HAS_LETTER_GRADE, IS_DATED, IS_SCORED, in_visit_order
+from scullery.operators.joins import salted_join
 from scullery.operators.structure import aggregate, stack
 from scullery.sources.storage import materialize
 
@@ -90,9 +91,9 @@ def predict_recovery(
     rated = inspections.where(f"{IS_DATED} AND {HAS_LETTER_GRADE}").select(
         "inspection_id", *_DAY, "inspection_program", "inspection_type", "grade", "score"
     )
-    cases = VISITS.with_next(rated, ["grade", "inspection_date"]).where("grade != 'A'")
+    cases = in_visit_order(rated).with_next(["grade", "inspection_date"]).where("grade != 'A'")
     own = {"is_c": "int(grade = 'C')", "own_score": "coalesce(score, 0)", "unscored": "int(score IS NULL)"}
-    cases = cases.withColumn("label", F.expr("double(next.grade = 'A')"))
+    cases = materialize(cases.withColumn("label", F.expr("double(next.grade = 'A')")), "follow-ups")
     cases = _with_features(cases, history(inspections, violations, restaurants), own)
     training = cases.where(f"next.inspection_date < DATE '{cutoff}'")
     upcoming = cases.where(f"inspection_date >= DATE '{cutoff}'")
@@ -108,7 +109,7 @@ def predict_recovery(
 def _with_features(cases: DataFrame, past: DataFrame, own: Mapping[str, str]) -> DataFrame:
     """Add the ``features`` vector. Square roots keep one extreme restaurant from steering the fit."""
     numbers = {**_HISTORY_FEATURES, **own}
-    described = cases.join(past, _DAY).withColumns(
+    described = salted_join(cases, past, _DAY, ["inspection_id"]).withColumns(
         {name: F.expr(f"sqrt(greatest({formula}, 0))") for name, formula in numbers.items()}
     )
     described = materialize(described, "cases")

@@ -5,9 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 10_000
-MAX_SALTS = 8192
-MAX_HOT_KEYS = 2000
+from scullery.operators.skew import ROWS_PER_SHARE, hot_key_shares
 
 
 def salted_join(
@@ -16,35 +14,23 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    *,
+    census: DataFrame | None = None,
+    rows_per_salt: int = ROWS_PER_SHARE,
 ) -> DataFrame:
     """An inner or left equi-join in which a hot key of ``rows`` is shared among many tasks.
 
-    The heaviest keys are split by a hash of ``spread_by``, and only their lookup rows are
-    copied. That list of keys is broadcast, and its length is fixed: a key that misses the list
-    holds under ``1 / MAX_HOT_KEYS`` of the rows and joins unsplit. Adaptive execution cannot
-    do this for us when the lookup is an aggregate over the join keys.
+    The keys are read once beforehand, from ``rows`` or from a cheaper ``census`` with the same keys.
+    Hot ones are split by a hash of ``spread_by``, and only their lookup rows are copied. Adaptive
+    execution cannot do this for us when the lookup is an aggregate over the join keys.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is inner or left, not {how}")
-    hot_keys = F.broadcast(
-        rows.groupBy(*keys)
-        .count()
-        .where(f"count > {rows_per_salt}")
-        .orderBy(F.desc("count"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .select(
-            F.struct(*keys).alias("_hot_key"),
-            F.expr(f"least(ceil(count / {rows_per_salt}), {MAX_SALTS}) AS _salts"),
-        )
-    )
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.join(hot_keys, F.struct(*keys) == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", F.expr(salt)).drop("_hot_key", "_salts")
-
-    split = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))")
-    copied = salted(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
+    salts = hot_key_shares(rows if census is None else census, keys, rows_per_salt)
+    if salts is None:
+        return rows.join(lookup, list(keys), how)
+    split = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return split.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -1,58 +1,69 @@
 """Look along each key's events in date order, however many events a key has.
 
 One window per key would put a hot key's whole history into a single task. Here the first window
-covers one key and day. A second one links the days and sees at most two rows of each, so the
-calendar limits its size.
+covers one stretch of a key's history: a day, or a slice of a day that is itself too large. A second
+window links the stretches and sees at most two rows of each, so the calendar limits its size.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from scullery.operators.skew import MAX_SHARES, ROWS_PER_SHARE, hot_key_shares
+
 
-@dataclass(frozen=True)
 class Timeline:
-    """The order of events: per ``key`` by ``day``, then by the unique ``tiebreak``. None is null."""
+    """Events in order: per ``key`` by ``day``, then by the unique integer ``tiebreak``. None may be null."""
 
-    key: str
-    day: str
-    tiebreak: str
+    def __init__(self, events: DataFrame, key: str, day: str, tiebreak: str, rows_per_slice: int = ROWS_PER_SHARE):
+        self._columns = events.columns
+        self._events = _slice_large_days(events, [key, day], tiebreak, rows_per_slice)
+        self._stretch = [key, day, "_slice"]
+        self._within_stretch = Window.partitionBy(*self._stretch).orderBy(tiebreak)
+        self._across_events = Window.partitionBy(key).orderBy(day, tiebreak)
+        self._across_stretches = Window.partitionBy(key).orderBy(day, "_slice")
 
-    def with_next(self, events: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def with_next(self, columns: Sequence[str]) -> DataFrame:
         """Add ``next``, a struct of the following event's ``columns``; null on a key's last event."""
         following = F.lead(F.struct(*columns))
-        in_day = self._within_day()
-        local = events.withColumns(
-            {"next": following.over(in_day), "_place": F.row_number().over(in_day)}
+        local = self._events.withColumns(
+            {"next": following.over(self._within_stretch), "_place": F.row_number().over(self._within_stretch)}
         )
-        across_days = Window.partitionBy(self.key).orderBy(self.day, self.tiebreak)
-        last_of_day = (
+        last_of_stretch = (
             local.where("_place = 1 OR next IS NULL")
-            .withColumn("_beyond", following.over(across_days))
+            .withColumn("_beyond", following.over(self._across_events))
             .where("next IS NULL")
-            .select(*events.columns, F.expr("_beyond AS next"))
+            .select(*self._columns, F.expr("_beyond AS next"))
         )
-        return local.where("next IS NOT NULL").drop("_place").unionByName(last_of_day)
+        return local.where("next IS NOT NULL").select(*self._columns, "next").unionByName(last_of_stretch)
 
-    def with_run_number(self, events: DataFrame, ends_run: Column) -> DataFrame:
+    def with_run_number(self, ends_run: Column) -> DataFrame:
         """Add ``run``: how many earlier events of the key meet the never-null ``ends_run``.
 
         Events with the same number form an unbroken run, together with the event that ends it.
         """
-        marked = events.withColumn("_ends", ends_run.cast("long"))
-        per_day = marked.groupBy(self.key, self.day).agg(F.sum("_ends").alias("_ends"))
-        across_days = Window.partitionBy(self.key).orderBy(self.day)
-        earlier_days = per_day.select(self.key, self.day, _ends_before(across_days).alias("_earlier"))
+        marked = self._events.withColumn("_ends", ends_run.cast("long"))
+        totals = marked.groupBy(*self._stretch).agg(F.sum("_ends").alias("_ends"))
+        earlier = totals.select(*self._stretch, _ends_before(self._across_stretches).alias("_earlier"))
         return (
-            marked.withColumn("_today", _ends_before(self._within_day()))
-            .join(earlier_days, [self.key, self.day])
-            .select(*events.columns, F.expr("_earlier + _today AS run"))
+            marked.withColumn("_within", _ends_before(self._within_stretch))
+            .join(earlier, self._stretch)
+            .select(*self._columns, F.expr("_earlier + _within AS run"))
         )
 
-    def _within_day(self) -> WindowSpec:
-        return Window.partitionBy(self.key, self.day).orderBy(self.tiebreak)
+
+def _slice_large_days(events: DataFrame, day: Sequence[str], tiebreak: str, rows_per_slice: int) -> DataFrame:
+    """Add ``_slice``, which never falls as ``tiebreak`` rises, and is 0 on a day of ordinary size."""
+    shares = hot_key_shares(events, day, rows_per_slice)
+    if shares is None:
+        return events.withColumn("_slice", F.lit(0))
+    crowded = events.where(shares > 1)
+    slices = min(2 + crowded.count() // rows_per_slice, MAX_SHARES)
+    cutter = QuantileDiscretizer(numBuckets=slices, inputCol=tiebreak, outputCol="_slice", relativeError=0.2 / slices)
+    sliced = cutter.fit(crowded).transform(events)
+    return sliced.withColumn("_slice", F.when(shares > 1, F.col("_slice").cast("int")).otherwise(0))
 
 
 def _ends_before(window: WindowSpec) -> Column:

@@ -141,8 +141,8 @@ class Cleaning:
 
     def fates(self) -> DataFrame:
         """Each raw row's ``fate``: ``duplicate``, a reject reason or ``kept``."""
-        originals = self.routed.selectExpr("src_ord", "coalesce(reject_reason, 'kept') AS fate")
-        return self.flat.join(originals, "src_ord", "left").selectExpr(
+        originals = self.routed.selectExpr(*BOOKKEEPING, "coalesce(reject_reason, 'kept') AS fate")
+        return self.flat.join(originals, list(BOOKKEEPING), "left").selectExpr(
             "src_ord", "load_date", "coalesce(fate, 'duplicate') AS fate"
         )
 

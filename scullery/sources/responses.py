@@ -6,7 +6,7 @@ unknown keys, and the difference between text, other scalars, nested values and
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from scullery.functions.records import is_nested
@@ -86,36 +86,46 @@ def tabulate(records: DataFrame) -> DataFrame:
 def spread_extra_fields(rows: DataFrame, reserved: Sequence[str] = ()) -> DataFrame:
     """Give each key of ``extra_fields`` a column, null where a record lacks it.
 
-    A key with any nested value becomes a variant, and the others text. A key whose name would
-    collide with a column's or a ``reserved`` one, once trimmed and lowercased, gets trailing underscores.
+    A key with any nested value becomes a variant, and the others text. Snapshots are judged apart:
+    a key that is nested in only some of them is text, and null in those. A key whose name, trimmed
+    and lowercased, would collide with a column's or a ``reserved`` one gets trailing underscores.
     """
     if "extra_fields" not in rows.columns:
         return rows
-    keys = aggregate(
-        rows.select(F.explode("extra_fields")),
-        ["key"],
-        nested=F.expr("bool_or(left(value, 1) IN ('{', '['))"),
-        textual=F.expr("""bool_and(left(value, 1) = '"' OR value = 'null')"""),
-    )
-    found = keys.orderBy("key").take(MAX_EXTRA_COLUMNS + 1)
-    if len(found) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_EXTRA_COLUMNS} different unknown keys")
+    snapshot = F.col("load_date") if "load_date" in rows.columns else F.lit(0)
     taken = {normal_name(name) for name in (*rows.columns, *reserved, "")}
     columns = []
-    for key, nested, textual in found:
+    for key, always_nested, nested_in, textual in _extra_keys(rows, snapshot):
         name = key
         while normal_name(name) in taken:
             name += "_"
         taken.add(normal_name(name))
-        columns.append(_extra_value(key, nested, textual).alias(name))
+        json_text = F.nullif(F.try_element_at("extra_fields", F.lit(key)), F.lit("null"))
+        # Where text and other scalars mix, the JSON text keeps "1" apart from 1.
+        scalar = F.parse_json(json_text).cast("string") if textual else json_text
+        value = F.parse_json(json_text) if always_nested else F.when(~snapshot.isin(nested_in), scalar)
+        columns.append(value.alias(name))
     return rows.select("*", *columns).drop("extra_fields")
 
 
-def _extra_value(key: str, nested: bool, textual: bool) -> Column:
-    json_text = F.nullif(F.try_element_at("extra_fields", F.lit(key)), F.lit("null"))
-    if nested:
-        return F.parse_json(json_text)
-    return F.parse_json(json_text).cast("string") if textual else json_text
+def _extra_keys(rows: DataFrame, snapshot: Column) -> list[Row]:
+    per_snapshot = aggregate(
+        rows.select(snapshot.alias("snapshot"), F.explode("extra_fields")),
+        ["key", "snapshot"],
+        nested=F.expr("bool_or(left(value, 1) IN ('{', '['))"),
+        textual=F.expr("""bool_and(left(value, 1) = '"' OR value = 'null')"""),
+    )
+    keys = aggregate(
+        per_snapshot,
+        ["key"],
+        always_nested=F.bool_and("nested"),
+        nested_in=F.expr("collect_set(snapshot) FILTER (WHERE nested)"),
+        textual=F.expr("bool_and(textual OR nested)"),
+    )
+    found = keys.orderBy("key").take(MAX_EXTRA_COLUMNS + 1)
+    if len(found) > MAX_EXTRA_COLUMNS:
+        raise ValueError(f"the records have more than {MAX_EXTRA_COLUMNS} different unknown keys")
+    return found
 
 
 def field_catalog(records: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 
 from scullery.jobs import extraction
 from scullery.jobs.loading import daily_refresh
+from scullery.plans.cleaning import Cleaning
 from scullery.plans.refresh import extract
 from scullery.schema import TEXT_FIELDS
 from scullery.sources.paged_api import PagedFeed, fetch_pages, http_source
@@ -123,6 +124,13 @@ def test_unknown_keys_become_columns_without_colliding(spark):
     assert rows_of(values) == [(0, None, "9", "[x]", '"4"', "1"), (1, None, None, None, '{"in":4}', '"1"')]
 
 
+def test_a_field_nested_on_one_day_still_tells_records_apart_on_another(spark, tmp_path):
+    for day, seats in ((YESTERDAY, "5"), (TODAY, [5])):
+        extract(table(spark, "feed_pages", [page(0, [{"seats": "4"}, {"seats": seats}])]), str(tmp_path), day)
+    distinct = Cleaning(RawLayer(spark, str(tmp_path)).read_all()).distinct
+    assert rows_of(distinct, "load_date", "seats") == [(YESTERDAY, "4"), (YESTERDAY, "5"), (TODAY, None)]
+
+
 def test_the_feed_as_a_table_step_by_step(spark, small_dir):
     spelled = extraction.feed_as_table(spark, small_dir)
     normal = extraction.feed_with_normal_names(spark, small_dir)

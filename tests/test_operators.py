@@ -48,6 +48,9 @@ def test_a_hot_key_is_shared_among_tasks(spark):
         filled = fill_from_group(rows, ["key"], ["name"], "id")
         assert largest_share(filled) < 0.25
         assert filled.where("name = 'x'").count() == 3990
+        one_day = Timeline(rows.withColumn("day", F.col("key")), "key", "day", "id", rows_per_slice=40)
+        assert largest_share(one_day.with_next(["id"])) < 0.25
+        assert largest_share(one_day.with_run_number(F.isnotnull("name"))) < 0.25
 
 
 def test_null_safe_join_matches_nulls(spark):
@@ -69,15 +72,17 @@ def test_numbers_are_gapless_however_positions_are_spread(spark, rng, bits):
     assert rows_of(numbered, "group", "position", "id") == expected
 
 
-def test_timeline_equals_a_walk_through_each_key(spark, rng):
-    events = sorted((rng.choice("aaab"), rng.randrange(40), id_, rng.random() < 0.3) for id_ in range(200))
-    events.append(("c", 0, 200, True))
+@pytest.mark.parametrize("rows_per_slice", [1000, 4])
+def test_timeline_equals_a_walk_through_each_key(spark, rng, rows_per_slice):
+    days, ids = [*range(40), *[7] * 30], [*range(150), *range(2**62, 2**62 + 50)]
+    events = sorted((rng.choice("aaab"), rng.choice(days), id_, rng.random() < 0.3) for id_ in ids)
+    events.append(("c", 0, -1, True))
     rows = frame(spark, **dict(zip(["key", "day", "id", "ends"], zip(*rng.sample(events, len(events))))))
-    timeline = Timeline("key", "day", "id")
+    timeline = Timeline(rows, "key", "day", "id", rows_per_slice)
     following = {a[2]: b[2] if a[0] == b[0] else None for a, b in pairwise([*events, (None,) * 4])}
-    assert dict(rows_of(timeline.with_next(rows, ["id"]), "id", "next.id")) == following
+    assert dict(rows_of(timeline.with_next(["id"]), "id", "next.id")) == following
     runs = {e[2]: sum(x[3] for x in events[:place] if x[0] == e[0]) for place, e in enumerate(events)}
-    assert dict(rows_of(timeline.with_run_number(rows, F.col("ends")), "id", "run")) == runs
+    assert dict(rows_of(timeline.with_run_number(F.col("ends")), "id", "run")) == runs
 
 
 @pytest.mark.parametrize("label", [str, lambda number: 2**62 - number], ids=["text", "integer"])
