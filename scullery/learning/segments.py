@@ -14,7 +14,7 @@ from scullery.operators.structure import aggregate, stack
 from scullery.session import side_by_side
 from scullery.sources.storage import materialize
 
-# The most cited codes each get an axis for k-means; all others share one more.
+# The most widespread codes each get an axis for k-means; all others share one more.
 _OWN_AXES = 255
 _PROFILES_PER_TASK = 100_000
 _MIN_TASKS = 8
@@ -68,7 +68,7 @@ def next_violations(violations: DataFrame, cutoff: date, length: int = 5, segmen
     axis = ["cluster_id", "violation_code"]
 
     # Every segment also lists the city's most common codes, so that no checklist runs short.
-    common = F.lit(_most_cited(counts, length)).cast("array<string>")
+    common = F.lit(_most_widespread(counts, length)).cast("array<string>")
     padding = members.select("cluster_id").distinct().select("*", F.explode(common).alias("violation_code"))
     habits = aggregate(stack([own, padding]), axis, cited_at=F.count("camis"))
     habits = habits.join(own.groupBy("cluster_id").count(), "cluster_id")
@@ -101,7 +101,7 @@ def _segment(counts: DataFrame, clusters: int, min_citations: int) -> DataFrame:
 
 def _profiles(counts: DataFrame) -> DataFrame:
     """Each restaurant's ``citations``, and their shares as the vector ``features``."""
-    codes = _most_cited(counts, _OWN_AXES)
+    codes = _most_widespread(counts, _OWN_AXES)
     axis = F.array_position(F.lit(codes).cast("array<string>"), F.col("violation_code"))
     per_axis = aggregate(counts, ["camis", axis.alias("axis")], n=F.sum("n"))
     tally = F.map_from_entries(F.collect_list(F.struct("axis", "n")))
@@ -110,6 +110,6 @@ def _profiles(counts: DataFrame) -> DataFrame:
     return materialize(profiles.select("camis", "citations", array_to_vector(shares).alias("features")), "vectors")
 
 
-def _most_cited(counts: DataFrame, limit: int) -> list[str]:
+def _most_widespread(counts: DataFrame, limit: int) -> list[str]:
     codes = counts.groupBy("violation_code").count().orderBy(F.desc("count"), "violation_code")
     return [row.violation_code for row in codes.take(limit)]

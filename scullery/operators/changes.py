@@ -22,7 +22,7 @@ class Outcomes(NamedTuple):
 def compare(
     old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str], outcomes: Outcomes
 ) -> DataFrame:
-    """One row per key on either side, with its ``change_type``. Null equals only null.
+    """One row per key on either side, on which keys are unique, with its ``change_type``. Null equals only null.
 
     ``values`` are compared, and come back as the structs ``old`` and ``new``, null where that
     side lacks the key. Any other column of either side is carried along.
