@@ -27,6 +27,9 @@ PageSource = Callable[[int, int, str | None, float], tuple[int, str]]
 _PAGE_SCHEMA = f"{RESPONSE_SCHEMA}, record_count bigint"
 _NO_ANSWER = 0
 
+# Parquet readers take thousands of rows at a time, which for large bodies would not fit in memory.
+_RECORDS_PER_FILE = 50_000
+
 
 def http_source(url: str) -> PageSource:
     """The publisher's endpoint. Ordering by its row id keeps pages from overlapping."""
@@ -98,7 +101,8 @@ def fetch_pages(spark: SparkSession, feed: PagedFeed) -> DataFrame:
     for start in count(step=feed.page_size * feed.concurrency * feed.pages_per_task):
         waves.append((folder / f"from-{start}").uri)
         first_offsets = tasks.selectExpr(f"{start} + id * {feed.page_size} AS page_offset")
-        first_offsets.mapInPandas(feed.read_share, _PAGE_SCHEMA).write.parquet(waves[-1])
+        pages = first_offsets.mapInPandas(feed.read_share, _PAGE_SCHEMA)
+        pages.write.option("maxRecordsPerFile", max(1, _RECORDS_PER_FILE // feed.page_size)).parquet(waves[-1])
         end = _end_of_feed(reader.parquet(waves[-1]))
         if end is not None:
             return reader.parquet(*waves).where(f"page_offset <= {end}")

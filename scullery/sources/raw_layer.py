@@ -85,7 +85,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_dates(raw: DataFrame) -> list[date]:
-    """The dates of the snapshots in a table, oldest first."""
+    """The dates of the snapshots in a table, oldest first. However large the table, it has one a day at most."""
     return sorted(row.load_date for row in raw.select("load_date").distinct().collect())
 
 

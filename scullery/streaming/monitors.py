@@ -85,9 +85,12 @@ class InspectionCycles(StreamJob):
     A restaurant's row holds all its cycles. They lie months apart, so there are only ever a few.
     """
 
-    gap_days = 120
     table = KeyedTable("cycles", ["camis"])
 
+    def __init__(self, spark: SparkSession, folder: str, gap_days: int = 120):
+        super().__init__(spark, folder)
+        self.gap_days = gap_days
+
     def plan(self, inspections: DataFrame) -> DataFrame:
         return inspections.where(IS_DATED).selectExpr(
             "camis",
@@ -133,10 +136,13 @@ class ClosureCitations(StreamJob):
     The join key is the restaurant, a period as long as the lookback, and a salt. A citation has
     one key; a closure, which is rare, is copied to every key that it could match. A hot
     restaurant's state is thus spread over time and salts, and a row meets only nearby partners.
+    Both settings are part of that state, and must stay the same when the job is resumed.
     """
 
-    lookback_days = 90
-    salts = 8
+    def __init__(self, spark: SparkSession, folder: str, lookback_days: int = 90, salts: int = 8):
+        super().__init__(spark, folder)
+        self.lookback_days = lookback_days
+        self.salts = salts
 
     def plan(self, inspections: DataFrame, violations: DataFrame) -> DataFrame:
         def period(days_back: int) -> str:

@@ -53,6 +53,11 @@ def test_every_record_is_fetched_once(spark, tmp_path, total):
     assert "0 secret 5" in requests
 
 
+def test_large_pages_get_a_file_each(spark, tmp_path):
+    feed = PagedFeed(numbers_source(120_000, tmp_path / "requests"), page_size=50_000, concurrency=1)
+    assert len(fetch_pages(spark, feed).inputFiles()) == 3
+
+
 def test_passing_failures_and_failures_beyond_the_end_do_no_harm(spark, tmp_path):
     source = numbers_source(5, tmp_path / "requests", failures=[2, 2, 6, 6, 6])
     assert rows_of(fetch_pages(spark, small_feed(source)), "page_offset", "record_count") == [(0, 2), (2, 2), (4, 1)]

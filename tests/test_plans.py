@@ -4,12 +4,13 @@ import io
 import re
 from contextlib import redirect_stdout
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from scullery.jobs.catalog import JOBS
 from scullery.session import settings
-from scullery.sources.storage import scratch_folder
+from scullery.sources.storage import materialize, scratch_folder
 
 FORBIDDEN = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "Exchange SinglePartition")
 
@@ -76,6 +77,12 @@ def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, plan_o
     assert max(map(int, sizes)) < 8000
 
 
+def test_scratch_tables_go_to_the_shared_folder(spark):
+    (file,) = materialize(spark.range(3, numPartitions=1), "rows").inputFiles()
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert urlparse(file).path.startswith(urlparse(shared).path)
+
+
 def test_a_cluster_must_name_a_shared_scratch_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
