@@ -103,15 +103,15 @@ def inspection_mart(inspections: DataFrame, violations: DataFrame, restaurants:
     grain = F.struct(*GRAIN).alias("grain")
     cited = aggregate(
         violations,
-        GRAIN,
+        [grain],
         citations=F.count("*"),
         critical=F.count_if("is_critical"),
         codes=F.sort_array(F.collect_set("violation_code")),
     )
     attributes = ["dba", "boro", "cuisine_description"]
-    keyed, summaries = inspections.select("*", grain), cited.select(grain, "citations", "critical", "codes")
+    keyed = inspections.select("*", grain)
     described = with_restaurant(keyed, restaurants.select("camis", *attributes), "left")
-    return salted_join(described, summaries, ["grain"], ["inspection_id"], "left", census=keyed).selectExpr(
+    return salted_join(described, cited, ["grain"], ["inspection_id"], "left", census=keyed).selectExpr(
         "inspection_id",
         "camis",
         "inspection_date",

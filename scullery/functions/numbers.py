@@ -4,9 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def percentage(
-    part: Column | str, whole: Column | str, places: int = 1, *, half_even: bool = False
-) -> Column:
+def percentage(part: Column | str, whole: Column | str, places: int = 1, *, half_even: bool = False) -> Column:
     """100 times one count over another, rounded with halves up; null when ``whole`` is zero."""
     exact = F.try_divide(F.try_multiply(part, F.expr("100BD")), whole)
     rounded = F.bround(exact, places) if half_even else F.round(exact, places)

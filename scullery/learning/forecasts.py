@@ -61,9 +61,7 @@ def history(inspections: DataFrame, violations: DataFrame, restaurants: DataFram
     return past.join(restaurants.select("camis", "cuisine_description", "boro", "zipcode"), "camis", "left")
 
 
-def predict_scores(
-    inspections: DataFrame, violations: DataFrame, restaurants: DataFrame, cutoff: date
-) -> DataFrame:
+def predict_scores(inspections: DataFrame, violations: DataFrame, restaurants: DataFrame, cutoff: date) -> DataFrame:
     """Predict each scored inspection from ``cutoff`` on, by a ridge regression on those before."""
     cases = inspections.where(f"{IS_DATED} AND {IS_SCORED}").withColumn("label", F.expr("double(score)"))
     cases = _with_features(cases, history(inspections, violations, restaurants), {})
@@ -81,9 +79,7 @@ def predict_scores(
     )
 
 
-def predict_recovery(
-    inspections: DataFrame, violations: DataFrame, restaurants: DataFrame, cutoff: date
-) -> DataFrame:
+def predict_recovery(inspections: DataFrame, violations: DataFrame, restaurants: DataFrame, cutoff: date) -> DataFrame:
     """The chance that each B or C from ``cutoff`` on is followed by an A, by logistic regression.
 
     A case is learnt from only if its follow-up, not just the case itself, precedes the cutoff.

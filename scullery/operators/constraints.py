@@ -6,18 +6,37 @@ per ``scope``, such as a load's number, found in any of the tables. ``enforce``
 a failure.
 """
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from scullery.functions.numbers import overflows
-from scullery.operators.structure import aggregate, aggregate_long, stack
+from scullery.operators.structure import aggregate, stack
 
 _MAX_LISTED_RULES = 100
 
 
+class RowRule(NamedTuple):
+    """A rule for single rows of a table, with the condition under which a row has ``broken`` it."""
+
+    table_name: str
+    column_name: str | None
+    rule_name: str
+    broken: Column
+
+
+class KeyRule(NamedTuple):
+    """A rule that no two rows of ``keys``, a frame of just the scope and key columns, are equal."""
+
+    table_name: str
+    rule_name: str
+    keys: DataFrame
+
+
 @dataclass(frozen=True)
 class Field:
     """A stored column: its Spark type, what it must satisfy and what replaces a null."""
@@ -33,6 +52,17 @@ class Field:
         value = F.expr(f"try_cast({self.name} AS {self.type})")
         return value if self.default is None else F.coalesce(value, F.lit(self.default))
 
+    def faults(self) -> dict[str, Column]:
+        """For each of the column's rules, the condition under which a value breaks it."""
+        faults = {}
+        if self.required:
+            faults["not_null"] = F.isnull(self.name)
+        if self.max_length is not None:
+            faults["max_length"] = F.length(self.name) > self.max_length
+        if self.type.startswith("decimal"):
+            faults["precision"] = overflows(F.col(self.name), self.type)
+        return faults
+
 
 @dataclass(frozen=True)
 class Table:
@@ -58,6 +88,9 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"{f.name} {f.type}" for f in self.fields)
 
+    def __getitem__(self, column: str) -> Field:
+        return self.fields[self.columns.index(column)]
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Convert those of the table's columns that ``rows`` has to their stored types."""
         present = set(rows.columns)
@@ -67,21 +100,18 @@ class Table:
         """Just the table's columns, with each file sorted so that filters on ``sort_by`` can skip pages."""
         return rows.select(*self.columns).sortWithinPartitions(*self.sort_by)
 
-    def column_rules(self, columns: Sequence[str]) -> dict[str, Column]:
-        """What breaks each null, length and precision rule of these columns, by ``column:rule``."""
-        broken = {}
-        for f in (f for f in self.fields if f.name in columns):
-            if f.required:
-                broken[f"{f.name}:not_null"] = F.isnull(f.name)
-            if f.max_length is not None:
-                broken[f"{f.name}:max_length"] = F.expr(f"length({f.name}) > {f.max_length}")
-            if f.type.startswith("decimal"):
-                broken[f"{f.name}:precision"] = overflows(F.col(f.name), f.type)
-        return broken
+    def column_rules(self, columns: Sequence[str]) -> list[RowRule]:
+        """The null, length and precision rules of these columns."""
+        return [
+            RowRule(self.name, f.name, rule_name, broken)
+            for f in self.fields
+            if f.name in columns
+            for rule_name, broken in f.faults().items()
+        ]
 
-    def value_rules(self) -> dict[str, Column]:
-        """What breaks each named check. As in SQL, null passes."""
-        return {name: F.expr(f"NOT ({condition})") for name, condition in self.checks.items()}
+    def value_rules(self) -> list[RowRule]:
+        """The named checks. As in SQL, null passes."""
+        return [RowRule(self.name, None, name, ~F.expr(condition)) for name, condition in self.checks.items()]
 
 
 class ConstraintError(ValueError):
@@ -100,43 +130,29 @@ def enforce(report: DataFrame, failing: str = "violations > 0") -> None:
 
 
 def check_rows(
-    tables: Mapping[str, DataFrame],
-    rules: Mapping[str, Mapping[str, Column]],
-    position: str,
-    scope: Sequence[str] = (),
+    tables: Mapping[str, DataFrame], rules: Sequence[RowRule], position: str, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Count the rows that break each of a table's ``rules``, and give the ``position`` of the first."""
-    offenders, findings = [], {}
-    for table, conditions in rules.items():
-        labels = {f"{table}/{rule}": broken for rule, broken in conditions.items()}
-        place = F.col(position)
-        marks = (F.when(broken, place).alias(label) for label, broken in labels.items())
-        offenders.append(tables[table].select(*scope, *marks))
-        for label in labels:
-            findings[label] = f"count(`{label}`) AS violations, min(`{label}`) AS first_{position}"
-    return _report(stack(offenders), scope, "label", findings).selectExpr(
-        *scope,
-        "substring_index(label, '/', 1) AS table_name",
-        "substring_index(label, '/', -1) AS rule_name",
-        "violations",
-        f"first_{position}",
-    )
-
-
-def check_unique(keys: Mapping[str, DataFrame], scope: Sequence[str] = ()) -> DataFrame:
-    """Count the keys that repeat, and the rows beyond the first of each. Nulls equal each other.
-
-    ``keys`` maps each rule's name to a frame of just the scope and key columns.
-    """
-    sizes = stack(
-        rows.groupBy(*rows.columns).count().selectExpr(*scope, f"count - 1 AS {rule}")
-        for rule, rows in keys.items()
-    )
-    findings = {
-        rule: f"count_if({rule} > 0) AS repeated_keys, coalesce(sum({rule}), 0) AS violations"
-        for rule in keys
-    }
-    return _report(sizes, scope, "rule_name", findings)
+    """Count the rows that break each rule, and give the ``position`` of the first."""
+    place = F.col(position)
+    marks, findings = defaultdict(list), []
+    for number, rule in enumerate(rules):
+        offender = f"_offender_{number}"
+        marks[rule.table_name].append(F.when(rule.broken, place).alias(offender))
+        labels = {"table_name": rule.table_name, "column_name": rule.column_name, "rule_name": rule.rule_name}
+        findings.append(_finding(labels, violations=F.count(offender), first_position=F.min(offender)))
+    offenders = stack(tables[name].select(*scope, *columns) for name, columns in marks.items())
+    return _report(offenders, scope, findings)
+
+
+def check_unique(rules: Sequence[KeyRule], scope: Sequence[str] = ()) -> DataFrame:
+    """Count the keys that repeat, and the rows beyond the first of each. Nulls equal each other."""
+    surpluses, findings = [], []
+    for number, (table_name, rule_name, keys) in enumerate(rules):
+        surplus = f"_surplus_{number}"
+        surpluses.append(keys.groupBy(*keys.columns).count().selectExpr(*scope, f"nullif(count - 1, 0) AS {surplus}"))
+        labels = {"table_name": table_name, "rule_name": rule_name}
+        findings.append(_finding(labels, repeated_keys=F.count(surplus), violations=F.zeroifnull(F.sum(surplus))))
+    return _report(stack(surpluses), scope, findings)
 
 
 def check_parent(
@@ -147,18 +163,28 @@ def check_parent(
     One aggregation by id stands in for the joins, so a hot id shrinks before the shuffle.
     """
     tables = {"_parent": parent, **children}
-    mentions = stack(rows.selectExpr(*scope, column, f"true AS {name}") for name, rows in tables.items())
+    mentions = stack(rows.select(*scope, column, F.lit(True).alias(name)) for name, rows in tables.items())
     per_id = aggregate(mentions, [*scope, column], **{name: F.count(name) for name in tables})
-    orphan = f"{column} IS NOT NULL AND _parent = 0"
-    findings = {
-        name: f"""coalesce(sum({name}), 0) AS checked_rows,
-                  coalesce(sum({name}) FILTER (WHERE {orphan}), 0) AS violations,
-                  count_if({name} > 0 AND {orphan}) AS missing_ids"""
-        for name in children
-    }
-    return _report(per_id, scope, "table_name", findings)
-
-
-def _report(rows: DataFrame, scope: Sequence[str], label: str, findings: Mapping[str, str]) -> DataFrame:
-    measures = {name: F.expr(f"struct({aggregates})") for name, aggregates in findings.items()}
-    return aggregate_long(rows, scope, measures, label, "finding").select(*scope, label, "finding.*")
+    findings = []
+    for name in children:
+        orphans = F.expr(f"CASE WHEN {column} IS NOT NULL AND _parent = 0 AND {name} > 0 THEN {name} END")
+        findings.append(
+            _finding(
+                {"table_name": name},
+                checked_rows=F.zeroifnull(F.sum(name)),
+                violations=F.zeroifnull(F.sum(orphans)),
+                missing_ids=F.count(orphans),
+            )
+        )
+    return _report(per_id, scope, findings)
+
+
+def _finding(labels: Mapping[str, str | None], **aggregates: Column) -> Column:
+    """One row of a report, as a struct."""
+    columns = {name: F.lit(label).cast("string") for name, label in labels.items()} | aggregates
+    return F.struct(*(value.alias(name) for name, value in columns.items()))
+
+
+def _report(rows: DataFrame, scope: Sequence[str], findings: Sequence[Column]) -> DataFrame:
+    """All findings from one aggregation, each as a row per scope."""
+    return aggregate(rows, scope, findings=F.array(*findings)).select(*scope, F.inline("findings"))

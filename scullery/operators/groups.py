@@ -15,17 +15,13 @@ from scullery.operators.structure import filter_late
 _FILL_SALTS = 1024
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
-) -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Keys, ``order`` and ``values`` of each key's first row. Null keys are equal; nulls sort first."""
     first = F.min(F.struct(*order, *values))
     return rows.groupBy(*keys).agg(first.alias("_row")).select(*keys, "_row.*")
 
 
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
-) -> DataFrame:
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Keys, ``order`` and ``values`` of each key's last row. Null keys are equal; nulls sort first."""
     last = F.max(F.struct(*order, *values))
     return rows.groupBy(*keys).agg(last.alias("_row")).select(*keys, "_row.*")

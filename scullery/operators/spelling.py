@@ -18,9 +18,7 @@ from scullery.sources.storage import materialize
 CROWD = 64
 
 
-def similar_names(
-    rows: DataFrame, block: Sequence[str], name: str, max_edits: int, crowd: int = CROWD
-) -> DataFrame:
+def similar_names(rows: DataFrame, block: Sequence[str], name: str, max_edits: int, crowd: int = CROWD) -> DataFrame:
     """Each unordered pair of different names in one ``block`` that are at most ``max_edits`` apart.
 
     Returns the block columns, ``name_a``, ``name_b`` and ``distance``. Inputs must not be null.

@@ -91,10 +91,10 @@ def replace_violations(stored: DataFrame, kept: DataFrame, is_recent: str, loade
     """
     content = [*GRAIN, *VIOLATION_VALUES]
     records = materialize(cut_to_days(kept.select("src_ord", *content)).where(is_recent), "recent")
-    cited, touched = records.where("violation_code IS NOT NULL"), records.select(*GRAIN).distinct()
+    cited = records.where("violation_code IS NOT NULL")
     # As one struct, a grain with nulls equals itself.
     grain = F.struct(*GRAIN).alias("grain")
-    marks = touched.select(grain, F.lit(True).alias("replaced"))
+    marks = records.select(grain).distinct().withColumn("replaced", F.lit(True))
     old = salted_join(stored.where(is_recent).select("*", grain), marks, ["grain"], ["violation_id"], "left")
     old = materialize(old.drop("grain"), "stored")
     origins = {

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scullery.functions.parsing import format_time
 from scullery.functions.records import row_to_json
-from scullery.operators.constraints import check_unique, enforce
+from scullery.operators.constraints import KeyRule, check_unique, enforce
 from scullery.operators.groups import first_known, first_per_key
 from scullery.operators.rules import Step
 from scullery.operators.structure import aggregate, filter_late
@@ -134,10 +134,10 @@ class StarSchema:
 
     def require_unique_keys(self) -> None:
         """Raise ``ConstraintError`` if a restaurant or an inspection occurs twice in a snapshot."""
-        keys = {
-            "restaurant_key": self.tables["dim_restaurant"].select(*RESTAURANT_KEY),
-            "inspection_grain": self.tables["fct_inspection"].select("load_date", *GRAIN),
-        }
+        keys = [
+            KeyRule("dim_restaurant", "restaurant_key", self.tables["dim_restaurant"].select(*RESTAURANT_KEY)),
+            KeyRule("fct_inspection", "inspection_grain", self.tables["fct_inspection"].select("load_date", *GRAIN)),
+        ]
         enforce(check_unique(keys, ["load_date"]))
 
 

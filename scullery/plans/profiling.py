@@ -160,8 +160,6 @@ def run_summary(raw: DataFrame, star: StarSchema) -> DataFrame:
 def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows and columns of each table."""
     return stack(
-        rows.selectExpr(
-            f"'{name}' AS table_name", "count(*) AS row_count", f"{len(rows.columns)} AS column_count"
-        )
+        rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", f"{len(rows.columns)} AS column_count")
         for name, rows in tables.items()
     )

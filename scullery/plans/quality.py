@@ -1,6 +1,6 @@
 """Quality checks on snapshots and on loads that wait to be published.
 
-Each returns a report. Pass it to ``enforce`` to stop a run on a finding.
+Each returns a report. To stop a run on a finding, pass the report to ``enforce``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scullery.functions.records import any_of
 from scullery.functions.text import is_blank, matches, trim
-from scullery.operators.constraints import check_parent, check_rows, check_unique, enforce
+from scullery.operators.constraints import KeyRule, check_parent, check_rows, check_unique, enforce
 from scullery.operators.structure import aggregate, aggregate_long, drop_exact_duplicates, filter_late, stack
 from scullery.plans import model, rules
 from scullery.plans.cleaning import IS_FUTURE, IS_KEPT, Cleaning
@@ -23,31 +23,25 @@ Tables = Mapping[str, DataFrame]
 def unique_keys(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     """Repeated restaurant ids, and repeated inspection grains with and without the time of day."""
     grains = tables["fct_inspection"].select(*scope, *GRAIN)
-    keys = {
-        "restaurant_key": tables["dim_restaurant"].select(*scope, "camis"),
-        "inspection_grain": grains,
-        "inspection_day_grain": model.cut_to_days(grains),
-    }
-    return _with_verdict(check_unique(keys, scope))
+    keys = [
+        KeyRule("dim_restaurant", "restaurant_key", tables["dim_restaurant"].select(*scope, "camis")),
+        KeyRule("fct_inspection", "inspection_grain", grains),
+        KeyRule("fct_inspection", "inspection_day_grain", model.cut_to_days(grains)),
+    ]
+    return _with_verdict(check_unique(keys, scope).drop("table_name"))
 
 
 def value_constraints(tables: Tables, position: str, scope: Sequence[str] = ()) -> DataFrame:
     """Rows that break the named rules for scores, grades and critical flags."""
-    checks = {name: WAREHOUSE[name].value_rules() for name in tables if WAREHOUSE[name].checks}
-    return _with_verdict(check_rows(tables, checks, position, scope).drop("table_name"))
+    checks = [rule for name in tables for rule in WAREHOUSE[name].value_rules()]
+    report = check_rows(tables, checks, position, scope).drop("table_name", "column_name")
+    return _with_verdict(report.withColumnRenamed("first_position", f"first_{position}"))
 
 
 def column_limits(tables: Tables, position: str, scope: Sequence[str] = ()) -> DataFrame:
     """Values that are missing where required, or too long or too large for their column."""
-    limits = {name: WAREHOUSE[name].column_rules(rows.columns) for name, rows in tables.items()}
-    report = check_rows(tables, limits, position, scope).selectExpr(
-        *scope,
-        "table_name",
-        "substring_index(rule_name, ':', 1) AS column_name",
-        "substring_index(rule_name, ':', -1) AS rule_name",
-        "violations",
-    )
-    return _with_verdict(report)
+    limits = [rule for name, rows in tables.items() for rule in WAREHOUSE[name].column_rules(rows.columns)]
+    return _with_verdict(check_rows(tables, limits, position, scope).drop("first_position"))
 
 
 def foreign_keys(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
@@ -57,23 +51,23 @@ def foreign_keys(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def broken_rules(tables: Tables, position: str, scope: Sequence[str] = ()) -> DataFrame:
-    """All warehouse rules that a load breaks: ``table_name``, ``rule_name`` and ``violations``.
+    """All warehouse rules that a load breaks, each with its number of ``violations``.
 
     Values are checked before conversion, which would hide an overflow. Keys are checked after
     it, since two times on one day become the same date.
     """
-    row_rules, keys, key_tables = {}, {}, {}
+    row_rules, key_rules = [], []
     for name, rows in tables.items():
         table = WAREHOUSE[name]
-        row_rules[name] = table.column_rules(rows.columns) | table.value_rules()
-        for rule, key in table.unique.items():
-            keys[rule], key_tables[rule] = table.conform(rows.select(*scope, *key)), name
+        row_rules += table.column_rules(rows.columns) + table.value_rules()
+        for rule_name, key in table.unique.items():
+            key_rules.append(KeyRule(name, rule_name, table.conform(rows.select(*scope, *key))))
     reports = [
         check_rows(tables, row_rules, position, scope),
-        check_unique(keys, scope).withColumn("table_name", F.col("rule_name")).replace(key_tables, subset="table_name"),
-        foreign_keys(tables, scope).withColumn("rule_name", F.lit("camis:foreign_key")),
+        check_unique(key_rules, scope),
+        foreign_keys(tables, scope).withColumns({"column_name": F.lit("camis"), "rule_name": F.lit("foreign_key")}),
     ]
-    return stack(reports).where("violations > 0").select(*scope, "table_name", "rule_name", "violations")
+    return stack(reports).where("violations > 0").select(*scope, "table_name", "column_name", "rule_name", "violations")
 
 
 def _with_verdict(report: DataFrame) -> DataFrame:
@@ -89,9 +83,7 @@ def strict_ids(records: DataFrame) -> DataFrame:
         null_ids=F.count_if(is_blank("camis")),
         digit_ids=F.count_if(matches(trim("camis"), rules.PERMIT_ID_PATTERN)),
     )
-    return counts.selectExpr(
-        "*", "checked_rows - digit_ids AS failing_ids", "checked_rows = digit_ids AS passed"
-    )
+    return counts.selectExpr("*", "checked_rows - digit_ids AS failing_ids", "checked_rows = digit_ids AS passed")
 
 
 def require_strict_ids(records: DataFrame) -> None:
@@ -152,7 +144,7 @@ def loadability(raw: DataFrame) -> DataFrame:
     """
 
     def breaks(table: str, column: str, rule: str) -> Column:
-        return F.count_if(WAREHOUSE[table].column_rules([column])[f"{column}:{rule}"])
+        return F.count_if(WAREHOUSE[table][column].faults()[rule])
 
     cleaning = Cleaning(raw, only=["building", "inspection_type", "score", "violation_code"])
     routed, snapshot = materialize(cleaning.routed, "routed"), ["load_date"]

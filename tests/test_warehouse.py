@@ -108,25 +108,26 @@ def test_a_stop_or_a_count_mismatch_leaves_the_old_tables(spark, store, sound_lo
 
 def test_each_rule_alone_refuses_a_load(spark, store):
     faults = {
-        ("dim_restaurant", "restaurant_key"): [{"camis": "1"}],
-        ("dim_restaurant", "building:max_length"): [{"camis": "2", "building": "x" * 51}],
-        ("dim_restaurant", "latitude:precision"): [{"camis": "2", "latitude": 1000.0}],
-        ("fct_inspection", "inspection_day_grain"): [visit("1", NOON), visit("1", NOON.replace(hour=1))],
-        ("fct_inspection", "score_non_negative"): [visit("1", NOON, score=-0.04)],
-        ("fct_inspection", "score:precision"): [visit("1", NOON, score=9999.95)],
-        ("fct_inspection", "grade_valid"): [visit("1", NOON, grade="a")],
-        ("fct_inspection", "camis:not_null"): [visit(None, NOON)],
-        ("fct_inspection", "camis:foreign_key"): [visit("1 ", NOON)],
-        ("fct_violation", "camis:foreign_key"): [visit("2", NOON, "02G")],
-        ("fct_violation", "violation_code:not_null"): [visit("1", NOON)],
-        ("fct_violation", "critical_flag_valid"): [visit("1", NOON, "02G", critical_flag="")],
+        ("dim_restaurant", None, "restaurant_key"): [{"camis": "1"}],
+        ("dim_restaurant", "building", "max_length"): [{"camis": "2", "building": "x" * 51}],
+        ("dim_restaurant", "latitude", "precision"): [{"camis": "2", "latitude": 1000.0}],
+        ("fct_inspection", None, "inspection_day_grain"): [visit("1", NOON), visit("1", NOON.replace(hour=1))],
+        ("fct_inspection", None, "score_non_negative"): [visit("1", NOON, score=-0.04)],
+        ("fct_inspection", "score", "precision"): [visit("1", NOON, score=9999.95)],
+        ("fct_inspection", None, "grade_valid"): [visit("1", NOON, grade="a")],
+        ("fct_inspection", "camis", "not_null"): [visit(None, NOON)],
+        ("fct_inspection", "camis", "foreign_key"): [visit("1 ", NOON)],
+        ("fct_violation", "camis", "foreign_key"): [visit("2", NOON, "02G")],
+        ("fct_violation", "violation_code", "not_null"): [visit("1", NOON)],
+        ("fct_violation", None, "critical_flag_valid"): [visit("1", NOON, "02G", critical_flag="")],
     }
     rows = {name: [] for name in STAGED_NAMES}
-    for batch, ((name, _), faulty) in enumerate(faults.items()):
+    for batch, ((name, *_), faulty) in enumerate(faults.items()):
         rows["dim_restaurant"].append({"camis": "1", "batch_no": batch})
         rows[name] += [row | {"batch_no": batch} for row in faulty]
     loads = [load for _, load in check_batches(staged(spark, *rows.values()))]
-    assert [[(row.table_name, row.rule_name) for row in load.broken] for load in loads] == [[rule] for rule in faults]
+    broken = [[(row.table_name, row.column_name, row.rule_name) for row in load.broken] for load in loads]
+    assert broken == [[rule] for rule in faults]
     assert not any(load.offer(store) for load in loads)
     with pytest.raises(ConstraintError, match="restaurant_key"):
         loads[0].publish(store)
