@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from scullery.functions.records import row_digest
 from scullery.operators.joins import null_safe_join
+from scullery.operators.skew import hot_key_shares
+from scullery.operators.structure import stack
+from scullery.sources.storage import materialize
 
 
 class Outcomes(NamedTuple):
@@ -22,10 +25,11 @@ class Outcomes(NamedTuple):
 def compare(
     old: DataFrame, new: DataFrame, keys: Sequence[str], values: Sequence[str], outcomes: Outcomes
 ) -> DataFrame:
-    """One row per key on either side, on which keys are unique, with its ``change_type``. Null equals only null.
+    """One row per key on either side, with its ``change_type``. Null equals only null.
 
     ``values`` are compared, and come back as the structs ``old`` and ``new``, null where that
-    side lacks the key. Any other column of either side is carried along.
+    side lacks the key. Any other column of either side is carried along. Keys must be unique in
+    ``new``. Where one repeats in ``old``, each of its rows is compared.
     """
 
     def packed(rows: DataFrame, name: str) -> DataFrame:
@@ -37,7 +41,7 @@ def compare(
         .when(F.equal_null("old", "new"), outcomes.same)
         .otherwise(outcomes.different)
     )
-    matched = null_safe_join(packed(old, "old"), packed(new, "new"), keys, "full")
+    matched = _match(packed(old, "old"), packed(new, "new"), keys)
     return matched.withColumn("change_type", change_type)
 
 
@@ -48,3 +52,20 @@ def differ(old: DataFrame, new: DataFrame, columns: Sequence[str]) -> bool:
     digest = row_digest(columns).alias("digest")
     signed = old.select(digest, F.lit(-1).alias("sign")).union(new.select(digest, F.lit(1)))
     return not signed.groupBy("digest").agg(F.sum("sign").alias("net")).where("net != 0").isEmpty()
+
+
+def _match(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A full outer join in which the rows of a key that is hot in ``old`` are not shuffled at all."""
+    shares = hot_key_shares(old, keys)
+    if shares is None:
+        return null_safe_join(old, new, keys, "full")
+    new, is_hot = materialize(new, "incoming"), shares > 1
+    old_hot, new_hot = old.where(is_hot), new.where(is_hot)
+    parts = [
+        null_safe_join(old.where(~is_hot), new.where(~is_hot), keys, "full"),
+        # The list of hot keys has a fixed length, and each has one new row at most.
+        null_safe_join(old_hot, F.broadcast(new_hot), keys, "left"),
+        # A key can be taken for hot because of its hash alone.
+        null_safe_join(new_hot, old_hot.select(*keys).distinct(), keys, "left_anti"),
+    ]
+    return stack(parts)

@@ -8,6 +8,7 @@ from itertools import combinations, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
+from scullery.operators.changes import Outcomes, compare
 from scullery.operators.components import connected_components
 from scullery.operators.groups import fill_from_group
 from scullery.operators.itemsets import frequent_itemsets
@@ -53,6 +54,16 @@ def test_a_hot_key_is_shared_among_tasks(spark):
         assert largest_share(one_day.with_run_number(F.isnotnull("name"))) < 0.25
 
 
+def test_comparing_tables_leaves_a_repeated_key_where_it_is(spark):
+    old = spark.range(30_002, numPartitions=8).selectExpr("if(id < 2, id, NULL) AS key", "id % 2 AS value")
+    new = frame(spark, key=[None, 1, 2], value=[0, None, 5])
+    with settings(spark, UNAIDED):
+        compared = compare(old, new, ["key"], ["value"], Outcomes("gone", "added", "changed", "same"))
+        assert largest_share(compared) < 0.25
+    counts = dict(rows_of(compared.groupBy("change_type").count()))
+    assert counts == {"gone": 1, "added": 1, "changed": 15_001, "same": 15_000}
+
+
 def test_null_safe_join_matches_nulls(spark):
     left, right = frame(spark, k=[None, 1], a=[1, 2]), frame(spark, k=[None, 2], b=[3, 4])
     assert rows_of(null_safe_join(left, right, ["k"], "full")) == [(None, 1, 3), (1, 2, None), (2, None, 4)]
