@@ -3,9 +3,10 @@
 In each pass, tasks find the components of bounded chunks of edges and name a leader for each. A
 node that met several leaders ties them together, and those ties are the next, smaller graph. Fresh
 random priorities shrink it geometrically even along chains, and a hub's edges may be spread over
-any number of tasks.
+any number of tasks. Each pass takes as many tasks as its edges need.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -24,7 +25,7 @@ ship_with_tasks(__name__)
 _BATCHES_PER_CHUNK = 50
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int = 400_000) -> DataFrame:
     """Give each row of ``nodes`` the ``least_node`` and the ``component_size`` of its component.
 
     ``nodes`` has a unique, non-null column ``node`` of text or integers; ``edges`` links two of
@@ -32,8 +33,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     passes = []
     edges = materialize(edges.where("a != b").select("a", "b"), "edges")
-    while not edges.isEmpty():
-        passes.append(materialize(_contract(edges, seed=len(passes)), "contraction"))
+    while tasks := math.ceil(edges.count() / edges_per_task):
+        passes.append(materialize(_contract(edges, tasks, seed=len(passes)), "contraction"))
         edges = passes[-1].where("parent != leader").selectExpr("parent AS a", "leader AS b").distinct()
 
     roots = nodes.selectExpr("node", "node AS root").where("false")
@@ -53,16 +54,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, tasks: int, seed: int) -> DataFrame:
     """Each node with every ``leader`` that it met, and the one that it follows, its ``parent``.
 
     Sorting keeps neighbouring edges together, and makes a retried task cut the same chunks. The
     window holds at most one row per chunk.
     """
     kind = dict(edges.dtypes)["a"]
+    dealt = edges.repartitionByRange(tasks, "a", "b") if tasks > 1 else edges.repartition(1)
     met = (
-        edges.repartitionByRange("a", "b")
-        .sortWithinPartitions("a", "b")
+        dealt.sortWithinPartitions("a", "b")
         .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_priority", f"xxhash64({seed}, b) AS b_priority")
         .mapInPandas(_local_leaders, f"node {kind}, leader {kind}")
     )
@@ -75,10 +76,10 @@ def _local_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         by_priority = np.argsort(np.concatenate([chunk["a_priority"], chunk["b_priority"]]), kind="stable")
         nodes = pd.Index(ends[by_priority]).unique()
         a, b = nodes.get_indexer(ends).reshape(2, -1)
-        yield pd.DataFrame({"node": nodes, "leader": nodes[_least_reachable(a, b, len(nodes))]})
+        yield pd.DataFrame({"node": nodes, "leader": nodes[least_reachable(a, b, len(nodes))]})
 
 
-def _least_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+def least_reachable(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
     """For nodes numbered from 0, the least number that each can reach over the edges."""
     least = np.arange(size)
     while (least[a] != least[b]).any():

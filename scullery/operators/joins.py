@@ -29,9 +29,12 @@ def salted_join(
     salts = hot_key_shares(rows if census is None else census, keys, rows_per_salt)
     if salts is None:
         return rows.join(lookup, list(keys), how)
-    split = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return split.join(copied, [*keys, "_salt"], how).drop("_salt")
+    salt = "_salt"
+    while salt in map(str.lower, [*rows.columns, *lookup.columns]):
+        salt += "_"
+    split = rows.withColumn(salt, F.pmod(F.xxhash64(*spread_by), salts))
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return split.join(copied, [*keys, salt], how).drop(salt)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

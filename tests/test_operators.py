@@ -103,7 +103,7 @@ def test_components_of_chains_and_hubs_cut_into_many_chunks(spark, rng, label):
     edges = [*pairwise(chain), *((star[5], leaf) for leaf in star), *pairwise([*ring, ring[0], ring[1]])]
     a, b = zip(*edges)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
-        found = connected_components(frame(spark, node=nodes), frame(spark, a=a, b=b))
+        found = connected_components(frame(spark, node=nodes), frame(spark, a=a, b=b), edges_per_task=len(a) // 8)
     parts = [chain, star, ring, *([node] for node in alone)]
     assert rows_of(found) == sorted((node, min(part), len(part)) for part in parts for node in part)
 
