@@ -101,7 +101,7 @@ def plan_sequences(lengths: list[int], tiers: Tiers) -> list[tuple[int, list[Pie
     for row, length in enumerate(lengths):
         for start in range(0, length, tiers.longest):
             waiting.add((row, start, min(tiers.longest, length - start)))
-    while longest := waiting.longest(tiers.longest):
+    while longest := waiting.longest():
         context = tiers.route(longest)
         for _ in range(tiers.per_step(context)):
             if pieces := waiting.fill(context):
@@ -120,29 +120,31 @@ class _Waiting:
         self._pieces[piece[2]].append(piece)
         self._present[piece[2]] = True
 
-    def longest(self, limit: int) -> int:
-        """The greatest length up to the limit that a piece has; 0 if none."""
-        return max(0, self._present.rfind(True, 0, limit + 1))
+    def longest(self) -> int:
+        """The greatest length that a piece has; 0 if none waits."""
+        return max(0, self._present.rfind(True))
 
     def fill(self, context: int) -> list[Piece]:
-        """Take pieces for one sequence. One is cut only if none fits the gap whole."""
+        """Take pieces for one sequence. One is cut only if no piece or pair closes the gap exactly."""
         pieces, gap = [], context
-        while length := (self._closing(gap) if pieces else 0) or self.longest(gap):
-            pieces.append(self._take(length))
-            gap -= length
-        if gap and (shortest := self._present.find(True)) > 0:
-            row, start, length = self._take(shortest)
-            pieces.append((row, start, gap))
-            self.add((row, start + gap, length - gap))
+        while gap and (length := (self._closing(gap) if pieces else 0) or self.longest()):
+            row, start, _ = self._take(length)
+            if length > gap:
+                self.add((row, start + gap, length - gap))
+            pieces.append((row, start, min(length, gap)))
+            gap -= min(length, gap)
         return pieces
 
     def _closing(self, gap: int) -> int:
-        """A length that closes the gap exactly, alone or with one shorter piece; 0 if none."""
+        """A length that closes the gap alone or with a shorter one; 0 if none.
+
+        The most even pair is taken, which saves the scarce short pieces for small gaps.
+        """
         if self._present[gap]:
             return gap
-        present = np.frombuffer(self._present, bool, gap + 1)
-        shorter = int((present & present[::-1]).argmax())
-        return gap - shorter if 0 < 2 * shorter < gap else 0
+        present, over_half = np.frombuffer(self._present, bool, gap + 1), gap // 2 + 1
+        paired = (present & present[::-1])[over_half:]
+        return over_half + int(paired.argmax()) if paired.any() else 0
 
     def _take(self, length: int) -> Piece:
         self._present[length] = len(self._pieces[length]) > 1
