@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scullery.functions.records import quoted
 from scullery.llm.frames import lookup_join, settle, spare_name
 
 _PADDING = " \t\r\x0b\x0c"
@@ -68,7 +69,7 @@ def _boilerplate_lists(pages: DataFrame, max_ratio: float, min_pages: int) -> Da
 
 def _row_values(docs: DataFrame) -> list[str]:
     """The plain columns, whose values spread even the copies of one text over many tasks."""
-    return [f"`{name.replace('`', '``')}`" for name, kind in docs.dtypes if kind in ("string", "bigint", "int")]
+    return [quoted(name) for name, kind in docs.dtypes if kind in ("string", "bigint", "int")]
 
 
 def _line_hash(line: Column) -> Column:

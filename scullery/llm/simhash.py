@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scullery.functions.records import quoted
 from scullery.llm.frames import document_key, settle, spare_name, text_function
 from scullery.llm.ragged import Ragged, hash_ranges, ranges
 from scullery.llm.words import Words, lowered
@@ -53,7 +54,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     key, nth = spare_name(docs, "key"), spare_name(docs, "nth")
     best = groups.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("best"))
     keepers = best.select(F.struct("best.doc_id", "best.text_hash").alias(key))
-    others = [docs[position] for position, name in enumerate(docs.columns) if name.lower() != "text"]
+    others = [quoted(name) for name in docs.columns if name.lower() != "text"]
     copies = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct(*others))))
     kept = docs.withColumn(key, document_key()).join(keepers, key, "left_semi")
     return kept.withColumn(nth, F.row_number().over(copies)).where(F.col(nth) == 1).drop(key, nth)
