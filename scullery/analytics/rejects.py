@@ -16,14 +16,13 @@ def triage(quarantine: DataFrame, restaurants: DataFrame) -> DataFrame:
     A record whose payload is missing or malformed still counts, with null for its fields.
     """
     origin = ["reject_reason", "boro", "inspection_program"]
-    records = _with_payload(quarantine, "boro", "inspection_program")
-    # As JSON text, a quoted "12" or "true" does not pass for a number or a boolean.
-    score = F.to_json(_payload_field("score", "variant")).try_cast("double")
+    records = with_payload(quarantine, "boro", "inspection_program")
+    score = payload_number("score")
     per_permit = aggregate(
         records,
         [*origin, "camis"],
         size=F.count("*"),
-        critical=F.count_if(F.to_json(_payload_field("is_critical", "variant")) == "true"),
+        critical=F.count_if(payload_flag("is_critical")),
         scored=F.count(score),
         points=F.sum(score),
     )
@@ -40,7 +39,7 @@ def triage(quarantine: DataFrame, restaurants: DataFrame) -> DataFrame:
 def recover_ids(quarantine: DataFrame, restaurants: DataFrame) -> DataFrame:
     """For each record with a bad id, the restaurants of its name and address; a lone one is suggested."""
     identity = ["dba", *PREMISES]
-    records = _with_payload(quarantine.where("reject_reason = 'invalid_camis'"), *PREMISES)
+    records = with_payload(quarantine.where("reject_reason = 'invalid_camis'"), *PREMISES)
     known = aggregate(having(restaurants, *identity), identity, matches=F.count("*"), least=F.min("camis"))
     matched = salted_join(records.select("quarantine_id", *identity), known, identity, ["quarantine_id"], "left")
     return matched.selectExpr(
@@ -48,10 +47,23 @@ def recover_ids(quarantine: DataFrame, restaurants: DataFrame) -> DataFrame:
     )
 
 
-def _with_payload(quarantine: DataFrame, *text_fields: str) -> DataFrame:
+def with_payload(quarantine: DataFrame, *text_fields: str) -> DataFrame:
+    """Add the parsed ``payload``, null if it is malformed, and some of its fields as text."""
     parsed = quarantine.withColumn("payload", parse_json("raw_record"))
-    return parsed.withColumns({name: _payload_field(name, "string") for name in text_fields})
+    return parsed.withColumns({name: payload_field(name, "string") for name in text_fields})
 
 
-def _payload_field(name: str, kind: str) -> Column:
+def payload_field(name: str, kind: str) -> Column:
+    """A field of the parsed payload in the given type; null if it is absent."""
     return F.try_variant_get("payload", f"$.{name}", kind)
+
+
+def payload_number(name: str) -> Column:
+    """A field that is a JSON number. As JSON text, a quoted "12" does not pass for one."""
+    return F.to_json(payload_field(name, "variant")).try_cast("double")
+
+
+def payload_flag(name: str) -> Column:
+    """A field that is a JSON boolean."""
+    text = F.to_json(payload_field(name, "variant"))
+    return F.when(text.isin("true", "false"), text == "true")

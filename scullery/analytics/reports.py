@@ -1,6 +1,6 @@
 """The four standard reports."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scullery.analytics.star import (
@@ -31,7 +31,8 @@ def critical_violation_shares(violations: DataFrame) -> DataFrame:
     codes = aggregate(
         critical, ["violation_code"], description=F.min("violation_description"), times_cited=F.count("*")
     )
-    all_cited = critical.agg(F.count("*")).scalar()
+    # The window holds one row per code.
+    all_cited = F.sum("times_cited").over(Window.partitionBy())
     return codes.withColumn("pct_of_critical", percentage("times_cited", all_cited, places=2))
 
 

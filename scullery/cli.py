@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scullery.analytics import reports
 from scullery.jobs.catalog import JOBS
-from scullery.plans import merging, profiling
+from scullery.operators.structure import few_rows
+from scullery.plans import merging, profiling, releasing
 from scullery.plans import refresh as daily
 from scullery.schema import WAREHOUSE
 from scullery.session import start_session
@@ -33,8 +34,6 @@ REPORTS = {
     "grade-recovery": (reports.grade_recovery, "fct_inspection"),
 }
 
-_SHOWN_ROWS = 50
-
 
 def extract(spark: SparkSession, url: str, raw: str, day: date | None, page_size: int) -> None:
     """Pull the whole feed into the raw layer and print the snapshot's path."""
@@ -42,28 +41,40 @@ def extract(spark: SparkSession, url: str, raw: str, day: date | None, page_size
     print(daily.extract(fetch_pages(spark, feed), raw, day))
 
 
-def load(spark: SparkSession, raw: str, warehouse: str, day: date | None) -> DataFrame:
-    """Reload the warehouse from a raw snapshot."""
-    daily.load(spark, RawLayer(spark, raw).path(day), warehouse).require_sound()
-    return _sizes(TableStore(spark, warehouse).current())
+def load(spark: SparkSession, raw: str, warehouse: str, day: date | None, **reading) -> DataFrame:
+    """Reload the warehouse from a raw snapshot, and account for its rows."""
+    done = daily.load(spark, RawLayer(spark, raw).path(day), warehouse, daily.LoadOptions(**reading))
+    done.require_sound()
+    return few_rows(spark, {**done.counts, **done.rows_after}.items(), "metric string, metric_value bigint")
 
 
-def refresh(spark: SparkSession, url: str, raw: str, warehouse: str, day: date | None, page_size: int) -> DataFrame:
+def refresh(
+    spark: SparkSession, url: str, raw: str, warehouse: str, day: date | None, page_size: int, **reading
+) -> DataFrame:
     """Extract, then load."""
     day = day or date.today()
     extract(spark, url, raw, day, page_size)
-    return load(spark, raw, warehouse, day)
+    return load(spark, raw, warehouse, day, **reading)
 
 
-def merge(spark: SparkSession, raw: str, warehouse: str, day: date | None) -> DataFrame:
+def merge(spark: SparkSession, raw: str, warehouse: str, day: date | None, **reading) -> DataFrame:
     """Merge a raw snapshot's recent inspections into a loaded warehouse."""
-    return _sizes(merging.merge_snapshot(TableStore(spark, warehouse), RawLayer(spark, raw).read(day)))
+    snapshot, options = RawLayer(spark, raw).read(day), daily.LoadOptions(**reading)
+    changes = merging.merge_snapshot(TableStore(spark, warehouse), snapshot, options=options)
+    rows = [(name, *counts) for name, counts in changes.items()]
+    return few_rows(spark, rows, "table_name string, inserted bigint, updated bigint, deleted bigint")
+
+
+def release(spark: SparkSession, warehouse: str, day: date | None) -> DataFrame:
+    """Turn quarantined records whose id was recovered or whose date has come into facts, and list them."""
+    return releasing.release_quarantine(TableStore(spark, warehouse), day or date.today()).where("released")
 
 
 def export(spark: SparkSession, warehouse: str) -> DataFrame:
     """Reload a relational database from the warehouse."""
     database = Database(spark, *(os.environ.get(f"SCULLERY_DB_{name}") for name in ("URL", "USER", "PASSWORD")))
     version = TableStore(spark, warehouse).current()
+    database.create_tables(WAREHOUSE.values())
     database.reload({name: version.read(name) for name in WAREHOUSE})
     return _sizes(version)
 
@@ -85,7 +96,7 @@ def run(spark: SparkSession, job: str, data: str) -> DataFrame:
     return JOBS[job](spark, data)
 
 
-COMMANDS = (extract, load, refresh, merge, export, report, sql, run)
+COMMANDS = (extract, load, refresh, merge, release, export, report, sql, run)
 
 # How each parameter of a command is given on the command line.
 _ARGUMENTS = {
@@ -93,25 +104,33 @@ _ARGUMENTS = {
     "raw": ("--raw", {"required": True, "help": "the raw layer's folder"}),
     "warehouse": ("--warehouse", {"required": True, "help": "the warehouse's folder"}),
     "data": ("--data", {"required": True, "help": "a folder with one <table>.parquet per table"}),
-    "day": ("--day", {"type": date.fromisoformat, "help": "by default today for a pull, else the latest snapshot"}),
+    "day": ("--day", {"type": date.fromisoformat, "help": "by default the latest snapshot, or else today"}),
     "page_size": ("--page-size", {"type": int, "default": 50_000, "help": "records per request"}),
     "name": ("name", {"choices": REPORTS}),
     "file": ("file", {"type": Path}),
     "job": ("job", {"choices": JOBS, "metavar": "job", "help": "one of: %(choices)s"}),
 }
 
+# The options of the commands that read a snapshot.
+_READING = {
+    "--date-format": {"dest": "date_formats", "action": "append", "default": [], "help": "also accept, say, MM/dd/yyyy"},
+    "--fold-keys": {"action": "store_true", "help": "recognize known fields whose keys are padded or in another case"},
+    "--keep-originals": {"action": "store_true", "help": "keep rejected records in the quarantine as they arrived"},
+    "--max-reject-share": {"type": float, "default": 0.5, "help": "refuse above this share of rejects (%(default)s)"},
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, and show its result or write it to ``--output``."""
     arguments = vars(_parser().parse_args(argv))
-    command, output = arguments.pop("command"), arguments.pop("output")
+    command, output, shown = (arguments.pop(name) for name in ("command", "output", "rows"))
     logging.basicConfig(format="%(asctime)s %(name)s %(levelname)s: %(message)s")
     logging.getLogger("scullery").setLevel(logging.INFO)
     result = command(spark or start_session(), **arguments)
     if result is not None and output:
         result.write.parquet(output)
     elif result is not None:
-        result.show(_SHOWN_ROWS, truncate=False)
+        result.show(shown, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -121,8 +140,9 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         options.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters)[1:]:
-            flag, details = _ARGUMENTS[parameter]
-            options.add_argument(flag, **details)
+            for flag, details in _READING.items() if parameter == "reading" else [_ARGUMENTS[parameter]]:
+                options.add_argument(flag, **details)
+        options.add_argument("--rows", type=int, default=50, help="how many rows of the result to show (%(default)s)")
         options.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
     return parser
 

@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from scullery.functions.text import matches, trim
 
 NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-TIME_PATTERN = (
-    r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(?:[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?)?"
-)
+_TIME_OF_DAY = r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
+TIME_PATTERN = rf"(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:{_TIME_OF_DAY})?"
 
 
 def parse_number(text: Column | str) -> Column:
@@ -28,12 +26,11 @@ def parse_number(text: Column | str) -> Column:
 def parse_time(text: Column | str, other_formats: Sequence[str] = ()) -> Column:
     """A real ISO date with an optional time of day, as a timestamp without zone.
 
-    ``other_formats`` are Spark datetime patterns, tried in order on text that is not ISO.
+    ``other_formats`` are Spark datetime patterns, tried in order on text that is not ISO. A pattern
+    without hours stands in for the date alone, which the usual time of day may follow.
     """
-    readings = [_trimmed_if_shaped(text, TIME_PATTERN).try_cast("timestamp_ntz")]
-    for pattern in other_formats:
-        readings.append(F.try_to_timestamp(trim(text), F.lit(pattern)).cast("timestamp_ntz"))
-    return F.coalesce(*readings)
+    spellings = [text, *(_as_iso(trim(text), pattern) for pattern in other_formats)]
+    return F.coalesce(*(_trimmed_if_shaped(one, TIME_PATTERN).try_cast("timestamp_ntz") for one in spellings))
 
 
 def format_time(time: Column) -> Column:
@@ -44,5 +41,14 @@ def format_time(time: Column) -> Column:
     return F.substring_index(time.cast("string"), ".", 1)
 
 
+def _as_iso(text: Column, pattern: str) -> Column:
+    if set(pattern).isdisjoint("HhKk"):
+        day = F.try_to_date(F.regexp_replace(text, rf"{_TIME_OF_DAY}\z", ""), pattern)
+        return F.concat(day.cast("string"), F.regexp_extract(text, rf"{_TIME_OF_DAY}\z", 0))
+    # Reading the text as UTC keeps the session's zone from shifting a time in a daylight-saving gap.
+    micros = F.unix_micros(F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X")))
+    return (F.expr("TIMESTAMP_NTZ '1970-01-01'") + F.expr("INTERVAL '0.000001' SECOND") * micros).cast("string")
+
+
 def _trimmed_if_shaped(text: Column | str, pattern: str) -> Column:
     return F.when(matches(text, rf"(?U)\s*{pattern}\s*"), trim(text))

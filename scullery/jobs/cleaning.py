@@ -77,7 +77,7 @@ def clean_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The untrusted records of every snapshot, cleaned as far as possible, each with its reason."""
-    return _cleaning(spark, data_dir).rejected.select("src_ord", "load_date", *CLEAN_FIELDS, "reject_reason")
+    return _cleaning(spark, data_dir).store_rejected().select("src_ord", "load_date", *CLEAN_FIELDS, "reject_reason")
 
 
 def reconcile_rows(spark: SparkSession, data_dir: str) -> DataFrame:

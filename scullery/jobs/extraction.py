@@ -50,15 +50,15 @@ def feed_field_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return field_catalog(_records(spark, data_dir))
 
 
-def feed_as_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pull's sparse records with a column per key, as spelled. Unknown nested values show as JSON."""
-    table = spread_extra_fields(tabulate(_records(spark, data_dir).drop("fetch_id")))
+def feed_as_table(spark: SparkSession, data_dir: str, *, rename: bool = True) -> DataFrame:
+    """The pull's sparse records with a column per key, as spelled. Nested values show as the JSON that was sent."""
+    table = spread_extra_fields(tabulate(_records(spark, data_dir).drop("fetch_id")), rename=rename)
     return table.withColumns({name: F.to_json(quoted(name)) for name, kind in table.dtypes if kind == "variant"})
 
 
 def feed_with_normal_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pull as a table whose column names are trimmed and lowercased."""
-    return normalize_column_names(feed_as_table(spark, data_dir))
+    """The pull as a table whose column names are trimmed and lowercased. Fails if two become the same."""
+    return normalize_column_names(feed_as_table(spark, data_dir, rename=False))
 
 
 def feed_without_nesting(spark: SparkSession, data_dir: str) -> DataFrame:

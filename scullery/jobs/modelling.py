@@ -8,7 +8,7 @@ from scullery.functions.numbers import overflows
 from scullery.operators.constraints import Table
 from scullery.operators.numbering import number_rows, position_range
 from scullery.plans import history, model, profiling, quality
-from scullery.plans.cleaning import IS_REJECTED, Cleaning
+from scullery.plans.cleaning import Cleaning
 from scullery.plans.loading import stamp
 from scullery.schema import (
     DIM_RESTAURANT,
@@ -17,6 +17,7 @@ from scullery.schema import (
     GRAIN,
     QUARANTINE,
     SCORE_TYPE,
+    WAREHOUSE,
 )
 from scullery.sources.raw_layer import load_dates
 from scullery.sources.storage import materialize
@@ -32,12 +33,12 @@ def transform_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go from the latest snapshot to the borough grade report, leaving the star schema as SQL views."""
+    """Go from the latest snapshot to the borough grade report, leaving the numbered tables as SQL views."""
     raw = DataFolder(spark, data_dir).latest_raw
-    for name, rows in model.star_tables(Cleaning(raw)).items():
-        rows.createOrReplaceTempView(name)
-    routed = Cleaning(raw, only=["boro", "inspection_type", "grade"]).routed
-    return grades_by_borough(model.inspections(routed), model.restaurants(routed))
+    tables, positions = model.star_tables(raw), position_range(raw, "src_ord")
+    for name, rows in tables.items():
+        _numbered(rows, WAREHOUSE[name], positions).createOrReplaceTempView(name)
+    return grades_by_borough(tables["fct_inspection"], tables["dim_restaurant"])
 
 
 def replay_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +65,8 @@ def build_fct_violation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest snapshot's rejected records with their reason and a JSON copy, numbered in source order."""
-    cleaning = Cleaning(DataFolder(spark, data_dir).latest_raw)
-    rejected = materialize(cleaning.routed.where(IS_REJECTED), "rejected")
-    return _numbered(materialize(model.quarantine(cleaning.fill(rejected)), "quarantine"), QUARANTINE)
+    rejected = Cleaning(DataFolder(spark, data_dir).latest_raw).store_rejected()
+    return _numbered(materialize(model.quarantine(rejected), "quarantine"), QUARANTINE)
 
 
 def restaurants_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +86,14 @@ def violations_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_with_originals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot's rejects, with the record as it arrived in the payload, bad id or date included."""
-    return model.quarantine(Cleaning(DataFolder(spark, data_dir).raw, keep_originals=True).rejected)
+    return model.quarantine(Cleaning(DataFolder(spark, data_dir).raw, keep_originals=True).store_rejected())
 
 
 def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed of the inspections that each snapshot added, removed or changed."""
     raw = DataFolder(spark, data_dir).raw
-    routed = Cleaning(raw, only=["inspection_type", *history.RESTATED_FIELDS]).routed
-    return history.restatements(model.inspections(routed), load_dates(raw))
+    records = Cleaning(raw, only=["inspection_type", *history.RESTATED_FIELDS]).every_row
+    return history.restatements(model.inspections(records), load_dates(raw))
 
 
 def restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,5 +123,5 @@ def number_staged_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _numbered(rows: DataFrame, table: Table, positions: range | None = None) -> DataFrame:
-    numbered = number_rows(rows, "src_ord", table.id_column, positions=positions)
+    numbered = number_rows(rows, "src_ord", table.id_column, positions=positions) if table.id_column else rows
     return numbered.select(*(name for name in table.columns if name != "loaded_at"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scullery.operators.joins import salted_join
 from scullery.operators.structure import aggregate
 from scullery.session import ship_with_tasks
-from scullery.sources.storage import materialize
+from scullery.sources.storage import materialize, release
 
 ship_with_tasks(__name__)
 
@@ -32,18 +32,20 @@ def connected_components(nodes: DataFrame, edges: DataFrame, edges_per_task: int
     them in ``a`` and ``b``.
     """
     passes = []
-    edges = materialize(edges.where("a != b").select("a", "b"), "edges")
+    edges = given = materialize(edges.where("a != b").select("a", "b"), "edges")
     while tasks := math.ceil(edges.count() / edges_per_task):
         passes.append(materialize(_contract(edges, tasks, seed=len(passes)), "contraction"))
         edges = passes[-1].where("parent != leader").selectExpr("parent AS a", "leader AS b").distinct()
 
     roots = nodes.selectExpr("node", "node AS root").where("false")
     for met in reversed(passes):
-        followers = met.where("parent = leader").selectExpr("node", "parent AS root").distinct()
+        followers, spent = met.where("parent = leader").selectExpr("node", "parent AS root").distinct(), [met]
         if met is not passes[-1]:
             joined = salted_join(followers, roots.toDF("root", "final"), ["root"], ["node"], "left")
-            followers = joined.selectExpr("node", "coalesce(final, root) AS root")
+            followers, spent = joined.selectExpr("node", "coalesce(final, root) AS root"), [met, roots]
         roots = materialize(followers, "roots")
+        release(*spent)
+    release(given)
 
     members = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     components = aggregate(roots, ["root"], least_node=F.min("node"), component_size=F.count("*"))

@@ -70,6 +70,7 @@ class Table:
 
     ``id_column`` is a surrogate key that the loader assigns. ``unique`` maps rule names to key
     columns and ``checks`` to SQL conditions. Every row must belong to a row of the table ``parent``.
+    ``partition_by`` is the SQL for the label of the folder in which a row is stored.
     """
 
     name: str
@@ -79,6 +80,12 @@ class Table:
     unique: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
     checks: Mapping[str, str] = field(default_factory=dict)
     parent: str | None = None
+    partition_by: str | None = None
+
+    @property
+    def keys(self) -> dict[str, tuple[str, ...]]:
+        """The columns of every unique key by rule name, the surrogate key first."""
+        return ({"surrogate_key": (self.id_column,)} if self.id_column else {}) | dict(self.unique)
 
     @property
     def columns(self) -> list[str]:
@@ -97,8 +104,12 @@ class Table:
         return rows.withColumns({f.name: f.conformed() for f in self.fields if f.name in present})
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Just the table's columns, with each file sorted so that filters on ``sort_by`` can skip pages."""
-        return rows.select(*self.columns).sortWithinPartitions(*self.sort_by)
+        """Just the table's columns, in few files per partition, sorted so that filters on ``sort_by`` can skip pages."""
+        if not self.partition_by:
+            return rows.select(*self.columns).sortWithinPartitions(*self.sort_by)
+        labelled = rows.select(*self.columns, F.expr(self.partition_by).alias("_partition"))
+        gathered = labelled.hint("rebalance", "_partition").drop("_partition")
+        return gathered.sortWithinPartitions(F.expr(self.partition_by), *self.sort_by)
 
     def column_rules(self, columns: Sequence[str]) -> list[RowRule]:
         """The null, length and precision rules of these columns."""
@@ -115,18 +126,19 @@ class Table:
 
 
 class ConstraintError(ValueError):
-    """Data broke one or more rules. ``broken`` holds the offending rows of the check's report."""
+    """Data broke rules. A check's report had a ``total`` of offending rows, of which ``broken`` holds the first."""
 
-    def __init__(self, broken: Sequence[Row]):
-        super().__init__("; ".join(str(row.asDict()) for row in broken))
-        self.broken = list(broken)
+    def __init__(self, broken: Sequence[Row], total: int = 0):
+        self.broken, self.total = list(broken), max(total, len(broken))
+        listed = "; ".join(str(row.asDict()) for row in broken)
+        super().__init__(listed if self.total == len(broken) else f"the first {len(broken)} of {self.total}: {listed}")
 
 
 def enforce(report: DataFrame, failing: str = "violations > 0") -> None:
     """Raise ``ConstraintError`` if any row of a check's report meets the condition ``failing``."""
-    broken = report.where(failing).orderBy(*report.columns).take(_MAX_LISTED_RULES)
-    if broken:
-        raise ConstraintError(broken)
+    offending = report.where(failing)
+    if broken := offending.orderBy(*report.columns).take(_MAX_LISTED_RULES):
+        raise ConstraintError(broken, offending.count() if len(broken) == _MAX_LISTED_RULES else 0)
 
 
 def check_rows(
@@ -155,6 +167,22 @@ def check_unique(rules: Sequence[KeyRule], scope: Sequence[str] = ()) -> DataFra
     return _report(stack(surpluses), scope, findings)
 
 
+def check_ids(ids: Mapping[str, DataFrame]) -> DataFrame:
+    """Given each table's one id column, count the ids that repeat, and the rows that no id of their own identifies."""
+
+    def report(name: str, column: DataFrame) -> DataFrame:
+        holders = column.toDF("id").groupBy("id").agg(F.count("*").alias("size"))
+        return holders.select(
+            F.lit(name).alias("table_name"),
+            F.expr("coalesce(sum(size), 0) AS checked_rows"),
+            F.expr("count(id) FILTER (WHERE size > 1) AS repeated_ids"),
+            F.expr("min(id) FILTER (WHERE size > 1) AS first_repeated_id"),
+            F.expr("coalesce(sum(size), 0) - count(id) AS violations"),
+        )
+
+    return stack(report(name, column) for name, column in ids.items())
+
+
 def check_parent(
     children: Mapping[str, DataFrame], parent: DataFrame, column: str, scope: Sequence[str] = ()
 ) -> DataFrame:

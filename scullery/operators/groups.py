@@ -71,8 +71,9 @@ def fill_from_group(
         )
         .select(*keys, F.explode("_salts").alias("_salt"), "_patch")
     )
+    # Both branches filter late, so that they share whatever shuffle produced the rows.
     filled = (
-        rows.where(has_gap)
+        filter_late(rows, has_gap)
         .withColumn("_salt", salt)
         .join(patches, [*keys, "_salt"], "left")
         .withColumns({name: F.coalesce(name, f"_patch.{name}") for name in columns})

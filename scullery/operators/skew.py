@@ -2,30 +2,60 @@
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scullery.operators.structure import aggregate
+
 ROWS_PER_SHARE = 10_000
 
-# However large the table, a key is hot once it holds more than one in this many of its rows.
-MAX_SHARES = 2000
+_LEAST_SHARES = 2000
+_TRACKED_PER_SHARE = 6
+_MOST_TRACKED = 1_000_000
+_SKETCH_MERGERS = 64
+
+
+def max_shares(spark: SparkSession) -> int:
+    """A key is hot once it holds more than one in this many of a table's rows: about a task's worth."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(_LEAST_SHARES, partitions), _MOST_TRACKED // _TRACKED_PER_SHARE)
+
+
+def frequent_items(rows: DataFrame, listed: int, tracked: int) -> DataFrame:
+    """One row with the ``total`` of rows and, for each column, its most frequent items with their approximate counts.
+
+    Tasks send on nothing but sketches of ``tracked`` items, which are merged in two levels.
+    """
+    sketches = {name: F.expr(f"approx_top_k_accumulate({name}, {tracked})") for name in rows.columns}
+    merged = {name: F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {listed})") for name in sketches}
+    dealt = rows.withColumn("_merger", F.spark_partition_id() % _SKETCH_MERGERS)
+    partials = aggregate(dealt, ["_merger"], total=F.count("*"), **sketches)
+    return aggregate(partials, [F.lit(True).alias("_all")], total=F.sum("total"), **merged).drop("_all")
+
+
+def hot_keys(rows: DataFrame, key_hash: Column, rows_per_share: int = ROWS_PER_SHARE) -> dict[str, int]:
+    """The hashes, as text, of at most ``max_shares`` keys, with the number of tasks that should share each."""
+    limit = max_shares(rows.sparkSession)
+    total, heaviest = frequent_items(rows.select(key_hash.alias("key")), limit, _TRACKED_PER_SHARE * limit).first() or (0, [])
+    share = max(rows_per_share, total / limit)
+    return {str(item): math.ceil(count / share) for item, count in heaviest if count > share}
+
+
+def shares_of(hot: Mapping[str, int], key_hash: Column) -> Column:
+    """The number of tasks that should share a row's key, given the ``hot_keys``."""
+    listed = F.from_json(F.lit(json.dumps(hot)), "map<string, bigint>").cast("map<bigint, bigint>")
+    return F.coalesce(F.try_element_at(listed, key_hash), F.lit(1))
 
 
 def hot_key_shares(rows: DataFrame, keys: Sequence[str], rows_per_share: int = ROWS_PER_SHARE) -> Column | None:
     """An expression for the number of tasks that should share a row's key; ``None`` if no key is hot.
 
-    It takes one pass over the key columns, in which tasks send on nothing but a frequent-items
-    sketch of fixed size. The expression lists the hashes of at most ``MAX_SHARES`` keys, and suits
-    any table that has the key columns. An error in the sketch affects balance, never results.
+    It takes one pass over the key columns, and suits any table that has them. An error in the
+    sketch affects balance, never results.
     """
     types = dict(rows.dtypes)
-    key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    total, heaviest = rows.selectExpr("count(*)", f"approx_top_k({key_hash}, {MAX_SHARES}, {6 * MAX_SHARES})").first()
-    share = max(rows_per_share, total / MAX_SHARES)
-    hot = {str(item): math.ceil(count / share) for item, count in heaviest if count > share}
-    if not hot:
-        return None
-    listed = F.from_json(F.lit(json.dumps(hot)), "map<string, bigint>").cast("map<bigint, bigint>")
-    return F.coalesce(F.try_element_at(listed, F.expr(key_hash)), F.lit(1))
+    key_hash = F.xxhash64(*(F.expr(f"try_cast({key} AS {types[key]})") for key in keys))
+    hot = hot_keys(rows, key_hash, rows_per_share)
+    return shares_of(hot, key_hash) if hot else None

@@ -1,5 +1,6 @@
 """Reshape tables: column names, nested columns, exact duplicates and long-form metrics."""
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -69,6 +70,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(StructType.fromDDL(schema)))))
 
 
+def few_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A small table of plain values, such as a run's figures, that needs no Python on the executors."""
+    kind = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(kind.names, row, strict=True)) for row in rows], default=str)
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(kind))))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several frames. Columns are matched by name, and null where a frame lacks one."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

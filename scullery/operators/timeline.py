@@ -11,7 +11,7 @@ from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scullery.operators.skew import MAX_SHARES, ROWS_PER_SHARE, hot_key_shares
+from scullery.operators.skew import ROWS_PER_SHARE, hot_key_shares, max_shares
 
 
 class Timeline:
@@ -60,7 +60,7 @@ def _slice_large_days(events: DataFrame, day: Sequence[str], tiebreak: str, rows
     if shares is None:
         return events.withColumn("_slice", F.lit(0))
     crowded = events.where(shares > 1)
-    slices = min(2 + crowded.count() // rows_per_slice, MAX_SHARES)
+    slices = min(2 + crowded.count() // rows_per_slice, max_shares(events.sparkSession))
     cutter = QuantileDiscretizer(numBuckets=slices, inputCol=tiebreak, outputCol="_slice", relativeError=0.2 / slices)
     sliced = cutter.fit(crowded).transform(events)
     return sliced.withColumn("_slice", F.when(shares > 1, F.col("_slice").cast("int")).otherwise(0))

@@ -22,8 +22,9 @@ from scullery.operators.structure import (
     normalize_column_names,
 )
 from scullery.plans.rules import STANDARD_RULES
-from scullery.schema import CLEAN_FIELDS, OPTIONAL_FIELDS, TEXT_FIELDS
-from scullery.sources.responses import spread_extra_fields
+from scullery.schema import CLEAN_FIELDS, OPTIONAL_FIELDS, SECONDARY_DATES, TEXT_FIELDS
+from scullery.sources.responses import scalar_extra_fields
+from scullery.sources.storage import materialize
 
 BOOKKEEPING = ("load_date", "src_ord")
 RESTAURANT_KEY = ("load_date", "camis")
@@ -31,6 +32,9 @@ RESTAURANT_KEY = ("load_date", "camis")
 # Where one of these is missing, it is taken from another record of the same restaurant.
 FILLED_FIELDS = ("dba", "zipcode")
 
+# The fields for which an audit keeps the raw values that cleaning made null.
+AUDITED_FIELDS = ("camis", "boro", "zipcode", "inspection_date", "score", "grade", *SECONDARY_DATES)
+
 IS_FUTURE = "inspection_date > CAST(load_date AS timestamp_ntz)"
 IS_KEPT = "reject_reason IS NULL"
 IS_REJECTED = "reject_reason IS NOT NULL"
@@ -47,10 +51,9 @@ def flatten(raw: DataFrame) -> DataFrame:
     """Scalar columns under normal names, with every known field present as text.
 
     Unknown scalar fields stay, and so take part in finding duplicates. The time of writing is no
-    part of a record and goes.
+    part of a record and goes, as does the location, which is nested.
     """
-    widened = spread_extra_fields(raw, reserved=[*CLEAN_FIELDS, "copies", "reject_reason", "original"])
-    rows = drop_nested_columns(normalize_column_names(widened)).drop("loaded_at")
+    rows = drop_nested_columns(scalar_extra_fields(normalize_column_names(raw))).drop("loaded_at", "location_json")
     types = dict(rows.dtypes)
     absent = {name: F.lit(None) for name in OPTIONAL_FIELDS if name not in types}
     typed = {name: F.col(name) for name in TEXT_FIELDS if types.get(name, "string") != "string"}
@@ -116,10 +119,20 @@ class Cleaning:
     @cached_property
     def routed(self) -> DataFrame:
         """The distinct records cleaned, rejects included. Gaps are not filled."""
+        return self._route(self.distinct)
+
+    @cached_property
+    def audited(self) -> DataFrame:
+        """The ``routed`` records with the struct ``_lost``: the raw values of audited fields that became null."""
+        fields = [name for name in AUDITED_FIELDS if name not in self._unwanted]
+        lost = (F.expr(f"if({name} IS NULL, _lost.{name}, NULL) AS {name}") for name in fields)
+        return self._route(self.distinct.withColumn("_lost", F.struct(*fields))).withColumn("_lost", F.struct(*lost))
+
+    def _route(self, rows: DataFrame) -> DataFrame:
         if not self._keep_originals:
-            return self.clean(self.distinct)
+            return self.clean(rows)
         original = F.struct(*(quoted(name) for name in self.flat.columns if name not in BOOKKEEPING))
-        cleaned = self.clean(self.distinct.withColumn("original", original))
+        cleaned = self.clean(rows.withColumn("original", original))
         return cleaned.withColumn("original", F.expr(f"if({IS_REJECTED}, original, NULL)"))
 
     def fill(self, rows: DataFrame, fields: Sequence[str] = FILLED_FIELDS) -> DataFrame:
@@ -139,6 +152,10 @@ class Cleaning:
         """The records that cannot, fully cleaned, with their ``reject_reason``."""
         return self.fill(self.routed.where(IS_REJECTED)).drop("copies")
 
+    def store_rejected(self) -> DataFrame:
+        """The same as ``rejected``, but set aside now, so that whole records are scanned only once."""
+        return self.fill(materialize(self.routed.where(IS_REJECTED).drop("copies"), "rejected"))
+
     def fates(self) -> DataFrame:
         """Each raw row's ``fate``: ``duplicate``, a reject reason or ``kept``."""
         originals = self.routed.selectExpr(*BOOKKEEPING, "coalesce(reject_reason, 'kept') AS fate")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from scullery.functions.parsing import NUMBER_PATTERN, TIME_PATTERN, parse_number, parse_time
 from scullery.functions.sketches import distinct_sketch
 from scullery.functions.text import is_blank, keep_listed, matches, squish
+from scullery.operators.skew import frequent_items
 from scullery.operators.structure import aggregate, aggregate_long
 from scullery.plans import rules
 from scullery.schema import BOROUGHS, COORDINATES, CRITICAL_FLAGS, GRADES, SECONDARY_DATES, TEXT_FIELDS
@@ -23,7 +24,8 @@ def column_cardinality(raw: DataFrame, fields: Sequence[str] = TEXT_FIELDS) -> D
     """Per snapshot and field, the filled rows and about how many values. Only sketches are shuffled."""
 
     def measures(name: str) -> dict[str, Column]:
-        estimate = F.hll_sketch_estimate(distinct_sketch(name))
+        # A sketch that was never merged estimates from the order of its input; a merged one from its registers alone.
+        estimate = F.hll_sketch_estimate(F.hll_union(distinct_sketch(name), distinct_sketch(name)))
         return {"filled_rows": F.count(name), "approx_distinct": estimate}
 
     return _per_field(raw, {name: measures(name) for name in fields})
@@ -40,10 +42,8 @@ def frequent_values(
     tenth of ``share``, and values are reported from three quarters of it.
     """
     listed = int(2 / share)
-    tracked = min(20 * listed, 1_000_000)
-    sketches = {name: F.expr(f"approx_top_k({name}, {listed}, {tracked})") for name in fields}
     return (
-        aggregate(raw, [], total=F.count("*"), **sketches)
+        frequent_items(raw.select(*fields), listed, tracked=min(20 * listed, 1_000_000))
         .unpivot("total", list(fields), "column_name", "top")
         .select("total", "column_name", F.inline("top").alias("raw_value", "approx_rows"))
         .where(f"raw_value IS NOT NULL AND approx_rows >= {0.75 * share}D * total")

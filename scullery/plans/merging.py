@@ -1,24 +1,29 @@
 """Merge a snapshot into the warehouse instead of reloading it, and measure drift between the two.
 
-Stored rows older than the lookback cannot match, so they are neither shuffled nor rewritten. A
-table whose data would stay the same is left alone, so merging a snapshot again does not even change an id.
+Stored facts older than the lookback cannot match, so their months are not even read. Only months
+in which something changes are rewritten, and merging a snapshot again does not change so much as an id.
 """
 
-from datetime import UTC, datetime
+from collections.abc import Collection
+from dataclasses import dataclass, replace
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scullery.functions.records import row_to_json
 from scullery.operators.changes import Outcomes, compare, differ
-from scullery.operators.constraints import Table, enforce
+from scullery.operators.constraints import KeyRule, Table, check_unique, enforce
 from scullery.operators.groups import first_per_key
 from scullery.operators.joins import salted_join
 from scullery.operators.numbering import number_rows
 from scullery.operators.structure import aggregate, stack
-from scullery.plans.loading import stamp
-from scullery.plans.model import cut_to_days, transform
-from scullery.plans.quality import column_limits
+from scullery.plans import quality
+from scullery.plans.loading import stamp, verify_counts
+from scullery.plans.model import cut_to_days
+from scullery.plans.refresh import LoadOptions
 from scullery.schema import (
     DIM_RESTAURANT,
     FCT_INSPECTION,
@@ -29,112 +34,161 @@ from scullery.schema import (
     RESTAURANT_VALUES,
     VIOLATION_VALUES,
 )
-from scullery.sources.storage import materialize
-from scullery.sources.store import TableStore, Version
+from scullery.session import side_by_side
+from scullery.sources.storage import materialize, temporary_tables
+from scullery.sources.store import Draft, TableStore, Tag, Version
 
 LOOKBACK_DAYS = 90
 
 _IS_CHANGE = "change_type IN ('inserted', 'updated')"
+_IS_NEW = "change_type = 'inserted'"
 
 
-class Merge(NamedTuple):
-    """New ``rows`` for the part of a table that meets the SQL condition ``scope``, or else for all of it.
+class Changes(NamedTuple):
+    """How many rows of a table a merge inserts, updates and deletes."""
 
-    The rows have one more column, which tells where each came from.
-    """
+    inserted: int = 0
+    updated: int = 0
+    deleted: int = 0
 
-    table: Table
-    rows: DataFrame
-    changed: bool
-    scope: str | None = None
 
-    def whole_table(self, stored: DataFrame, **mark: str) -> DataFrame:
-        """The table after the merge, with the given mark on the stored rows that were out of scope."""
-        untouched = stored.where(f"NOT ({self.scope or 'true'})")
-        return self.rows.unionByName(untouched.withColumns({name: F.lit(value) for name, value in mark.items()}))
+@dataclass(frozen=True)
+class Lookback:
+    """The facts that a merge looks at: undated ones, and those from ``first_day`` on."""
+
+    first_day: date = date.min
+
+    @classmethod
+    def of(cls, stored: Version, days: int = LOOKBACK_DAYS) -> "Lookback":
+        """Counted from the newest stored inspection, since the export time says nothing about change."""
+        newest = stored.greatest(FCT_INSPECTION.name, "inspection_date")
+        return cls(max(date.fromisoformat(newest), date.min + timedelta(days)) - timedelta(days)) if newest else cls()
 
+    @property
+    def condition(self) -> str:
+        return f"inspection_date IS NULL OR inspection_date >= DATE '{self.first_day}'"
 
-def recent(stored_inspections: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> str:
-    """The SQL condition that a row is undated, or at most ``lookback_days`` before the newest stored inspection.
+    def read(self, stored: Version, table: Table) -> DataFrame:
+        """A fact table's rows in the lookback. The label of the undated ones sorts after every month."""
+        return stored.read(table.name, lambda month: month >= self.first_day.isoformat()[:7]).where(self.condition)
 
-    The export time says nothing about change, so the watermark has to be an inspection date.
+
+@dataclass(frozen=True)
+class Merge:
+    """New ``rows``, each with its ``change_type``, for the stored rows that meet the SQL condition ``scope``.
+
+    ``touched`` holds the partitions to rewrite, and is empty if the table's data would stay the same.
     """
-    cutoff = stored_inspections.selectExpr(f"string(max(inspection_date) - {lookback_days})").first()[0]
-    return f"inspection_date IS NULL OR inspection_date >= DATE '{cutoff}'" if cutoff else "true"
 
+    table: Table
+    rows: DataFrame
+    changes: Changes
+    touched: Collection[str]
+    scope: str = "true"
 
-def merge_restaurants(stored: DataFrame, source: DataFrame, loaded_at: datetime | None = None) -> Merge:
+    def whole_table(self, stored: DataFrame) -> DataFrame:
+        """The table after the merge."""
+        untouched = stored.where(f"NOT ({self.scope})")
+        return self.rows.unionByName(untouched.withColumn("change_type", F.lit("unchanged")))
+
+
+def merge_restaurants(stored: Version, source: DataFrame, loaded_at: datetime | None = None) -> Merge:
     """Insert and update restaurants. Those missing from the source are retained for their old facts."""
-    outcomes = Outcomes(only_old="retained", only_new="inserted", different="updated", same="unchanged")
-    compared = compare(stored, _incoming(source, DIM_RESTAURANT, loaded_at), ["camis"], RESTAURANT_VALUES, outcomes)
-    merged = materialize(_source_wins(compared).select(*DIM_RESTAURANT.columns, "change_type"), "merged")
-    return Merge(DIM_RESTAURANT, merged, changed=not merged.where(_IS_CHANGE).isEmpty())
+    table, outcomes = DIM_RESTAURANT, Outcomes("retained", "inserted", "updated", "unchanged")
+    compared = compare(stored.read(table.name), _incoming(source, table, loaded_at), ["camis"], RESTAURANT_VALUES, outcomes)
+    merged = materialize(_source_wins(compared).select(*table.columns, "change_type"), "merged")
+    return Merge(table, merged, *_tally(merged, table))
 
 
-def merge_inspections(stored: DataFrame, source: DataFrame, is_recent: str, loaded_at: datetime | None = None) -> Merge:
+def merge_inspections(stored: Version, source: DataFrame, lookback: Lookback, loaded_at: datetime | None = None) -> Merge:
     """Insert and update recent inspections from a ``source`` with one per grain and day. Nothing is deleted."""
-    outcomes = Outcomes(only_old="unchanged", only_new="inserted", different="updated", same="unchanged")
-    incoming = _incoming(source.where(is_recent), FCT_INSPECTION, loaded_at)
-    compared = compare(stored.where(is_recent), incoming, GRAIN, INSPECTION_VALUES, outcomes)
+    table, outcomes = FCT_INSPECTION, Outcomes("unchanged", "inserted", "updated", "unchanged")
+    incoming = _incoming(source.where(lookback.condition), table, loaded_at)
+    compared = compare(lookback.read(stored, table), incoming, GRAIN, INSPECTION_VALUES, outcomes)
     merged = materialize(_source_wins(compared), "merged")
-    inserted = _with_new_ids(merged.where("change_type = 'inserted'"), stored, FCT_INSPECTION)
-    rows = merged.where("change_type != 'inserted'").unionByName(inserted)
-    changed = not merged.where(_IS_CHANGE).isEmpty()
-    return Merge(FCT_INSPECTION, rows.select(*FCT_INSPECTION.columns, "change_type"), changed, scope=is_recent)
+    rows = merged.where(f"NOT {_IS_NEW}").unionByName(_with_new_ids(merged.where(_IS_NEW), stored, table))
+    return Merge(table, rows.select(*table.columns, "change_type"), *_tally(merged, table), lookback.condition)
 
 
-def replace_violations(stored: DataFrame, kept: DataFrame, is_recent: str, loaded_at: datetime | None = None) -> Merge:
+def replace_violations(stored: Version, kept: DataFrame, lookback: Lookback, loaded_at: datetime | None = None) -> Merge:
     """Replace the citations of every recent inspection among a snapshot's ``kept`` records.
 
     Citations have no key of their own, so the inspection is the unit of change. One that now
-    cites nothing loses its stored citations. ``origin`` is ``stored`` or ``snapshot``.
+    cites nothing loses its stored citations. A replacement counts as a change even if it is equal.
     """
-    content = [*GRAIN, *VIOLATION_VALUES]
-    records = materialize(cut_to_days(kept.select("src_ord", *content)).where(is_recent), "recent")
-    cited = records.where("violation_code IS NOT NULL")
+    table, content = FCT_VIOLATION, [*GRAIN, *VIOLATION_VALUES]
+    records = materialize(cut_to_days(kept.select("src_ord", *content)).where(lookback.condition), "recent")
     # As one struct, a grain with nulls equals itself.
     grain = F.struct(*GRAIN).alias("grain")
-    marks = records.select(grain).distinct().withColumn("replaced", F.lit(True))
-    old = salted_join(stored.where(is_recent).select("*", grain), marks, ["grain"], ["violation_id"], "left")
-    old = materialize(old.drop("grain"), "stored")
-    origins = {
-        "stored": old.where("replaced IS NULL"),
-        "snapshot": stamp(_with_new_ids(cited, stored, FCT_VIOLATION), FCT_VIOLATION, loaded_at),
-    }
-    rows = stack(part.selectExpr(*FCT_VIOLATION.columns, f"'{name}' AS origin") for name, part in origins.items())
-    return Merge(FCT_VIOLATION, rows, changed=differ(old.where("replaced"), cited, content), scope=is_recent)
-
-
-def publish_merges(warehouse: TableStore, *merges: Merge) -> Version:
-    """Write what the merges changed. Until all of it is written, readers keep the old tables."""
-    draft = warehouse.begin()
-    for table, rows, changed, scope in merges:
-        if changed and scope:
-            draft.replace_where(table.name, scope, table.arrange(rows))
-        elif changed:
-            draft.replace(table.name, table.arrange(rows))
-    return draft.publish()
-
-
-def merge_snapshot(warehouse: TableStore, raw: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Version:
-    """Merge one raw snapshot into the dimension and both facts, and publish them together.
-
-    The quarantine becomes that of the snapshot. Raises ``ConstraintError``, and changes nothing, if
-    a text is too long for its column.
+    marks = records.select(grain).distinct().withColumn("change_type", F.lit("deleted"))
+    old = salted_join(lookback.read(stored, table).select("*", grain), marks, ["grain"], ["violation_id"], "left")
+    old = materialize(old.drop("grain").fillna("unchanged", "change_type"), "stored")
+    added = _new_rows(records.where("violation_code IS NOT NULL"), stored, table, loaded_at)
+    changes, touched = _tally(stack([old, added]), table)
+    is_changed = differ(old.where("change_type = 'deleted'"), added, content)
+    rows = old.where("change_type != 'deleted'").unionByName(added)
+    return Merge(table, rows, changes, touched if is_changed else (), lookback.condition)
+
+
+def insert(stored: Version, table: Table, source: DataFrame, loaded_at: datetime | None = None) -> Merge:
+    """Add rows to a table, with ids above all stored ones in the order of ``src_ord``."""
+    rows = _new_rows(source, stored, table, loaded_at)
+    return Merge(table, rows, *_tally(rows, table), scope="false")
+
+
+def publish_merges(warehouse: TableStore, *merges: Merge, tag: Tag = None) -> Version:
+    """Write what the merges changed, count it back and publish it all at once. If nothing changed, do nothing."""
+    draft, changing = warehouse.begin(), [merge for merge in merges if merge.touched]
+    if not changing:
+        return draft.base
+    side_by_side(warehouse.root.spark, *(partial(_write, draft, merge) for merge in changing))
+    return draft.publish(tag)
+
+
+def require_sound(stored: Version, *merges: Merge) -> None:
+    """Raise ``ConstraintError`` if the merges add an overlong value, an orphan, or a repeated key or id.
+
+    Faults that the warehouse already has are not held against them.
     """
-    stored, source, now = warehouse.current(), transform(raw).tables, datetime.now(UTC)
-    enforce(column_limits(source, "src_ord").where("rule_name = 'max_length'"))
-    inspections = first_per_key(cut_to_days(source["fct_inspection"]), GRAIN, ["src_ord"], INSPECTION_VALUES)
-    records = stack([cut_to_days(source["fct_violation"]), inspections])
-    is_recent = recent(stored.read("fct_inspection"), lookback_days)
-    rejects = stamp(number_rows(source["quarantine"], "src_ord", "quarantine_id"), QUARANTINE, now)
-    return publish_merges(
-        warehouse,
-        merge_restaurants(stored.read("dim_restaurant"), source["dim_restaurant"], now),
-        merge_inspections(stored.read("fct_inspection"), inspections, is_recent, now),
-        replace_violations(stored.read("fct_violation"), records, is_recent, now),
-        Merge(QUARANTINE, rejects, changed=True),
-    )
+    changed = {merge.table.name: merge.rows.where(_IS_CHANGE) for merge in merges}
+    after = {DIM_RESTAURANT.name: stored.read(DIM_RESTAURANT.name)} | {merge.table.name: merge.rows for merge in merges}
+    keys = [_key_rule(merge, name, key) for merge in merges for name, key in merge.table.keys.items()]
+    parents = quality.foreign_keys(changed | {DIM_RESTAURANT.name: after[DIM_RESTAURANT.name]})
+    reports = [
+        quality.column_limits(changed, "camis"),
+        parents.withColumn("rule_name", F.lit("foreign_key")),
+        check_unique(keys),
+    ]
+    enforce(stack(reports).select("table_name", "column_name", "rule_name", "violations"))
+
+
+def merge_snapshot(
+    warehouse: TableStore, raw: DataFrame, lookback_days: int = LOOKBACK_DAYS, options: LoadOptions = LoadOptions()
+) -> dict[str, Changes]:
+    """Merge one raw snapshot into all four tables, publish them together, and tell what changed in each.
+
+    The quarantine keeps its rows and gains the snapshot's rejects, unless those are the very ones that
+    the last merge added. Raises ``ConstraintError``, and changes nothing, if the merge is unsound or
+    the snapshot has too many rejects.
+    """
+    with temporary_tables():
+        stored, star, now = warehouse.current(), options.transform(raw), datetime.now(UTC)
+        enforce(options.reject_limit(star))
+        source, lookback = star.tables, Lookback.of(stored, lookback_days)
+        inspections = first_per_key(cut_to_days(source["fct_inspection"]), GRAIN, ["src_ord"], INSPECTION_VALUES)
+        records = stack([cut_to_days(source["fct_violation"]), inspections])
+        *merges, rejects, tag = side_by_side(
+            raw.sparkSession,
+            lambda: merge_restaurants(stored, source["dim_restaurant"], now),
+            lambda: merge_inspections(stored, inspections, lookback, now),
+            lambda: replace_violations(stored, records, lookback, now),
+            lambda: insert(stored, QUARANTINE, source["quarantine"], now),
+            lambda: _fingerprint(source["quarantine"]),
+        )
+        merges.append(replace(rejects, changes=Changes(), touched=()) if tag == stored.tag else rejects)
+        require_sound(stored, *merges)
+        publish_merges(warehouse, *merges, tag=tag)
+    return {merge.table.name: merge.changes for merge in merges}
 
 
 def drift(stored: DataFrame, source: DataFrame) -> DataFrame:
@@ -153,6 +207,47 @@ def drift(stored: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
+def _write(draft: Draft, merge: Merge) -> None:
+    """Write one merge, verify the size of what it touched, and note the greatest id and date for the next."""
+    table, stored, only_adds = merge.table, draft.base, merge.scope == "false"
+    old = stored.read(table.name, merge.touched.__contains__)
+    if table.partition_by:
+        rows = merge.rows if only_adds else merge.whole_table(old).where(F.expr(table.partition_by).isin(*merge.touched))
+        draft.replace_partitions(table.name, table.arrange(rows), table.partition_by, () if only_adds else merge.touched)
+    elif only_adds:
+        draft.append(table.name, table.arrange(merge.rows))
+    else:
+        draft.replace(table.name, table.arrange(merge.whole_table(old)))
+
+    written = draft.preview().read(table.name, merge.touched.__contains__)
+    expected = old.count() + merge.changes.inserted - merge.changes.deleted
+    enforce(verify_counts({table.name: written}, {table.name: expected}), "status != 'OK'")
+    greatest = {table.id_column: _last_id(stored, table) + merge.changes.inserted} if table.id_column else {}
+    if table is FCT_INSPECTION:
+        newest = written.agg(F.max("inspection_date").cast("string")).first()[0]
+        greatest["inspection_date"] = max(filter(None, (newest, stored.greatest(table.name, "inspection_date"))), default=None)
+    draft.note_greatest(table.name, greatest)
+
+
+def _key_rule(merge: Merge, name: str, key: tuple[str, ...]) -> KeyRule:
+    old, new = (merge.rows.where(condition).select(*key) for condition in (f"NOT {_IS_NEW}", _IS_NEW))
+    return KeyRule(merge.table.name, name, old.distinct().union(new))
+
+
+def _tally(rows: DataFrame, table: Table) -> tuple[Changes, set[str]]:
+    """The changes among rows with a ``change_type``, and the partitions that have any."""
+    partition = F.expr(table.partition_by or "'all'")
+    counts = [F.count_if(F.col("change_type") == kind) for kind in Changes._fields]
+    *totals, touched = rows.where(F.col("change_type").isin(*Changes._fields)).agg(*counts, F.collect_set(partition)).first()
+    return Changes(*totals), set(touched)
+
+
+def _fingerprint(rows: DataFrame) -> str:
+    """Text that is the same for the same rows in any order."""
+    size, digest = rows.agg(F.count("*"), F.bit_xor(F.xxhash64(row_to_json(rows.columns)))).first()
+    return f"merged {size} rejects {digest}"
+
+
 def _incoming(source: DataFrame, table: Table, loaded_at: datetime | None) -> DataFrame:
     return stamp(source, table, loaded_at).withColumnRenamed("loaded_at", "merged_at")
 
@@ -163,7 +258,15 @@ def _source_wins(compared: DataFrame) -> DataFrame:
     return chosen.select("*", "new.*").drop("old", "new", "merged_at")
 
 
-def _with_new_ids(rows: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
-    last_id = stored.agg(F.max(table.id_column)).first()[0] or 0
+def _new_rows(source: DataFrame, stored: Version, table: Table, loaded_at: datetime | None) -> DataFrame:
+    rows = stamp(_with_new_ids(source, stored, table), table, loaded_at)
+    return rows.selectExpr(*table.columns, "'inserted' AS change_type")
+
+
+def _with_new_ids(rows: DataFrame, stored: Version, table: Table) -> DataFrame:
     numbered = number_rows(rows, "src_ord", table.id_column)
-    return numbered.withColumn(table.id_column, F.col(table.id_column) + last_id)
+    return materialize(numbered.withColumn(table.id_column, F.col(table.id_column) + _last_id(stored, table)), "added")
+
+
+def _last_id(stored: Version, table: Table) -> int:
+    return int(stored.greatest(table.name, table.id_column) or 0)

@@ -95,13 +95,13 @@ def restaurants_of(raw: DataFrame) -> DataFrame:
 
 
 def inspections_of(raw: DataFrame) -> DataFrame:
-    """The inspections of raw snapshots, shuffling no field that they do not need."""
-    return inspections(Cleaning(raw, only=INSPECTION_SOURCES).routed)
+    """The inspections of raw snapshots. No duplicate can be the first of its grain, so none need be dropped."""
+    return inspections(Cleaning(raw, only=INSPECTION_SOURCES).every_row)
 
 
 def daily_inspections_of(raw: DataFrame) -> DataFrame:
     """The inspections of raw snapshots at the warehouse's grain: of several on one day, the first counts."""
-    return inspections(cut_to_days(Cleaning(raw, only=INSPECTION_SOURCES).routed))
+    return inspections(cut_to_days(Cleaning(raw, only=INSPECTION_SOURCES).every_row))
 
 
 def violations_of(raw: DataFrame) -> DataFrame:
@@ -109,13 +109,13 @@ def violations_of(raw: DataFrame) -> DataFrame:
     return violations(Cleaning(raw, only=VIOLATION_SOURCES).routed)
 
 
-def star_tables(cleaning: Cleaning) -> dict[str, DataFrame]:
+def star_tables(raw: DataFrame) -> dict[str, DataFrame]:
     """The four tables by warehouse name, as lazy plans. To read them repeatedly, use ``transform``."""
     return {
-        "dim_restaurant": restaurants(cleaning.routed),
-        "fct_inspection": inspections(cleaning.routed),
-        "fct_violation": violations(cleaning.routed),
-        "quarantine": quarantine(cleaning.rejected),
+        "dim_restaurant": restaurants_of(raw),
+        "fct_inspection": inspections_of(raw),
+        "fct_violation": violations_of(raw),
+        "quarantine": quarantine(Cleaning(raw).rejected),
     }
 
 
@@ -127,10 +127,11 @@ def cut_to_days(rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StarSchema:
-    """The four modelled tables by warehouse name, and the proof that no raw row went missing."""
+    """The four modelled tables by warehouse name, the proof that no raw row went missing, and the audited records."""
 
     tables: dict[str, DataFrame]
     reconciliation: DataFrame
+    audit: DataFrame
 
     def require_unique_keys(self) -> None:
         """Raise ``ConstraintError`` if a restaurant or an inspection occurs twice in a snapshot."""
@@ -149,7 +150,8 @@ def transform(raw: DataFrame, rules: Sequence[Step] = STANDARD_RULES, *, keep_or
     stored as well, since checking, numbering and loading all read them.
     """
     cleaning = Cleaning(raw, rules, keep_originals=keep_originals)
-    routed = materialize(cleaning.routed, "routed")
+    audit = materialize(cleaning.audited, "routed")
+    routed = audit.drop("_lost")
     balance = reconcile(cleaning.flat, routed)
     dimension, facts, rejects, _ = side_by_side(
         raw.sparkSession,
@@ -158,7 +160,8 @@ def transform(raw: DataFrame, rules: Sequence[Step] = STANDARD_RULES, *, keep_or
         lambda: materialize(quarantine(fill_gaps(routed.where(IS_REJECTED), routed)), "quarantine"),
         lambda: enforce(balance, "NOT balanced"),
     )
-    return StarSchema(dict(zip(WAREHOUSE, (dimension, facts, violations(routed), rejects), strict=True)), balance)
+    tables = dict(zip(WAREHOUSE, (dimension, facts, violations(routed), rejects), strict=True))
+    return StarSchema(tables, balance, audit)
 
 
 def _among(rows: DataFrame, names: Sequence[str]) -> list[str]:

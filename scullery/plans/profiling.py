@@ -6,35 +6,51 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scullery.functions.numbers import percentage
-from scullery.functions.parsing import parse_number, parse_time
+from scullery.functions.parsing import parse_number
 from scullery.functions.text import is_blank
 from scullery.operators.groups import top_per_key
 from scullery.operators.rules import Rule
 from scullery.operators.structure import aggregate, aggregate_long, drop_exact_duplicates, stack
-from scullery.plans.cleaning import FILLED_FIELDS, IS_FUTURE, IS_REJECTED, RESTAURANT_KEY, Cleaning, flatten
+from scullery.plans.cleaning import (
+    AUDITED_FIELDS,
+    FILLED_FIELDS,
+    IS_FUTURE,
+    IS_KEPT,
+    IS_REJECTED,
+    REJECT_REASONS,
+    RESTAURANT_KEY,
+    Cleaning,
+    flatten,
+)
 from scullery.plans.model import StarSchema
 from scullery.schema import CLEAN_FIELDS, COORDINATES, SECONDARY_DATES, TEXT_FIELDS
 
-# What each counter counts. A raw_ column holds the field's value before cleaning.
+# What each counter counts among audited records.
 _RULE_EFFECTS = {
-    "ids_nulled": "camis IS NULL AND NOT blank_id",
+    "ids_nulled": "NOT blank_id",
     "ids_null": "camis IS NULL",
     "names_filled": "dba IS NULL",
     "names_null": "dba IS NULL",
-    "boros_nulled": "boro IS NULL AND raw_boro IS NOT NULL",
-    "zipcodes_nulled": "zipcode IS NULL AND raw_zipcode IS NOT NULL",
+    "boros_nulled": "_lost.boro IS NOT NULL",
+    "zipcodes_nulled": "_lost.zipcode IS NOT NULL",
     "coordinates_nulled": "latitude IS NULL",
     "phones_null": "phone IS NULL",
     "dates_uninspected": "is_uninspected",
-    "dates_unparseable": "inspection_date IS NULL AND NOT is_uninspected AND raw_inspection_date IS NOT NULL",
+    "dates_unparseable": "_lost.inspection_date IS NOT NULL AND NOT is_uninspected",
     "dates_future": IS_FUTURE,
     "closures": "is_closed",
     "scores_negative": "signed_score < 0",
-    "grades_nulled": "grade IS NULL AND raw_grade IS NOT NULL",
-    "grade_dates_failed": "grade_date IS NULL AND raw_grade_date IS NOT NULL",
-    "grade_dates_missing": "raw_grade_date IS NULL",
-    "record_dates_failed": "record_date IS NULL AND raw_record_date IS NOT NULL",
-    "record_dates_missing": "raw_record_date IS NULL",
+    "grades_nulled": "_lost.grade IS NOT NULL",
+    "grade_dates_failed": "_lost.grade_date IS NOT NULL",
+    "grade_dates_missing": "grade_date IS NULL AND _lost.grade_date IS NULL",
+    "record_dates_failed": "_lost.record_date IS NOT NULL",
+    "record_dates_missing": "record_date IS NULL AND _lost.record_date IS NULL",
+}
+_FATES = {"kept_rows": IS_KEPT} | {reason: f"reject_reason = '{reason}'" for reason in REJECT_REASONS}
+_INCOMPLETE_VIOLATIONS = {
+    "neither_rows": "violation_code IS NULL AND violation_description IS NULL",
+    "code_only_rows": "violation_code IS NOT NULL AND violation_description IS NULL",
+    "description_only_rows": "violation_code IS NULL AND violation_description IS NOT NULL",
 }
 
 
@@ -50,16 +66,25 @@ def rule_preview(raw: DataFrame, rule: Rule) -> DataFrame:
 
 def cleaning_metrics(raw: DataFrame) -> DataFrame:
     """Per snapshot, how many distinct records each cleaning rule touched, from a single pass."""
-    before = ["camis", "boro", "zipcode", "inspection_date", "score", "grade", *SECONDARY_DATES]
-    cleaning = Cleaning(raw, only=[*before, "dba", "phone", "action", *COORDINATES])
-    rows = cleaning.clean(cleaning.distinct, keep_raw=before).withColumns(
-        {"blank_id": is_blank("raw_camis"), "signed_score": parse_number("raw_score")}
-    )
-    totals = {name: F.sum(name) for name in _RULE_EFFECTS} | {
-        "names_filled": F.sum("names_null") - _unfillable("names_null"),
-        "names_null": _unfillable("names_null"),
-    }
-    return aggregate(_count_per_restaurant(rows, _RULE_EFFECTS), ["load_date"], **totals)
+    audit = Cleaning(raw, only=[*AUDITED_FIELDS, "dba", "phone", "action", *COORDINATES]).audited
+    return aggregate(_effects_per_restaurant(audit, _RULE_EFFECTS), ["load_date"], **_effect_totals(_RULE_EFFECTS))
+
+
+def run_counts(audit: DataFrame) -> DataFrame:
+    """One row that accounts for a load: its records' fates, each rule's effect and the incomplete violations."""
+    conditions = _FATES | _RULE_EFFECTS | _INCOMPLETE_VIOLATIONS
+    totals = {"raw_rows": F.sum("copies"), "duplicate_rows": F.expr("sum(copies - records)")} | _effect_totals(conditions)
+    return aggregate(_effects_per_restaurant(audit, conditions), [], **totals).fillna(0)
+
+
+def _effects_per_restaurant(audit: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
+    readings = {"blank_id": is_blank("_lost.camis"), "signed_score": parse_number("_lost.score")}
+    return _count_per_restaurant(audit.withColumns(readings), conditions)
+
+
+def _effect_totals(conditions: Mapping[str, str]) -> dict[str, Column]:
+    names = {"names_filled": F.sum("names_null") - _unfillable("names_null"), "names_null": _unfillable("names_null")}
+    return {name: F.sum(name) for name in conditions} | names
 
 
 def null_rates(raw: DataFrame) -> DataFrame:
@@ -79,7 +104,7 @@ def null_rates(raw: DataFrame) -> DataFrame:
 
 def _count_per_restaurant(rows: DataFrame, conditions: Mapping[str, str]) -> DataFrame:
     counts = {name: F.expr(f"count_if({condition})") for name, condition in conditions.items()}
-    return aggregate(rows, RESTAURANT_KEY, records=F.count("*"), **counts)
+    return aggregate(rows, RESTAURANT_KEY, records=F.count("*"), copies=F.sum("copies"), **counts)
 
 
 def _unfillable(gaps: str) -> Column:
@@ -94,13 +119,16 @@ def reject_reasons(raw: DataFrame) -> DataFrame:
     return counts.orderBy("load_date", F.desc("row_count"), "reject_reason")
 
 
-def unparseable_times(raw: DataFrame, fields: Sequence[str] = SECONDARY_DATES, limit: int = 5) -> DataFrame:
-    """The most frequent raw values that are not a time, per snapshot and field."""
-    failures = [F.when(parse_time(name).isNull(), F.col(name)).alias(name) for name in fields]
+def unparseable_times(raw: DataFrame, limit: int = 5) -> DataFrame:
+    """The most frequent raw grade and record dates that are not a time, per snapshot."""
+    return most_frequent_losses(Cleaning(raw, only=SECONDARY_DATES).audited, limit=limit)
+
+
+def most_frequent_losses(audit: DataFrame, fields: Sequence[str] = SECONDARY_DATES, limit: int = 5) -> DataFrame:
+    """The most frequent raw values that cleaning made null, per snapshot and field."""
     values = (
-        Cleaning(raw, only=fields)
-        .distinct.where(F.coalesce(*failures).isNotNull())
-        .select("load_date", *failures)
+        audit.select("load_date", *(f"_lost.{name}" for name in fields))
+        .where(F.coalesce(*fields).isNotNull())
         .unpivot("load_date", list(fields), "column_name", "raw_value")
         .where("raw_value IS NOT NULL")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scullery.functions.records import any_of
 from scullery.functions.text import is_blank, matches, trim
-from scullery.operators.constraints import KeyRule, check_parent, check_rows, check_unique, enforce
+from scullery.operators.constraints import KeyRule, check_ids, check_parent, check_rows, check_unique, enforce
 from scullery.operators.structure import aggregate, aggregate_long, drop_exact_duplicates, filter_late, stack
 from scullery.plans import model, rules
 from scullery.plans.cleaning import IS_FUTURE, IS_KEPT, Cleaning
@@ -31,6 +31,12 @@ def unique_keys(tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
     return _with_verdict(check_unique(keys, scope).drop("table_name"))
 
 
+def surrogate_keys(tables: Tables) -> DataFrame:
+    """Per numbered table, the ids that are null or held by several rows. Gaps between ids are no fault."""
+    ids = {name: rows.select(column) for name, rows in tables.items() if (column := WAREHOUSE[name].id_column)}
+    return _with_verdict(check_ids(ids))
+
+
 def value_constraints(tables: Tables, position: str, scope: Sequence[str] = ()) -> DataFrame:
     """Rows that break the named rules for scores, grades and critical flags."""
     checks = [rule for name in tables for rule in WAREHOUSE[name].value_rules()]

@@ -3,6 +3,7 @@
 A rule repairs a field or makes it null. It never invents a value and never rejects a row.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column
@@ -19,7 +20,7 @@ from scullery.functions.text import (
     squish,
     trim,
 )
-from scullery.operators.rules import Columns, rule
+from scullery.operators.rules import Columns, Rule, Step, rule
 from scullery.schema import BOROUGHS, CRITICAL_FLAGS, GEOGRAPHY_CODES, GRADES
 
 # The city's bounding box, in degrees.
@@ -179,3 +180,14 @@ STANDARD_RULES = (
     coordinates,
     geography_codes,
 )
+
+
+def with_date_formats(rules: Sequence[Step], formats: Sequence[str]) -> list[Step]:
+    """The rules, with every one that reads a time also accepting these formats."""
+    lenient = partial(parse_time, other_formats=formats)
+    return [
+        Rule({name: lenient if read is parse_time else read for name, read in step.reads.items()}, step.derive)
+        if formats and isinstance(step, Rule) and parse_time in step.reads.values()
+        else step
+        for step in rules
+    ]

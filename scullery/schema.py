@@ -78,6 +78,7 @@ _GRAIN_FIELDS = (
     Field("inspection_program"),
     Field("inspection_type"),
 )
+_MONTH = "coalesce(left(string(inspection_date), 7), 'undated')"
 _LOADED_AT = Field("loaded_at", "timestamp_ntz", required=True)
 
 DIM_RESTAURANT = Table(
@@ -116,6 +117,7 @@ FCT_INSPECTION = Table(
     unique={"inspection_day_grain": GRAIN},
     checks={"score_non_negative": "score >= 0", "grade_valid": f"grade IN {GRADES}"},
     parent=DIM_RESTAURANT.name,
+    partition_by=_MONTH,
 )
 
 FCT_VIOLATION = Table(
@@ -133,6 +135,7 @@ FCT_VIOLATION = Table(
     id_column="violation_id",
     checks={"critical_flag_valid": f"critical_flag IN {CRITICAL_FLAGS}"},
     parent=DIM_RESTAURANT.name,
+    partition_by=_MONTH,
 )
 
 QUARANTINE = Table(

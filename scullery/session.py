@@ -4,6 +4,7 @@ import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import SparkConf, cloudpickle, inheritable_thread_target
@@ -53,7 +54,7 @@ def is_local(spark: SparkSession) -> bool:
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run a few Spark actions at once, so that one's tail overlaps the others, and return their results."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
 
 

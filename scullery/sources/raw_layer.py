@@ -3,10 +3,12 @@
 import uuid
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scullery.sources.storage import Location
+from scullery.operators.structure import stack
+from scullery.sources.storage import Location, TemporaryFolder
 
 _FOLDER_PREFIX = "load_date="
 _ROW_INDEX_BITS = 36
@@ -21,29 +23,30 @@ class RawLayer:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.root = Location(spark, folder)
+        self._ready = self.root / "_ready"
 
     def write(self, rows: DataFrame) -> list[str]:
         """Write the snapshots in ``rows``, replacing only their own dates, and return their paths.
 
-        A snapshot is complete before it moves into place. The one that it replaces is evidence
-        of what the publisher sent, so it is kept under ``_replaced``, where readers do not look.
+        A snapshot counts from the moment that it is moved, complete, under ``_ready``. If the job stops
+        before it is in its final place, it is read from there, and the next write finishes the swap.
+        The one that it replaces is evidence of what the publisher sent, and is kept under ``_replaced``.
         """
-        incoming = self.root.make_temporary_folder("_incoming") / "snapshots"
+        incoming = TemporaryFolder(self.root, "_incoming") / "snapshots"
         rows.write.partitionBy("load_date").parquet(incoming.uri)
         names = [name for name in incoming.names() if name.startswith(_FOLDER_PREFIX)]
         if not names:
             raise EmptySnapshotError(f"no rows to write under {self.root.uri}")
-        archive = self.root / "_replaced" / uuid.uuid4().hex
+        self._finish_swaps()
         for name in names:
-            if (self.root / name).exists():
-                (self.root / name).move_to(archive / name)
-            (incoming / name).move_to(self.root / name)
+            (incoming / name).move_to(self._ready / name)
+        self._finish_swaps()
         return [(self.root / name).uri for name in names]
 
     def dates(self) -> list[date]:
         """The dates that have a snapshot, oldest first, from the folder names alone."""
-        names = (name for name in self.root.names() if name.startswith(_FOLDER_PREFIX))
-        return [snapshot_date(name) for name in names]
+        names = {*self._ready.names(), *self.root.names()}
+        return sorted(snapshot_date(name) for name in names if name.startswith(_FOLDER_PREFIX))
 
     def latest_date(self) -> date:
         """The newest snapshot's date. Raises ``FileNotFoundError`` if there is none."""
@@ -54,7 +57,8 @@ class RawLayer:
 
     def path(self, load_date: date | None = None) -> str:
         """The folder of a date's snapshot, by default the latest."""
-        return (self.root / f"{_FOLDER_PREFIX}{load_date or self.latest_date()}").uri
+        name = f"{_FOLDER_PREFIX}{load_date or self.latest_date()}"
+        return ((self._ready if (self._ready / name).exists() else self.root) / name).uri
 
     def read(self, load_date: date | None = None) -> DataFrame:
         """One snapshot, by default the latest, without listing the files of any other."""
@@ -62,7 +66,14 @@ class RawLayer:
 
     def read_all(self) -> DataFrame:
         """Every snapshot."""
-        return self.root.spark.read.parquet(self.root.uri)
+        return stack(map(self.read, self.dates())) if self._ready.names() else self.root.spark.read.parquet(self.root.uri)
+
+    def _finish_swaps(self) -> None:
+        archive = self.root / "_replaced" / uuid.uuid4().hex
+        for name in self._ready.names():
+            if (self.root / name).exists():
+                (self.root / name).move_to(archive / name)
+            (self._ready / name).move_to(self.root / name)
 
 
 def snapshot_date(path: str) -> date:
@@ -77,10 +88,11 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """
     rows = spark.read.parquet(path)
     if "src_ord" not in rows.columns:
-        files = sorted(uri.rpartition("/")[2] for uri in rows.inputFiles())
-        file_number = F.array_position(F.lit(files), F.col("_metadata.file_name")) - 1
-        position = F.shiftleft(file_number, _ROW_INDEX_BITS) + F.col("_metadata.row_index")
-        rows = rows.withColumn("src_ord", position)
+        names = sorted(uri.rpartition("/")[2] for uri in rows.inputFiles())
+        files = pa.table({"_file": names, "_first": [number << _ROW_INDEX_BITS for number in range(len(names))]})
+        placed = rows.withColumns({"_file": F.col("_metadata.file_name"), "src_ord": F.col("_metadata.row_index")})
+        placed = placed.join(spark.createDataFrame(files), "_file")
+        rows = placed.withColumn("src_ord", F.expr("_first + src_ord")).drop("_file", "_first")
     return rows.withColumn("load_date", F.lit(snapshot_date(path).isoformat()).cast("date"))
 
 

@@ -4,8 +4,6 @@ Bodies are parsed inside the JVM into maps of variants, which keep what a fixed
 unknown keys, and the difference between text, other scalars, nested values and JSON null.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +13,9 @@ from scullery.operators.structure import aggregate, normal_name
 from scullery.schema import LOCATION_TYPE, TEXT_FIELDS
 from scullery.sources.storage import materialize
 
-MAX_EXTRA_COLUMNS = 2000
+MAX_BROADCAST_FETCHES = 1_000_000
 
+_IS_NESTED = "left(value, 1) IN ('{', '[')"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -52,24 +51,31 @@ def pull_records(responses: DataFrame) -> DataFrame:
     """The records of one pull: each offset's last good response, through the first short page.
 
     Raises ``IncompletePullError`` if an offset in that range has no good response. The choice is
-    made on one small row per page, so no body has to be shuffled for it.
+    made on one small row per response. Only the ids of superseded ones go back to the bodies, which
+    are therefore not shuffled unless there are more of those than can be broadcast.
     """
-    outcome = "if(records IS NULL, NULL, struct(fetch_id, size(records) < page_limit AS is_short))"
-    pages = aggregate(parse_responses(responses), ["page_offset"], best=F.expr(f"max({outcome})"))
-    pages = materialize(pages.select("page_offset", "best.*"), "pages")
-    end, gap = pages.selectExpr(
-        "min(page_offset) FILTER (WHERE is_short)", "min(page_offset) FILTER (WHERE fetch_id IS NULL)"
+    latest = F.max(F.expr("if(is_short IS NULL, NULL, fetch_id)")).over(Window.partitionBy("page_offset"))
+    is_short = "array_size(records) < page_limit AS is_short"
+    fetches = parse_responses(responses).selectExpr("page_offset", "fetch_id", is_short).withColumn("counting", latest)
+    fetches, is_superseded = materialize(fetches, "fetches"), "is_short IS NOT NULL AND fetch_id < counting"
+    end, gap, superseded = fetches.selectExpr(
+        "min(page_offset) FILTER (WHERE is_short AND fetch_id = counting)",
+        "min(page_offset) FILTER (WHERE counting IS NULL)",
+        f"count_if({is_superseded})",
     ).first()
     if gap is not None and (end is None or gap < end):
         raise IncompletePullError(gap)
     if end is not None:
-        pages = pages.where(f"page_offset <= {end}")
-    return explode_records(parse_responses(responses.join(pages, "fetch_id", "left_semi")))
+        responses = responses.where(f"page_offset <= {end}")
+    losers = fetches.where(is_superseded).select("fetch_id")
+    losers = F.broadcast(losers) if superseded <= MAX_BROADCAST_FETCHES else losers
+    return explode_records(parse_responses(responses.join(losers, "fetch_id", "left_anti")))
 
 
 def tabulate(records: DataFrame) -> DataFrame:
-    """Replace ``record`` with the feed's known fields and ``extra_fields``.
+    """Replace ``record`` with the feed's known fields, ``location_json`` and ``extra_fields``.
 
+    ``location`` is typed as a point, and ``location_json`` has it as sent, whatever its shape.
     ``extra_fields`` maps every other key, as spelled, to its JSON text. Snapshots thus keep all
     that was sent and still share one schema, whatever keys come and go.
     """
@@ -79,26 +85,62 @@ def tabulate(records: DataFrame) -> DataFrame:
         *(name for name in records.columns if name != "record"),
         *(f"CAST(record['{name}'] AS string) AS {name}" for name in TEXT_FIELDS),
         f"try_cast(record['location'] AS {LOCATION_TYPE}) AS location",
+        "nullif(to_json(record['location']), 'null') AS location_json",
         f"transform_values({unknown}, (name, value) -> to_json(value)) AS extra_fields",
     )
 
 
-def spread_extra_fields(rows: DataFrame, reserved: Sequence[str] = ()) -> DataFrame:
-    """Give each key of ``extra_fields`` a column, null where a record lacks it.
+def fold_known_keys(rows: DataFrame) -> DataFrame:
+    """Move the ``extra_fields`` that are known fields once trimmed and lowercased into those fields.
 
-    A key with any nested value becomes a variant, and the others text. Snapshots are judged apart:
-    a key that is nested in only some of them is text, and null in those. A key whose name, trimmed
-    and lowercased, would collide with a column's or a ``reserved`` one gets trailing underscores.
+    If a record has several spellings, the first with a value counts: the exact one, then by code point.
     """
     if "extra_fields" not in rows.columns:
         return rows
+    keys = rows.select(F.explode(F.map_keys("extra_fields")).alias("key"))
+    spellings = sorted(row.key for row in keys.where(F.lower(trim("key")).isin(*TEXT_FIELDS)).distinct().collect())
+    folded = {}
+    for key in spellings:
+        name, sent = normal_name(key), F.parse_json(F.try_element_at("extra_fields", F.lit(key))).cast("string")
+        folded[name] = F.coalesce(folded.get(name, name), sent)
+    return rows.withColumns(folded | {"extra_fields": F.map_filter("extra_fields", lambda key, _: ~key.isin(spellings))})
+
+
+def scalar_extra_fields(rows: DataFrame) -> DataFrame:
+    """Turn ``extra_fields`` into one JSON text that is equal for equal records, however many keys there are.
+
+    Keys are sorted and nulls left out, as is every key that has a nested value anywhere in the
+    same snapshot. A stream cannot know that yet, and leaves out just the nested values.
+    """
+    if "extra_fields" not in rows.columns:
+        return rows
+    is_kept = f"value != 'null' AND NOT {_IS_NESTED}"
+    if not rows.isStreaming:
+        entries = rows.select("load_date", F.explode("extra_fields"))
+        if nested := entries.where(_IS_NESTED).selectExpr("xxhash64(load_date, key)").distinct().collect():
+            is_kept += f" AND xxhash64(load_date, key) NOT IN ({', '.join(f'{mark}L' for (mark,) in nested)})"
+    scalars = f"map_from_entries(sort_array(map_entries(map_filter(extra_fields, (key, value) -> {is_kept}))))"
+    as_json = f"to_json(transform_values({scalars}, (key, value) -> parse_json(value)))"
+    return rows.withColumn("extra_fields", F.expr(f"coalesce({as_json}, '{{}}')"))
+
+
+def spread_extra_fields(rows: DataFrame, *, rename: bool = True) -> DataFrame:
+    """Give each key of ``extra_fields`` a column, null where a record lacks it, and ``location`` its value as sent.
+
+    A key with any nested value becomes a variant, and the others text. Snapshots are judged apart:
+    a key that is nested in only some of them is text, and null in those. If a key's name, trimmed and
+    lowercased, is already taken, that name gets trailing underscores; without ``rename`` it is a ``ValueError``.
+    """
     snapshot = F.col("load_date") if "load_date" in rows.columns else F.lit(0)
-    taken = {normal_name(name) for name in (*rows.columns, *reserved, "")}
+    rows = rows.withColumn("location", F.parse_json("location_json")).drop("location_json")
+    taken = {normal_name(name) for name in (*rows.columns, "")}
     columns = []
     for key, always_nested, nested_in, textual in _extra_keys(rows, snapshot):
         name = key
         while normal_name(name) in taken:
-            name += "_"
+            if not rename:
+                raise ValueError(f"column names collide once trimmed and lowercased: {[normal_name(name)]}")
+            name = f"{normal_name(name)}_"
         taken.add(normal_name(name))
         json_text = F.nullif(F.try_element_at("extra_fields", F.lit(key)), F.lit("null"))
         # Where text and other scalars mix, the JSON text keeps "1" apart from 1.
@@ -112,7 +154,7 @@ def _extra_keys(rows: DataFrame, snapshot: Column) -> list[Row]:
     per_snapshot = aggregate(
         rows.select(snapshot.alias("snapshot"), F.explode("extra_fields")),
         ["key", "snapshot"],
-        nested=F.expr("bool_or(left(value, 1) IN ('{', '['))"),
+        nested=F.expr(f"bool_or({_IS_NESTED})"),
         textual=F.expr("""bool_and(left(value, 1) = '"' OR value = 'null')"""),
     )
     keys = aggregate(
@@ -122,10 +164,7 @@ def _extra_keys(rows: DataFrame, snapshot: Column) -> list[Row]:
         nested_in=F.expr("collect_set(snapshot) FILTER (WHERE nested)"),
         textual=F.expr("bool_and(textual OR nested)"),
     )
-    found = keys.orderBy("key").take(MAX_EXTRA_COLUMNS + 1)
-    if len(found) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"the records have more than {MAX_EXTRA_COLUMNS} different unknown keys")
-    return found
+    return keys.orderBy("key").collect()
 
 
 def field_catalog(records: DataFrame) -> DataFrame:

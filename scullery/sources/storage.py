@@ -2,10 +2,17 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from scullery.session import is_local
 
 
 @dataclass(frozen=True)
@@ -54,13 +61,6 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
-    def make_temporary_folder(self, label: str) -> "Location":
-        """Make a new, uniquely named folder inside this one. It goes when the application ends."""
-        folder = self / f"{label}-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
-        return folder
-
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
@@ -70,7 +70,24 @@ class Location:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
+class TemporaryFolder(Location):
+    """A new, uniquely named folder: the only kind that is ever removed, at the latest when the application ends."""
+
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent.spark, (parent / f"{label}-{uuid.uuid4().hex}").uri)
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
+
+_MADE_IN_BLOCK: ContextVar[list[TemporaryFolder]] = ContextVar("scratch folders")
+_FOLDER_OF: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
     """A new folder in the shared space named by ``spark.checkpoint.dir``, for this application.
 
     Only a local session may leave that unset; it then gets a temporary folder of the machine.
@@ -78,20 +95,41 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="scullery-"))
         shared = context.getCheckpointDir()
-    return Location(spark, shared).make_temporary_folder(label)
+    folder = TemporaryFolder(Location(spark, shared), label)
+    _MADE_IN_BLOCK.get([]).append(folder)
+    return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, read_as: StructType | None = None) -> DataFrame:
     """Compute the rows once into a scratch table and read them from there.
 
     This cuts the lineage and survives the loss of executors. Later steps read only the columns
     that they need, and Spark picks their join strategy from the table's measured size.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark, label) / "rows").uri
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, label)
+    rows.write.parquet((folder / "rows").uri)
+    stored = rows.sparkSession.read.schema(read_as or rows.schema).parquet((folder / "rows").uri)
+    _FOLDER_OF[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` returned. Nothing built on them can be read afterwards."""
+    for table in tables:
+        _FOLDER_OF.pop(table).discard()
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Free the scratch space that a block takes as soon as it ends, for work that returns no DataFrame."""
+    token = _MADE_IN_BLOCK.set(made := [])
+    try:
+        yield
+    finally:
+        _MADE_IN_BLOCK.reset(token)
+        for folder in made:
+            folder.discard()

@@ -5,66 +5,104 @@ becomes visible when that manifest is renamed into place::
 
     root/versions/000000000007.json
     root/data/<draft>/<table>/part-*.parquet
+    root/data/<draft>/<table>/partition=2024-05/part-*.parquet
 
 A job that stops early leaves unlisted files that no reader sees, so a restart needs no clean-up.
 """
 
 import json
 import uuid
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
-from typing import TypedDict
+from string import Formatter
+from typing import NotRequired, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scullery.operators.structure import stack
 from scullery.session import side_by_side
 from scullery.sources.storage import Location
 
-# A table that is changed piecemeal is rewritten whole once it has this many parts, to keep reads simple.
-MAX_PARTS = 16
+# So many appended parts of one generation are rewritten as one of the next.
+PARTS_PER_GENERATION = 8
+
+_PARTITION = "partition"
 
 Tag = int | str | None
 
 
 class Part(TypedDict):
-    """A Parquet folder, under the store's root if it is ``own``, and the SQL condition for its rows to count."""
+    """A Parquet folder, under the store's root if it is ``own``.
+
+    It holds one ``partition`` of its table, or else all but those that were ``replaced`` since.
+    """
 
     path: str
     own: bool
-    where: str
+    partition: NotRequired[str]
+    replaced: NotRequired[list[str]]
+    generation: NotRequired[int]
 
 
 class Entry(TypedDict):
-    """A table in a manifest."""
+    """A table in a manifest, with the SQL for a row's partition and the known ``greatest`` values as text."""
 
     schema: dict
     parts: list[Part]
+    partition_by: NotRequired[str]
+    greatest: NotRequired[dict[str, str | None]]
 
 
 @dataclass(frozen=True)
 class Version:
-    """A consistent view of all tables. ``tag`` is whatever the writer recorded about its input."""
+    """A consistent state of all tables. ``tag`` is whatever the writer recorded about its input.
+
+    ``views`` are SQL queries that mention tables as ``{name}``. A name that starts with an
+    underscore is a writer's own business.
+    """
 
     root: Location
     number: int
     tag: Tag
     tables: Mapping[str, Entry]
+    views: Mapping[str, str]
+
+    def read(self, name: str, partitions: Callable[[str], bool] = bool) -> DataFrame:
+        """The rows of a table or view. Raises ``LookupError`` if this version has none of that name.
 
-    def read(self, name: str) -> DataFrame:
-        """The table's rows. Raises ``LookupError`` if this version has no such table."""
+        The files of partitions that fail the test are skipped. That only saves work, and replaces no filter.
+        """
+        spark = self.root.spark
+        if name in self.views:
+            mentioned = {table for _, table, _, _ in Formatter().parse(self.views[name]) if table}
+            return spark.sql(self.views[name], **{table: self.read(table) for table in mentioned})
         if name not in self.tables:
             raise LookupError(f"no table {name} has been published under {self.root.uri}")
-        reader = self.root.spark.read.schema(StructType.fromJson(self.tables[name]["schema"]))
-        groups = groupby(self.parts(name), itemgetter("where"))
-        return stack(reader.parquet(*map(self.locate, parts)).where(where) for where, parts in groups)
+        wanted = [part for part in self.parts(name) if _PARTITION not in part or partitions(part[_PARTITION])]
+        return self.read_parts(name, wanted)
+
+    def read_parts(self, name: str, parts: Collection[Part]) -> DataFrame:
+        """The rows that some of a table's parts contribute."""
+        entry, paths = self.tables[name], defaultdict(list)
+        reader = self.root.spark.read.schema(StructType.fromJson(entry["schema"]))
+        for part in parts:
+            paths[tuple(part.get("replaced", ()))].append(self.locate(part))
+        return stack(
+            reader.parquet(*some).where(~F.expr(entry["partition_by"]).isin(*gone)) if gone else reader.parquet(*some)
+            for gone, some in (paths or {(): []}).items()
+        )
+
+    def greatest(self, name: str, column: str) -> str | None:
+        """A column's greatest value as text, from the manifest if its writer noted it and else from a scan."""
+        noted = self.tables[name].get("greatest", {})
+        return noted[column] if column in noted else self.read(name).agg(F.max(column).cast("string")).first()[0]
 
     def parts(self, name: str) -> list[Part]:
-        """The separate writes that make up the table; none if there is no such table."""
+        """The folders that make up the table; none if there is no such table."""
         return self.tables[name]["parts"] if name in self.tables else []
 
     def locate(self, part: Part) -> str:
@@ -72,9 +110,10 @@ class Version:
         return (self.root / part["path"]).uri if part["own"] else part["path"]
 
     def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
-        for name in self.tables:
-            self.read(name).createOrReplaceTempView(name)
+        """Make the tables and views available to ``spark.sql`` under their names."""
+        for name in (*self.tables, *self.views):
+            if not name.startswith("_"):
+                self.read(name).createOrReplaceTempView(name)
 
 
 class Draft:
@@ -83,23 +122,41 @@ class Draft:
     def __init__(self, base: Version):
         self.base = base
         self._folder = f"data/{uuid.uuid4().hex}"
-        self._tables = dict(base.tables)
-
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(name, rows, keeping=[])
-
-    def replace_where(self, name: str, condition: str, rows: DataFrame) -> None:
-        """Put ``rows`` in the place of those that meet a never-null SQL condition, without rewriting the others."""
-        others, parts = f"NOT ({condition})", self.base.parts(name)
-        if len(parts) < MAX_PARTS:
-            self._write(name, rows, keeping=[part | {"where": f"{part['where']} AND {others}"} for part in parts])
-        else:
-            self.replace(name, self.base.read(name).where(others).unionByName(rows))
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the table, creating it if need be."""
-        self._write(name, rows, keeping=self.base.parts(name))
+        self._tables, self._views = dict(base.tables), dict(base.views)
+
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Make ``rows`` the whole table. ``partition_by`` is SQL for a short label, never null, of each row's folder."""
+        self._write(name, rows, [], partition_by)
+
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, replaced: Collection[str]) -> None:
+        """Drop some partitions and add ``rows``, without touching the files of any other."""
+        keeping = [
+            part if _PARTITION in part else part | {"replaced": sorted({*part.get("replaced", ()), *replaced})}
+            for part in self.base.parts(name)
+            if part.get(_PARTITION) not in replaced
+        ]
+        self._write(name, rows, keeping, partition_by)
+
+    def append(
+        self,
+        name: str,
+        rows: DataFrame,
+        tidy: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        compact_after: int = PARTS_PER_GENERATION,
+    ) -> None:
+        """Add ``rows`` to an unpartitioned table, creating it if need be.
+
+        Whenever the newest parts make a full generation, they are rewritten as one, through ``tidy``.
+        Both the parts of a table and the rewrites of a row thus grow with the logarithm of the appends.
+        """
+        parts, generation = self.base.parts(name), 0
+        kept, peers = len(parts), compact_after - 1
+        while kept >= peers and all(part.get("generation") == generation for part in parts[kept - peers : kept]):
+            kept, generation = kept - peers, generation + 1
+        if generation:
+            rows = tidy(rows.unionByName(self.base.read_parts(name, parts[kept:])))
+        self._write(name, rows, parts[:kept])
+        self._tables[name]["parts"][-1]["generation"] = generation
 
     def append_all(self, **tables: DataFrame) -> None:
         """Add rows to several tables, side by side."""
@@ -107,24 +164,41 @@ class Draft:
 
     def adopt(self, name: str, path: str, schema: StructType) -> None:
         """Start the table as a shallow copy of existing Parquet files, which are only ever read."""
-        self._tables[name] = Entry(schema=schema.jsonValue(), parts=[Part(path=path, own=False, where="true")])
+        self._tables[name] = Entry(schema=schema.jsonValue(), parts=[Part(path=path, own=False)])
+
+    def note_greatest(self, name: str, values: Mapping[str, object]) -> None:
+        """Record the greatest values of some columns. The note lasts until the table next changes."""
+        noted = {column: None if value is None else str(value) for column, value in values.items()}
+        self._tables[name] = self._tables[name] | {"greatest": noted}
+
+    def define_view(self, name: str, query: str) -> None:
+        """Let readers see the result of a query as if it were a table."""
+        self._views[name] = query
 
     def preview(self, tag: Tag = None) -> Version:
         """What readers would see if the draft were published now."""
-        return Version(self.base.root, self.base.number + 1, tag, dict(self._tables))
+        return Version(self.base.root, self.base.number + 1, tag, dict(self._tables), dict(self._views))
 
     def publish(self, tag: Tag = None) -> Version:
         """Show all changes at once. Raises ``FileExistsError`` if another writer got there first."""
         version = self.preview(tag)
         manifest = version.root / self._folder / "manifest.json"
-        manifest.write_text(json.dumps({"tag": tag, "tables": version.tables}))
-        manifest.move_to(version.root / "versions" / _manifest_name(version.number))
+        manifest.write_text(json.dumps({"tag": tag, "tables": version.tables, "views": version.views}))
+        manifest.move_to(_manifest(version.root, version.number))
         return version
 
-    def _write(self, name: str, rows: DataFrame, keeping: list[Part]) -> None:
-        part = Part(path=f"{self._folder}/{name}", own=True, where="true")
-        rows.write.parquet(self.base.locate(part))
-        self._tables[name] = Entry(schema=rows.schema.jsonValue(), parts=[*keeping, part])
+    def _write(self, name: str, rows: DataFrame, keeping: list[Part], partition_by: str | None = None) -> None:
+        path = f"{self._folder}/{name}"
+        folder, entry = self.base.root / path, Entry(schema=rows.schema.jsonValue(), parts=list(keeping))
+        if partition_by:
+            rows.withColumn(_PARTITION, F.expr(partition_by)).write.partitionBy(_PARTITION).parquet(folder.uri)
+            labels = (child.partition("=")[2] for child in folder.names() if child.startswith(f"{_PARTITION}="))
+            entry["parts"] += [Part(path=f"{path}/{_PARTITION}={label}", own=True, partition=label) for label in labels]
+            entry["partition_by"] = partition_by
+        else:
+            rows.write.parquet(folder.uri)
+            entry["parts"].append(Part(path=path, own=True))
+        self._tables[name] = entry
 
 
 class TableStore:
@@ -132,25 +206,29 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.root = Location(spark, folder)
+        self._newest_seen = 0
 
     def current(self) -> Version:
         """The newest published version. That of a new store is number 0 and has no tables."""
-        names = (self.root / "versions").names()
-        return self.version(int(names[-1].removesuffix(".json")) if names else 0)
+        if not self._newest_seen and (names := (self.root / "versions").names()):
+            self._newest_seen = int(names[-1].removesuffix(".json"))
+        while _manifest(self.root, self._newest_seen + 1).exists():
+            self._newest_seen += 1
+        return self.version(self._newest_seen)
 
     def version(self, number: int) -> Version:
         """An earlier version, as its readers saw it."""
         if number == 0:
-            return Version(self.root, 0, None, {})
-        manifest = json.loads((self.root / "versions" / _manifest_name(number)).read_text())
-        return Version(self.root, number, manifest["tag"], manifest["tables"])
+            return Version(self.root, 0, None, {}, {})
+        manifest = json.loads(_manifest(self.root, number).read_text())
+        return Version(self.root, number, manifest["tag"], manifest["tables"], manifest["views"])
 
     def begin(self) -> Draft:
         """Start on the next version."""
         return Draft(self.current())
 
     def obsolete_folders(self, keep_versions: int = 7) -> list[str]:
-        """The table folders that none of the newest versions uses, for an operator to archive or delete.
+        """The folders that none of the newest versions uses, for an operator to archive or delete.
 
         A draft's folders are among them until it is published, so ask while no job is writing.
         """
@@ -158,10 +236,14 @@ class TableStore:
             raise ValueError("the current version must be kept")
         kept = map(self.version, range(self.current().number + 1)[-keep_versions:])
         in_use = {version.locate(part) for version in kept for name in version.tables for part in version.parts(name)}
+        partly_used = {uri.rpartition("/")[0] for uri in in_use}
         drafts = (self.root / "data" / name for name in (self.root / "data").names())
-        written = ((draft / name).uri for draft in drafts for name in draft.names())
-        return [folder for folder in written if folder not in in_use]
+        folders = []
+        for table in (draft / name for draft in drafts for name in draft.names()):
+            partitions = (table / name for name in table.names() if name.startswith(f"{_PARTITION}="))
+            folders += partitions if table.uri in partly_used else [table]
+        return [folder.uri for folder in folders if folder.uri not in in_use]
 
 
-def _manifest_name(number: int) -> str:
-    return f"{number:012d}.json"
+def _manifest(root: Location, number: int) -> Location:
+    return root / "versions" / f"{number:012d}.json"

@@ -27,8 +27,12 @@ _SETTINGS_LOCK = Lock()
 
 
 class StreamJob(ABC):
-    """A stream with its checkpoint and tables under ``folder``. Starting it again resumes it."""
+    """A stream with its checkpoint and tables under ``folder``. Starting it again resumes it.
 
+    Readers of its ``store`` find the answer under the name ``answer``.
+    """
+
+    answer: str
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -44,9 +48,9 @@ class StreamJob(ABC):
     def write(self, batch: DataFrame, draft: Draft) -> None:
         """Apply one batch of the plan's output to the tables."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The answer as of the last finished batch."""
+        return self.store.current().read(self.answer)
 
     def start(self, *streams: DataFrame, interval: str | None = None, partitions: int | None = None) -> StreamingQuery:
         """Process what has arrived and stop or, given an ``interval`` such as "1 minute", keep going.

@@ -8,39 +8,40 @@ from pyspark.sql import functions as F
 
 from scullery.operators.groups import last_per_key
 from scullery.operators.joins import null_safe_join
-from scullery.sources.store import MAX_PARTS, Draft, Version
+from scullery.sources.store import PARTS_PER_GENERATION, Draft, Version
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, nulls equal.
 
-    A batch appends only the rows that it changed, and readers take each key's newest. After
-    ``compact_after`` batches the table is rewritten, so reading never has to merge more.
+    A batch appends the rows that it changed to a private log, from which compaction drops outdated
+    ones. Under the table's name readers find the query ``shown``, over each key's ``newest`` row.
     """
 
     name: str
     keys: Sequence[str]
-    compact_after: int = MAX_PARTS
+    shown: str = "SELECT * FROM newest"
+    compact_after: int = PARTS_PER_GENERATION
 
-    def read(self, version: Version) -> DataFrame:
-        """The current row of every key."""
-        return self._newest(version.read(self.name)).drop("_version")
+    @property
+    def log(self) -> str:
+        return f"_{self.name}_log"
 
     def with_stored(self, version: Version, rows: DataFrame) -> DataFrame:
         """``rows`` together with the current rows of their keys, ready to be combined and upserted."""
-        if self.name not in version.tables:
+        if self.log not in version.tables:
             return rows
-        touched = null_safe_join(version.read(self.name), rows.select(*self.keys), self.keys, "left_semi")
+        touched = null_safe_join(version.read(self.log), rows.select(*self.keys), self.keys, "left_semi")
         return rows.unionByName(self._newest(touched).drop("_version"))
 
     def upsert(self, draft: Draft, rows: DataFrame) -> None:
         """Insert or replace the rows, of which there must be one per key."""
         changes = rows.withColumn("_version", F.lit(draft.base.number + 1).cast("long"))
-        if len(draft.base.parts(self.name)) < self.compact_after:
-            draft.append(self.name, changes)
-        else:
-            draft.replace(self.name, self._newest(draft.base.read(self.name).unionByName(changes)))
+        draft.append(self.log, changes, self._newest, self.compact_after)
+        latest = f"max_by(struct({', '.join(rows.columns)}), _version) AS latest"
+        newest = f"SELECT latest.* FROM (SELECT {latest} FROM {{{self.log}}} GROUP BY {', '.join(self.keys)})"
+        draft.define_view(self.name, f"WITH newest AS ({newest}) {self.shown}")
 
     def _newest(self, log: DataFrame) -> DataFrame:
         values = [name for name in log.columns if name not in (*self.keys, "_version")]

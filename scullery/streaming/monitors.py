@@ -5,12 +5,15 @@ summaries of the same keys and write back only these. Every summary can be merge
 a late row revises the past and a hot restaurant shrinks before it is shuffled.
 """
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scullery.analytics.star import IS_DATED, graded, roll_up
-from scullery.functions.numbers import mean
 from scullery.operators.groups import top_per_key
+from scullery.operators.skew import hot_keys, shares_of
 from scullery.operators.structure import aggregate
 from scullery.sources.store import Draft
 from scullery.streaming.job import StreamJob
@@ -20,7 +23,12 @@ from scullery.streaming.keyed_table import KeyedTable
 class WeeklyInspections(StreamJob):
     """Inspections, closures and mean score per week and borough."""
 
-    table = KeyedTable("weeks", ["week_start", "boro"])
+    answer = "weeks"
+    table = KeyedTable(
+        answer,
+        ["week_start", "boro"],
+        "SELECT week_start, boro, inspections, closures, try_divide(tenths, scored * 10) AS avg_score FROM newest",
+    )
 
     def __init__(self, spark: SparkSession, folder: str, restaurants: DataFrame):
         super().__init__(spark, folder)
@@ -41,15 +49,18 @@ class WeeklyInspections(StreamJob):
         weeks = self.table.with_stored(draft.base, arrived)
         self.table.upsert(draft, aggregate(weeks, self.table.keys, **{name: F.sum(name) for name in measures}))
 
-    def result(self) -> DataFrame:
-        avg_score = mean("tenths", F.expr("scored * 10")).alias("avg_score")
-        return self.table.read(self.store.current()).select(*self.table.keys, "inspections", "closures", avg_score)
-
 
 class GradeDrops(StreamJob):
     """Restaurants whose newest letter grade is worse than the one before. Keeps two grades of each."""
 
-    table = KeyedTable("last_grades", ["camis"])
+    answer = "alerts"
+    table = KeyedTable(
+        answer,
+        ["camis"],
+        """SELECT camis, last.inspection_id, last.inspection_date, last.grade,
+                  previous.inspection_date AS previous_date, previous.grade AS previous_grade
+           FROM newest WHERE last.grade > previous.grade""",
+    )
 
     def plan(self, inspections: DataFrame) -> DataFrame:
         return graded(inspections).selectExpr("camis", "struct(inspection_date, inspection_id, grade) AS visit")
@@ -59,16 +70,6 @@ class GradeDrops(StreamJob):
         visits = known.selectExpr("camis", "explode(array_compact(array(last, previous))) AS visit")
         self.table.upsert(draft, self._last_two(visits))
 
-    def result(self) -> DataFrame:
-        return self.table.read(self.store.current()).where("alert").selectExpr(
-            "camis",
-            "last.inspection_id",
-            "last.inspection_date",
-            "last.grade",
-            "previous.inspection_date AS previous_date",
-            "previous.grade AS previous_grade",
-        )
-
     @staticmethod
     def _last_two(visits: DataFrame) -> DataFrame:
         return aggregate(
@@ -76,7 +77,7 @@ class GradeDrops(StreamJob):
             ["camis"],
             last=F.max("visit"),
             previous=F.expr("max(visit) FILTER (WHERE recency = 2)"),
-        ).withColumn("alert", F.expr("(last.grade > previous.grade) IS TRUE"))
+        )
 
 
 class InspectionCycles(StreamJob):
@@ -85,7 +86,8 @@ class InspectionCycles(StreamJob):
     A restaurant's row holds all its cycles. They lie months apart, so there are only ever a few.
     """
 
-    table = KeyedTable("cycles", ["camis"])
+    answer = "cycles"
+    table = KeyedTable(answer, ["camis"], "SELECT camis, inline(cycles) FROM newest")
 
     def __init__(self, spark: SparkSession, folder: str, gap_days: int = 120):
         super().__init__(spark, folder)
@@ -106,9 +108,6 @@ class InspectionCycles(StreamJob):
         known = self.table.with_stored(draft.base, self._cycles(days))
         self.table.upsert(draft, self._cycles(known.select("camis", F.inline("cycles"))))
 
-    def result(self) -> DataFrame:
-        return self.table.read(self.store.current()).select("camis", F.inline("cycles"))
-
     def _cycles(self, spans: DataFrame) -> DataFrame:
         """Join spans that overlap or lie close. The window holds about one span per day at most."""
         by_start = Window.partitionBy("camis").orderBy("cycle_start")
@@ -136,13 +135,35 @@ class ClosureCitations(StreamJob):
     The join key is the restaurant, a period as long as the lookback, and a salt. A citation has
     one key; a closure, which is rare, is copied to every key that it could match. A hot
     restaurant's state is thus spread over time and salts, and a row meets only nearby partners.
-    Both settings are part of that state, and must stay the same when the job is resumed.
+
+    Every restaurant gets at least ``salts``, and one with many citations in ``expected``, a table like
+    the stream, gets one per ``citations_per_salt``. Keys are part of the state, so their layout is
+    fixed at the first start and stored beside the checkpoint, from where a resumed job takes it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lookback_days: int = 90, salts: int = 8):
+    answer = "pairs"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        expected: DataFrame | None = None,
+        lookback_days: int = 90,
+        salts: int = 8,
+        citations_per_salt: int = 1000,
+    ):
         super().__init__(spark, folder)
+        stored = self.folder / "layout.json"
+        if not stored.exists():
+            hot = {} if expected is None else hot_keys(expected.where("is_critical"), F.xxhash64("camis"), citations_per_salt)
+            draft = self.folder / f"_layout-{uuid.uuid4().hex}.json"
+            draft.write_text(json.dumps({"lookback_days": lookback_days, "salts": salts, "hot": hot}))
+            draft.move_to(stored)
+        layout = json.loads(stored.read_text())
+        if layout["lookback_days"] != lookback_days:
+            raise ValueError(f"this job was started with a lookback of {layout['lookback_days']} days")
         self.lookback_days = lookback_days
-        self.salts = salts
+        self.salts = F.greatest(F.lit(layout["salts"]), shares_of(layout["hot"], F.xxhash64("camis")))
 
     def plan(self, inspections: DataFrame, violations: DataFrame) -> DataFrame:
         def period(days_back: int) -> str:
@@ -151,15 +172,15 @@ class ClosureCitations(StreamJob):
         closures = (
             inspections.where(f"is_closed AND {IS_DATED}")
             .withColumn("period", F.expr(f"explode(sequence({period(self.lookback_days)}, {period(0)}))"))
-            .withColumn("salt", F.expr(f"explode(sequence(0L, {self.salts - 1}))"))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), self.salts - 1)))
             .selectExpr("camis", "period", "salt", "inspection_id", "inspection_date AS closed_on")
         )
-        citations = violations.where(f"is_critical AND {IS_DATED}").selectExpr(
+        citations = violations.where(f"is_critical AND {IS_DATED}").select(
             "camis",
-            f"{period(0)} AS period",
-            f"pmod(xxhash64(violation_id), {self.salts}) AS salt",
+            F.expr(f"{period(0)} AS period"),
+            F.pmod(F.xxhash64("violation_id"), self.salts).alias("salt"),
             "violation_id",
-            "inspection_date AS cited_on",
+            F.col("inspection_date").alias("cited_on"),
             "violation_code",
         )
         return (
@@ -169,7 +190,4 @@ class ClosureCitations(StreamJob):
         )
 
     def write(self, batch: DataFrame, draft: Draft) -> None:
-        draft.append("pairs", batch)
-
-    def result(self) -> DataFrame:
-        return self.store.current().read("pairs")
+        draft.append(self.answer, batch)

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 
 from scullery.jobs.sql import expand
 from scullery.schema import COORDINATES, RESTAURANT_TEXT, TEXT_FIELDS
+from scullery.sources.storage import Location, scratch_folder
 
 TODAY = date(2026, 9, 1)
 
@@ -111,6 +112,22 @@ def page(offset, records, limit=2, **others):
     return {"page_offset": offset, "page_limit": limit, "body": body, **others}
 
 
+def visit(camis, day, code=None, **others):
+    return {"camis": camis, "inspection_date": day, "violation_code": code, **others}
+
+
+def contents(version, without=()):
+    """The rows of every table in a version of a store."""
+    return {name: rows_of(version.read(name).drop(*without)) for name in version.tables}
+
+
+def scratch_names(spark):
+    """The folders in the session's scratch space."""
+    probe = scratch_folder(spark, "probe")
+    probe.discard()
+    return set(Location(spark, probe.uri.rpartition("/")[0]).names())
+
+
 def run_sql(data_dir, query):
     """The column names and rows of a DuckDB query, which may use the shared definitions."""
     with duckdb.connect(config={"threads": 2}) as connection:

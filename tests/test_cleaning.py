@@ -186,7 +186,7 @@ def test_a_step_that_loses_rows_fails_the_run(story):
 
 
 def test_a_repeated_key_fails_the_run(story):
-    tables = model.star_tables(Cleaning(story))
+    tables = model.star_tables(story)
     tables["fct_inspection"] = tables["fct_inspection"].union(tables["fct_inspection"].where("is_uninspected"))
     with pytest.raises(ConstraintError, match="inspection_grain"):
         model.StarSchema(tables, reconciliation=None).require_unique_keys()

@@ -18,6 +18,7 @@ from scullery.schema import TEXT_FIELDS
 from scullery.sources.paged_api import PagedFeed, fetch_pages, http_source
 from scullery.sources.raw_layer import EmptySnapshotError, RawLayer, read_snapshot
 from scullery.sources.responses import IncompletePullError, pull_records, spread_extra_fields, tabulate
+from scullery.sources.storage import Location
 from tests.support import TODAY, assert_same_rows, page, rows_of, run_sql, table, write_folder
 
 YESTERDAY = date(2026, 8, 31)
@@ -124,8 +125,8 @@ def test_a_failed_pull_writes_nothing_and_gives_no_rows(spark, tmp_path, pages,
 def test_unknown_keys_become_columns_without_colliding(spark):
     records = [{"Tag": "[x]", "tag ": 1, "CAMIS": "9", "seats": "4"}, {"tag ": "1", "seats": {"in": 4}, "Tag": None}]
     rows = spread_extra_fields(tabulate(pull_records(table(spark, "feed_pages", [page(0, records)]))))
-    assert rows.dtypes[-4:] == [("CAMIS_", "string"), ("Tag", "string"), ("seats", "variant"), ("tag _", "string")]
-    values = rows.selectExpr("src_ord", "camis", "CAMIS_", "Tag", "to_json(seats)", "`tag _`")
+    assert rows.dtypes[-4:] == [("camis_", "string"), ("Tag", "string"), ("seats", "variant"), ("tag_", "string")]
+    values = rows.selectExpr("src_ord", "camis", "camis_", "Tag", "to_json(seats)", "tag_")
     assert rows_of(values) == [(0, None, "9", "[x]", '"4"', "1"), (1, None, None, None, '{"in":4}', '"1"')]
 
 
@@ -133,7 +134,24 @@ def test_a_field_nested_on_one_day_still_tells_records_apart_on_another(spark, t
     for day, seats in ((YESTERDAY, "5"), (TODAY, [5])):
         extract(table(spark, "feed_pages", [page(0, [{"seats": "4"}, {"seats": seats}])]), str(tmp_path), day)
     distinct = Cleaning(RawLayer(spark, str(tmp_path)).read_all()).distinct
-    assert rows_of(distinct, "load_date", "seats") == [(YESTERDAY, "4"), (YESTERDAY, "5"), (TODAY, None)]
+    seats = distinct.selectExpr("load_date", "get_json_object(extra_fields, '$.seats')")
+    assert rows_of(seats) == [(YESTERDAY, "4"), (YESTERDAY, "5"), (TODAY, None)]
+
+
+@pytest.mark.parametrize("record", [{"Zone": "1", "zone ": "2"}, {"CAMIS": "1"}])
+def test_normalizing_colliding_keys_fails(spark, tmp_path, record):
+    with pytest.raises(ValueError, match="collide"):
+        extraction.feed_with_normal_names(spark, write_folder(tmp_path, feed_pages=[page(0, [record])]))
+
+
+def test_any_location_can_be_recovered_and_none_tells_records_apart(spark, tmp_path):
+    point = {"type": "Point", "coordinates": [-73.9, 40.7]}
+    locations = [point, point | {"crs": 4326}, {"latitude": "40.7", "human_address": "{}"}, "POINT (1 2)", [1, 2], None]
+    folder = write_folder(tmp_path, feed_pages=[page(0, [{"location": location} for location in locations], limit=9)])
+    snapshot = read_snapshot(spark, extract(spark.read.parquet(f"{folder}/feed_pages.parquet"), f"{folder}/raw", TODAY))
+    for rows, column in ((snapshot, "location_json"), (extraction.feed_as_table(spark, folder), "location")):
+        assert [json.loads(text or "null") for _, text in rows_of(rows, "src_ord", column)] == locations
+    assert rows_of(Cleaning(snapshot).distinct, "copies") == [(6,)]
 
 
 def test_the_feed_as_a_table_step_by_step(spark, small_dir):
@@ -172,6 +190,26 @@ def test_a_write_that_fails_leaves_the_old_snapshot(spark, tmp_path):
     assert rows_of(layer.read_all(), "dba") == [("good",)]
 
 
+@pytest.mark.parametrize(("moves", "visible"), [(0, "first"), (1, "second"), (2, "second")])
+def test_a_rerun_that_stops_between_moves_hides_no_day(spark, tmp_path, monkeypatch, moves, visible):
+    move, allowed = Location.move_to, iter(range(moves))
+
+    def failing_move(source, target):
+        if next(allowed, None) is None:
+            raise OSError("power cut")
+        move(source, target)
+
+    layer = RawLayer(spark, str(tmp_path))
+    layer.write(table(spark, "raw_inspections", [{"dba": "old", "load_date": YESTERDAY}, {"dba": "first"}]))
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
+        patched.setattr(Location, "move_to", failing_move)
+        layer.write(table(spark, "raw_inspections", [{"dba": "second"}]))
+    assert rows_of(RawLayer(spark, str(tmp_path)).read(), "load_date", "dba") == [(TODAY, visible)]
+    assert rows_of(layer.read_all(), "load_date", "dba") == [(YESTERDAY, "old"), (TODAY, visible)]
+    layer.write(table(spark, "raw_inspections", [{"dba": "third"}]))
+    assert rows_of(spark.read.parquet(str(tmp_path)), "dba") == [("old",), ("third",)]
+
+
 def test_snapshots_from_other_tools_are_ordered_by_file_and_row(spark, tmp_path):
     folder = tmp_path / "load_date=2026-09-01"
     folder.mkdir()

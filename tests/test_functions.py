@@ -67,7 +67,9 @@ def test_parse_time(spark):
 
 def test_parse_time_takes_further_formats(spark):
     expected = {"03/04/2024": datetime(2024, 3, 4), "2024-05-06": datetime(2024, 5, 6), "13/04/2024": None}
-    assert evaluate(spark, parse_time("value", ["MM/dd/yyyy"]), expected) == expected
+    expected |= dict.fromkeys([" 03/10/2024T02:30:00.000", "10.03.2024 02h30"], datetime(2024, 3, 10, 2, 30))
+    expected |= dict.fromkeys(["02/30/2024", "01/01/0000", "3/4/2024", "03/10/2024T24:00:00", "03/10/2024 x", "", None])
+    assert evaluate(spark, parse_time("value", ["MM/dd/yyyy", "dd.MM.yyyy HH'h'mm"]), expected) == expected
 
 
 def test_format_time_keeps_a_time_that_the_session_zone_skips(spark):

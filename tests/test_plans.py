@@ -34,10 +34,10 @@ def plan_of(spark, small_dir):
         ("clean_outcome", 0),
         ("drop_exact_duplicates", 1),
         ("violations_by_snapshot", 1),
-        ("inspections_by_snapshot", 2),
+        ("inspections_by_snapshot", 1),
         ("build_dim_restaurant", 2),
         ("clean_identity", 3),
-        ("snapshot_restatements", 3),
+        ("snapshot_restatements", 2),
         ("restaurant_history", 3),
         ("comparable_cuisine_scores", 3),
     ],
@@ -65,6 +65,27 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert re.findall("ReadSchema: struct<(.*)>", report) == ["camis:string,grade:string", "camis:string,boro:string"]
 
 
+def test_inspections_read_only_their_own_fields(plan_of):
+    (columns,) = re.findall("ReadSchema: struct<(.*)>", plan_of("inspections_by_snapshot"))
+    assert len(columns.split(",")) == 9
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"), [("clean_snapshot", 1), ("check_quality_suite", 1), ("rejected_rows", 0), ("quarantine_with_originals", 0)]
+)
+def test_whole_records_are_not_scanned_twice(spark, plan_of, job, scans):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert len(re.findall(r"raw_inspections\.parquet.*ReadSchema: .*violation_description", plan_of(job))) == scans
+
+
+def test_response_bodies_are_not_shuffled(plan_of):
+    assert "Exchange hashpartitioning" not in plan_of("feed_as_table")
+
+
+def test_the_critical_share_scans_the_facts_once(plan_of):
+    assert plan_of("report_top_critical_violations").count("FileScan") == 1
+
+
 def test_unneeded_fields_cross_the_shuffle_as_a_digest(plan_of):
     keys = re.findall(r"Exchange hashpartitioning\((.*), 8\)", plan_of("check_strict_id"))[-1]
     assert len(keys.split(", ")) == 4
@@ -83,7 +104,8 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert urlparse(file).path.startswith(urlparse(shared).path)
 
 
-def test_a_cluster_must_name_a_shared_scratch_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_scratch_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "rows")

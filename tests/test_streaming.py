@@ -6,7 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from scullery.sources.store import Draft, TableStore
+from scullery.plans import refresh
+from scullery.sources.store import PARTS_PER_GENERATION, Draft, TableStore
 from scullery.streaming import ingest, monitors
 from scullery.streaming.job import STATE_SETTINGS
 from scullery.streaming.keyed_table import KeyedTable
@@ -29,7 +30,8 @@ class Inbox:
 
 def run(job, *streams):
     job.start(*streams).awaitTermination()
-    return job.result()
+    TableStore(job.spark, job.store.root.uri).current().register_views()
+    return job.spark.table(job.answer)
 
 
 def day(number):
@@ -82,6 +84,26 @@ def test_the_last_good_fetch_of_a_page_counts_whenever_it_arrives(spark, tmp_pat
     landed = run(job, inbox.put(page(0, [{}, {}], fetch_id=1), page(2, [], fetch_id=5, http_status=500)))
     assert rows_of(landed, "src_ord", "fetch_id", "dba") == [(0, 3, "c")]
     assert rows_of(job.store.current().read("failed_responses"), "fetch_id", "body") == [(4, "[{"), (5, "[]")]
+    loaded = refresh.load(spark, job.write_snapshot(str(tmp_path / "raw"), TODAY), str(tmp_path / "warehouse"))
+    assert loaded.counts["raw_rows"] == loaded.rows_after["quarantine"] == 1
+
+
+def test_compaction_removes_superseded_records(spark, tmp_path):
+    job = ingest.FeedLanding(spark, str(tmp_path))
+    for fetch_id in range(PARTS_PER_GENERATION):
+        draft = job.store.begin()
+        job.write(job.plan(table(spark, "feed_pages", [page(0, [{}], fetch_id=fetch_id)])), draft)
+        version = draft.publish()
+    assert [len(version.parts(name)) for name in version.tables] == [1, 1, 1]
+    assert rows_of(version.read("_landed"), "src_ord", "fetch_id") == [(0, fetch_id)]
+
+
+def test_unknown_fields_tell_streamed_records_apart_and_reach_the_tables(spark, tmp_path):
+    records = [{"camis": "x", "zone": zone} for zone in "112"]
+    refresh.extract(table(spark, "feed_pages", [page(0, records, limit=9)]), str(tmp_path / "raw"), TODAY)
+    raw, job = spark.read.parquet(str(tmp_path / "raw")), ingest.RowRouter(spark, str(tmp_path))
+    run(job, spark.readStream.schema(raw.schema).parquet(str(tmp_path / "raw")))
+    assert rows_of(job.store.current().read("quarantine"), "extra_fields") == [('{"zone":"1"}',), ('{"zone":"2"}',)]
 
 
 def test_an_older_record_never_overwrites_a_newer_one(spark, tmp_path):
@@ -138,10 +160,19 @@ def test_closures_and_citations_meet_whichever_comes_first(spark, tmp_path, insp
     assert rows_of(pairs, "inspection_id", "violation_id") == [(1, 10), (1, 100), (2, 2000)]
 
 
+def test_salts_follow_a_restaurants_volume_and_survive_a_restart(spark, tmp_path):
+    cited = [{"camis": camis, "is_critical": True} for camis in ["hot"] * 300 + ["cold"]]
+    monitors.ClosureCitations(spark, str(tmp_path), table(spark, "stored_violations", cited), citations_per_salt=10)
+    resumed = monitors.ClosureCitations(spark, str(tmp_path))
+    assert rows_of(frame(spark, camis=["hot", "cold"]), "camis", resumed.salts) == [("cold", 8), ("hot", 30)]
+    with pytest.raises(ValueError, match="lookback of 90 days"):
+        monitors.ClosureCitations(spark, str(tmp_path), lookback_days=30)
+
+
 def test_a_keyed_table_is_the_same_after_compaction(spark, tmp_path):
     store, keyed = TableStore(spark, str(tmp_path)), KeyedTable("t", ["key"], compact_after=2)
     for number, key in enumerate(["a", "b", "a", "c"]):
         draft = store.begin()
         keyed.upsert(draft, frame(spark, key=[key, None], value=[number, -number]))
         assert len(draft.publish().parts("t")) <= 2
-    assert rows_of(keyed.read(store.current())) == [(None, -3), ("a", 2), ("b", 1), ("c", 3)]
+    assert rows_of(store.current().read("t")) == [(None, -3), ("a", 2), ("b", 1), ("c", 3)]

@@ -1,4 +1,4 @@
-"""Publishing, refusing, interrupting and merging loads. All records and account details are made up."""
+"""Publishing, refusing, interrupting and reporting loads. All records and account details are made up."""
 
 import json
 from dataclasses import replace
@@ -9,14 +9,16 @@ import pytest
 from pyspark.sql.types import StructType
 
 from scullery.jobs import loading, modelling
+from scullery.jobs.sql import statement_for
 from scullery.operators.constraints import ConstraintError, enforce
-from scullery.plans import merging, model, quality, refresh
+from scullery.plans import model, quality, refresh
+from scullery.plans.cleaning import REJECT_REASONS
 from scullery.plans.loading import check_batches, check_load
 from scullery.schema import CLEAN_FIELDS, DIM_RESTAURANT, QUARANTINE, WAREHOUSE
-from scullery.sources.database import CountMismatchError, Database, embedded_database
+from scullery.sources.database import CountMismatchError, Database, embedded_database, table_definition
 from scullery.sources.store import TableStore
 from scullery.sources.tables import STAGED_NAMES, DataFolder
-from tests.support import TODAY, assert_same_rows, page, rows_of, run_sql, table, write_folder
+from tests.support import TODAY, assert_same_rows, contents, frame, page, rows_of, run_sql, scratch_names, table, visit, write_folder
 
 NOON = datetime(2024, 3, 10, 12)
 
@@ -26,14 +28,6 @@ def staged(spark, restaurants=(), inspections=(), violations=()):
     return {name: table(spark, source, rows[name]) for name, source in STAGED_NAMES.items()}
 
 
-def visit(camis, day, code=None, **others):
-    return {"camis": camis, "inspection_date": day, "violation_code": code, **others}
-
-
-def contents(version, without=()):
-    return {name: rows_of(version.read(name).drop(*without)) for name in version.tables}
-
-
 @pytest.fixture
 def store(spark, tmp_path):
     return TableStore(spark, str(tmp_path / "warehouse"))
@@ -60,17 +54,14 @@ def test_a_draft_is_invisible_until_published_and_old_versions_stay_readable(spa
     assert [folder.rpartition("/")[2] for folder in store.obsolete_folders(keep_versions=1)] == ["b"]
 
 
-def test_a_range_is_replaced_without_rewriting_the_rest_until_parts_pile_up(spark, store, monkeypatch):
-    monkeypatch.setattr("scullery.sources.store.MAX_PARTS", 3)
-    expected, part_counts = {}, []
-    for step, start in enumerate([0, 4, 2, 5, 3]):
+def test_appended_parts_are_compacted_by_generation(spark, store):
+    part_counts = []
+    for step in range(9):
         draft = store.begin()
-        draft.replace_where("t", f"id >= {start}", spark.range(start, 7, 1 + step % 2).selectExpr("id", f"{step} AS v"))
-        expected = {id_: v for id_, v in expected.items() if id_ < start}
-        expected |= dict.fromkeys(range(start, 7, 1 + step % 2), step)
-        assert rows_of(draft.publish().read("t")) == sorted(expected.items())
-        part_counts.append(len(store.current().parts("t")))
-    assert part_counts == [1, 2, 3, 1, 2]
+        draft.append("t", spark.range(step, step + 1, numPartitions=1), compact_after=3)
+        part_counts.append(len(draft.publish().parts("t")))
+    assert part_counts == [1, 2, 1, 2, 3, 2, 3, 4, 1]
+    assert rows_of(store.current().read("t")) == [(step,) for step in range(9)]
 
 
 def test_the_slower_of_two_writers_fails(store):
@@ -167,18 +158,87 @@ def test_the_daily_run_compares_unknown_fields_unless_any_is_nested(spark, tmp_p
     assert rows_of(loading.daily_refresh(spark, folder)) == expected
 
 
-def test_merging_keeps_ids_respects_the_lookback_and_can_be_repeated(spark, store):
-    before = [visit("1", "2024-01-01", "OLD"), visit("1", "2024-03-03", "GONE"), visit("2", "2024-06-01", "KEPT")]
-    check_load(model.transform(table(spark, "raw_inspections", before)).tables).publish(store)
-    after = [visit("1", "2024-03-02", "TOO LATE"), visit("1", "2024-03-03", grade="B"), visit("3", "2024-07-01", "NEW")]
-    merged = merging.merge_snapshot(store, table(spark, "raw_inspections", after))
-    assert rows_of(merged.read("dim_restaurant"), "camis") == [("1",), ("2",), ("3",)]
-    inspections = rows_of(merged.read("fct_inspection"), "inspection_id", "camis", "grade")
-    assert inspections == [(1, "1", None), (2, "1", "B"), (3, "2", None), (4, "3", None)]
-    citations = rows_of(merged.read("fct_violation"), "violation_id", "violation_code")
-    assert citations == [(1, "OLD"), (3, "KEPT"), (4, "NEW")]
-    again = merging.merge_snapshot(store, table(spark, "raw_inspections", after))
-    assert contents(again) == contents(merged)
+def test_the_daily_run_deduplicates_over_any_number_of_unknown_keys(spark, tmp_path):
+    wide = {f"key {number}": number for number in range(5000)}
+    extras = [wide, dict(reversed(wide.items())), wide | {"key 4999": "4999"}]
+    records = [visit("1", "2026-09-02", "02G", **extra) for extra in extras]
+    folder = write_folder(tmp_path, feed_pages=[page(0, records, limit=9)])
+    assert ("fct_violation", 2, 2, True) in rows_of(loading.daily_refresh(spark, folder))
+
+
+def test_a_changed_feed_is_refused_until_its_changes_are_declared(spark, store, tmp_path, caplog):
+    records = [
+        {"CAMIS ": "1", "Inspection_Date": "03/10/2024T02:30:00", "GRADE_DATE": "soon", "Zone": "7"},
+        {"camis": "2", "inspection_date": "01/01/1900"},
+        {"CAMIS ": "x", "Zone": "8"},
+    ]
+    scratch = scratch_names(spark)
+    path = refresh.extract(table(spark, "feed_pages", [page(0, records, limit=9)]), str(tmp_path / "raw"), TODAY)
+    guarded = refresh.LoadOptions(max_reject_share=0.5)
+    refused = refresh.load(spark, path, store.root.uri, guarded)
+    assert (refused.published, refused.counts["invalid_camis"], set(refused.rows_after.values())) == (False, 2, {0})
+    with pytest.raises(ConstraintError, match="max_reject_share"):
+        refused.require_sound()
+
+    declared = replace(guarded, fold_keys=True, date_formats=["MM/dd/yyyy"], keep_originals=True)
+    with caplog.at_level("INFO", "scullery"):
+        run = refresh.load(spark, path, store.root.uri, declared)
+    assert run.rows_after == {"dim_restaurant": 2, "fct_inspection": 2, "fct_violation": 0, "quarantine": 1}
+    assert "dates_uninspected=1" in caplog.text and "grade_date is 'soon' in 1 rows" in caplog.text
+    payload = json.loads(store.current().read("quarantine").first().raw_record)
+    assert (payload["original"]["camis"], json.loads(payload["extra_fields"])) == ("x", {"Zone": "8"})
+    assert scratch_names(spark) <= scratch
+
+
+@pytest.mark.parametrize("data", ["small_dir", "awkward_dir"])
+def test_each_run_reports_what_the_separate_profiles_find(request, spark, data):
+    folder = request.getfixturevalue(data)
+
+    def by_date(job):
+        columns, rows = run_sql(folder, statement_for(job))
+        return {row[0]: dict(zip(columns[1:], row[1:])) for row in sorted(rows)}
+
+    profiles = [by_date(job) for job in ("reconcile_rows", "profile_cleaning_metrics", "profile_violation_completeness")]
+    rejects = {row[:2]: row[2] for row in run_sql(folder, statement_for("profile_reject_reasons"))[1]}
+    expected, visible = [], dict.fromkeys(WAREHOUSE, 0)
+    for day, replayed in by_date("replay_snapshots").items():
+        visible = dict(zip(WAREHOUSE, replayed.values())) if replayed["loadable"] else visible
+        metrics = visible | {reason: rejects.get((day, reason), 0) for reason in REJECT_REASONS}
+        metrics |= {name: count for profile in profiles for name, count in profile[day].items()}
+        listed = metrics.keys() - {"quarantined_rows", "balanced", "both_rows"}
+        expected += [(day, name, metrics[name], replayed["loadable"]) for name in listed]
+    assert rows_of(loading.load_run_log(spark, folder)) == sorted(expected)
+
+
+def test_every_phase_of_the_recovery_drill_starts_from_the_raw_rows(spark, tmp_path, monkeypatch):
+    transforms, transform = [], model.transform
+    monkeypatch.setattr(model, "transform", lambda raw: transforms.append(raw) or transform(raw))
+    folder = write_folder(tmp_path, raw_inspections=[visit("1", "2024-01-01")])
+    phases = loading.load_restart_after_stop(spark, folder).where("table_name = 'dim_restaurant'")
+    assert rows_of(phases, "phase", "visible_rows") == [("repeated", 1), ("restarted", 1), ("stopped", 0)]
+    assert len(transforms) == 3
+
+
+def test_the_reports_views_are_the_built_tables(spark, awkward_dir):
+    modelling.refresh_and_report(spark, awkward_dir)
+    for name in WAREHOUSE:
+        built = getattr(modelling, f"build_{name}")(spark, awkward_dir)
+        assert spark.table(name).dtypes == built.dtypes
+        assert rows_of(spark.sql(f"SELECT * FROM {name}")) == rows_of(built)
+
+
+def test_repeated_and_missing_ids_are_found_and_can_stop_a_load(spark, store, sound_load, monkeypatch):
+    tables = {"fct_inspection": frame(spark, inspection_id=[9, 9, 9, 4, 4, 1, None, None]), "quarantine": table(spark, "stored_quarantine", [])}
+    assert rows_of(quality.surrogate_keys(tables)) == [("fct_inspection", 8, 2, 4, 5, False), ("quarantine", 0, 0, None, 0, True)]
+    monkeypatch.setattr("scullery.plans.loading.number_rows", lambda rows, _, name, **__: rows.selectExpr("*", f"1 AS {name}"))
+    with pytest.raises(ConstraintError, match="first_repeated_id"):
+        sound_load.publish(store, check_ids=True)
+    assert store.current().number == 0
+
+
+def test_a_long_list_of_faults_states_its_total(spark):
+    with pytest.raises(ConstraintError, match="the first 100 of 249"):
+        enforce(spark.range(250).toDF("violations"))
 
 
 @pytest.mark.parametrize(
@@ -239,6 +299,24 @@ def test_a_database_gets_values_unchanged(spark):
         assert rows_of(database.read(QUARANTINE)) == rows_of(rejects)
 
 
+def test_created_tables_have_the_warehouses_keys_and_checks(spark):
+    def tables(*inspections):
+        return {
+            "dim_restaurant": table(spark, "stored_restaurants", [{"camis": "1", "boro": "麺屋"}]),
+            "fct_inspection": table(spark, "stored_inspections", [{"camis": "1", **row} for row in inspections]),
+        }
+
+    with embedded_database(spark) as database:
+        for _ in range(2):
+            database.create_tables(WAREHOUSE.values())
+        database.reload(tables({"grade": "A"}, {}))
+        for fault, message in (({"grade": "X"}, "GRADE_VALID"), ({"camis": "2"}, "foreign key"), ({"inspection_id": 0}, "duplicate key")):
+            with pytest.raises(Exception, match=message):
+                database.reload(tables({}, fault))
+        assert rows_of(database.read(WAREHOUSE["fct_inspection"]), "grade") == [(None,), ("A",)]
+    assert 'UNIQUE NULLS NOT DISTINCT ("camis", "inspection_date"' in table_definition(WAREHOUSE["fct_inspection"])
+
+
 def test_a_database_reload_honours_foreign_keys_and_rolls_back(spark):
     def tables(restaurant, inspected):
         return {
