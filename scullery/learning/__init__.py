@@ -1 +1 @@
-"""Models fitted with MLlib on the warehouse tables."""
+"""Models fitted on the warehouse tables."""

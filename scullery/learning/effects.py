@@ -1,81 +1,61 @@
 """Separate a cuisine's effect on scores from that of the neighbourhoods where it is common."""
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scullery.analytics.star import IS_SCORED, having, roll_up
 from scullery.functions.numbers import mean
-from scullery.operators.structure import aggregate
-from scullery.sources.storage import materialize
-
-# The most coefficients for which MLlib solves the normal equations directly.
-MAX_DIRECT_EFFECTS = 4096
+from scullery.operators.structure import aggregate, stack
+from scullery.sources.storage import materialize, release
 
 _RELATIVE_RESIDUAL = 1e-11
 
 
 def adjusted_cuisine_scores(
-    inspections: DataFrame, restaurants: DataFrame, penalty: float = 10, max_direct: int = MAX_DIRECT_EFFECTS
+    inspections: DataFrame, restaurants: DataFrame, penalty: float = 10, max_steps: int = 1000
 ) -> DataFrame:
     """Each cuisine's mean score, and the city's mean plus its effect in a ridge fit with zip codes.
 
     Inspections of one cuisine and zip code collapse into one weighted row, which leaves the
-    minimum unchanged. Up to ``max_direct`` effects are solved for in a single pass over those
-    rows. More than that are never gathered in one place, and are found by iteration.
+    minimum unchanged. However many effects there are, they are never gathered in one place. Raises
+    ``ArithmeticError`` if they have not settled after ``max_steps``.
     """
     factors = having(restaurants, "cuisine_description", "zipcode")
     cells = roll_up(inspections.where(IS_SCORED), factors, inspections=F.count("*"), points=F.sum("score"))
     cells = materialize(cells, "cells")
     pooled_mean = mean(F.sum("points"), F.sum("inspections"))
     city_mean = cells.agg(pooled_mean).first()[0] or 0.0
-    cuisine_term = F.expr("'cuisine ' || cuisine_description")
-    observations = cells.select(
-        F.array(cuisine_term, F.expr("'zip ' || zipcode")).alias("terms"),
+    cuisine, zipcode = "'cuisine ' || cuisine_description", "'zip ' || zipcode"
+    links = cells.select(
+        F.expr(f"stack(2, {cuisine}, {zipcode}, {zipcode}, {cuisine}) AS (term, other)"),
         F.expr("double(inspections) AS weight"),
         (mean("points", "inspections") - city_mean).alias("label"),
     )
-    terms = observations.select(F.explode("terms").alias("term")).distinct()
-    if 0 < terms.count() <= max_direct:
-        effects = _solve_directly(observations, terms, penalty)
-    else:
-        effects = _solve_by_conjugate_gradients(observations, penalty)
+    effects = _solve(links, penalty, max_steps)
     cuisines = aggregate(cells, ["cuisine_description"], inspections=F.sum("inspections"), avg_score=pooled_mean)
     adjusted = (F.col("effect") + city_mean).alias("adjusted_score")
-    return cuisines.withColumn("term", cuisine_term).join(effects, "term").select(*cuisines.columns, adjusted)
-
-
-def _solve_directly(observations: DataFrame, terms: DataFrame, penalty: float) -> DataFrame:
-    """The penalty is one more observation per term that asks for zero; its prediction is the effect."""
-    priors = terms.selectExpr("term", "array(term) AS terms", f"{penalty}D AS weight", "0D AS label")
-    stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=MAX_DIRECT_EFFECTS),
-        LinearRegression(solver="normal", weightCol="weight", fitIntercept=False, predictionCol="effect"),
-    ]
-    model = Pipeline(stages=stages).fit(observations.unionByName(priors.drop("term")))
-    return model.transform(priors).select("term", "effect")
+    return cuisines.withColumn("term", F.expr(cuisine)).join(effects, "term").select(*cuisines.columns, adjusted)
 
 
-def _solve_by_conjugate_gradients(observations: DataFrame, penalty: float) -> DataFrame:
-    """Solve the normal equations, scaled by their diagonal, with every vector as a table column."""
-    links = observations.selectExpr("stack(2, terms[0], terms[1], terms[1], terms[0]) AS (term, other)", "*")
+def _solve(links: DataFrame, penalty: float, max_steps: int) -> DataFrame:
+    """Conjugate gradients on the normal equations, scaled by their diagonal, with every vector as a table column."""
     state = aggregate(links, ["term"], diagonal=F.sum("weight") + penalty, residual=F.expr("sum(weight * label)"))
-    state = state.selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
-    goal = None
-    while True:
+    state = stored = materialize(state.selectExpr("*", "0D AS effect", "residual / diagonal AS direction"), "effects")
+    vectors, goal = state.columns[1:], None
+    for _ in range(max_steps):
         neighbours = links.join(state.selectExpr("term AS other", "direction"), "other")
-        pulls = aggregate(neighbours, ["term"], pull=F.expr("sum(weight * direction)"))
-        state = state.join(pulls, "term").selectExpr("*", "diagonal * direction + pull AS image")
-        state = materialize(state, "effects")
-        error, curvature = state.selectExpr("sum(residual * residual / diagonal)", "sum(direction * image)").first()
+        pulls = [neighbours.selectExpr("term", "weight * direction AS image"), state.selectExpr("*", "diagonal * direction AS image")]
+        state = materialize(aggregate(stack(pulls), ["term"], **{name: F.sum(name) for name in (*vectors, "image")}), "effects")
+        release(stored)
+        stored = state
+        products = ("residual * residual / diagonal", "residual * image / diagonal", "image * image / diagonal", "direction * image")
+        error, overlap, energy, curvature = state.selectExpr(*(f"sum({product})" for product in products)).first()
         goal = goal or (error or 0) * _RELATIVE_RESIDUAL**2
         if not error or error <= goal:
             return state.select("term", "effect")
         step = error / curvature
+        next_error = error - 2 * step * overlap + step**2 * energy
         residual = F.col("residual") - step * F.col("image")
-        next_error = state.agg(F.sum(residual * residual / F.col("diagonal"))).first()[0]
         state = state.select(
             "term",
             "diagonal",
@@ -83,3 +63,4 @@ def _solve_by_conjugate_gradients(observations: DataFrame, penalty: float) -> Da
             (F.col("effect") + step * F.col("direction")).alias("effect"),
             (residual / F.col("diagonal") + next_error / error * F.col("direction")).alias("direction"),
         )
+    raise ArithmeticError(f"the effects have not settled after {max_steps} steps")

@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
@@ -18,8 +18,7 @@ from scullery.sources.storage import materialize
 
 _DAY = ["camis", "inspection_date"]
 
-# Categories are hashed into a fixed number of slots, so no list of their values is ever gathered.
-_CATEGORY_SLOTS = 512
+# Every value of these, null included, has a weight of its own.
 _CATEGORIES = ["cuisine_description", "boro", "zipcode", "inspection_program", "inspection_type"]
 
 # A restaurant's rates are shrunk as if it had two more visits. The model learns, through
@@ -70,7 +69,8 @@ def predict_scores(inspections: DataFrame, violations: DataFrame, restaurants: D
     size, mean, spread = training.selectExpr("count(*)", "avg(label)", "stddev_pop(label)").first()
     if spread:
         # MLlib divides the penalty by the label's standard deviation.
-        model = LinearRegression(solver="normal", standardization=False, regParam=_PRIOR_CASES * spread / size)
+        penalty = _PRIOR_CASES * spread / size
+        model = LinearRegression(solver="l-bfgs", standardization=False, regParam=penalty, maxIter=30, tol=1e-4)
         predicted = model.fit(training).transform(upcoming)
     else:
         predicted = upcoming.withColumn("prediction", F.lit(mean or 0.0))
@@ -108,9 +108,10 @@ def _with_features(cases: DataFrame, past: DataFrame, own: Mapping[str, str]) ->
     described = salted_join(cases, past, _DAY, ["inspection_id"]).withColumns(
         {name: F.expr(f"sqrt(greatest({formula}, 0))") for name, formula in numbers.items()}
     )
-    described = materialize(described, "cases")
+    values = F.array(*(F.concat_ws("=", F.lit(name), name) for name in _CATEGORIES))
+    described = materialize(described, "cases").withColumn("values", values)
     encoders = [
-        FeatureHasher(inputCols=_CATEGORIES, outputCol="categories", numFeatures=_CATEGORY_SLOTS),
+        CountVectorizer(inputCol="values", outputCol="categories", vocabSize=2**31 - 1),
         VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features"),
     ]
     return Pipeline(stages=encoders).fit(described).transform(described)

@@ -4,18 +4,18 @@ from datetime import date
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scullery.operators.groups import top_per_key
 from scullery.operators.joins import salted_join
+from scullery.operators.numbering import number_rows
 from scullery.operators.structure import aggregate, stack
 from scullery.session import side_by_side
 from scullery.sources.storage import materialize
 
-# The most widespread codes each get an axis for k-means; all others share one more.
-_OWN_AXES = 255
 _PROFILES_PER_TASK = 100_000
 _MIN_TASKS = 8
 _RESTARTS = 3
@@ -100,14 +100,16 @@ def _segment(counts: DataFrame, clusters: int, min_citations: int) -> DataFrame:
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
-    """Each restaurant's ``citations``, and their shares as the vector ``features``."""
-    codes = _most_widespread(counts, _OWN_AXES)
-    axis = F.array_position(F.lit(codes).cast("array<string>"), F.col("violation_code"))
-    per_axis = aggregate(counts, ["camis", axis.alias("axis")], n=F.sum("n"))
-    tally = F.map_from_entries(F.collect_list(F.struct("axis", "n")))
-    profiles = aggregate(per_axis, ["camis"], citations=F.sum("n"), tally=tally)
-    shares = F.expr(f"transform(sequence(0, {len(codes)}), axis -> coalesce(tally[axis], 0) / citations)")
-    return materialize(profiles.select("camis", "citations", array_to_vector(shares).alias("features")), "vectors")
+    """Each restaurant's ``citations``, and their shares as the sparse vector ``features``, with an axis for every code."""
+    cited = counts.withColumn("code", F.xxhash64("violation_code"))
+    axes = materialize(number_rows(cited.select("code").distinct(), "code", "axis"), "axes")
+    entries = F.sort_array(F.collect_list(F.struct("axis", "n")))
+    profiles = aggregate(salted_join(cited, axes, ["code"], ["camis"]), ["camis"], citations=F.sum("n"), entries=entries)
+    # This is how MLlib stores a sparse vector, so the table can be read back as one.
+    vector = f"""struct(0Y AS type, {max(1, axes.count())} AS size, transform(entries.axis, axis -> int(axis - 1)) AS indices,
+                 transform(entries.n, n -> n / citations) AS values) AS features"""
+    with_vectors = StructType.fromDDL("camis string, citations bigint").add("features", VectorUDT())
+    return materialize(profiles.selectExpr("camis", "citations", vector), "vectors", with_vectors)
 
 
 def _most_widespread(counts: DataFrame, limit: int) -> list[str]:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from scullery.jobs import analyses, predictions, profiles
 from scullery.jobs.predictions import TRAINING_CUTOFF
 from scullery.learning import forecasts, segments
-from scullery.learning.effects import MAX_DIRECT_EFFECTS, adjusted_cuisine_scores
+from scullery.learning.effects import adjusted_cuisine_scores
+from scullery.plans.field_profiles import column_cardinality
 from scullery.sources.tables import DataFolder
 from tests.support import rows_of, run_sql, table
 
@@ -39,6 +40,12 @@ def test_column_cardinality(spark, folder):
         assert_near(row[3], truth[3])
 
 
+def test_cardinality_does_not_change_with_repeats_or_layout(spark):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("DATE '2026-09-01' AS load_date", "string(id) AS camis")
+    layouts = (rows, rows.union(rows), rows.repartition(7), rows.sortWithinPartitions(F.desc("camis")))
+    assert len({column_cardinality(some, ["camis"]).first().approx_distinct for some in layouts}) == 1
+
+
 def test_frequent_values(spark, folder):
     fields = ("camis", "dba", "phone", "latitude", "longitude")
     values = sql_rows(folder, f"SELECT column_name, raw_value FROM {{{{raw_values}}}} WHERE column_name IN {fields}")
@@ -71,8 +78,7 @@ def test_restaurant_coverage(spark, folder):
         assert_near(row[3], truth[3])
 
 
-@pytest.mark.parametrize("max_direct", [MAX_DIRECT_EFFECTS, 0], ids=["direct", "iterative"])
-def test_adjusted_scores_solve_the_ridge_equations(spark, folder, max_direct):
+def test_adjusted_scores_solve_the_ridge_equations(spark, folder):
     query = "SELECT cuisine_description, zipcode, score::DOUBLE FROM {{described}}"
     cases = pd.DataFrame(sql_rows(folder, query), columns=["cuisine", "zip", "score"]).dropna()
     design, mean = pd.get_dummies(cases[["cuisine", "zip"]], dtype=float), cases.score.mean()
@@ -83,10 +89,40 @@ def test_adjusted_scores_solve_the_ridge_equations(spark, folder, max_direct):
         for cuisine, scores in cases.groupby("cuisine").score
     }
     data = DataFolder(spark, folder)
-    found = adjusted_cuisine_scores(data.inspections, data.restaurants, max_direct=max_direct)
+    found = adjusted_cuisine_scores(data.inspections, data.restaurants)
     assert {row[0]: row[1:] for row in found.collect()} == expected
 
 
+def test_a_ridge_fit_that_has_not_settled_fails(spark, small_dir):
+    data = DataFolder(spark, small_dir)
+    with pytest.raises(ArithmeticError, match="2 steps"):
+        adjusted_cuisine_scores(data.inspections, data.restaurants, max_steps=2)
+
+
+def test_clusters_tell_apart_profiles_that_differ_only_in_rare_codes(spark):
+    codes = "concat(transform(sequence(1, 300), code -> string(code)), array_repeat('rare ' || id % 6, 100))"
+    violations = spark.range(60).selectExpr("string(id) AS camis", f"explode({codes}) AS violation_code")
+    found = segments.cluster_profiles(violations).collect()
+    assert len({(int(row.camis) % 6, row.cluster_id) for row in found}) == len({row.cluster_id for row in found}) == 6
+    assert max(row.distance for row in found) < 1e-9
+
+
+def test_no_two_categories_share_a_weight(spark):
+    day = TRAINING_CUTOFF.replace(year=2023)
+    visits = spark.range(1500 * 61).selectExpr(
+        "id AS inspection_id",
+        "string(id) AS camis",
+        f"if(id < 1500, DATE '{TRAINING_CUTOFF}', DATE '{day}') AS inspection_date",
+        "string(id % 1500) AS inspection_program",
+        "string(NULL) AS inspection_type",
+        "id % 2 * 30 AS score",
+        "false AS is_closed",
+    )
+    nothing = (table(spark, name, []) for name in ("stored_violations", "stored_restaurants"))
+    found = forecasts.predict_scores(visits, *nothing, TRAINING_CUTOFF).collect()
+    assert {(row.actual_score, round(row.predicted_score)) for row in found} == {(0, 5), (30, 25)}
+
+
 def test_clusters_have_exact_distances_and_explain_the_profiles(spark, folder):
     cited = pd.DataFrame(sql_rows(folder, "SELECT camis, violation_code FROM stored_violations"))
     counts = pd.crosstab(cited[0], cited[1]).loc[lambda rows: rows.sum(axis=1) >= 5]
