@@ -59,7 +59,7 @@ def fill_from_group(
     Only rows with a gap are shuffled. They are salted by position, and a group's values are
     copied once for each salt that its gaps use.
     """
-    keyed = all_of(map(F.isnotnull, keys))
+    keyed = all_of(map(F.isnotnull, [*keys, position]))
     has_gap = keyed & any_of(map(F.isnull, columns))
     salt = F.pmod(F.xxhash64(position), F.lit(_FILL_SALTS))
     patches = (
@@ -71,7 +71,7 @@ def fill_from_group(
         )
         .select(*keys, F.explode("_salts").alias("_salt"), "_patch")
     )
-    # Both branches filter late, so that they share whatever shuffle produced the rows.
+    # Both branches filter late and read the position, so they share whatever shuffle produced the rows.
     filled = (
         filter_late(rows, has_gap)
         .withColumn("_salt", salt)
