@@ -32,9 +32,12 @@ def drop_boilerplate(
         raise ValueError("max_ratio must be above 0 and at most 1")
     site, listed = spare_name(docs, "site"), spare_name(docs, "boilerplate")
     pages = docs.withColumn(site, F.xxhash64(host))
-    lists = settle(_boilerplate_lists(pages.select(site, "text").toDF("site", "text"), max_ratio, min_pages), "boilerplate")
+    texts = pages.select(F.col(site).alias("site"), "text")
+    lists = settle(_boilerplate_lists(texts, max_ratio, min_pages), "boilerplate")
     size = lists.agg(F.sum(64 + 8 * F.size("lines").cast("long"))).first()[0] or 0
-    joined = lookup_join(pages, lists.toDF(site, listed), site, lookup_bytes=size, spread_by=_row_values(docs), how="left")
+    joined = lookup_join(
+        pages, lists.toDF(site, listed), site, lookup_bytes=size, spread_by=_row_values(docs), how="left"
+    )
 
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line: ~_is_listed(_line_hash(line), F.col(listed)))

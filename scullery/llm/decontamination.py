@@ -76,7 +76,8 @@ def find_overlaps(
     alignments = hits.groupBy("key", "item", F.expr("position - item_position").alias("shift")).agg(
         F.min("item_position").alias("first_hit"), F.max("item_position").alias("last_hit")
     )
-    candidates = lookup_join(settle(alignments, "alignments"), items, "item", lookup_bytes=item_bytes, spread_by=["key"])
+    alignments = settle(alignments, "alignments")
+    candidates = lookup_join(alignments, items, "item", lookup_bytes=item_bytes, spread_by=["key"])
 
     first = F.greatest(F.col("first_hit") - seeds.window, -F.col("shift"), F.lit(0))
     candidate = F.struct(
@@ -108,23 +109,28 @@ def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     position, count = F.col("position"), F.size("tokens")
     positions = F.sequence(F.lit(0), F.greatest(count - seeds.shortest, F.lit(0)))
     hashes = [
-        F.when(position + offsets[-1] < count, F.xxhash64(F.lit(mask), *(F.get("tokens", position + at) for at in offsets)))
+        F.when(
+            position + offsets[-1] < count, F.xxhash64(F.lit(mask), *(F.get("tokens", position + at) for at in offsets))
+        )
         for mask, offsets in enumerate(seeds.offsets)
     ]
-    return texts.withColumn("position", F.explode(positions)).withColumn("seed", F.explode(F.array(*hashes))).drop("tokens")
+    placed = texts.withColumn("position", F.explode(positions))
+    return placed.withColumn("seed", F.explode(F.array(*hashes))).drop("tokens")
 
 
 def _verified(candidates: Column, window: int) -> Column:
     """The candidates that hold up against ``text``, which is tokenized once, and only if it has any."""
     tokenized = F.array(F.when(candidates.isNotNull(), _tokens()))
-    checked = F.transform(tokenized, lambda tokens: F.transform(candidates, lambda one: _overlap(tokens, one, window)))[0]
-    return F.coalesce(F.sort_array(F.array_compact(checked)), F.array())
+    checked = F.transform(tokenized, lambda tokens: F.transform(candidates, lambda one: _overlap(tokens, one, window)))
+    return F.coalesce(F.sort_array(F.array_compact(checked[0])), F.array())
 
 
 def _overlap(tokens: Column, candidate: Column, window: int) -> Column:
     """The overlap on one alignment; null if no window has enough equal tokens."""
     start, reach = candidate["start"], candidate["needed"] - 1
-    agreeing = F.transform(candidate["expected"], lambda token, at: F.when(F.get(tokens, start + at) == token, start + at))
+    agreeing = F.transform(
+        candidate["expected"], lambda token, at: F.when(F.get(tokens, start + at) == token, start + at)
+    )
 
     def extent(equal: Column) -> Column:
         dense = F.transform(equal, lambda position, nth: F.when(F.get(equal, nth + reach) - position < window, nth))

@@ -140,7 +140,7 @@ def _duplicate_lines(texts: Ragged) -> np.ndarray:
 
 
 def _entropy(tokens: Ragged) -> np.ndarray:
-    """Collision entropy: the surprise of drawing the same token at two places. Unlike Shannon's, length does not bias it."""
+    """Collision entropy: the surprise of drawing one token twice. Unlike Shannon's, length does not bias it."""
     kinds, counts = np.unique(tokens.owners() << 32 | tokens.values, return_counts=True)
     collisions = np.bincount(kinds >> 32, counts * (counts - 1.0), len(tokens))
     return np.log2((tokens.lengths * (tokens.lengths - 1.0) + 1) / (collisions + 1))

@@ -30,9 +30,15 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def keyed(docs: DataFrame, **columns: Column) -> DataFrame:
+    """The ``doc_id`` and ``text_hash`` of each document, and the given columns."""
+    named = (column.alias(name) for name, column in columns.items())
+    return docs.select(document_key().alias("key"), *named).select("key.*", *columns)
+
+
 def keyed_bytes(docs: DataFrame) -> DataFrame:
     """The ``doc_id``, ``text_hash`` and UTF-8 ``bytes`` of each document."""
-    return docs.select(document_key().alias("key"), F.col("text").cast("binary").alias("bytes")).select("key.*", "bytes")
+    return keyed(docs, bytes=F.col("text").cast("binary"))
 
 
 def attach(docs: DataFrame, findings: DataFrame, summary: Column, name: str) -> DataFrame:

@@ -99,12 +99,12 @@ def learn_lexicon(examples: DataFrame, seeds: Sequence[str] = INSULTS, max_terms
 
     near = settle(_near_misses(words, lexicon), "misspellings")
     is_ordinary = (F.col("clean") >= 2) & (F.col("clean") > F.col("toxic"))
-    ordinary = near.where(is_ordinary).select("word", "clean").distinct().orderBy(F.desc("clean"), "word").limit(max_terms)
+    ordinary = near.where(is_ordinary).select("word", "clean").distinct().orderBy(F.desc("clean"), "word")
     by_term = near.where(~is_ordinary).groupBy("term").agg(*_totals())
     return replace(
         lexicon,
         misspelled={row.term: weight(row, lexicon.misspelled_weight(row.term)) for row in by_term.collect()},
-        ordinary=frozenset(row.word for row in ordinary.collect()),
+        ordinary=frozenset(row.word for row in ordinary.take(max_terms)),
     )
 
 

@@ -106,6 +106,7 @@ def _cues(*words: str) -> set[str]:
     return {spelling for word in words for spelling in (word, word.capitalize(), word.title(), word.upper())}
 
 
+_SCHEMES = "http https ftp sftp ssh mysql postgres postgresql mongodb redis".split()
 _MAILBOX = string.ascii_letters + string.digits + "._%+-"
 _LABEL = r"[A-Za-z0-9-]++"
 _NUMBER_LINK = r"(?: (?:number|no\.?|id))?(?: is)?[ :#=]{1,4}"
@@ -127,7 +128,7 @@ CUED_KINDS = (
     ),
     Kind(
         "login",
-        _cues(*(f"{scheme}://" for scheme in "http https ftp sftp ssh mysql postgres postgresql mongodb redis".split())),
+        _cues(*(f"{scheme}://" for scheme in _SCHEMES)),
         _after_cue("", r"[^\s/@:]++(?::[^\s/@]*+)?(?=@)"),
     ),
     Kind(
@@ -136,8 +137,15 @@ CUED_KINDS = (
         _after_cue(rf"\.?{_NUMBER_LINK}", r"\(?[0-9][ ().0-9-]{5,22}[0-9]"),
         lambda value: 7 <= len(_digits(value)) <= 15,
     ),
-    Kind("iban", _cues("iban"), _after_cue(_NUMBER_LINK, r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), _is_iban),
-    Kind("ssn", _cues("ssn", "social security"), _after_cue(_NUMBER_LINK, r"[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}\b"), _is_ssn),
+    Kind(
+        "iban",
+        _cues("iban"),
+        _after_cue(_NUMBER_LINK, r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
+        _is_iban,
+    ),
+    Kind(
+        "ssn", _cues("ssn", "social security"), _after_cue(_NUMBER_LINK, r"[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}\b"), _is_ssn
+    ),
     Kind(
         "account",
         _cues("account", "acct", "passport", "routing"),

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scullery.llm.frames import bounded_sample, document_key, settle, text_function
+from scullery.llm.frames import bounded_sample, keyed, settle, text_function
 from scullery.llm.logistic import fit_logistic, sigmoid
 from scullery.llm.ragged import Ragged, list_of
 from scullery.llm.words import Words, byte_counts, in_repeated_window
@@ -81,7 +81,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, max_rows: int = 20_000) -
     and listing an id twice changes nothing. With no trusted document, every score is 0.5. Further
     columns are ignored.
     """
-    measured = docs.select(document_key().alias("key"), text_statistics().alias("statistics")).select("key.*", "statistics")
+    measured = keyed(docs, statistics=text_statistics())
     marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))
     rows = settle(measured.join(marks, "doc_id", "left").fillna(False, "trusted"), "statistics")
     model = _fit(rows, max_rows)

@@ -39,7 +39,8 @@ WITH lines AS (
     JOIN sites ON bare.source IS NOT DISTINCT FROM sites.source
 )
 SELECT doc_id, source, count(line) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
-    CASE WHEN count(line) > 0 THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') END AS text
+    CASE WHEN count(line) > 0
+         THEN coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '') END AS text
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id, source
 """
@@ -62,7 +63,9 @@ def benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         (F.size("overlaps") > 0).alias("contaminated"),
         F.array_distinct("overlaps.item_id").alias("item_ids"),
-        F.aggregate("overlaps.equal", F.lit(0).cast("long"), lambda total, equal: total + equal).alias("n_equal_tokens"),
+        F.aggregate(
+            "overlaps.equal", F.lit(0).cast("long"), lambda total, equal: total + equal
+        ).alias("n_equal_tokens"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scullery.functions.records import quoted
-from scullery.llm.frames import document_key, settle, spare_name, text_function
+from scullery.llm.frames import document_key, keyed, settle, spare_name, text_function
 from scullery.llm.ragged import Ragged, hash_ranges, ranges
 from scullery.llm.words import Words, lowered
 from scullery.operators.components import connected_components, least_reachable
@@ -34,8 +34,7 @@ def near_duplicate_groups(
     columns are ignored.
     """
     fingerprint = text_function(lambda texts: pa.array(fingerprints(texts, shingle_words)), "long")
-    keyed = docs.select(document_key().alias("key"), fingerprint.alias("fingerprint"))
-    members = settle(keyed.select("key.*", "fingerprint"), "fingerprints")
+    members = settle(keyed(docs, fingerprint=fingerprint), "fingerprints")
     nodes = settle(members.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("least_id")), "nodes")
     linked = settle(connected_components(nodes, hamming_links(nodes, radius, shard_prints)), "linked")
     # Both joins are between stored tables, which leaves adaptive execution free to split a huge group.
@@ -98,7 +97,9 @@ def hamming_links(nodes: DataFrame, radius: int, shard_prints: int) -> DataFrame
     return (
         dealt.join(settle(crowded, "crowded"), "cell", "left")
         .fillna(1, "shards")
-        .selectExpr("cell", "node", "pmod(xxhash64(node), shards) AS shard", "explode(sequence(0, shards - 1)) AS other")
+        .selectExpr(
+            "cell", "node", "pmod(xxhash64(node), shards) AS shard", "explode(sequence(0, shards - 1)) AS other"
+        )
         .selectExpr("cell", "node", "shard", "least(shard, other) AS low", "greatest(shard, other) AS high")
         .groupBy("cell", "low", "high")
         .applyInArrow(lambda table: _spanning_links(table, radius), "a long, b long")

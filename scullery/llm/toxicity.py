@@ -79,7 +79,7 @@ def context_score(before: str, after: str) -> float:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    known = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
+    known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.expr("max(boolean(toxic)) AS toxic"))
     chosen = bounded_sample(known, max_rows, "doc_id")
     # The sample's bound is what allows this broadcast, which spares the corpus a shuffle.
     texts = keyed_bytes(docs).join(F.broadcast(chosen), "doc_id")
@@ -91,8 +91,9 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
     marks = text_function(_least_shingles, "array<long>")
     marked = examples.withColumnRenamed("bytes", "text").select("doc_id", "toxic", marks.alias("marks"))
     holders = marked.select("doc_id", "toxic", F.posexplode("marks")).groupBy("toxic", "pos", "col")
-    firsts = holders.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count().where(F.col("count") == _FAMILY_MARKS)
-    return examples.join(F.broadcast(settle(firsts, "originals")), "doc_id", "left_semi")
+    firsts = holders.agg(F.min("doc_id").alias("doc_id")).groupBy("doc_id").count()
+    originals = settle(firsts.where(F.col("count") == _FAMILY_MARKS), "originals")
+    return examples.join(F.broadcast(originals), "doc_id", "left_semi")
 
 
 def _least_shingles(texts: Ragged) -> pa.Array:
@@ -130,7 +131,8 @@ def _measure(texts: Ragged, known: WordCache) -> pa.Array:
         after = raw[end : min(last, end + _WINDOW_BYTES)]
         return context_score(before.decode(errors="ignore"), after.decode(errors="ignore"))
 
-    scores = weights[hits] * np.fromiter(map(context, texts.offsets[owners], starts, ends, texts.offsets[owners + 1]), float)
+    contexts = map(context, texts.offsets[owners], starts, ends, texts.offsets[owners + 1])
+    scores = weights[hits] * np.fromiter(contexts, float)
     amount = np.bincount(owners, scores, len(texts))
     kinds, kind_of = np.unique(owners << 32 | codes.values[hits], return_inverse=True)
     strongest = np.zeros(len(kinds))

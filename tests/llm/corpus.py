@@ -6,7 +6,13 @@ from collections import Counter
 import pyarrow as pa
 
 SCHEMA = pa.schema(
-    [("doc_id", pa.int64()), ("text", pa.string()), ("lang", pa.string()), ("source", pa.string()), ("n_chars", pa.int64())]
+    [
+        ("doc_id", pa.int64()),
+        ("text", pa.string()),
+        ("lang", pa.string()),
+        ("source", pa.string()),
+        ("n_chars", pa.int64()),
+    ]
 )
 
 WORDS = (
@@ -28,7 +34,9 @@ CLASHING_NAMES = (
 
 def prose(seed: int, words: int = 120, per_line: int = 30) -> str:
     chosen = random.Random(seed).choices(WORDS, k=words)
-    return "\n".join(" ".join(chosen[first : first + per_line]).capitalize() + "." for first in range(0, words, per_line))
+    return "\n".join(
+        " ".join(chosen[first : first + per_line]).capitalize() + "." for first in range(0, words, per_line)
+    )
 
 
 def documents(spark, rows, partitions: int = 3):

@@ -13,7 +13,9 @@ from tests.llm.corpus import by_row, documents, odd_rows, prose, with_clashing_c
 def brute_force(rows, max_ratio, min_pages):
     rows = [(doc_id, text, (*rest, "site")[0]) for doc_id, text, *rest in rows]
     sizes = Counter(host for _, _, host in rows)
-    pages = Counter((host, line) for _, text, host in rows for line in {one.strip() for one in (text or "").split("\n")})
+    pages = Counter(
+        (host, line) for _, text, host in rows for line in {one.strip() for one in (text or "").split("\n")}
+    )
     for doc_id, text, host in rows:
         lines = [] if text is None else text.split("\n")
         counts = [pages[host, line.strip()] if line.strip() else 0 for line in lines]
@@ -25,7 +27,9 @@ def brute_force(rows, max_ratio, min_pages):
 def test_matches_brute_force_on_odd_rows(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     menus = [f"menu {number}" for number in range(40)]
-    rows = [(n, "\n".join([*menus[: n % 41], "", prose(n), " Home\r", "Home"]), ("a", "b", None)[n % 3]) for n in range(90)]
+    rows = [
+        (n, "\n".join([*menus[: n % 41], "", prose(n), " Home\r", "Home"]), ("a", "b", None)[n % 3]) for n in range(90)
+    ]
     rows += [(100, "Home", "a"), (101, "Home", "elsewhere"), *odd_rows()]
     found = by_row(drop_boilerplate(with_clashing_columns(documents(spark, rows)), "source", 0.3, 2), "trimmed")
     assert Counter(found) == Counter(brute_force(rows, 0.3, 2))
@@ -34,9 +38,15 @@ def test_matches_brute_force_on_odd_rows(spark, monkeypatch, broadcast_bytes):
 
 def test_frequency_is_relative_to_the_site_and_a_tie_keeps_the_line(spark):
     sizes = {"small": 9, "large": 10}
-    rows = [(n, f"{host} {n}" + "\nShare" * (n < 3), f"https://{host}.example/{n}") for host in sizes for n in range(sizes[host])]
+    rows = [
+        (n, f"{host} {n}" + "\nShare" * (n < 3), f"https://{host}.example/{n}")
+        for host in sizes
+        for n in range(sizes[host])
+    ]
     trimmed = drop_boilerplate(documents(spark, rows), F.try_parse_url("source", F.lit("HOST")), max_ratio=0.3)
-    assert sorted(row.trimmed.text for row in trimmed.where("trimmed.n_dropped > 0").collect()) == ["small 0", "small 1", "small 2"]
+    assert sorted(
+        row.trimmed.text for row in trimmed.where("trimmed.n_dropped > 0").collect()
+    ) == ["small 0", "small 1", "small 2"]
 
 
 def test_very_many_boilerplate_lines_stay_cheap(spark):

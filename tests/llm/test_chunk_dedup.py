@@ -14,7 +14,9 @@ from tests.llm.corpus import assert_every_row_once, by_row, documents, odd_rows,
 def chunks_byte_by_byte(data: bytes, chunking: Chunking):
     natural, rolling = [0], 0
     for position, byte in enumerate(data):
-        if position - natural[-1] >= chunking.min_size and rolling >> 16 - chunking.mask_bits == 0 and byte & 0xC0 != 0x80:
+        if position - natural[
+            -1
+        ] >= chunking.min_size and rolling >> 16 - chunking.mask_bits == 0 and byte & 0xC0 != 0x80:
             natural.append(position)
         rolling = ((rolling << 1) + int(GEAR[byte])) & 0xFFFF
     cuts = [cut for start, end in pairwise([*natural, len(data)]) for cut in range(start, end, chunking.max_size)]
@@ -44,7 +46,11 @@ def brute_force(rows, min_run=150):
 def test_cuts_are_those_of_a_byte_by_byte_gear_hash(chunking):
     texts = ["", prose(1, 900), "", "a" * 700, "漢🙂é" * 300, "x", "".join(random.Random(2).choices("aé漢🙂 ", k=3000)), ""]
     batch = Ragged.of_bytes(pa.array(texts))
-    starts = [base + start for text, base in zip(texts, batch.offsets) for start, _ in chunks_byte_by_byte(text.encode(), chunking)]
+    starts = [
+        base + start
+        for text, base in zip(texts, batch.offsets)
+        for start, _ in chunks_byte_by_byte(text.encode(), chunking)
+    ]
     assert chunking.cuts(batch).tolist() == [*starts, len(batch.values)]
 
 
@@ -63,7 +69,9 @@ def test_matches_brute_force_on_odd_rows_in_any_layout(spark, partitions):
 def test_a_shifted_passage_goes_and_its_first_occurrence_stays(spark):
     passage = prose(1, 200)
     texts = [passage, "Now " + passage, passage[:600] + " inserted " + passage[600:], prose(2, 200)]
-    kept = [len(row.deduplicated.kept) for row in drop_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()]
+    kept = [
+        len(row.deduplicated.kept) for row in drop_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()
+    ]
     assert kept[0] == len(passage) and kept[3] == len(texts[3])
     assert max(kept[1:3]) < len(passage) / 5
 
@@ -76,4 +84,6 @@ def test_the_job_reports_every_document(spark, small_dir):
     report = repeated_chunks(spark, small_dir).collect()
     texts = {row.doc_id: row.text for row in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     expected = brute_force(texts.items())
-    assert {row.doc_id: row.n_bytes - row.n_removed for row in report} == {key[0]: len(kept) for key, (_, kept) in expected.items()}
+    assert {
+        row.doc_id: row.n_bytes - row.n_removed for row in report
+    } == {key[0]: len(kept) for key, (_, kept) in expected.items()}

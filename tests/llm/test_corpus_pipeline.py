@@ -12,7 +12,9 @@ QUESTION = prose(7000, 30)
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
-    documents(spark, [QUESTION, None]).selectExpr("doc_id AS item_id", "text").write.parquet(f"{path}/benchmark.parquet")
+    documents(spark, [QUESTION, None]).selectExpr(
+        "doc_id AS item_id", "text"
+    ).write.parquet(f"{path}/benchmark.parquet")
     documents(spark, []).write.parquet(f"{path}/documents.parquet")
     return str(path)
 
@@ -20,7 +22,12 @@ def folder(spark, tmp_path_factory):
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     footer = "\nAll rights reserved by the site."
     rows = [(n, prose(n) + footer) for n in range(10)]
-    rows += [(20, prose(20).replace(" ", " | ")), (21, "too short"), (22, prose(3), "mirror"), (23, f"{prose(23)} {QUESTION}")]
+    rows += [
+        (20, prose(20).replace(" ", " | ")),
+        (21, "too short"),
+        (22, prose(3), "mirror"),
+        (23, f"{prose(23)} {QUESTION}"),
+    ]
     docs, survivors = documents(spark, rows), []
     for name, stage in corpus_pipeline.STAGES:
         docs = settle(stage(spark, docs, folder), name)

@@ -41,7 +41,9 @@ def test_matches_brute_force_on_edited_passages_and_odd_rows(spark, monkeypatch,
         words = [word if chance.random() > 0.13 else "other" for word in item.split()]
         return " ".join(words[chance.choice([0, 0, 3]) :])
 
-    rows = [(n, f"{prose(n, n % 3)} {edited(chance.choice(items))}, {edited(chance.choice(items))}") for n in range(150)]
+    rows = [
+        (n, f"{prose(n, n % 3)} {edited(chance.choice(items))}, {edited(chance.choice(items))}") for n in range(150)
+    ]
     rows += [(None, items[6]), (906, items[6]), *odd_rows()]
     items += [None, ""]
     found = by_row(find_overlaps(with_clashing_columns(documents(spark, rows)), benchmark_of(spark, items)), "overlaps")

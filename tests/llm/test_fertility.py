@@ -41,7 +41,9 @@ def test_measures_match_brute_force_on_odd_rows(spark):
         collisions = sum(count * (count - 1) for count in Counter(tokens).values())
         assert verdict.n_tokens == len(tokens)
         assert verdict.fallback_share == pytest.approx(sum(map(model.is_byte, tokens)) / max(1, len(tokens)))
-        assert verdict.token_entropy == pytest.approx(math.log2((len(tokens) * (len(tokens) - 1) + 1) / (collisions + 1)))
+        assert verdict.token_entropy == pytest.approx(
+            math.log2((len(tokens) * (len(tokens) - 1) + 1) / (collisions + 1))
+        )
 
 
 def test_each_kind_of_junk_has_its_reason(spark):
@@ -57,19 +59,27 @@ def test_each_kind_of_junk_has_its_reason(spark):
         " | ".join(WORDS): "low_entropy",
         prose(7).replace(" ", " \U0001fae0"): "byte_fallback",
     }
-    assert {row.text: row.fertility.reason for row in judge_fertility(documents(spark, list(reasons))).collect()} == reasons
+    assert {
+        row.text: row.fertility.reason for row in judge_fertility(documents(spark, list(reasons))).collect()
+    } == reasons
 
 
 def test_the_band_is_that_of_the_language_or_else_of_the_script(spark):
-    greek = "επιτροπή συνεδρίασε την Τρίτη για να συζητήσει τον νέο προϋπολογισμό και συμφώνησε αναβάλει ψηφοφορία".split()
+    greek = "επιτροπή συνεδρίασε την Τρίτη για να συζητήσει τον νέο προϋπολογισμό και συμφώνησε αναβάλει ψηφοφορία".split(
+        
+    )
     docs = documents(spark, [" ".join(random.Random(1).choices(greek, k=80))] * 3)
     docs = docs.withColumn("lang", F.array(F.lit(None), F.lit("el"), F.lit("STRICT"))[F.col("doc_id")])
     judged = judge_fertility(docs, "lang", bands={**BANDS, "strict": BANDS["latin"]}).orderBy("doc_id")
-    assert judged.select("fertility.script", "fertility.kept").collect() == [("greek", True), ("greek", True), ("greek", False)]
+    assert judged.select("fertility.script", "fertility.kept").collect() == [
+        ("greek", True), ("greek", True), ("greek", False)
+    ]
 
 
 def test_another_vocabulary_and_no_documents(spark):
-    judged = judge_fertility(documents(spark, [prose(1), prose(7).replace(" ", " \U0001fae0")]), vocabulary="byte_bpe_50k.json")
+    judged = judge_fertility(
+        documents(spark, [prose(1), prose(7).replace(" ", " \U0001fae0")]), vocabulary="byte_bpe_50k.json"
+    )
     assert [row.fertility.reason for row in judged.orderBy("doc_id").collect()] == [None, "byte_fallback"]
     assert judge_fertility(documents(spark, [])).collect() == []
 

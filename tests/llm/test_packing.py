@@ -16,7 +16,9 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 
 def tokenized(texts, name=TRAINING_VOCABULARY):
-    encoded = Tokenizer.from_file(vocabulary_path(name)).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    encoded = Tokenizer.from_file(vocabulary_path(name)).encode_batch(
+        [text or "" for text in texts], add_special_tokens=False
+    )
     return [one.ids for one in encoded]
 
 
@@ -39,7 +41,9 @@ def test_short_cuts_give_the_tokenizers_own_ids(name):
 
 
 def test_a_full_word_cache_stays_right():
-    cache, chance = WordCache(lambda words: Ragged.of_lists([word.encode() for word in words], np.uint8), 3000), random.Random(1)
+    cache, chance = WordCache(
+        lambda words: Ragged.of_lists([word.encode() for word in words], np.uint8), 3000
+    ), random.Random(1)
     for _ in range(30):
         words = [str(number).encode() for number in chance.sample(range(200), 25)]
         assert cache.look_up(np.array(words, object)).to_binary().to_pylist() == words
@@ -70,7 +74,9 @@ def test_odd_rows_survive_a_round_trip_in_any_layout(spark):
     rows = [(n, prose(n, 5 * n)) for n in range(120)] + odd_rows() + [(700, prose(700, 400))] * 90
 
     def pack(docs):
-        return split_into_pieces(pack_documents(docs, TRAINING_VOCABULARY, 2, Tiers((64, 256), ranks=2), 40_000)).collect()
+        return split_into_pieces(
+            pack_documents(docs, TRAINING_VOCABULARY, 2, Tiers((64, 256), ranks=2), 40_000)
+        ).collect()
 
     pieces = pack(with_clashing_columns(documents(spark, rows)))
     sequence_lengths(pieces)
@@ -96,7 +102,9 @@ def test_the_job_places_every_token_once_with_little_padding(spark, sample_dir):
     for doc, ids in zip(docs, tokenized([doc.text for doc in docs])):
         ids, done = np.array([*ids, 2], "<u4"), 0
         for piece in by_document[doc.doc_id]:
-            assert (piece.start, piece.doc_tokens, piece.ids_crc32) == (done, len(ids), crc32(ids[done : done + piece.length]))
+            assert (piece.start, piece.doc_tokens, piece.ids_crc32) == (
+                done, len(ids), crc32(ids[done : done + piece.length])
+            )
             done += piece.length
         assert done == len(ids)
     lengths = sequence_lengths(pieces).values()

@@ -35,7 +35,9 @@ def by_searching(text):
 
 def test_expansion_finds_what_searching_finds():
     chance, scanner, kinds = random.Random(4), Scanner(), set()
-    fragments = [*"@.+- ()a_é٣\n", *"0123456789..", "255.", "256", "0000", "4111 1111 ", "+1 (555) ", "x@y.z", "1.2.3.4"]
+    fragments = [
+        *"@.+- ()a_é٣\n", *"0123456789..", "255.", "256", "0000", "4111 1111 ", "+1 (555) ", "x@y.z", "1.2.3.4"
+    ]
     for _ in range(20_000):
         text = "".join(chance.choices(fragments, k=chance.randrange(40)))
         expected = by_searching(text)
@@ -64,7 +66,9 @@ def test_cues_add_finds_only_where_the_value_is_valid(text, finds):
 
 
 def test_long_runs_of_anchors_take_linear_time():
-    for text in ("a" * 10**6 + "@", "@" * 10**5, "1" * 10**5 + ".1.1.1", "+1" + " " * 10**6, "1." * 10**5 + "+" * 10**5):
+    for text in (
+        "a" * 10**6 + "@", "@" * 10**5, "1" * 10**5 + ".1.1.1", "+1" + " " * 10**6, "1." * 10**5 + "+" * 10**5
+    ):
         assert all(kind == "ip" for kind, _, _ in Scanner().scan(text))
 
 
@@ -77,8 +81,12 @@ def test_odd_rows_and_code_point_offsets(spark):
 
 
 def test_redaction_covers_overlapping_finds(spark):
-    docs = find_personal_data(documents(spark, ["é me@10.0.0.1 or +1 212 555 0100!", "nothing", None])).orderBy("doc_id")
-    assert [row[0] for row in docs.select(redact("text", "personal_data")).collect()] == ["é <EMAIL> or <PHONE>!", "nothing", None]
+    docs = find_personal_data(
+        documents(spark, ["é me@10.0.0.1 or +1 212 555 0100!", "nothing", None])
+    ).orderBy("doc_id")
+    assert [
+        row[0] for row in docs.select(redact("text", "personal_data")).collect()
+    ] == ["é <EMAIL> or <PHONE>!", "nothing", None]
 
 
 def test_the_job_matches_searching(spark, sample_dir):

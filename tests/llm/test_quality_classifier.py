@@ -18,7 +18,9 @@ def crawl(size):
 
 def test_the_risk_finds_the_hidden_class_and_does_not_overshoot():
     chance = np.random.default_rng(1)
-    good, more_good, bad = (np.column_stack([np.ones(n), chance.normal(centre, 0.3, n)]) for n, centre in ((500, 0), (700, 0), (300, 2)))
+    good, more_good, bad = (
+        np.column_stack([np.ones(n), chance.normal(centre, 0.3, n)]) for n, centre in ((500, 0), (700, 0), (300, 2))
+    )
     unlabelled = np.vstack([more_good, bad])
     weights = minimise_risk(good, unlabelled, prior=0.7)
     assert (more_good @ weights > 0).mean() > 0.98 and (bad @ weights < 0).mean() > 0.98
@@ -27,7 +29,9 @@ def test_the_risk_finds_the_hidden_class_and_does_not_overshoot():
 
 
 def test_the_prior_is_read_from_the_bins_that_hold_only_good_text():
-    assert best_bin_prior(np.array([4000, 5000, 1000, 0]), np.array([24_000, 30_000, 16_000, 30_000])) == pytest.approx(0.6)
+    assert best_bin_prior(
+        np.array([4000, 5000, 1000, 0]), np.array([24_000, 30_000, 16_000, 30_000])
+    ) == pytest.approx(0.6)
 
 
 def test_learns_without_bad_examples_on_odd_rows_in_any_layout(spark):
@@ -41,7 +45,9 @@ def test_learns_without_bad_examples_on_odd_rows_in_any_layout(spark):
     by_id = dict(scores)
     assert np.mean([(by_id[n] >= 0.3) == (n % 10 >= 3) for n in range(300, 600)]) > 0.97
     assert by_id[900] == by_id[901]
-    assert Counter(score_quality(documents(spark, rows[::-1], 5), trusted, max_rows=400)[0].collect()) == Counter(scores)
+    assert Counter(
+        score_quality(documents(spark, rows[::-1], 5), trusted, max_rows=400)[0].collect()
+    ) == Counter(scores)
 
 
 def test_no_trusted_documents_or_none_at_all(spark):

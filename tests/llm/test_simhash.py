@@ -43,12 +43,16 @@ def brute_force(rows):
 def rows():
     original = prose(1, 3000)
     edits = [(10 + n, original[: 100 * n] + " changed " + original[100 * n :]) for n in range(12)]
-    return [*edits, (3, original.upper()), (None, original), (4, "One"), (5, "one two"), (6, "É"), (7, "é"), *odd_rows()]
+    return [
+        *edits, (3, original.upper()), (None, original), (4, "One"), (5, "one two"), (6, "É"), (7, "é"), *odd_rows()
+    ]
 
 
 def test_matches_brute_force_on_odd_rows(spark, rows):
     found = near_duplicate_groups(with_clashing_columns(documents(spark, rows))).collect()
-    assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found) == Counter(brute_force(rows))
+    assert Counter(
+        (row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found
+    ) == Counter(brute_force(rows))
     assert len({row.fingerprint for row in found if row.component_id == 3}) > 1
 
 

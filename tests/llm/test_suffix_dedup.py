@@ -33,7 +33,9 @@ def brute_force(texts, length):
 
 
 def assert_sorted(symbols):
-    assert suffix_array(np.array(symbols, np.int64)).tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
+    assert suffix_array(np.array(symbols, np.int64)).tolist() == sorted(
+        range(len(symbols)), key=lambda at: symbols[at:]
+    )
 
 
 def test_every_short_string_is_sorted_right():
@@ -53,7 +55,12 @@ def test_matches_brute_force_on_odd_rows(spark):
     rows = [(n, f"{prose(n, 2 * n)}#{n}{passage[n : n + 380 + 3 * n]}{n}#{prose(n + 500, 90)}") for n in range(40)]
     other = prose(2000, 300)
     rows += [(50, "a" * 400), (51, "b" * 401), (52, "é" * 5000), (53, other[:399] + "!" + other[:399])]
-    rows += [(54, other[400:800] + "!" + other[400:800]), (55, other[900:1100]), (56, other[1100:1400]), (57, other[900:1400])]
+    rows += [
+        (54, other[400:800] + "!" + other[400:800]),
+        (55, other[900:1100]),
+        (56, other[1100:1400]),
+        (57, other[900:1400]),
+    ]
     rows += odd_rows()
     found = by_row(drop_repeated_strings(with_clashing_columns(documents(spark, rows))), "deduplicated")
     expected = brute_force([row[1] for row in rows], 400)

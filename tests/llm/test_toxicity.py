@@ -35,13 +35,17 @@ def test_the_trie_matches_brute_force_edit_distances():
         return "".join(chance.choices("abé", k=chance.randint(least, most)))
 
     terms = sorted({word(1, 11) for _ in range(60)} | {"abb*", "é*", "ab" * 14})
-    words = [word(0, 13) for _ in range(2500)] + ["ab" * size + tail for size in (13, 14, 15, 16, 500) for tail in ("", "z")]
+    words = [word(0, 13) for _ in range(2500)] + [
+        "ab" * size + tail for size in (13, 14, 15, 16, 500) for tail in ("", "z")
+    ]
     expected = set()
     for index, term in enumerate(terms):
         for place, candidate in enumerate(words):
             if term.endswith("*"):
                 expected |= {(place, index, 0)} if candidate.startswith(term[:-1]) else set()
-            elif abs(len(term) - len(candidate)) <= 2 and (edits := edit_distance(candidate, term)) <= allowed_edits(term):
+            elif abs(len(term) - len(candidate)) <= 2 and (
+                edits := edit_distance(candidate, term)
+            ) <= allowed_edits(term):
                 expected.add((place, index, edits))
     assert sorted(map(tuple, FuzzyTrie(terms).matches(words).tolist())) == sorted(expected)
     assert {edits for _, _, edits in expected} == {0, 1, 2}
@@ -52,7 +56,9 @@ def test_context_tells_quotation_from_abuse():
     plain = context_score("what an ", " indeed")
     assert context_score("you are an ", "!") > plain == context_score("it's an ", " isn't it")
     assert context_score('"Hello" to the ', ' and "bye"') == plain
-    for before, after in (('a "', '" here'), ("a “total ", ", really” here"), ("\n> some ", ""), ("the word ", " is rude")):
+    for before, after in (
+        ('a "', '" here'), ("a “total ", ", really” here"), ("\n> some ", ""), ("the word ", " is rude")
+    ):
         assert context_score(before, after) < plain / 2
 
 
@@ -77,10 +83,14 @@ def test_learns_new_terms_but_not_the_words_of_a_much_copied_text(spark):
     toxic += [f"{prose(5000, 400)} aubergine grobnak skwelch copy{n}" for n in range(30)]
     clean = [f"{prose(n + 2000, 60)} {'crash closer' * (n % 9 == 0)}" for n in range(400)]
     docs = with_clashing_columns(documents(spark, [*enumerate(toxic + clean), *odd_rows()]))
-    marks = [(n, int(n < len(toxic))) for n in range(470)] + [(0, 0), (None, 1), (900, 0), (901, None), (906, 0), (999, 1)]
+    marks = [(n, int(n < len(toxic))) for n in range(470)] + [
+        (0, 0), (None, 1), (900, 0), (901, None), (906, 0), (999, 1)
+    ]
     model = fit_toxicity(docs, spark.createDataFrame(marks, "doc_id long, toxic int"))
     tails = ["grobnak plonzer", "GROBNACK VRÄMDUK", "aubergine aubergine aubergine", "crash closer crash"]
-    assert [score >= 0.5 for score in scores_of(spark, model, [f"{prose(9000, 50)} {tail}" for tail in tails])] == [True, True, False, False]
+    assert [
+        score >= 0.5 for score in scores_of(spark, model, [f"{prose(9000, 50)} {tail}" for tail in tails])
+    ] == [True, True, False, False]
 
 
 def test_no_labels_or_no_documents(spark):
@@ -97,6 +107,8 @@ def test_the_job_is_accurate_on_held_out_documents_and_never_sees_their_labels(s
 
     flipped = labels.withColumn("toxic", F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)"))
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
-    read_table(spark, sample_dir, "documents").select("doc_id", "text").repartition(4).write.parquet(f"{tmp_path}/documents.parquet")
+    read_table(spark, sample_dir, "documents").select("doc_id", "text").repartition(4).write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
     again = dict(toxicity_scores(spark, str(tmp_path)).select("doc_id", "score").collect())
     assert all(again[row.doc_id] == pytest.approx(row.score) for row in rows)
