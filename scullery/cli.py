@@ -113,7 +113,7 @@ _ARGUMENTS = {
 
 # The options of the commands that read a snapshot.
 _READING = {
-    "--date-format": {"dest": "date_formats", "action": "append", "default": [], "help": "also accept, say, MM/dd/yyyy"},
+    "--date-format": {"dest": "date_formats", "action": "append", "default": [], "help": "such as MM/dd/yyyy"},
     "--fold-keys": {"action": "store_true", "help": "recognize known fields whose keys are padded or in another case"},
     "--keep-originals": {"action": "store_true", "help": "keep rejected records in the quarantine as they arrived"},
     "--max-reject-share": {"type": float, "default": 0.5, "help": "refuse above this share of rejects (%(default)s)"},

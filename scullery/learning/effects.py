@@ -44,11 +44,20 @@ def _solve(links: DataFrame, penalty: float, max_steps: int) -> DataFrame:
     vectors, goal = state.columns[1:], None
     for _ in range(max_steps):
         neighbours = links.join(state.selectExpr("term AS other", "direction"), "other")
-        pulls = [neighbours.selectExpr("term", "weight * direction AS image"), state.selectExpr("*", "diagonal * direction AS image")]
-        state = materialize(aggregate(stack(pulls), ["term"], **{name: F.sum(name) for name in (*vectors, "image")}), "effects")
+        pulls = [
+            neighbours.selectExpr("term", "weight * direction AS image"),
+            state.selectExpr("*", "diagonal * direction AS image"),
+        ]
+        totals = {name: F.sum(name) for name in (*vectors, "image")}
+        state = materialize(aggregate(stack(pulls), ["term"], **totals), "effects")
         release(stored)
         stored = state
-        products = ("residual * residual / diagonal", "residual * image / diagonal", "image * image / diagonal", "direction * image")
+        products = (
+            "residual * residual / diagonal",
+            "residual * image / diagonal",
+            "image * image / diagonal",
+            "direction * image",
+        )
         error, overlap, energy, curvature = state.selectExpr(*(f"sum({product})" for product in products)).first()
         goal = goal or (error or 0) * _RELATIVE_RESIDUAL**2
         if not error or error <= goal:

@@ -100,13 +100,15 @@ def _segment(counts: DataFrame, clusters: int, min_citations: int) -> DataFrame:
 
 
 def _profiles(counts: DataFrame) -> DataFrame:
-    """Each restaurant's ``citations``, and their shares as the sparse vector ``features``, with an axis for every code."""
+    """Each restaurant's ``citations``, and their shares as the sparse ``features``, with an axis per code."""
     cited = counts.withColumn("code", F.xxhash64("violation_code"))
     axes = materialize(number_rows(cited.select("code").distinct(), "code", "axis"), "axes")
     entries = F.sort_array(F.collect_list(F.struct("axis", "n")))
-    profiles = aggregate(salted_join(cited, axes, ["code"], ["camis"]), ["camis"], citations=F.sum("n"), entries=entries)
+    placed = salted_join(cited, axes, ["code"], ["camis"])
+    profiles = aggregate(placed, ["camis"], citations=F.sum("n"), entries=entries)
     # This is how MLlib stores a sparse vector, so the table can be read back as one.
-    vector = f"""struct(0Y AS type, {max(1, axes.count())} AS size, transform(entries.axis, axis -> int(axis - 1)) AS indices,
+    vector = f"""struct(0Y AS type, {max(1, axes.count())} AS size,
+                 transform(entries.axis, axis -> int(axis - 1)) AS indices,
                  transform(entries.n, n -> n / citations) AS values) AS features"""
     with_vectors = StructType.fromDDL("camis string, citations bigint").add("features", VectorUDT())
     return materialize(profiles.selectExpr("camis", "citations", vector), "vectors", with_vectors)

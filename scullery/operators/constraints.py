@@ -104,7 +104,7 @@ class Table:
         return rows.withColumns({f.name: f.conformed() for f in self.fields if f.name in present})
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Just the table's columns, in few files per partition, sorted so that filters on ``sort_by`` can skip pages."""
+        """Just the table's columns, in few files per partition, sorted so that filters can skip pages."""
         if not self.partition_by:
             return rows.select(*self.columns).sortWithinPartitions(*self.sort_by)
         labelled = rows.select(*self.columns, F.expr(self.partition_by).alias("_partition"))

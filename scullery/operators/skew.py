@@ -29,7 +29,9 @@ def frequent_items(rows: DataFrame, listed: int, tracked: int) -> DataFrame:
     Tasks send on nothing but sketches of ``tracked`` items, which are merged in two levels.
     """
     sketches = {name: F.expr(f"approx_top_k_accumulate({name}, {tracked})") for name in rows.columns}
-    merged = {name: F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {listed})") for name in sketches}
+    merged = {
+        name: F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {listed})") for name in sketches
+    }
     dealt = rows.withColumn("_merger", F.spark_partition_id() % _SKETCH_MERGERS)
     partials = aggregate(dealt, ["_merger"], total=F.count("*"), **sketches)
     return aggregate(partials, [F.lit(True).alias("_all")], total=F.sum("total"), **merged).drop("_all")
@@ -38,7 +40,8 @@ def frequent_items(rows: DataFrame, listed: int, tracked: int) -> DataFrame:
 def hot_keys(rows: DataFrame, key_hash: Column, rows_per_share: int = ROWS_PER_SHARE) -> dict[str, int]:
     """The hashes, as text, of at most ``max_shares`` keys, with the number of tasks that should share each."""
     limit = max_shares(rows.sparkSession)
-    total, heaviest = frequent_items(rows.select(key_hash.alias("key")), limit, _TRACKED_PER_SHARE * limit).first() or (0, [])
+    census = frequent_items(rows.select(key_hash.alias("key")), limit, _TRACKED_PER_SHARE * limit)
+    total, heaviest = census.first() or (0, [])
     share = max(rows_per_share, total / limit)
     return {str(item): math.ceil(count / share) for item, count in heaviest if count > share}
 

@@ -22,7 +22,7 @@ from scullery.operators.structure import (
     normalize_column_names,
 )
 from scullery.plans.rules import STANDARD_RULES
-from scullery.schema import CLEAN_FIELDS, OPTIONAL_FIELDS, SECONDARY_DATES, TEXT_FIELDS
+from scullery.schema import OPTIONAL_FIELDS, SECONDARY_DATES, TEXT_FIELDS
 from scullery.sources.responses import scalar_extra_fields
 from scullery.sources.storage import materialize
 

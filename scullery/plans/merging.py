@@ -95,12 +95,15 @@ class Merge:
 def merge_restaurants(stored: Version, source: DataFrame, loaded_at: datetime | None = None) -> Merge:
     """Insert and update restaurants. Those missing from the source are retained for their old facts."""
     table, outcomes = DIM_RESTAURANT, Outcomes("retained", "inserted", "updated", "unchanged")
-    compared = compare(stored.read(table.name), _incoming(source, table, loaded_at), ["camis"], RESTAURANT_VALUES, outcomes)
+    incoming = _incoming(source, table, loaded_at)
+    compared = compare(stored.read(table.name), incoming, ["camis"], RESTAURANT_VALUES, outcomes)
     merged = materialize(_source_wins(compared).select(*table.columns, "change_type"), "merged")
     return Merge(table, merged, *_tally(merged, table))
 
 
-def merge_inspections(stored: Version, source: DataFrame, lookback: Lookback, loaded_at: datetime | None = None) -> Merge:
+def merge_inspections(
+    stored: Version, source: DataFrame, lookback: Lookback, loaded_at: datetime | None = None
+) -> Merge:
     """Insert and update recent inspections from a ``source`` with one per grain and day. Nothing is deleted."""
     table, outcomes = FCT_INSPECTION, Outcomes("unchanged", "inserted", "updated", "unchanged")
     incoming = _incoming(source.where(lookback.condition), table, loaded_at)
@@ -110,7 +113,9 @@ def merge_inspections(stored: Version, source: DataFrame, lookback: Lookback, lo
     return Merge(table, rows.select(*table.columns, "change_type"), *_tally(merged, table), lookback.condition)
 
 
-def replace_violations(stored: Version, kept: DataFrame, lookback: Lookback, loaded_at: datetime | None = None) -> Merge:
+def replace_violations(
+    stored: Version, kept: DataFrame, lookback: Lookback, loaded_at: datetime | None = None
+) -> Merge:
     """Replace the citations of every recent inspection among a snapshot's ``kept`` records.
 
     Citations have no key of their own, so the inspection is the unit of change. One that now
@@ -211,9 +216,11 @@ def _write(draft: Draft, merge: Merge) -> None:
     """Write one merge, verify the size of what it touched, and note the greatest id and date for the next."""
     table, stored, only_adds = merge.table, draft.base, merge.scope == "false"
     old = stored.read(table.name, merge.touched.__contains__)
-    if table.partition_by:
-        rows = merge.rows if only_adds else merge.whole_table(old).where(F.expr(table.partition_by).isin(*merge.touched))
-        draft.replace_partitions(table.name, table.arrange(rows), table.partition_by, () if only_adds else merge.touched)
+    if table.partition_by and only_adds:
+        draft.replace_partitions(table.name, table.arrange(merge.rows), table.partition_by, replaced=())
+    elif table.partition_by:
+        rows = merge.whole_table(old).where(F.expr(table.partition_by).isin(*merge.touched))
+        draft.replace_partitions(table.name, table.arrange(rows), table.partition_by, merge.touched)
     elif only_adds:
         draft.append(table.name, table.arrange(merge.rows))
     else:
@@ -225,7 +232,8 @@ def _write(draft: Draft, merge: Merge) -> None:
     greatest = {table.id_column: _last_id(stored, table) + merge.changes.inserted} if table.id_column else {}
     if table is FCT_INSPECTION:
         newest = written.agg(F.max("inspection_date").cast("string")).first()[0]
-        greatest["inspection_date"] = max(filter(None, (newest, stored.greatest(table.name, "inspection_date"))), default=None)
+        dates = newest, stored.greatest(table.name, "inspection_date")
+        greatest["inspection_date"] = max(filter(None, dates), default=None)
     draft.note_greatest(table.name, greatest)
 
 
@@ -238,7 +246,8 @@ def _tally(rows: DataFrame, table: Table) -> tuple[Changes, set[str]]:
     """The changes among rows with a ``change_type``, and the partitions that have any."""
     partition = F.expr(table.partition_by or "'all'")
     counts = [F.count_if(F.col("change_type") == kind) for kind in Changes._fields]
-    *totals, touched = rows.where(F.col("change_type").isin(*Changes._fields)).agg(*counts, F.collect_set(partition)).first()
+    changed = rows.where(F.col("change_type").isin(*Changes._fields))
+    *totals, touched = changed.agg(*counts, F.collect_set(partition)).first()
     return Changes(*totals), set(touched)
 
 

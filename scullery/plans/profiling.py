@@ -73,7 +73,8 @@ def cleaning_metrics(raw: DataFrame) -> DataFrame:
 def run_counts(audit: DataFrame) -> DataFrame:
     """One row that accounts for a load: its records' fates, each rule's effect and the incomplete violations."""
     conditions = _FATES | _RULE_EFFECTS | _INCOMPLETE_VIOLATIONS
-    totals = {"raw_rows": F.sum("copies"), "duplicate_rows": F.expr("sum(copies - records)")} | _effect_totals(conditions)
+    totals = {"raw_rows": F.sum("copies"), "duplicate_rows": F.expr("sum(copies - records)")}
+    totals |= _effect_totals(conditions)
     return aggregate(_effects_per_restaurant(audit, conditions), [], **totals).fillna(0)
 
 

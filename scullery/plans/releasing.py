@@ -15,7 +15,15 @@ from scullery.schema import DIM_RESTAURANT, FCT_INSPECTION, FCT_VIOLATION, GRAIN
 from scullery.sources.storage import materialize, temporary_tables
 from scullery.sources.store import TableStore, Version
 
-_TEXTS = ("inspection_program", "inspection_type", "action", "grade", "violation_code", "violation_description", "critical_flag")
+_TEXTS = (
+    "inspection_program",
+    "inspection_type",
+    "action",
+    "grade",
+    "violation_code",
+    "violation_description",
+    "critical_flag",
+)
 _FLAGS = ("is_closed", "is_uninspected", "is_critical")
 
 
@@ -36,7 +44,8 @@ def release_quarantine(warehouse: TableStore, today: date) -> DataFrame:
         records = released.withColumnRenamed("quarantine_id", "src_ord")
         firsts = first_per_key(records, GRAIN, ["src_ord"], INSPECTION_VALUES)
         inspections = firsts.join(grains.selectExpr("opened_by AS src_ord").dropna(), "src_ord")
-        remaining = quarantine.join(released, "quarantine_id", "left_anti").withColumn("change_type", F.lit("unchanged"))
+        remaining = quarantine.join(released, "quarantine_id", "left_anti")
+        remaining = remaining.withColumn("change_type", F.lit("unchanged"))
         publish_merges(
             warehouse,
             insert(stored, FCT_INSPECTION, materialize(inspections, "inspections"), now),

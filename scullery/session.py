@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "4000",
     # The JVM only interprets longer methods; beyond this limit Spark generates several short ones.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Listing the monthly folders of a fact table is quicker than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
 }
 
 

@@ -66,7 +66,9 @@ class RawLayer:
 
     def read_all(self) -> DataFrame:
         """Every snapshot."""
-        return stack(map(self.read, self.dates())) if self._ready.names() else self.root.spark.read.parquet(self.root.uri)
+        if self._ready.names():
+            return stack(map(self.read, self.dates()))
+        return self.root.spark.read.parquet(self.root.uri)
 
     def _finish_swaps(self) -> None:
         archive = self.root / "_replaced" / uuid.uuid4().hex

@@ -103,7 +103,8 @@ def fold_known_keys(rows: DataFrame) -> DataFrame:
     for key in spellings:
         name, sent = normal_name(key), F.parse_json(F.try_element_at("extra_fields", F.lit(key))).cast("string")
         folded[name] = F.coalesce(folded.get(name, name), sent)
-    return rows.withColumns(folded | {"extra_fields": F.map_filter("extra_fields", lambda key, _: ~key.isin(spellings))})
+    others = F.map_filter("extra_fields", lambda key, _: ~key.isin(spellings))
+    return rows.withColumns(folded | {"extra_fields": others})
 
 
 def scalar_extra_fields(rows: DataFrame) -> DataFrame:

@@ -125,7 +125,7 @@ class Draft:
         self._tables, self._views = dict(base.tables), dict(base.views)
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Make ``rows`` the whole table. ``partition_by`` is SQL for a short label, never null, of each row's folder."""
+        """Make ``rows`` the whole table. ``partition_by`` is SQL for the label, never null, of a row's folder."""
         self._write(name, rows, [], partition_by)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str, replaced: Collection[str]) -> None:

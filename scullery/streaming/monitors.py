@@ -153,9 +153,9 @@ class ClosureCitations(StreamJob):
         citations_per_salt: int = 1000,
     ):
         super().__init__(spark, folder)
-        stored = self.folder / "layout.json"
+        stored, permit = self.folder / "layout.json", F.xxhash64("camis")
         if not stored.exists():
-            hot = {} if expected is None else hot_keys(expected.where("is_critical"), F.xxhash64("camis"), citations_per_salt)
+            hot = {} if expected is None else hot_keys(expected.where("is_critical"), permit, citations_per_salt)
             draft = self.folder / f"_layout-{uuid.uuid4().hex}.json"
             draft.write_text(json.dumps({"lookback_days": lookback_days, "salts": salts, "hot": hot}))
             draft.move_to(stored)
@@ -163,7 +163,7 @@ class ClosureCitations(StreamJob):
         if layout["lookback_days"] != lookback_days:
             raise ValueError(f"this job was started with a lookback of {layout['lookback_days']} days")
         self.lookback_days = lookback_days
-        self.salts = F.greatest(F.lit(layout["salts"]), shares_of(layout["hot"], F.xxhash64("camis")))
+        self.salts = F.greatest(F.lit(layout["salts"]), shares_of(layout["hot"], permit))
 
     def plan(self, inspections: DataFrame, violations: DataFrame) -> DataFrame:
         def period(days_back: int) -> str:

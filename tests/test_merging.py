@@ -1,7 +1,6 @@
 """Merging snapshots and releasing the quarantine. All records are made up."""
 
 import json
-from collections import Counter
 from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
@@ -20,7 +19,12 @@ from scullery.sources.store import Draft, TableStore
 from scullery.sources.tables import DataFolder
 from tests.support import TODAY, contents, rows_of, run_sql, scratch_names, table, visit, write_folder
 
-BEFORE = [visit("1", "2024-01-01", "OLD"), visit("1", "2024-03-03", "GONE"), visit("2", "2024-06-01", "KEPT"), visit("x", None)]
+BEFORE = [
+    visit("1", "2024-01-01", "OLD"),
+    visit("1", "2024-03-03", "GONE"),
+    visit("2", "2024-06-01", "KEPT"),
+    visit("x", None),
+]
 
 
 @pytest.fixture
@@ -34,7 +38,9 @@ def test_merging_keeps_ids_respects_the_lookback_and_can_be_repeated(spark, stor
     after = [visit("1", "2024-03-02", "TOO LATE"), visit("1", "2024-03-03", grade="B"), visit("3", "2024-07-01", "NEW")]
     snapshot, scratch = table(spark, "raw_inspections", [*after, visit("x", None)]), scratch_names(spark)
     changes = merging.merge_snapshot(store, snapshot)
-    assert changes == {"dim_restaurant": (1, 0, 0), "fct_inspection": (1, 1, 0), "fct_violation": (1, 0, 1), "quarantine": (1, 0, 0)}
+    assert changes == {
+        "dim_restaurant": (1, 0, 0), "fct_inspection": (1, 1, 0), "fct_violation": (1, 0, 1), "quarantine": (1, 0, 0)
+    }
     merged = store.current()
     assert rows_of(merged.read("dim_restaurant"), "camis") == [("1",), ("2",), ("3",)]
     inspections = rows_of(merged.read("fct_inspection"), "inspection_id", "camis", "grade")
@@ -62,7 +68,9 @@ def test_twenty_replacements_never_rewrite_another_partition(spark, tmp_path):
     for step in range(1, 21):
         draft = store.begin()
         for name in ("own", "adopted"):
-            draft.replace_partitions(name, spark.range(20, 25, numPartitions=1).selectExpr("id", f"{step} AS step"), label, ["1", "2"])
+            draft.replace_partitions(
+                name, spark.range(20, 25, numPartitions=1).selectExpr("id", f"{step} AS step"), label, ["1", "2"]
+            )
         last = draft.publish()
     for name in ("own", "adopted"):
         assert rows_of(last.read(name)) == [(id_, 0) for id_ in range(10)] + [(id_, 20) for id_ in range(20, 25)]
@@ -83,7 +91,9 @@ def test_an_unsound_or_miscounted_merge_is_not_published(spark, store):
     with pytest.raises(ConstraintError, match="MISMATCH"):
         merging.publish_merges(store, doubled)
     with pytest.raises(ConstraintError, match="max_reject_share"):
-        merging.merge_snapshot(store, table(spark, "raw_inspections", BEFORE), options=LoadOptions(max_reject_share=0.2))
+        merging.merge_snapshot(
+            store, table(spark, "raw_inspections", BEFORE), options=LoadOptions(max_reject_share=0.2)
+        )
     assert store.current() == stored
 
 
@@ -97,7 +107,10 @@ def merged_row_by_row(folder):
         "violations": f"({grain}), violation_code",
     }
     state = [run_sql(folder, f"SELECT {shape} FROM stored_{name}")[1] for name, shape in shapes.items()]
-    sources = [run_sql(folder, f"SELECT load_date, {shape} FROM {{{{{name}}}}} ORDER BY src_ord DESC")[1] for name, shape in shapes.items()]
+    sources = [
+        run_sql(folder, f"SELECT load_date, {shape} FROM {{{{{name}}}}} ORDER BY src_ord DESC")[1]
+        for name, shape in shapes.items()
+    ]
     ((quarantined,),) = run_sql(folder, "SELECT count(*) FROM stored_quarantine")[1]
 
     def upsert(stored, source):
@@ -136,7 +149,13 @@ def test_merging_every_snapshot_matches_a_row_by_row_merge(request, spark, data)
 
 def test_released_records_become_facts_once_and_all_together(spark, tmp_path, monkeypatch):
     def reject(camis, day, **fields):
-        return {"camis": camis, "dba": "A", "inspection_date": day, "reject_reason": "invalid_camis", "raw_record": json.dumps(fields)}
+        return {
+            "camis": camis,
+            "dba": "A",
+            "inspection_date": day,
+            "reject_reason": "invalid_camis",
+            "raw_record": json.dumps(fields),
+        }
 
     def power_cut(*_):
         raise OSError("power cut")
@@ -166,10 +185,19 @@ def test_released_records_become_facts_once_and_all_together(spark, tmp_path, mo
         release_quarantine(warehouse, TODAY)
     assert contents(warehouse.current()) == before
 
-    report = rows_of(release_quarantine(warehouse, TODAY), "quarantine_id", "released", "new_inspection", "citations_after")
-    assert report == [(0, True, True, 2), (1, True, False, 2), (2, True, False, 2), *((id_, False, False, None) for id_ in range(3, 8))]
+    report = rows_of(
+        release_quarantine(warehouse, TODAY), "quarantine_id", "released", "new_inspection", "citations_after"
+    )
+    assert report == [
+        (0, True, True, 2),
+        (1, True, False, 2),
+        (2, True, False, 2),
+        *((id_, False, False, None) for id_ in range(3, 8)),
+    ]
     after = warehouse.current()
-    inspections = rows_of(after.read("fct_inspection"), "inspection_id", "inspection_date", "score", "grade", "is_uninspected")
+    inspections = rows_of(
+        after.read("fct_inspection"), "inspection_id", "inspection_date", "score", "grade", "is_uninspected"
+    )
     assert inspections == [(70, TODAY, None, None, False), (71, date(2026, 8, 1), Decimal("12.3"), "A", False)]
     citations = rows_of(after.read("fct_violation"), "violation_id", "violation_code", "is_critical")
     assert citations == [(90, "10F", None), (91, "02G", True), (92, "02G", None), (93, "04L", None)]

@@ -71,7 +71,9 @@ def test_inspections_read_only_their_own_fields(plan_of):
 
 
 @pytest.mark.parametrize(
-    ("job", "scans"), [("clean_snapshot", 1), ("check_quality_suite", 1), ("rejected_rows", 0), ("quarantine_with_originals", 0)]
+    ("job", "scans"), [
+        ("clean_snapshot", 1), ("check_quality_suite", 1), ("rejected_rows", 0), ("quarantine_with_originals", 0)
+    ]
 )
 def test_whole_records_are_not_scanned_twice(spark, plan_of, job, scans):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):

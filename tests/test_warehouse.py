@@ -198,7 +198,9 @@ def test_each_run_reports_what_the_separate_profiles_find(request, spark, data):
         columns, rows = run_sql(folder, statement_for(job))
         return {row[0]: dict(zip(columns[1:], row[1:])) for row in sorted(rows)}
 
-    profiles = [by_date(job) for job in ("reconcile_rows", "profile_cleaning_metrics", "profile_violation_completeness")]
+    profiles = [
+        by_date(job) for job in ("reconcile_rows", "profile_cleaning_metrics", "profile_violation_completeness")
+    ]
     rejects = {row[:2]: row[2] for row in run_sql(folder, statement_for("profile_reject_reasons"))[1]}
     expected, visible = [], dict.fromkeys(WAREHOUSE, 0)
     for day, replayed in by_date("replay_snapshots").items():
@@ -228,9 +230,16 @@ def test_the_reports_views_are_the_built_tables(spark, awkward_dir):
 
 
 def test_repeated_and_missing_ids_are_found_and_can_stop_a_load(spark, store, sound_load, monkeypatch):
-    tables = {"fct_inspection": frame(spark, inspection_id=[9, 9, 9, 4, 4, 1, None, None]), "quarantine": table(spark, "stored_quarantine", [])}
-    assert rows_of(quality.surrogate_keys(tables)) == [("fct_inspection", 8, 2, 4, 5, False), ("quarantine", 0, 0, None, 0, True)]
-    monkeypatch.setattr("scullery.plans.loading.number_rows", lambda rows, _, name, **__: rows.selectExpr("*", f"1 AS {name}"))
+    tables = {
+        "fct_inspection": frame(spark, inspection_id=[9, 9, 9, 4, 4, 1, None, None]),
+        "quarantine": table(spark, "stored_quarantine", []),
+    }
+    assert rows_of(quality.surrogate_keys(tables)) == [
+        ("fct_inspection", 8, 2, 4, 5, False), ("quarantine", 0, 0, None, 0, True)
+    ]
+    monkeypatch.setattr(
+        "scullery.plans.loading.number_rows", lambda rows, _, name, **__: rows.selectExpr("*", f"1 AS {name}")
+    )
     with pytest.raises(ConstraintError, match="first_repeated_id"):
         sound_load.publish(store, check_ids=True)
     assert store.current().number == 0
@@ -310,7 +319,9 @@ def test_created_tables_have_the_warehouses_keys_and_checks(spark):
         for _ in range(2):
             database.create_tables(WAREHOUSE.values())
         database.reload(tables({"grade": "A"}, {}))
-        for fault, message in (({"grade": "X"}, "GRADE_VALID"), ({"camis": "2"}, "foreign key"), ({"inspection_id": 0}, "duplicate key")):
+        for fault, message in (
+            ({"grade": "X"}, "GRADE_VALID"), ({"camis": "2"}, "foreign key"), ({"inspection_id": 0}, "duplicate key")
+        ):
             with pytest.raises(Exception, match=message):
                 database.reload(tables({}, fault))
         assert rows_of(database.read(WAREHOUSE["fct_inspection"]), "grade") == [(None,), ("A",)]
