@@ -112,7 +112,12 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
         # Mentioning the bytes here makes generated code fetch them once per text, not once per piece.
         .select("source.*", "bytes", F.inline(F.when(F.length("bytes") > 0, F.col("cuts"))))
         .selectExpr(
-            *_SOURCE, "origin + start AS origin", "substring(bytes, start + 1, end - start) AS bytes", "lead", "anchor", "rivals"
+            *_SOURCE,
+            "origin + start AS origin",
+            "substring(bytes, start + 1, end - start) AS bytes",
+            "lead",
+            "anchor",
+            "rivals",
         )
     )
 

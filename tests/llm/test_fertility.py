@@ -65,10 +65,8 @@ def test_each_kind_of_junk_has_its_reason(spark):
 
 
 def test_the_band_is_that_of_the_language_or_else_of_the_script(spark):
-    greek = "επιτροπή συνεδρίασε την Τρίτη για να συζητήσει τον νέο προϋπολογισμό και συμφώνησε αναβάλει ψηφοφορία".split(
-        
-    )
-    docs = documents(spark, [" ".join(random.Random(1).choices(greek, k=80))] * 3)
+    greek = "επιτροπή συνεδρίασε την Τρίτη για να συζητήσει τον νέο προϋπολογισμό και συμφώνησε αναβάλει ψηφοφορία"
+    docs = documents(spark, [" ".join(random.Random(1).choices(greek.split(), k=80))] * 3)
     docs = docs.withColumn("lang", F.array(F.lit(None), F.lit("el"), F.lit("STRICT"))[F.col("doc_id")])
     judged = judge_fertility(docs, "lang", bands={**BANDS, "strict": BANDS["latin"]}).orderBy("doc_id")
     assert judged.select("fertility.script", "fertility.kept").collect() == [
