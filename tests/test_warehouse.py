@@ -18,7 +18,19 @@ from scullery.schema import CLEAN_FIELDS, DIM_RESTAURANT, QUARANTINE, WAREHOUSE
 from scullery.sources.database import CountMismatchError, Database, embedded_database, table_definition
 from scullery.sources.store import TableStore
 from scullery.sources.tables import STAGED_NAMES, DataFolder
-from tests.support import TODAY, assert_same_rows, contents, frame, page, rows_of, run_sql, scratch_names, table, visit, write_folder
+from tests.support import (
+    TODAY,
+    assert_same_rows,
+    contents,
+    frame,
+    page,
+    rows_of,
+    run_sql,
+    scratch_names,
+    table,
+    visit,
+    write_folder,
+)
 
 NOON = datetime(2024, 3, 10, 12)
 
