@@ -189,7 +189,7 @@ def test_a_repeated_key_fails_the_run(story):
     tables = model.star_tables(story)
     tables["fct_inspection"] = tables["fct_inspection"].union(tables["fct_inspection"].where("is_uninspected"))
     with pytest.raises(ConstraintError, match="inspection_grain"):
-        model.StarSchema(tables, reconciliation=None).require_unique_keys()
+        model.StarSchema(tables, reconciliation=None, audit=None).require_unique_keys()
 
 
 def test_strict_ids_stop_a_run(story):
