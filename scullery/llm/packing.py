@@ -86,9 +86,10 @@ def pack_documents(
 
 
 def split_into_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece, with its place, its sequence's columns and only its own ``token_ids``."""
+    """One row per piece, with its place, its sequence's columns, its own ``token_ids`` and their checksum."""
     pieces = sequences.select(F.inline("pieces"), "sequence_id", "context", "step_id", "rank", "token_ids")
-    return pieces.withColumn("token_ids", F.expr("substring(token_ids, 4 * offset + 1, 4 * length)"))
+    own = F.expr("substring(token_ids, 4 * offset + 1, 4 * length)")
+    return pieces.withColumn("token_ids", own).withColumn("ids_crc32", F.crc32("token_ids"))
 
 
 def plan_sequences(lengths: list[int], tiers: Tiers) -> list[tuple[int, list[Piece]]]:

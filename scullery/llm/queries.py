@@ -127,8 +127,8 @@ def fertility_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum of its tokens."""
     sequences = pack_documents(read_table(spark, folder, "documents"), TRAINING_VOCABULARY, END_OF_DOCUMENT)
-    pieces = split_into_pieces(sequences).withColumn("ids_crc32", F.crc32("token_ids"))
-    return pieces.select(*"doc_id start length ids_crc32 doc_tokens sequence_id offset context step_id rank".split())
+    columns = "doc_id start length ids_crc32 doc_tokens sequence_id offset context step_id rank".split()
+    return split_into_pieces(sequences).select(*columns)
 
 
 def _removal_report(docs: DataFrame) -> DataFrame:
