@@ -34,7 +34,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame, output: str, min_run: int = 1)
 
     name = spare_name(docs, f"{output}_spans")
     cutter = F.arrow_udf(cut, "removed array<struct<start: long, end: long>>, kept binary").asNondeterministic()
-    marked = attach(docs, spans, F.collect_list(F.struct("start", "end")), name)
+    marked = attach(docs, spans, F.collect_set(F.struct("start", "end")), name)
     return marked.withColumn(output, cutter(F.col("text").cast("binary"), name)).drop(name)
 
 
