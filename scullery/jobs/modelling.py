@@ -1,5 +1,7 @@
 """Build the star schema from raw snapshots, and follow it from one snapshot to the next."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from scullery.schema import (
     SCORE_TYPE,
     WAREHOUSE,
 )
+from scullery.session import side_by_side
 from scullery.sources.raw_layer import load_dates
 from scullery.sources.storage import materialize
 from scullery.sources.tables import DataFolder
@@ -35,9 +38,12 @@ def transform_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the latest snapshot to the borough grade report, leaving the numbered tables as SQL views."""
     raw = DataFolder(spark, data_dir).latest_raw
-    tables, positions = model.star_tables(raw), position_range(raw, "src_ord")
-    for name, rows in tables.items():
-        _numbered(rows, WAREHOUSE[name], positions).createOrReplaceTempView(name)
+    tables, positions = side_by_side(spark, partial(model.star_tables, raw), partial(position_range, raw, "src_ord"))
+
+    def register(name: str) -> None:
+        _numbered(tables[name], WAREHOUSE[name], positions).createOrReplaceTempView(name)
+
+    side_by_side(spark, *(partial(register, name) for name in tables))
     return grades_by_borough(tables["fct_inspection"], tables["dim_restaurant"])
 
 

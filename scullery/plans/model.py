@@ -7,6 +7,7 @@ builds a table with only those.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,12 +112,9 @@ def violations_of(raw: DataFrame) -> DataFrame:
 
 def star_tables(raw: DataFrame) -> dict[str, DataFrame]:
     """The four tables by warehouse name, as lazy plans. To read them repeatedly, use ``transform``."""
-    return {
-        "dim_restaurant": restaurants_of(raw),
-        "fct_inspection": inspections_of(raw),
-        "fct_violation": violations_of(raw),
-        "quarantine": quarantine(Cleaning(raw).rejected),
-    }
+    builders = restaurants_of, inspections_of, violations_of, lambda rows: quarantine(Cleaning(rows).rejected)
+    plans = side_by_side(raw.sparkSession, *(partial(build, raw) for build in builders))
+    return dict(zip(WAREHOUSE, plans, strict=True))
 
 
 def cut_to_days(rows: DataFrame) -> DataFrame:
