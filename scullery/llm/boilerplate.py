@@ -19,10 +19,11 @@ def drop_boilerplate(
     everything. Lines are compared without their outer white space, by a 64-bit hash. For pages
     with a URL, pass ``F.try_parse_url("url", F.lit("HOST"))`` as the host.
 
-    Blank lines always stay. A null text stays null and has no lines, but counts as a page. A page
-    of nothing but boilerplate becomes empty. Pages with a null host form one site, a repeated row
-    is a page each time, and a ratio equal to the limit keeps the line. Ids are not read. No row is
-    added or lost, and only a column named ``output`` is replaced.
+    Blank lines always stay, so an empty text is unchanged. A null text stays null and has no lines,
+    but counts as a page. A page of nothing but boilerplate becomes empty. Pages with a null host form
+    one site, a repeated row is a page each time, and a ratio equal to the limit keeps the line. Ids
+    are not read. No row is added or lost, so an empty table stays empty, and of the other columns
+    only one named ``output`` is replaced.
 
     Counts combine before they are shuffled. A host's list cannot be longer than its mean lines per
     page over ``max_ratio``, however many pages it has, and is searched by bisection, so that very

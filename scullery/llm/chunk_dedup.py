@@ -76,11 +76,13 @@ def drop_repeated_chunks(
     earliest. Later ones go if they form a run of ``min_run`` bytes, so that common phrases survive
     and, while that exceeds the largest chunk, one collision of digests cannot remove anything.
 
-    A null text is empty. Null ids come last, and a hash of the text breaks ties of ids. Rows equal
-    in id and text are one document and all get its result. Only a column named ``output`` is replaced.
+    A null text is empty, and a very long one is chunked whole. Null ids come last, and a hash of the
+    text breaks ties of ids. Rows equal in id and text are one document and all get its result. An
+    empty table stays empty, and of the other columns only one named ``output`` is replaced.
 
     Only digests and positions are shuffled to find repeats. Tasks settle the repeats within each
     8 MB of their input themselves, so however common a chunk is, one row per 8 MB meets the others.
+    Give it a stored table: ``docs`` is read twice, and a retried task must see its rows in the same order.
     """
     chunks = keyed_bytes(docs).mapInArrow(partial(_chunks, chunking), _CHUNKS)
     # Settled repeats have no digest. They only pass through, spread by their place.

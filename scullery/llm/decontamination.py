@@ -60,9 +60,10 @@ def find_overlaps(
     Seeds of every position of both sides are joined, and each hit is then verified on the tokens
     around it, so none is missed and a hash collision flags nothing.
 
-    A null or empty text has no overlaps, and neither has any text if the benchmark is empty. Items
-    with equal tokens count once, under their least id. Each row is judged on its own whole text,
-    whether its id is null or repeated. Only a column named ``output`` is replaced.
+    A null or empty text, on either side, has no overlaps, and neither has any text if the benchmark
+    is empty. Items with equal tokens count once, under their least id, which may be null. Each row is
+    judged on its own whole text, however long, and whether its id is null or repeated. An empty table
+    stays empty, and of the other columns only one named ``output`` is replaced.
     """
     items = settle(_distinct_items(benchmark, seeds), "benchmark")
     n_tokens, n_bytes = items.agg(F.sum(F.size("tokens")), F.sum(F.octet_length(F.array_join("tokens", "")))).first()

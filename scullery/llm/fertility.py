@@ -80,9 +80,9 @@ def judge_fertility(
     collision entropy in bits. All must lie in the band of the ``language`` or, if that is
     null or has none, of the ``script`` with the most letters; ties go to Latin.
 
-    A null or empty text has zeros throughout and fails as too short. Each row is judged whole, on its
-    own and without a shuffle, so repeated rows get equal results. Only a column named ``output`` is
-    replaced.
+    A null or empty text has zeros throughout and fails as too short. Each row is judged on its own,
+    however long, and without a shuffle, so repeated rows get equal results and ids do not matter. An
+    empty table stays empty, and of the other columns only one named ``output`` is replaced.
     """
     path = vocabulary_path(vocabulary)
     loaded = once_per_worker(docs.sparkSession, lambda: Vocabulary(path))

@@ -96,7 +96,7 @@ def plan_sequences(lengths: list[int], tiers: Tiers) -> list[tuple[int, list[Pie
     """Each sequence's context size and pieces, longest tier first.
 
     A sequence opens with the longest piece that waits, which decides the tier, and its gap is filled
-    with shorter ones. A tier goes on until its last step is complete.
+    with pieces of the shorter tiers. A tier goes on until its last step is complete.
     """
     sequences, waiting = [], _Waiting(tiers.longest)
     for row, length in enumerate(lengths):

@@ -194,9 +194,9 @@ def find_personal_data(docs: DataFrame, kinds: Iterable[Kind] = KINDS, output: s
     """Add ``output``, the array of each text's finds: ``kind``, ``start`` and exclusive ``end`` in code points.
 
     Finds are ordered by start and then as the kinds are listed. Those of one kind are leftmost and
-    never overlap; those of different kinds may. A null or empty text has none. Each row is scanned
-    whole, on its own and without a shuffle, so repeated rows get equal results and no other column
-    matters. Only a column named ``output`` is replaced.
+    never overlap; those of different kinds may. A null or empty text has none. Each row is scanned on
+    its own, however long, and without a shuffle, so repeated rows get equal results and no other column
+    matters. An empty table stays empty, and only a column named ``output`` is replaced.
     """
     scanner = Scanner(kinds)
     finds = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))

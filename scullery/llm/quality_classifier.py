@@ -77,9 +77,9 @@ def score_quality(docs: DataFrame, trusted: DataFrame, max_rows: int = 20_000) -
     fitted on at most ``max_rows`` trusted and as many unlabelled rows, chosen by hash, of which only
     the statistics leave the executors. Texts are read once and never shuffled.
 
-    A null text is scored as an empty one, and a repeated row each time. A null id is never trusted,
-    and listing an id twice changes nothing. With no trusted document, every score is 0.5. Further
-    columns are ignored.
+    A null text is scored as an empty one, a very long one whole, and a repeated row each time; equal
+    texts tie. A null id is never trusted, and listing an id twice changes nothing. With no trusted
+    document, every score is 0.5. Further columns are ignored, and an empty table gives no rows.
     """
     measured = keyed(docs, statistics=text_statistics())
     marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(True))

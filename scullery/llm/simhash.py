@@ -29,9 +29,9 @@ def near_duplicate_groups(
     connected by links. ``group`` is its least fingerprint and ``component_id`` its least ``doc_id``.
 
     A text without words, null included, has fingerprint 0 and links like any other. One with fewer
-    than ``shingle_words`` words is a single shingle. Repeated rows each get a result. Null ids join
-    their group but never name it, so a group with no other has a null ``component_id``. Further
-    columns are ignored.
+    than ``shingle_words`` words is a single shingle, and a very long one counts whole. A tied bit is 0.
+    Repeated rows each get a result. Null ids join their group but never name it, so a group with no
+    other has a null ``component_id``. Further columns are ignored, and an empty table gives no rows.
     """
     fingerprint = text_function(lambda texts: pa.array(fingerprints(texts, shingle_words)), "long")
     members = settle(keyed(docs, fingerprint=fingerprint), "fingerprints")

@@ -50,8 +50,11 @@ def drop_repeated_strings(
     A suffix array holds every ``stride``-th suffix, counted from the anchors, and one task gets at
     most ``max_pieces`` pieces of an anchor. Neither changes the result.
 
-    A null text is empty. Every row is a document, so a repeated row is a copy; ids may be null or
-    reused. Only a column named ``output`` is replaced.
+    A null text is empty, and a very long one is searched whole. Every row is a document, so a repeated
+    row is a copy; ids may be null or reused. An empty table stays empty, and of the other columns only
+    one named ``output`` is replaced.
+
+    Give it a stored table: ``docs`` is read three times, and a retried task must see its rows in the same order.
     """
     if not 1 <= stride <= length or max_pieces < 1:
         raise ValueError("need 1 <= stride <= length and max_pieces >= 1")

@@ -44,7 +44,8 @@ class ToxicityModel:
         """Add ``output``, from 0 to 1, which depends on the row's whole text and nothing else.
 
         A null or empty text scores as one without matches, and repeated rows get equal scores.
-        Nothing is shuffled. Only a column named ``output`` is replaced.
+        Nothing is shuffled, however long a text is. An empty table stays empty, and of the other
+        columns only one named ``output`` is replaced.
         """
         measured = docs.withColumn(output, _signals(docs.sparkSession, self.lexicon))
         logit = sum(weight * F.col(output)[index] for index, weight in enumerate(self.weights))
