@@ -33,7 +33,8 @@ _SPAN = [*_SOURCE, "start", "end"]
 _SPANS = "doc_id long, text_hash long, start int, end int, origin int"
 _PIECES = f"{_SPANS}, lead int, anchor long, digest long, copied boolean"
 
-_PART_BYTES = 16 * 2**20
+_SEGMENT_WINDOWS = 2**20
+_PART_BYTES = 4 * 2**20
 _SCAN_BYTES = 2**16
 _ARRAY_BYTES = 2**20
 
@@ -58,7 +59,7 @@ def drop_repeated_strings(
     """
     if not 1 <= stride <= length or max_pieces < 1:
         raise ValueError("need 1 <= stride <= length and max_pieces >= 1")
-    texts, found = keyed_bytes(docs).withColumn("origin", F.lit(0)), []
+    texts, found = _segments(docs, length), []
     for anchor_length in _anchor_lengths(length):
         pieces = settle(_distinct_pieces(texts, length, anchor_length), "pieces")
         contested = settle(_with_bytes(_sharing_an_anchor(pieces), texts), "contested")
@@ -72,6 +73,14 @@ def drop_repeated_strings(
     return cut_spans(docs, reduce(DataFrame.union, spans), output)
 
 
+def _segments(docs: DataFrame, length: int) -> DataFrame:
+    """The texts in stretches of bounded size from an ``origin``, overlapping so that each window lies in just one."""
+    last_window = F.greatest(F.length("bytes") - length, F.lit(0))
+    origins = F.sequence(F.lit(0), last_window, F.lit(_SEGMENT_WINDOWS))
+    stretch = F.expr(f"substring(bytes, origin + 1, {_SEGMENT_WINDOWS + length - 1})")
+    return keyed_bytes(docs).withColumn("origin", F.explode(origins)).withColumn("bytes", stretch)
+
+
 def _anchor_lengths(length: int) -> Iterator[int]:
     """From a quarter of a window up to all of it, leaving an eighth of the slack each time."""
     slack = length * 3 // 4

@@ -70,7 +70,8 @@ def test_matches_brute_force_on_odd_rows(spark):
 
 
 @pytest.mark.parametrize(("length", "stride", "max_pieces"), [(12, 1, 2000), (12, 5, 3), (16, 16, 2000), (40, 8, 1)])
-def test_neither_stride_nor_crowded_anchors_change_the_result(spark, length, stride, max_pieces):
+def test_no_stride_segment_or_crowded_anchor_changes_the_result(spark, monkeypatch, length, stride, max_pieces):
+    monkeypatch.setattr("scullery.llm.suffix_dedup._SEGMENT_WINDOWS", 30)
     chance = random.Random(length)
     phrases = ["".join(chance.choices("ab\x00é", k=chance.randrange(1, length))) for _ in range(25)]
     texts = ["".join(chance.choices(phrases, k=chance.randrange(12))) for _ in range(120)]
