@@ -52,10 +52,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
     groups = near_duplicate_groups(docs, shingle_words, radius)
     key, nth = spare_name(docs, "key"), spare_name(docs, "nth")
     best = groups.groupBy("group").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_hash")).alias("best"))
-    keepers = best.select(F.struct("best.doc_id", "best.text_hash").alias(key))
+    # As text, the key has one type on both sides, so the window can reuse the join's shuffle.
+    keepers = best.select(F.struct("best.doc_id", "best.text_hash").cast("string").alias(key)).hint("shuffle_hash")
     others = [quoted(name) for name in docs.columns if name.lower() != "text"]
     copies = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct(*others))))
-    kept = docs.withColumn(key, document_key()).join(keepers, key, "left_semi")
+    kept = docs.withColumn(key, document_key().cast("string")).join(keepers, key, "left_semi")
     return kept.withColumn(nth, F.row_number().over(copies)).where(F.col(nth) == 1).drop(key, nth)
 
 
