@@ -69,7 +69,8 @@ def pack_documents(
     of ids. Further columns are ignored, and no documents give no sequences.
     """
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ROW_BYTES)).first()[0] or 1
-    pool = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(math.ceil(total / pool_bytes)))
+    n_pools = math.ceil(total / pool_bytes)
+    pool = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(n_pools))
     path = vocabulary_path(vocabulary)
     loaded = once_per_worker(docs.sparkSession, lambda: Vocabulary(path))
 
@@ -81,7 +82,9 @@ def pack_documents(
             next_id += len(sequences)
             yield sequences
 
-    pooled = keyed_bytes(docs).withColumn("pool", pool).repartition("pool")
+    # Pools are equally large, so dealing them out in turn balances the tasks better than hashing would.
+    tasks = min(n_pools, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    pooled = keyed_bytes(docs).withColumn("pool", pool).repartitionById(tasks, (F.col("pool") % tasks).cast("int"))
     return pooled.sortWithinPartitions("pool", "doc_id", "text_hash").mapInArrow(pack, _SEQUENCES)
 
 
