@@ -111,18 +111,19 @@ def _sharing_an_anchor(pieces: DataFrame) -> DataFrame:
 
 def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """The pieces with their ``bytes``, and their ``origin`` in the document."""
-    source = F.struct(*_SOURCE, "origin").alias("source")
+    # As text, the key has one type on both sides, so the window can reuse the join's shuffle.
+    source = F.struct(*_SOURCE, "origin").cast("string").alias("source")
     cut = F.struct("start", "end", "lead", "anchor", "rivals")
     wanted = pieces.groupBy(source).agg(F.collect_list(cut).alias("cuts"))
     # A repeated row must supply its pieces once.
     first_copy = F.row_number().over(Window.partitionBy("source").orderBy(F.lit(0))) == 1
     return (
-        texts.select(source, "bytes")
+        texts.select(source, "*")
         .join(wanted.hint("shuffle_hash"), "source")
         .withColumn("is_first", first_copy)
         .where("is_first")
         # Mentioning the bytes here makes generated code fetch them once per text, not once per piece.
-        .select("source.*", "bytes", F.inline(F.when(F.length("bytes") > 0, F.col("cuts"))))
+        .select(*_SOURCE, "origin", "bytes", F.inline(F.when(F.length("bytes") > 0, F.col("cuts"))))
         .selectExpr(
             *_SOURCE,
             "origin + start AS origin",
