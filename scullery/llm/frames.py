@@ -14,7 +14,7 @@ from scullery.sources.storage import materialize
 MAX_BROADCAST_BYTES = 32 * 2**20
 
 # Python works on this much text at a time, or on one document if that is longer.
-PART_BYTES = 2 * 2**20
+PART_BYTES = 2**20
 
 
 def spare_name(rows: DataFrame, wish: str) -> str:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scullery.llm.frames import settle
+from scullery.llm.frames import PART_BYTES, settle
 from scullery.llm.fuzzy_trie import MAX_TERM_LENGTH, FuzzyTrie
 from scullery.llm.ragged import Ragged
 from scullery.llm.spans import bounded_parts
@@ -22,7 +22,6 @@ INSULTS = (
 ).split()
 
 _LOOK_ALIKES = str.maketrans("013457@$", "oieastas")
-_PART_BYTES = 4 * 2**20
 _STEM_LENGTHS = range(3, 9)
 _MIN_STEM_WORDS = 3
 # The log-likelihood ratio that a term needs: chance gives it about once in 60,000 words of its frequency.
@@ -114,7 +113,7 @@ def _totals() -> list[Column]:
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per part, in how many toxic and clean documents each word occurs."""
-    for batch, texts in bounded_parts(batches, _PART_BYTES):
+    for batch, texts in bounded_parts(batches, PART_BYTES):
         codes, distinct = spoken_words(texts).coded()
         pairs, _ = np.unique(codes.owners() << 32 | codes.values, return_counts=True)
         found, is_toxic = pairs & (2**32 - 1), batch["toxic"].to_numpy(zero_copy_only=False)[pairs >> 32]

@@ -67,7 +67,7 @@ def in_repeated_window(codes: Ragged, width: int) -> np.ndarray:
 class WordCache:
     """Remembers a row of integers per word. When full it keeps its older half, where the common words are."""
 
-    def __init__(self, compute: Callable[[list[str]], Ragged], max_bytes: int = 128 * 2**20):
+    def __init__(self, compute: Callable[[list[str]], Ragged], max_bytes: int = 96 * 2**20):
         self._compute = compute
         self._max_bytes = max_bytes
         self._rows: dict[bytes, int] = {}
