@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scullery.llm.frames import attach, document_key, lookup_join, settle, spare_name
+from scullery.llm.sieve import Sieve
 
 # A token is a run of letters, marks and digits. Kana and ideographs are written without spaces and count singly.
 _UNSPACED = r"぀-ヿ㐀-鿿"
@@ -58,7 +59,8 @@ def find_overlaps(
     ``end`` that those windows span, and how many of them are ``equal``.
 
     Seeds of every position of both sides are joined, and each hit is then verified on the tokens
-    around it, so none is missed and a hash collision flags nothing.
+    around it, so none is missed and a hash collision flags nothing. Sieves of bounded size keep the
+    seeds that no item has, and the texts without a hit, out of the shuffles.
 
     A null or empty text, on either side, has no overlaps, and neither has any text if the benchmark
     is empty. Items with equal tokens count once, under their least id, which may be null. Each row is
@@ -67,17 +69,9 @@ def find_overlaps(
     """
     items = settle(_distinct_items(benchmark, seeds), "benchmark")
     n_tokens, n_bytes = items.agg(F.sum(F.size("tokens")), F.sum(F.octet_length(F.array_join("tokens", "")))).first()
-    seed_bytes, item_bytes = 64 * len(seeds.masks) * (n_tokens or 0), 24 * (n_tokens or 0) + (n_bytes or 0)
+    n_seeds, item_bytes = len(seeds.masks) * (n_tokens or 0), 24 * (n_tokens or 0) + (n_bytes or 0)
 
-    tokenized = docs.select(document_key().alias("key"), _tokens().alias("tokens"))
-    item_seeds = _seeds(items, seeds).select("seed", "item", F.col("position").alias("item_position"))
-    hits = lookup_join(
-        _seeds(tokenized, seeds), item_seeds, "seed", lookup_bytes=seed_bytes, spread_by=["key", "position"]
-    )
-    alignments = hits.groupBy("key", "item", F.expr("position - item_position").alias("shift")).agg(
-        F.min("item_position").alias("first_hit"), F.max("item_position").alias("last_hit")
-    )
-    alignments = settle(alignments, "alignments")
+    alignments = settle(_alignments(docs, items, seeds, n_seeds), "alignments")
     candidates = lookup_join(alignments, items, "item", lookup_bytes=item_bytes, spread_by=["key"])
 
     first = F.greatest(F.col("first_hit") - seeds.window, -F.col("shift"), F.lit(0))
@@ -88,8 +82,11 @@ def find_overlaps(
         F.least(F.size("tokens"), F.lit(seeds.window - seeds.substitutions)).alias("needed"),
     )
     name = spare_name(docs, f"{output}_candidates")
-    suspects = attach(docs, candidates.select("key.*", candidate.alias("found")), F.collect_list("found"), name)
-    return suspects.withColumn(output, _verified(F.col(name), seeds.window)).drop(name)
+    found = candidates.select("key.*", candidate.alias("found"))
+    hit = Sieve.of(alignments, F.col("key"), alignments.count())
+    suspects = attach(hit.passing(docs, document_key()), found, F.collect_list("found"), name)
+    others = hit.stopped(docs, document_key()).withColumn(name, F.lit(None))
+    return suspects.union(others).withColumn(output, _verified(F.col(name), seeds.window)).drop(name)
 
 
 def _tokens() -> Column:
@@ -105,6 +102,17 @@ def _distinct_items(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     )
 
 
+def _alignments(docs: DataFrame, items: DataFrame, seeds: SpacedSeeds, n_seeds: int) -> DataFrame:
+    """Each ``shift`` at which a document and an item share seeds, with the item's first and last such position."""
+    item_seeds = _seeds(items, seeds).select("seed", "item", F.col("position").alias("item_position"))
+    doc_seeds = _seeds(docs.select(document_key().alias("key"), _tokens().alias("tokens")), seeds)
+    likely = settle(Sieve.of(item_seeds, F.col("seed"), n_seeds).passing(doc_seeds, F.col("seed")), "seeds")
+    hits = lookup_join(likely, item_seeds, "seed", lookup_bytes=64 * n_seeds, spread_by=["key", "position"])
+    return hits.groupBy("key", "item", F.expr("position - item_position").alias("shift")).agg(
+        F.min("item_position").alias("first_hit"), F.max("item_position").alias("last_hit")
+    )
+
+
 def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """A ``seed`` for every ``position`` in ``tokens`` and every mask that fits there."""
     position, count = F.col("position"), F.size("tokens")
@@ -116,7 +124,7 @@ def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         for mask, offsets in enumerate(seeds.offsets)
     ]
     placed = texts.withColumn("position", F.explode(positions))
-    return placed.withColumn("seed", F.explode(F.array(*hashes))).drop("tokens")
+    return placed.withColumn("seed", F.explode(F.array(*hashes))).where("seed IS NOT NULL").drop("tokens")
 
 
 def _verified(candidates: Column, window: int) -> Column:

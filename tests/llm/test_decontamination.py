@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from scullery.llm import frames
+from scullery.llm import frames, sieve
 from scullery.llm.decontamination import SpacedSeeds, find_overlaps
 from scullery.llm.queries import benchmark_overlaps, read_table
 from tests.llm.corpus import assert_every_row_once, by_row, documents, odd_rows, prose, with_clashing_columns
@@ -30,9 +30,14 @@ def brute_force(text, items):
                 yield item_id, equal[dense[0]], equal[dense[-1] + needed - 1] + 1, dense[-1] + needed - dense[0]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [frames.MAX_BROADCAST_BYTES, -1], ids=["broadcast", "shuffled"])
-def test_matches_brute_force_on_edited_passages_and_odd_rows(spark, monkeypatch, broadcast_bytes):
+@pytest.mark.parametrize(
+    ("broadcast_bytes", "sieve_blocks"),
+    [(frames.MAX_BROADCAST_BYTES, sieve.MAX_BLOCKS), (-1, sieve.MAX_BLOCKS), (-1, 1)],
+    ids=["broadcast", "shuffled", "overfull_sieves"],
+)
+def test_matches_brute_force_on_edited_passages_and_odd_rows(spark, monkeypatch, broadcast_bytes, sieve_blocks):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", sieve_blocks)
     chance = random.Random(1)
     items = [" ".join(f"w{chance.randrange(30)}" for _ in range(size)) for size in (5, 7, 9, 11, 12, 13, 25, 60)]
     items += [items[-1].upper(), "w1 " * 20]
