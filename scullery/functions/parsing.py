@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scullery.functions.text import matches, trim
+from scullery.functions.text import empty_to_null, trim
 
 NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 _TIME_OF_DAY = r"[T ](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
@@ -51,4 +51,4 @@ def _as_iso(text: Column, pattern: str) -> Column:
 
 
 def _trimmed_if_shaped(text: Column | str, pattern: str) -> Column:
-    return F.when(matches(text, rf"(?U)\s*{pattern}\s*"), trim(text))
+    return empty_to_null(F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1))

@@ -5,6 +5,7 @@ import math
 import sys
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import functions as F
@@ -29,6 +30,13 @@ def test_trim_and_squish_agree_on_what_white_space_is(spark):
     assert set(evaluate(spark, squish("value"), spaced).values()) == {"a b"}
 
 
+def test_trim_and_squish_match_python_on_every_short_text(spark):
+    texts = ["".join(signs) for size in range(5) for signs in product("a \n\xa0é🙂", repeat=size)]
+    texts += [" " * 100_000, f" a{' ' * 100_000}b ", "ab " * 100_000]
+    assert evaluate(spark, trim("value"), [*texts, None]) == {text: text.strip() for text in texts} | {None: None}
+    assert evaluate(spark, squish("value"), texts) == {text: " ".join(text.split()) or None for text in texts}
+
+
 def test_squish_nulls_blank_text_only(spark):
     expected = {"": None, WHITE_SPACE: None, None: None, chr(0x200B): chr(0x200B), "à": "à"}
     assert evaluate(spark, squish("value"), expected) == expected
