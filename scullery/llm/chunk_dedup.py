@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scullery.llm.frames import keyed_bytes
 from scullery.llm.ragged import Ragged, hash_ranges, merge_ranges, ranges
-from scullery.llm.spans import bounded_parts, cut_spans, located
+from scullery.llm.spans import bounded_parts, cut_spans, located, oldest_first
 
 # One fixed random value per byte. With 16 bits, the hash forgets a byte after 16 more.
 GEAR = hash_ranges(np.arange(256, dtype=np.uint8), np.arange(256), np.arange(1, 257)).astype(np.uint16)
@@ -82,9 +82,9 @@ def drop_repeated_chunks(
 
     Only digests and positions are shuffled to find repeats. Tasks settle the repeats within each
     8 MB of their input themselves, so however common a chunk is, one row per 8 MB meets the others.
-    Give it a stored table: ``docs`` is read twice, and a retried task must see its rows in the same order.
+    ``docs`` is read twice, so store it first if it is costly to compute.
     """
-    chunks = keyed_bytes(docs).mapInArrow(partial(_chunks, chunking), _CHUNKS)
+    chunks = local_chunks(docs, chunking)
     # Settled repeats have no digest. They only pass through, spread by their place.
     meeting = F.coalesce("digest", F.xxhash64("doc_id", "text_hash", "start"))
     chunks = chunks.withColumns({"settled": F.isnull("digest"), "digest": meeting})
@@ -93,9 +93,13 @@ def drop_repeated_chunks(
     return cut_spans(docs, repeats, output, min_run)
 
 
+def local_chunks(docs: DataFrame, chunking: Chunking) -> DataFrame:
+    """Per part of a task's input, the first chunk of each digest, and without a digest the runs of all others."""
+    return oldest_first(keyed_bytes(docs)).mapInArrow(partial(_chunks, chunking), _CHUNKS)
+
+
 def _chunks(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per part, the first chunk of each digest, and without a digest the runs of all other chunks."""
-    for batch, texts in bounded_parts(map(_oldest_first, batches), _PART_BYTES):
+    for batch, texts in bounded_parts(map(_distinct_documents, batches), _PART_BYTES):
         cuts = chunking.cuts(texts)
         starts, ends = cuts[:-1], cuts[1:]
         digests = hash_ranges(texts.values, starts, ends)
@@ -105,8 +109,8 @@ def _chunks(chunking: Chunking, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield pa.record_batch({**located(batch, texts, starts, ends), "digest": pa.nulls(len(starts), pa.int64())})
 
 
-def _oldest_first(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The batch's distinct documents in the order that decides which chunk stays."""
+def _distinct_documents(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch in its order, without the rows that repeat an earlier one."""
     keys = pa.table({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "row": np.arange(len(batch))})
     distinct = keys.group_by(["doc_id", "text_hash"], use_threads=False).aggregate([("row", "min")])
-    return batch.take(distinct.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])["row_min"].to_numpy())
+    return batch.take(np.sort(distinct["row_min"].to_numpy()))

@@ -49,6 +49,11 @@ def located(batch: pa.RecordBatch, texts: Ragged, starts: np.ndarray, ends: np.n
     }
 
 
+def oldest_first(texts: DataFrame, *then: str) -> DataFrame:
+    """Each task's texts by id, nulls last, so that a retried task cuts the same parts however its rows arrive."""
+    return texts.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text_hash", *then)
+
+
 def bounded_parts(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     """Batches with a ``bytes`` column in parts of about ``size`` bytes, each with its texts."""
     for batch in batches:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from scullery.llm.frames import keyed_bytes, settle
 from scullery.llm.ragged import Ragged, classes, hash_ranges, merge_ranges, ranges, running_total
-from scullery.llm.spans import bounded_parts, cut_spans, located
+from scullery.llm.spans import bounded_parts, cut_spans, located, oldest_first
 from scullery.llm.suffix_array import suffix_array
 
 _SOURCE = ["doc_id", "text_hash"]
@@ -55,7 +55,7 @@ def drop_repeated_strings(
     row is a copy; ids may be null or reused. An empty table stays empty, and of the other columns only
     one named ``output`` is replaced.
 
-    Give it a stored table: ``docs`` is read three times, and a retried task must see its rows in the same order.
+    ``docs`` is read three times, so store it first if it is costly to compute.
     """
     if not 1 <= stride <= length or max_pieces < 1:
         raise ValueError("need 1 <= stride <= length and max_pieces >= 1")
@@ -92,7 +92,7 @@ def _anchor_lengths(length: int) -> Iterator[int]:
 
 def _distinct_pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
     """All pieces, marked ``copied`` if there is an equal one. Of equal pieces only one keeps its ``anchor``."""
-    pieces = texts.mapInArrow(partial(_pieces, length, anchor_length), _PIECES)
+    pieces = local_pieces(texts, length, anchor_length)
     # Pieces that their own task found to be copies have no digest. They pass through, spread by their place.
     pieces = pieces.withColumn("digest", F.coalesce("digest", F.xxhash64(*_SPAN)))
     equals = Window.partitionBy("digest", "anchor").orderBy(*_SOURCE, "origin", "start")
@@ -135,8 +135,12 @@ def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
+def local_pieces(texts: DataFrame, length: int, anchor_length: int) -> DataFrame:
+    """Per part of a task's input, one of each kind of piece, and without anchor or digest the runs of the others."""
+    return oldest_first(texts, "origin").mapInArrow(partial(_pieces, length, anchor_length), _PIECES)
+
+
 def _pieces(length: int, anchor_length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per part, one of each kind of piece, and without anchor or digest the runs that the others cover."""
     for batch, texts in bounded_parts(batches, _PART_BYTES):
         starts, ends, anchors = anchored_pieces(texts, length, anchor_length)
         marks = pd.DataFrame({"lead": (anchors - starts).astype(np.int32)})
