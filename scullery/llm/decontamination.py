@@ -1,5 +1,6 @@
 """Find benchmark passages in training text, even with words swapped. Uses built-in Spark functions only."""
 
+import json
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -46,9 +47,33 @@ class SpacedSeeds:
     def shortest(self) -> int:
         return min(map(len, self.masks))
 
+    @property
+    def needed(self) -> int:
+        return self.window - self.substitutions
+
+    @property
+    def completions(self) -> list[list[list[int]]]:
+        """Each pattern of equal tokens that is an overlap, listed under, and counted from, the first mask to fit."""
+        patterns = [(0, *rest) for rest in combinations(range(1, self.window), self.needed - 1)]
+        patterns += [range(size) for size in range(self.shortest, self.needed)]
+        by_mask = [[] for _ in self.masks]
+        for pattern in patterns:
+            shift, mask = next(
+                (shift, mask)
+                for shift in pattern
+                for mask, offsets in enumerate(self.offsets)
+                if all(shift + at in pattern for at in offsets)
+            )
+            by_mask[mask].append([at - shift for at in pattern])
+        return by_mask
+
 
 def find_overlaps(
-    docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), output: str = "overlaps"
+    docs: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds = SpacedSeeds(),
+    output: str = "overlaps",
+    max_places: int = 100,
 ) -> DataFrame:
     """Add ``output``, the sorted array of each document's overlaps with ``benchmark`` (``item_id``, ``text``).
 
@@ -62,6 +87,10 @@ def find_overlaps(
     around it, so none is missed and a hash collision flags nothing. Sieves of bounded size keep the
     seeds that no item has, and the texts without a hit, out of the shuffles.
 
+    A seed at over ``max_places`` places of the benchmark, such as the stock opening of its questions,
+    is completed to heavier seeds before the join. A text then meets a crowd of items only if it
+    really overlaps a crowd. The limit changes the work, never the result.
+
     A null or empty text, on either side, has no overlaps, and neither has any text if the benchmark
     is empty. Items with equal tokens count once, under their least id, which may be null. Each row is
     judged on its own whole text, however long, and whether its id is null or repeated. An empty table
@@ -71,7 +100,7 @@ def find_overlaps(
     n_tokens, n_bytes = items.agg(F.sum(F.size("tokens")), F.sum(F.octet_length(F.array_join("tokens", "")))).first()
     n_seeds, item_bytes = len(seeds.masks) * (n_tokens or 0), 24 * (n_tokens or 0) + (n_bytes or 0)
 
-    alignments = settle(_alignments(docs, items, seeds, n_seeds), "alignments")
+    alignments = settle(_alignments(docs, items, seeds, n_seeds, max_places), "alignments")
     candidates = lookup_join(alignments, items, "item", lookup_bytes=item_bytes, spread_by=["key"])
 
     first = F.greatest(F.col("first_hit") - seeds.window, -F.col("shift"), F.lit(0))
@@ -79,7 +108,7 @@ def find_overlaps(
         "item_id",
         (first + F.col("shift")).alias("start"),
         F.slice("tokens", first + 1, F.col("last_hit") + seeds.window - first).alias("expected"),
-        F.least(F.size("tokens"), F.lit(seeds.window - seeds.substitutions)).alias("needed"),
+        F.least(F.size("tokens"), F.lit(seeds.needed)).alias("needed"),
     )
     name = spare_name(docs, f"{output}_candidates")
     found = candidates.select("key.*", candidate.alias("found"))
@@ -102,19 +131,26 @@ def _distinct_items(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     )
 
 
-def _alignments(docs: DataFrame, items: DataFrame, seeds: SpacedSeeds, n_seeds: int) -> DataFrame:
+def _alignments(docs: DataFrame, items: DataFrame, seeds: SpacedSeeds, n_seeds: int, max_places: int) -> DataFrame:
     """Each ``shift`` at which a document and an item share seeds, with the item's first and last such position."""
-    item_seeds = _seeds(items, seeds).select("seed", "item", F.col("position").alias("item_position"))
+    item_seeds = _seeds(items.select("item", "tokens"), seeds)
     doc_seeds = _seeds(docs.select(document_key().alias("key"), _tokens().alias("tokens")), seeds)
-    likely = settle(Sieve.of(item_seeds, F.col("seed"), n_seeds).passing(doc_seeds, F.col("seed")), "seeds")
-    hits = lookup_join(likely, item_seeds, "seed", lookup_bytes=64 * n_seeds, spread_by=["key", "position"])
+    doc_seeds = Sieve.of(item_seeds, F.col("seed"), n_seeds).passing(doc_seeds, F.col("seed"))
+    crowded = _crowded(item_seeds, "seed", max_places)
+    if not crowded.blocks.isEmpty():
+        item_seeds, doc_seeds = _split_crowds(item_seeds, doc_seeds, seeds, crowded, max_places)
+        n_seeds = item_seeds.count()
+
+    likely = settle(doc_seeds.select("key", "position", "seed"), "seeds")
+    places = item_seeds.select("seed", "item", F.col("position").alias("item_position"))
+    hits = lookup_join(likely, places, "seed", lookup_bytes=64 * n_seeds, spread_by=["key", "position"])
     return hits.groupBy("key", "item", F.expr("position - item_position").alias("shift")).agg(
         F.min("item_position").alias("first_hit"), F.max("item_position").alias("last_hit")
     )
 
 
 def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """A ``seed`` for every ``position`` in ``tokens`` and every mask that fits there."""
+    """A ``seed`` for every ``position`` in ``tokens`` and every ``mask`` that fits there."""
     position, count = F.col("position"), F.size("tokens")
     positions = F.sequence(F.lit(0), F.greatest(count - seeds.shortest, F.lit(0)))
     hashes = [
@@ -124,7 +160,57 @@ def _seeds(texts: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         for mask, offsets in enumerate(seeds.offsets)
     ]
     placed = texts.withColumn("position", F.explode(positions))
-    return placed.withColumn("seed", F.explode(F.array(*hashes))).where("seed IS NOT NULL").drop("tokens")
+    return placed.select("*", F.posexplode(F.array(*hashes)).alias("mask", "seed")).where("seed IS NOT NULL")
+
+
+def _crowded(places: DataFrame, key: str, max_places: int) -> Sieve:
+    """The sieve of the keys that too many places have."""
+    keys = settle(places.groupBy(key).count().where(F.col("count") > max_places), "crowded")
+    return Sieve.of(keys, F.col(key), keys.count())
+
+
+def _split_crowds(
+    item_seeds: DataFrame, doc_seeds: DataFrame, seeds: SpacedSeeds, crowded: Sieve, max_places: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides, with each crowded seed replaced by its completions.
+
+    A completion that is still crowded is a passage that many items share. It turns back into its
+    seed, so that a text with the passage meets each of them once per seed, not once per completion.
+    Whatever passes a sieve by chance does so on both sides, and loses no hit.
+    """
+    is_proof = F.col("weight") == F.least("reach", F.lit(seeds.needed))
+    proofs = settle(_completed(item_seeds, seeds, crowded).where(F.isnull("weight") | is_proof), "completions")
+    shared = _crowded(proofs, "completion", max_places)
+
+    def reseeded(completed: DataFrame, owner: str) -> DataFrame:
+        marked = shared.marked(completed, F.col("completion"), "is_shared")
+        return marked.selectExpr(owner, "position", "if(is_shared, seed, completion) AS seed")
+
+    item_seeds = settle(reseeded(proofs, "item").distinct(), "item_seeds")
+    known = Sieve.of(item_seeds, F.col("seed"), item_seeds.count())
+    return item_seeds, known.passing(reseeded(_completed(doc_seeds, seeds, crowded), "key"), F.col("seed")).distinct()
+
+
+def _completed(places: DataFrame, seeds: SpacedSeeds, crowded: Sieve) -> DataFrame:
+    """Each ``completion`` of a crowded seed: a hash of ``weight`` tokens out of the ``reach`` around it.
+
+    Any other seed is its own completion, without a weight.
+    """
+    centre = F.least("position", F.lit(seeds.window))
+    around = F.slice("tokens", F.col("position") - centre + 1, 2 * seeds.window)
+    patterns = F.from_json(F.lit(json.dumps(seeds.completions)), "array<array<array<int>>>")
+    offsets, is_crowded = F.col("offsets"), F.col("is_crowded")
+    fits = (centre + F.array_min(offsets) >= 0) & (centre + F.array_max(offsets) < F.array_size("tokens"))
+    heavier = F.xxhash64(offsets, F.transform(offsets, lambda at: F.get("tokens", centre + at)))
+    return (
+        crowded.marked(places, F.col("seed"), "is_crowded")
+        .withColumn("tokens", F.when(is_crowded, around))
+        .withColumn("offsets", F.explode_outer(F.when(is_crowded, F.get(patterns, "mask"))))
+        .where(~is_crowded | fits)
+        .withColumn("completion", F.when(is_crowded, heavier).otherwise(F.col("seed")))
+        .withColumns({"weight": F.array_size(offsets), "reach": F.array_size("tokens")})
+        .drop("tokens", "mask", "offsets", "is_crowded")
+    )
 
 
 def _verified(candidates: Column, window: int) -> Column:

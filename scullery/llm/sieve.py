@@ -43,6 +43,12 @@ class Sieve:
         """All other rows, whose key certainly is not."""
         return self._join(rows, key, "left_anti")
 
+    def marked(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
+        """Every row, with the new column ``name`` telling whether its key passes."""
+        joined = self._join(rows, key, "left")
+        block, *words = joined.columns[len(rows.columns) :]
+        return joined.withColumn(name, F.isnotnull(block)).drop(*{block, *words} - {name})
+
     def _join(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
         block, *words = (spare_name(rows, name) for name in self.blocks.columns)
         are_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in zip(words, _bits(key)))

@@ -3,8 +3,9 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from scullery.llm import frames, sieve
+from scullery.llm import decontamination, frames, sieve
 from scullery.llm.decontamination import SpacedSeeds, find_overlaps
 from scullery.llm.queries import benchmark_overlaps, read_table
 from tests.llm.corpus import assert_every_row_once, by_row, documents, odd_rows, prose, with_clashing_columns
@@ -31,11 +32,18 @@ def brute_force(text, items):
 
 
 @pytest.mark.parametrize(
-    ("broadcast_bytes", "sieve_blocks"),
-    [(frames.MAX_BROADCAST_BYTES, sieve.MAX_BLOCKS), (-1, sieve.MAX_BLOCKS), (-1, 1)],
-    ids=["broadcast", "shuffled", "overfull_sieves"],
+    ("broadcast_bytes", "sieve_blocks", "max_places"),
+    [
+        pytest.param(frames.MAX_BROADCAST_BYTES, sieve.MAX_BLOCKS, 100, id="broadcast"),
+        pytest.param(-1, sieve.MAX_BLOCKS, 100, id="shuffled"),
+        pytest.param(-1, 1, 100, id="overfull_sieves"),
+        pytest.param(frames.MAX_BROADCAST_BYTES, sieve.MAX_BLOCKS, 1, id="crowded_seeds"),
+        pytest.param(-1, 1, 0, id="everything_crowded_and_overfull"),
+    ],
 )
-def test_matches_brute_force_on_edited_passages_and_odd_rows(spark, monkeypatch, broadcast_bytes, sieve_blocks):
+def test_matches_brute_force_on_edited_passages_and_odd_rows(
+    spark, monkeypatch, broadcast_bytes, sieve_blocks, max_places
+):
     monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
     monkeypatch.setattr(sieve, "MAX_BLOCKS", sieve_blocks)
     chance = random.Random(1)
@@ -51,7 +59,8 @@ def test_matches_brute_force_on_edited_passages_and_odd_rows(spark, monkeypatch,
     ]
     rows += [(None, items[6]), (906, items[6]), *odd_rows()]
     items += [None, ""]
-    found = by_row(find_overlaps(with_clashing_columns(documents(spark, rows)), benchmark_of(spark, items)), "overlaps")
+    docs = with_clashing_columns(documents(spark, rows))
+    found = by_row(find_overlaps(docs, benchmark_of(spark, items), max_places=max_places), "overlaps")
     assert_every_row_once(found, rows)
     assert all(overlaps == sorted(brute_force(text, items)) for _, text, overlaps in found)
     assert 50 < sum(bool(overlaps) for _, _, overlaps in found) < 140
@@ -65,6 +74,41 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(spark):
     assert all(bool(row.overlaps) == (len(changes[row.doc_id]) == 2) for row in found)
 
 
+def test_completions_alone_find_every_overlap(spark, monkeypatch):
+    def every_seed_and_no_completion(places, key, max_places):
+        return sieve.Sieve.of(places.where(F.lit(key == "seed")), F.col(key), 1000)
+
+    monkeypatch.setattr(decontamination, "_crowded", every_seed_and_no_completion)
+    items = [" ".join(f"w{size}x{at}" for at in range(size)) for size in range(7, 15)]
+    texts = [
+        " ".join("other" if at in changed else word for at, word in enumerate(item.split()))
+        for item in items
+        for count in range(4)
+        for changed in combinations(range(len(item.split())), count)
+    ]
+    found = find_overlaps(documents(spark, texts), benchmark_of(spark, items)).collect()
+    assert all(row.overlaps == sorted(brute_force(row.text, items)) for row in found)
+    assert {overlap.item_id for row in found for overlap in row.overlaps} == set(range(len(items)))
+
+
+def test_a_stock_phrase_does_not_pair_every_text_with_every_item(spark, monkeypatch):
+    stored = {}
+
+    def settle(rows, label):
+        stored[label] = frames.settle(rows, label)
+        return stored[label]
+
+    monkeypatch.setattr(decontamination, "settle", settle)
+    phrase = "which of the following statements is the true"
+    items = [f"{phrase} {' '.join(f'q{item}x{at}' for at in range(item % 12 + 1))}" for item in range(400)]
+    texts = [f"{prose(n, 20)} {phrase} {prose(n + 500, 20)}" for n in range(300)]
+    texts += [f"{prose(1, 60_000)} {items[11]}", items[12]]
+    found = find_overlaps(documents(spark, texts), benchmark_of(spark, items))
+    flagged = found.where("size(overlaps) > 0").select("doc_id", "overlaps.item_id")
+    assert sorted(flagged.collect()) == [(300, [11]), (301, [12])]
+    assert stored["alignments"].count() == 2
+
+
 def test_text_without_spaces_is_compared_by_character(spark):
     found = find_overlaps(documents(spark, ["前言一二三四五口七八九十百千万后"]), benchmark_of(spark, ["一二三四五六七八九十百千万"]))
     assert found.first().overlaps == [(0, 2, 15, 12)]

@@ -26,5 +26,12 @@ def test_every_row_either_passes_or_is_stopped(spark):
     assert_every_row_once(passing.union(stopped).collect(), odd_rows())
 
 
+@pytest.mark.parametrize("name", ["is_known", "block"])
+def test_marking_keeps_every_row(spark, name):
+    marked = Sieve.of(spark.range(2), F.col("id"), 2).marked(spark.range(4), F.col("id"), name)
+    assert marked.columns == ["id", name]
+    assert sorted(marked.collect()) == [(0, True), (1, True), (2, False), (3, False)]
+
+
 def test_an_empty_sieve_stops_everything(spark):
     assert Sieve.of(spark.range(0), F.col("id"), 0).stopped(spark.range(5), F.col("id")).count() == 5
