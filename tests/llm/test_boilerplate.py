@@ -44,9 +44,8 @@ def test_frequency_is_relative_to_the_site_and_a_tie_keeps_the_line(spark):
         for n in range(sizes[host])
     ]
     trimmed = drop_boilerplate(documents(spark, rows), F.try_parse_url("source", F.lit("HOST")), max_ratio=0.3)
-    assert sorted(
-        row.trimmed.text for row in trimmed.where("trimmed.n_dropped > 0").collect()
-    ) == ["small 0", "small 1", "small 2"]
+    changed = trimmed.where("trimmed.n_dropped > 0").collect()
+    assert sorted(row.trimmed.text for row in changed) == ["small 0", "small 1", "small 2"]
 
 
 def test_very_many_boilerplate_lines_stay_cheap(spark):

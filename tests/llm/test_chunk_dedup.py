@@ -14,9 +14,8 @@ from tests.llm.corpus import assert_every_row_once, by_row, documents, odd_rows,
 def chunks_byte_by_byte(data: bytes, chunking: Chunking):
     natural, rolling = [0], 0
     for position, byte in enumerate(data):
-        if position - natural[
-            -1
-        ] >= chunking.min_size and rolling >> 16 - chunking.mask_bits == 0 and byte & 0xC0 != 0x80:
+        is_boundary = rolling >> 16 - chunking.mask_bits == 0 and byte & 0xC0 != 0x80
+        if is_boundary and position - natural[-1] >= chunking.min_size:
             natural.append(position)
         rolling = ((rolling << 1) + int(GEAR[byte])) & 0xFFFF
     cuts = [cut for start, end in pairwise([*natural, len(data)]) for cut in range(start, end, chunking.max_size)]
@@ -84,6 +83,5 @@ def test_the_job_reports_every_document(spark, small_dir):
     report = repeated_chunks(spark, small_dir).collect()
     texts = {row.doc_id: row.text for row in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
     expected = brute_force(texts.items())
-    assert {
-        row.doc_id: row.n_bytes - row.n_removed for row in report
-    } == {key[0]: len(kept) for key, (_, kept) in expected.items()}
+    kept_bytes = {row.doc_id: row.n_bytes - row.n_removed for row in report}
+    assert kept_bytes == {key[0]: len(kept) for key, (_, kept) in expected.items()}

@@ -12,9 +12,8 @@ QUESTION = prose(7000, 30)
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
-    documents(spark, [QUESTION, None]).selectExpr(
-        "doc_id AS item_id", "text"
-    ).write.parquet(f"{path}/benchmark.parquet")
+    items = documents(spark, [QUESTION, None]).selectExpr("doc_id AS item_id", "text")
+    items.write.parquet(f"{path}/benchmark.parquet")
     documents(spark, []).write.parquet(f"{path}/documents.parquet")
     return str(path)
 

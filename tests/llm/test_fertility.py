@@ -59,9 +59,8 @@ def test_each_kind_of_junk_has_its_reason(spark):
         " | ".join(WORDS): "low_entropy",
         prose(7).replace(" ", " \U0001fae0"): "byte_fallback",
     }
-    assert {
-        row.text: row.fertility.reason for row in judge_fertility(documents(spark, list(reasons))).collect()
-    } == reasons
+    judged = judge_fertility(documents(spark, list(reasons))).collect()
+    assert {row.text: row.fertility.reason for row in judged} == reasons
 
 
 def test_the_band_is_that_of_the_language_or_else_of_the_script(spark):

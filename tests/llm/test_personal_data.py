@@ -84,9 +84,8 @@ def test_redaction_covers_overlapping_finds(spark):
     docs = find_personal_data(
         documents(spark, ["é me@10.0.0.1 or +1 212 555 0100!", "nothing", None])
     ).orderBy("doc_id")
-    assert [
-        row[0] for row in docs.select(redact("text", "personal_data")).collect()
-    ] == ["é <EMAIL> or <PHONE>!", "nothing", None]
+    redacted = [row[0] for row in docs.select(redact("text", "personal_data")).collect()]
+    assert redacted == ["é <EMAIL> or <PHONE>!", "nothing", None]
 
 
 def test_the_job_matches_searching(spark, sample_dir):

@@ -29,9 +29,8 @@ def test_the_risk_finds_the_hidden_class_and_does_not_overshoot():
 
 
 def test_the_prior_is_read_from_the_bins_that_hold_only_good_text():
-    assert best_bin_prior(
-        np.array([4000, 5000, 1000, 0]), np.array([24_000, 30_000, 16_000, 30_000])
-    ) == pytest.approx(0.6)
+    trusted_counts, all_counts = np.array([4000, 5000, 1000, 0]), np.array([24_000, 30_000, 16_000, 30_000])
+    assert best_bin_prior(trusted_counts, all_counts) == pytest.approx(0.6)
 
 
 def test_learns_without_bad_examples_on_odd_rows_in_any_layout(spark):
@@ -45,9 +44,8 @@ def test_learns_without_bad_examples_on_odd_rows_in_any_layout(spark):
     by_id = dict(scores)
     assert np.mean([(by_id[n] >= 0.3) == (n % 10 >= 3) for n in range(300, 600)]) > 0.97
     assert by_id[900] == by_id[901]
-    assert Counter(
-        score_quality(documents(spark, rows[::-1], 5), trusted, max_rows=400)[0].collect()
-    ) == Counter(scores)
+    rearranged, _ = score_quality(documents(spark, rows[::-1], 5), trusted, max_rows=400)
+    assert Counter(rearranged.collect()) == Counter(scores)
 
 
 def test_no_trusted_documents_or_none_at_all(spark):

@@ -50,9 +50,8 @@ def rows():
 
 def test_matches_brute_force_on_odd_rows(spark, rows):
     found = near_duplicate_groups(with_clashing_columns(documents(spark, rows))).collect()
-    assert Counter(
-        (row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found
-    ) == Counter(brute_force(rows))
+    unsigned = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found]
+    assert Counter(unsigned) == Counter(brute_force(rows))
     assert len({row.fingerprint for row in found if row.component_id == 3}) > 1
 
 

@@ -88,9 +88,8 @@ def test_learns_new_terms_but_not_the_words_of_a_much_copied_text(spark):
     ]
     model = fit_toxicity(docs, spark.createDataFrame(marks, "doc_id long, toxic int"))
     tails = ["grobnak plonzer", "GROBNACK VRÄMDUK", "aubergine aubergine aubergine", "crash closer crash"]
-    assert [
-        score >= 0.5 for score in scores_of(spark, model, [f"{prose(9000, 50)} {tail}" for tail in tails])
-    ] == [True, True, False, False]
+    tail_scores = scores_of(spark, model, [f"{prose(9000, 50)} {tail}" for tail in tails])
+    assert [score >= 0.5 for score in tail_scores] == [True, True, False, False]
 
 
 def test_no_labels_or_no_documents(spark):
