@@ -13,6 +13,9 @@ _WHITE_SPACE_CODES = (
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
+# Any run of white space but a lone plain space. Replacing those with themselves would double the cost.
+_UNTIDY_GAP = r"(?U)\s(?:\s+|(?<! ))"
+
 
 def trim(text: Column | str) -> Column:
     """Remove outer white space. Spark's own ``trim`` leaves tabs and no-break spaces."""
@@ -26,7 +29,7 @@ def empty_to_null(text: Column | str) -> Column:
 
 def squish(text: Column | str) -> Column:
     """Trim, make each inner run of white space one space, and turn an empty result into null."""
-    return empty_to_null(F.trim(F.regexp_replace(text, r"(?U)\s+", " ")))
+    return empty_to_null(F.trim(F.regexp_replace(text, _UNTIDY_GAP, " ")))
 
 
 def is_blank(text: Column | str) -> Column:
