@@ -16,6 +16,7 @@ from tests.support import rows_of
 
 DEDUPLICATING_JOBS = [
     "drop_exact_duplicates",
+    "clean_snapshot",
 ]
 
 
