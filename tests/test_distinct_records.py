@@ -17,6 +17,7 @@ from tests.support import rows_of
 DEDUPLICATING_JOBS = [
     "drop_exact_duplicates",
     "clean_snapshot",
+    "check_quality_suite",
 ]
 
 
