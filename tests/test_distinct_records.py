@@ -18,6 +18,7 @@ DEDUPLICATING_JOBS = [
     "drop_exact_duplicates",
     "clean_snapshot",
     "check_quality_suite",
+    "violations_by_snapshot",
     "profile_null_rates",
 ]
 
