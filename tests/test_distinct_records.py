@@ -20,6 +20,7 @@ DEDUPLICATING_JOBS = [
     "check_quality_suite",
     "violations_by_snapshot",
     "profile_null_rates",
+    "build_dim_restaurant",
 ]
 
 
