@@ -21,6 +21,7 @@ DEDUPLICATING_JOBS = [
     "violations_by_snapshot",
     "profile_null_rates",
     "build_dim_restaurant",
+    "merge_snapshots",
 ]
 
 
@@ -49,7 +50,7 @@ def test_records_are_shuffled_once_and_only_then_held_in_memory(spark, small_dir
         (rows,) = stopped.args
     with redirect_stdout(plan := io.StringIO()):
         rows.explain()
-    steps = r"HashAggregate\(keys=\[load_date.*\n.*HashAggregate.*\[partial_.*\n.*Exchange .*REPARTITION_BY"
+    steps = r"HashAggregate\(keys=.*camis.*\n.*HashAggregate\(keys=.*camis.*\n.*Exchange .*REPARTITION_BY"
     assert re.search(steps, plan.getvalue())
 
 
