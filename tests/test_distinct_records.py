@@ -22,6 +22,7 @@ DEDUPLICATING_JOBS = [
     "profile_null_rates",
     "build_dim_restaurant",
     "merge_snapshots",
+    "load_warehouse",
 ]
 
 
