@@ -23,6 +23,7 @@ DEDUPLICATING_JOBS = [
     "build_dim_restaurant",
     "merge_snapshots",
     "load_warehouse",
+    "profile_table_shapes",
 ]
 
 
