@@ -24,6 +24,7 @@ DEDUPLICATING_JOBS = [
     "merge_snapshots",
     "load_warehouse",
     "profile_table_shapes",
+    "reloaded_inspections",
 ]
 
 
