@@ -25,6 +25,7 @@ DEDUPLICATING_JOBS = [
     "load_warehouse",
     "profile_table_shapes",
     "reloaded_inspections",
+    "load_restart_after_stop",
 ]
 
 
