@@ -26,6 +26,7 @@ DEDUPLICATING_JOBS = [
     "profile_table_shapes",
     "reloaded_inspections",
     "load_restart_after_stop",
+    "load_run_log",
 ]
 
 
