@@ -27,6 +27,7 @@ DEDUPLICATING_JOBS = [
     "reloaded_inspections",
     "load_restart_after_stop",
     "load_run_log",
+    "refresh_and_report",
 ]
 
 
