@@ -28,6 +28,7 @@ DEDUPLICATING_JOBS = [
     "load_restart_after_stop",
     "load_run_log",
     "refresh_and_report",
+    "upsert_restaurants",
 ]
 
 
