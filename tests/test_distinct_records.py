@@ -25,6 +25,7 @@ DEDUPLICATING_JOBS = [
     "load_warehouse",
     "profile_table_shapes",
     "reloaded_inspections",
+    "transform_snapshot",
     "load_restart_after_stop",
     "load_run_log",
     "refresh_and_report",
