@@ -34,7 +34,7 @@ from scullery.schema import (
     RESTAURANT_VALUES,
     VIOLATION_VALUES,
 )
-from scullery.session import side_by_side
+from scullery.session import side_by_side, tasks_for
 from scullery.sources.storage import materialize, temporary_tables
 from scullery.sources.store import Draft, TableStore, Tag, Version
 
@@ -182,17 +182,18 @@ def merge_snapshot(
         source, lookback = star.tables, Lookback.of(stored, lookback_days)
         inspections = first_per_key(cut_to_days(source["fct_inspection"]), GRAIN, ["src_ord"], INSPECTION_VALUES)
         records = stack([cut_to_days(source["fct_violation"]), inspections])
-        *merges, rejects, tag = side_by_side(
-            raw.sparkSession,
-            lambda: merge_restaurants(stored, source["dim_restaurant"], now),
-            lambda: merge_inspections(stored, inspections, lookback, now),
-            lambda: replace_violations(stored, records, lookback, now),
-            lambda: insert(stored, QUARANTINE, source["quarantine"], now),
-            lambda: _fingerprint(source["quarantine"]),
-        )
-        merges.append(replace(rejects, changes=Changes(), touched=()) if tag == stored.tag else rejects)
-        require_sound(stored, *merges)
-        publish_merges(warehouse, *merges, tag=tag)
+        with tasks_for(raw.sparkSession, star.records):
+            *merges, rejects, tag = side_by_side(
+                raw.sparkSession,
+                lambda: merge_restaurants(stored, source["dim_restaurant"], now),
+                lambda: merge_inspections(stored, inspections, lookback, now),
+                lambda: replace_violations(stored, records, lookback, now),
+                lambda: insert(stored, QUARANTINE, source["quarantine"], now),
+                lambda: _fingerprint(source["quarantine"]),
+            )
+            merges.append(replace(rejects, changes=Changes(), touched=()) if tag == stored.tag else rejects)
+            require_sound(stored, *merges)
+            publish_merges(warehouse, *merges, tag=tag)
     return {merge.table.name: merge.changes for merge in merges}
 
 
