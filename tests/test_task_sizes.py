@@ -15,6 +15,7 @@ SCAN_TASKS = "spark.sql.files.minPartitionNum"
 STEPS = [
     ("merge_snapshots", "plans.merging.merge_restaurants"),
     ("load_warehouse", "plans.loading.broken_rules"),
+    ("profile_table_shapes", "plans.model.restaurants"),
 ]
 
 
