@@ -16,6 +16,7 @@ STEPS = [
     ("merge_snapshots", "plans.merging.merge_restaurants"),
     ("load_warehouse", "plans.loading.broken_rules"),
     ("profile_table_shapes", "plans.model.restaurants"),
+    ("reloaded_inspections", "plans.loading.Load.offer"),
 ]
 
 
