@@ -17,6 +17,7 @@ STEPS = [
     ("load_warehouse", "plans.loading.broken_rules"),
     ("profile_table_shapes", "plans.model.restaurants"),
     ("reloaded_inspections", "plans.loading.Load.offer"),
+    ("transform_snapshot", "plans.model.check_unique"),
 ]
 
 
