@@ -18,6 +18,7 @@ STEPS = [
     ("profile_table_shapes", "plans.model.restaurants"),
     ("reloaded_inspections", "plans.loading.Load.offer"),
     ("transform_snapshot", "plans.model.check_unique"),
+    ("load_restart_after_stop", "plans.loading.broken_rules"),
 ]
 
 
