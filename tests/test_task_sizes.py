@@ -19,6 +19,7 @@ STEPS = [
     ("reloaded_inspections", "plans.loading.Load.offer"),
     ("transform_snapshot", "plans.model.check_unique"),
     ("load_restart_after_stop", "plans.loading.broken_rules"),
+    ("load_run_log", "plans.profiling.run_counts"),
 ]
 
 
