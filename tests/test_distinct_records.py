@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from scullery.jobs.catalog import JOBS
 from scullery.operators import groups
 from scullery.operators.structure import drop_exact_duplicates
-from scullery.plans import merging, model
+from scullery.plans import cleaning, merging, model
 from scullery.session import settings
 from tests.support import rows_of
 
@@ -31,6 +31,9 @@ DEDUPLICATING_JOBS = [
     "refresh_and_report",
     "upsert_restaurants",
 ]
+SLICING_JOBS = [
+    "clean_snapshot",
+]
 
 
 class Stopped(Exception):
@@ -76,3 +79,36 @@ def test_more_records_make_more_tasks_and_a_hot_key_is_shared(spark):
         assert largest_task(even) < 50
         one_visit = records(spark, "id DIV 4000").withColumn("note", F.col("id"))
         assert largest_task(groups.distinct_records(one_visit, "id", ["visit"], records_per_task=200)) < 1000
+
+
+def shuffle_sizes(rows):
+    with redirect_stdout(plan := io.StringIO()):
+        rows.explain()
+    return [int(size) for size in re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan.getvalue())]
+
+
+@pytest.mark.parametrize(("records_per_task", "sizes"), [(25, [161]), (8, [167, 167, 167]), (2, [2001])])
+def test_the_number_of_tasks_has_no_ceiling(spark, records_per_task, sizes):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        rows = groups.distinct_records(records(spark, "id"), "id", ["visit"], records_per_task=records_per_task)
+        assert shuffle_sizes(rows) == sizes
+        assert rows.rdd.getNumPartitions() == sum(sizes)
+
+
+@pytest.mark.parametrize("discard", [[], ["note"]])
+def test_slices_keep_copies_together(spark, discard):
+    rows = records(spark, "if(id < 500, -1, nullif(id DIV 15, 100))")
+    sliced = groups.distinct_records(rows, "id", ["visit"], discard, records_per_task=19)
+    assert shuffle_sizes(sliced) == [106, 106]
+    assert rows_of(sliced) == rows_of(drop_exact_duplicates(rows, "id", discard))
+
+
+@pytest.mark.parametrize("job", SLICING_JOBS)
+def test_a_job_with_records_for_300_tasks_gets_them_in_two_slices(spark, small_dir, monkeypatch, job):
+    def in_small_tasks(rows, *arguments):
+        return groups.distinct_records(rows, *arguments, records_per_task=rows.count() // 300)
+
+    monkeypatch.setattr(cleaning, "distinct_records", in_small_tasks)
+    sizes = shuffle_sizes(JOBS[job](spark, small_dir))
+    assert len(sizes) >= 2
+    assert all(150 <= size < 200 for size in sizes)
