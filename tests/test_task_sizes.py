@@ -20,6 +20,7 @@ STEPS = [
     ("transform_snapshot", "plans.model.check_unique"),
     ("load_restart_after_stop", "plans.loading.broken_rules"),
     ("load_run_log", "plans.profiling.run_counts"),
+    ("upsert_restaurants", "plans.merging.merge_restaurants"),
 ]
 
 
