@@ -4,6 +4,7 @@ import pytest
 
 from scullery import session
 from scullery.jobs.catalog import JOBS
+from scullery.sources import storage
 
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -46,6 +47,33 @@ def test_a_smaller_limit_stays_and_a_small_input_changes_none(spark):
             assert task_bytes(spark) == ("1GB", "64k")
 
 
+@pytest.fixture
+def stored_with(spark, monkeypatch):
+    """The limits on the bytes of a task under which each scratch table was computed."""
+    limits, materialize = {}, storage.materialize
+
+    def store(rows, label):
+        limits[label] = task_bytes(spark)
+        return materialize(rows, label)
+
+    monkeypatch.setattr(storage, "materialize", store)
+    return limits
+
+
+@pytest.mark.parametrize(
+    ("job", "steps", "order"),
+    [
+        ("build_dim_restaurant", ["restaurants"], sorted),
+    ],
+)
+def test_a_large_input_is_grouped_in_limited_tasks(spark, small_dir, monkeypatch, stored_with, job, steps, order):
+    expected = order(JOBS[job](spark, small_dir).collect())
+    assert stored_with == {}
+    monkeypatch.setattr(session, "RECORDS_PER_TASK", 100)
+    assert order(JOBS[job](spark, small_dir).collect()) == expected
+    assert stored_with == dict.fromkeys(steps, (LIMIT, LIMIT))
+
+
 def test_a_block_keeps_its_tasks_when_one_that_began_earlier_ends(spark):
     earlier = session.tasks_for(spark, 30 * session.RECORDS_PER_TASK - 1)
     earlier.__enter__()
