@@ -23,7 +23,7 @@ from scullery.schema import (
 )
 from scullery.session import side_by_side
 from scullery.sources.raw_layer import load_dates
-from scullery.sources.storage import materialize
+from scullery.sources.storage import in_enough_tasks, materialize
 from scullery.sources.tables import DataFolder
 
 
@@ -44,7 +44,8 @@ def refresh_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
         _numbered(tables[name], WAREHOUSE[name], positions).createOrReplaceTempView(name)
 
     side_by_side(spark, *(partial(register, name) for name in tables))
-    return grades_by_borough(tables["fct_inspection"], tables["dim_restaurant"])
+    report = grades_by_borough(tables["fct_inspection"], tables["dim_restaurant"])
+    return in_enough_tasks(report, raw.count(), "grades").orderBy(F.desc("boro"))
 
 
 def replay_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """A change feed of the inspections that each snapshot added, removed or changed."""
     raw = DataFolder(spark, data_dir).raw
     records = Cleaning(raw, only=["inspection_type", *history.RESTATED_FIELDS]).every_row
-    return history.restatements(model.inspections(records), load_dates(raw))
+    inspections = in_enough_tasks(model.inspections(records), raw.count(), "inspections")
+    return history.restatements(inspections, load_dates(raw))
 
 
 def restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from scullery.operators.structure import aggregate, aggregate_long, drop_exact_d
 from scullery.plans import model, rules
 from scullery.plans.cleaning import IS_FUTURE, IS_KEPT, Cleaning
 from scullery.schema import BOROUGHS, CLEAN_FIELDS, CRITICAL_FLAGS, GRADES, GRAIN, WAREHOUSE
-from scullery.sources.storage import materialize
+from scullery.sources.storage import in_enough_tasks, materialize
 
 Tables = Mapping[str, DataFrame]
 
@@ -179,4 +179,4 @@ def loadability(raw: DataFrame) -> DataFrame:
     faults = ["overlong_ids", "overlong_buildings", "overlong_codes", "oversize_scores", "clashing_inspections"]
     totals = {name: F.zeroifnull(F.sum(name)) for name in sizes + faults}
     report = aggregate(stack([dimension, per_day, citations, rejects]), snapshot, **totals)
-    return report.withColumn("loadable", F.greatest(*faults) == 0)
+    return in_enough_tasks(report, routed.count(), "loadability").withColumn("loadable", F.greatest(*faults) == 0)

@@ -1,5 +1,7 @@
 """No task grows with a snapshot, and results do not depend on the size of tasks. Records written here are made up."""
 
+from collections import Counter
+
 import pytest
 
 from scullery import session
@@ -63,7 +65,10 @@ def stored_with(spark, monkeypatch):
 @pytest.mark.parametrize(
     ("job", "steps", "order"),
     [
-        ("build_dim_restaurant", ["restaurants"], sorted),
+        ("build_dim_restaurant", ["restaurants"], Counter),
+        ("refresh_and_report", ["restaurants", "inspections", "grades"], list),
+        ("snapshot_restatements", ["inspections"], Counter),
+        ("replay_snapshots", ["loadability"], Counter),
     ],
 )
 def test_a_large_input_is_grouped_in_limited_tasks(spark, small_dir, monkeypatch, stored_with, job, steps, order):
