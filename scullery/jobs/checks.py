@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scullery.plans import quality
 from scullery.plans.cleaning import Cleaning
+from scullery.sources.storage import in_enough_tasks
 from scullery.sources.tables import STAGED_NAMES, DataFolder
 
 _PER_LOAD = ["batch_no"]
@@ -39,7 +40,7 @@ def check_strict_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """PASS or FAIL for fourteen checks on each cleaned snapshot, rejects included."""
     cleaning = Cleaning(DataFolder(spark, data_dir).raw)
-    return quality.quality_suite(cleaning.fill(cleaning.routed))
+    return in_enough_tasks(quality.quality_suite(cleaning.fill(cleaning.routed)), cleaning.flat.count(), "checks")
 
 
 def inspection_grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

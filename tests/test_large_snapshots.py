@@ -65,6 +65,7 @@ def stored_with(spark, monkeypatch):
 @pytest.mark.parametrize(
     ("job", "steps", "order"),
     [
+        ("check_quality_suite", ["checks"], Counter),
         ("build_dim_restaurant", ["restaurants"], Counter),
         ("refresh_and_report", ["restaurants", "inspections", "grades"], list),
         ("snapshot_restatements", ["inspections"], Counter),
