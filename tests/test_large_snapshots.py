@@ -3,10 +3,14 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from scullery import session
 from scullery.jobs.catalog import JOBS
+from scullery.plans import cleaning
 from scullery.sources import storage
+from scullery.sources.tables import DataFolder
+from tests.support import rows_of
 
 SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
 MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -66,6 +70,7 @@ def stored_with(spark, monkeypatch):
     ("job", "steps", "order"),
     [
         ("check_quality_suite", ["checks"], Counter),
+        ("profile_null_rates", ["nulls"], list),
         ("build_dim_restaurant", ["restaurants"], Counter),
         ("refresh_and_report", ["restaurants", "inspections", "grades"], list),
         ("snapshot_restatements", ["inspections"], Counter),
@@ -80,6 +85,24 @@ def test_a_large_input_is_grouped_in_limited_tasks(spark, small_dir, monkeypatch
     assert stored_with == dict.fromkeys(steps, (LIMIT, LIMIT))
 
 
+def test_null_rates_shuffle_no_text_but_the_id(spark, small_dir, monkeypatch):
+    def stop(rows, *arguments):
+        raise Stopped(*(name for name, kind in rows.dtypes if "string" in kind))
+
+    monkeypatch.setattr(cleaning, "distinct_records", stop)
+    with pytest.raises(Stopped) as stopped:
+        JOBS["profile_null_rates"](spark, small_dir)
+    assert stopped.value.args == ("camis",)
+
+
+def test_marked_records_are_the_routed_ones_and_unknown_fields_tell_them_apart(spark, awkward_dir):
+    thrice = DataFolder(spark, awkward_dir).raw.withColumn("copy", F.explode(F.lit([0, 1, 2])))
+    raw = thrice.withColumns({"src_ord": F.expr("3 * src_ord + copy"), "copy": F.expr("nullif(copy % 2, 0)")})
+    stages, marks = cleaning.Cleaning(raw), {"unnamed": F.isnull("dba")}
+    marked = stages.marked(marks)
+    assert rows_of(marked) == rows_of(stages.routed.withColumns(marks).select(*marked.columns))
+
+
 def test_a_block_keeps_its_tasks_when_one_that_began_earlier_ends(spark):
     earlier = session.tasks_for(spark, 30 * session.RECORDS_PER_TASK - 1)
     earlier.__enter__()
