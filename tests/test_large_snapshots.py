@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from scullery import session
 from scullery.jobs.catalog import JOBS
+from scullery.operators import groups
+from scullery.operators.structure import drop_exact_duplicates
 from scullery.plans import cleaning
 from scullery.sources import storage
 from scullery.sources.tables import DataFolder
@@ -85,6 +87,14 @@ def test_a_large_input_is_grouped_in_limited_tasks(spark, small_dir, monkeypatch
     assert stored_with == dict.fromkeys(steps, (LIMIT, LIMIT))
 
 
+def test_the_records_of_a_hot_key_are_held_by_limited_tasks(spark, monkeypatch, stored_with):
+    rows = spark.range(4000).selectExpr("id", "if(id < 3000, NULL, id) AS visit", "id % 700 AS code", "id % 3 AS note")
+    monkeypatch.setattr(session, "RECORDS_PER_TASK", 200)
+    distinct = groups.distinct_records(rows, "id", ["visit"], ["note"], records_per_task=200)
+    assert stored_with == {"hot-records": (LIMIT, LIMIT)}
+    assert rows_of(distinct) == rows_of(drop_exact_duplicates(rows, "id", ["note"]))
+
+
 def test_null_rates_shuffle_no_text_but_the_id(spark, small_dir, monkeypatch):
     def stop(rows, *arguments):
         raise Stopped(*(name for name, kind in rows.dtypes if "string" in kind))
