@@ -2,6 +2,7 @@
 
 import io
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
@@ -86,6 +87,19 @@ def test_more_records_make_more_tasks_and_a_hot_key_is_shared(spark):
         assert largest_task(groups.distinct_records(one_visit, "id", ["visit"], records_per_task=200)) < 1000
 
 
+def test_keys_that_each_nearly_fill_a_task_do_not_pile_up(spark):
+    rows = records(spark, "if(id < 3600, id DIV 180, id)").withColumn("note", F.col("id"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task(groups.distinct_records(rows, "id", ["visit"], records_per_task=200)) < 250
+
+
+def test_copies_meet_whether_their_key_is_hot_crowded_or_rare(spark):
+    visit = "CASE WHEN id < 1000 THEN -1 WHEN id < 2500 THEN nullif(id DIV 150, 10) ELSE id DIV 8 END"
+    rows = records(spark, visit).withColumnRenamed("note", "a.note")
+    dealt = groups.distinct_records(rows, "id", ["visit"], records_per_task=200)
+    assert Counter(dealt.collect()) == Counter(drop_exact_duplicates(rows, "id").collect())
+
+
 def shuffle_sizes(rows):
     with redirect_stdout(plan := io.StringIO()):
         rows.explain()
