@@ -4,6 +4,7 @@ import io
 import re
 from collections import Counter
 from contextlib import redirect_stdout
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from scullery.operators import groups
 from scullery.operators.structure import drop_exact_duplicates
 from scullery.plans import cleaning, merging, model
 from scullery.session import settings
-from tests.support import rows_of
+from tests import support
+from tests.support import rows_of, write_folder
 
 DEDUPLICATING_JOBS = [
     "drop_exact_duplicates",
@@ -93,6 +95,22 @@ def test_keys_that_each_nearly_fill_a_task_do_not_pile_up(spark):
         assert largest_task(groups.distinct_records(rows, "id", ["visit"], records_per_task=200)) < 250
 
 
+def test_a_load_keeps_each_restaurant_in_one_task_and_shares_a_busy_one(spark, tmp_path, monkeypatch):
+    def stop(rows, label):
+        raise Stopped(rows)
+
+    usual = [support.visit(str(camis), f"2024-01-0{day}") for camis in range(1, 201) for day in (1, 2, 3, 3)]
+    busy = [support.visit("999", f"{year}-01-0{day}") for year in range(1980, 2020) for day in (1, 2, 3, 4, 4)]
+    monkeypatch.setattr(cleaning, "distinct_records", partial(groups.distinct_records, records_per_task=100))
+    monkeypatch.setattr(model, "materialize", stop)
+    with pytest.raises(Stopped) as stopped:
+        JOBS["load_restart_after_stop"](spark, write_folder(tmp_path, raw_inspections=usual + busy))
+    placed = stopped.value.args[0].withColumn("task", F.spark_partition_id()).groupBy("camis")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = rows_of(placed.agg(F.count_distinct("task") > 1, F.count("*"), F.sum("copies")))
+    assert found == sorted([("999", True, 160, 200), *((str(camis), False, 3, 4) for camis in range(1, 201))])
+
+
 def test_copies_meet_whether_their_key_is_hot_crowded_or_rare(spark):
     visit = "CASE WHEN id < 1000 THEN -1 WHEN id < 2500 THEN nullif(id DIV 150, 10) ELSE id DIV 8 END"
     rows = records(spark, visit).withColumnRenamed("note", "a.note")
